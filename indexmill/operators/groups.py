@@ -12,21 +12,20 @@ from indexmill.runtime import checkpoint
 _SALTS = 256
 
 
-def first_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *totals: Column
-) -> DataFrame:
-    """The row that sorts first by ``order`` for each ``key``, with ``totals`` over the group.
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: str) -> DataFrame:
+    """The row that sorts first by ``order`` for each ``key``, with SQL ``totals`` over the group.
 
     This is an aggregate, not a window: every task reduces its share of a group to one row
     before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
+    others = [name for name in rows.columns if name not in key and name not in totals]
     rank = order[0] if len(order) == 1 else F.struct(*order)
+    named_totals = [F.expr(total).alias(name) for name, total in totals.items()]
     if len(others) == 1:
         # A bare number, unlike a struct, lets Spark aggregate by hash instead of by sorting.
-        return rows.groupBy(*key).agg(F.min_by(others[0], rank).alias(others[0]), *totals)
-    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*others), rank).alias("_first"), *totals)
-    return grouped.select(*key, "_first.*", *grouped.columns[len(key) + 1 :])
+        return rows.groupBy(*key).agg(F.min_by(others[0], rank).alias(others[0]), *named_totals)
+    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*others), rank).alias("_first"), *named_totals)
+    return grouped.select(*key, "_first.*", *totals)
 
 
 def top_rows(

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from indexmill.functions.values import beyond_tolerance, strip_white_space
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import look_up
-from indexmill.operators.validation import MEASUREMENT_KEY, valid_rows
+from indexmill.operators.merge import replay
+from indexmill.operators.validation import MEASUREMENT_KEY, valid_measurements, valid_rows
 from indexmill.runtime import checkpoint
 from indexmill.settings import DESCRIPTION_RULES
 
+_RUN_MONTH = "trunc(date(received_at), 'month') AS run_month"
+
 
 def versions(measurements: DataFrame, tolerance: float) -> DataFrame:
     """One row per version of each measurement, with the time span in which it held.
@@ -90,6 +93,28 @@ def as_of(measurements: DataFrame, cut_off: datetime | str) -> DataFrame:
     )
 
 
+def monthly_loads(rows: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:
+    """``replay`` of one load per month of receipt. The stored rows come first, with no ``run_month``."""
+    batches = valid_measurements(rows).groupBy(*MEASUREMENT_KEY, F.expr(_RUN_MONTH))
+    batches = batches.agg(F.expr("min_by(item_index, row_id) AS item_index"))
+    loads = batches.unionByName(stored, allowMissingColumns=True)
+    return replay(loads, MEASUREMENT_KEY, "run_month", {"item_index": "float"}, tolerance)
+
+
+def monthly_load_counts(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """What each run of ``monthly_loads`` received and did. The window holds one row per month."""
+    received = rows.selectExpr(_RUN_MONTH)
+    effects = loads.select("run_month", "is_new", "is_update").unionByName(received, allowMissingColumns=True)
+    runs = effects.groupBy("run_month").agg(
+        F.expr("count_if(is_new IS NULL) AS rows_received"),
+        F.expr("count(is_new) AS rows_loaded"),
+        F.expr("count_if(is_new) AS new_measurements"),
+        F.expr("count_if(is_update) AS updated_measurements"),
+    )
+    held = "sum(new_measurements) OVER (ORDER BY run_month) AS measurement_count"
+    return runs.selectExpr("*", held).where("run_month IS NOT NULL")
+
+
 def description_spells(batch: DataFrame) -> DataFrame:
     """Each item's runs of months under one description. ``batch`` has a row per item and month."""
     by_date = "PARTITION BY item_id ORDER BY date"

@@ -33,32 +33,15 @@ _LINKS_PER_BLOCK = 256
 class LandingPlan:
     """What a landing run does.
 
-    ``held`` is what the feeds had before, ``attempts`` has a row per link, and ``claims`` the
-    winning claim of every name that the run adds.
+    ``held`` is what the feeds had before, ``outcomes`` has every link with its ``outcome`` and
+    ``files_landed``, and ``claims`` the winning claim of every name that the run adds.
     """
 
     feeds: DataFrame
     held: DataFrame
-    attempts: DataFrame
+    outcomes: DataFrame
     claims: DataFrame
 
-    def outcomes(self) -> DataFrame:
-        """Every link with its ``outcome`` and the number of files it lands."""
-        claimed = self.claims.selectExpr(*FEED_FILE, "link_no AS claimed_at")
-        members = self.claims.where("member_no IS NOT NULL").groupBy("feed_id", "link_no").count()
-        outcome = """CASE WHEN known OR claimed_at < link_no THEN 'known'
-                          WHEN covered THEN 'covered'
-                          WHEN error IS NOT NULL THEN 'failed'
-                          WHEN is_archive THEN 'unpacked'
-                          ELSE 'downloaded' END"""
-        landed = "CAST(IF(outcome = 'downloaded', 1, coalesce(count, 0)) AS INT)"
-        return (
-            self.attempts.join(claimed, FEED_FILE, "left")
-            .join(members, ["feed_id", "link_no"], "left")
-            .withColumn("outcome", F.expr(outcome))
-            .withColumn("files_landed", F.expr(landed))
-        )
-
     def files(self, site_files: DataFrame) -> DataFrame:
         """``path`` and ``content`` of the downloads and archive members to land."""
         downloads = self.claims.where("member_no IS NULL AND path IS NOT NULL").select("url", "path")
@@ -78,9 +61,9 @@ class LandingPlan:
 
     def summary(self) -> DataFrame:
         """One row per feed: archives and their contents by category, single and skipped files."""
-        links = self.outcomes()
+        links = self.outcomes
         unpacked = links.where("outcome = 'unpacked'").groupBy("feed_id", "normalized_name")
-        archives = unpacked.agg(F.expr("max_by(size(member_periods), link_no) AS files"))
+        archives = unpacked.agg(F.expr("max_by(periods_held, link_no) AS files"))
         names = links.selectExpr(
             *FEED_FILE, "IF(outcome IN ('known', 'covered'), 'skipped', outcome) AS kind"
         ).distinct()
@@ -111,8 +94,6 @@ def held_names(feeds: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFr
     file in the member folder only keeps members of its name from landing, unless ``landed``
     marks it as ``remembered``.
     """
-    if "remembered" not in landed.columns:
-        landed = landed.withColumn("remembered", F.lit(False))
     folders = feeds.selectExpr(
         "feed_id", f"stack(2, data_dir || '/', true, data_dir || '/{MEMBER_FOLDER}/', false) AS (folder, top)"
     )
@@ -129,7 +110,7 @@ def held_names(feeds: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFr
 def pending_links(links: DataFrame, held: DataFrame) -> DataFrame:
     """The first link for every name that its feed does not know, and how many more there are."""
     named = links.select("feed_id", url_file_name("url").alias("file_name"), "link_no", "origin", "url")
-    firsts = first_rows(named, FEED_FILE, ["link_no"], F.expr("count(*) - 1 AS other_links"))
+    firsts = first_rows(named, FEED_FILE, ["link_no"], other_links="count(*) - 1")
     pending = firsts.join(held.where("known"), FEED_FILE, "left_anti")
     return pending.withColumn("is_archive", is_zip("file_name"))
 
@@ -156,7 +137,7 @@ def plan_landing(
         found = found.selectExpr(*FEED_FILE, "link_no AS forestalled_at")
         changes = found if forestalled is None else _symmetric_difference(found, forestalled)
         if changes.isEmpty():
-            return LandingPlan(feeds, held, attempts, claims)
+            return LandingPlan(feeds, held, stage(_outcomes(attempts, claims)), claims)
         forestalled = found
 
 
@@ -253,8 +234,29 @@ def _winning_claims(attempts: DataFrame) -> DataFrame:
         *FEED_FILE, "link_no", "url", "place + 1", f"data_dir || '/{MEMBER_FOLDER}/' || file_name"
     )
     order = ["link_no", F.isnull("member_no"), "member_no"]
-    last_archive_link = F.expr("max(IF(path IS NULL, link_no, NULL)) AS last_archive_link")
-    return first_rows(by_links.union(by_members), FEED_FILE, order, last_archive_link)
+    claims = by_links.union(by_members)
+    return first_rows(claims, FEED_FILE, order, last_archive_link="max(IF(path IS NULL, link_no, NULL))")
+
+
+def _outcomes(attempts: DataFrame, claims: DataFrame) -> DataFrame:
+    claimed = claims.selectExpr(*FEED_FILE, "link_no AS claimed_at")
+    members = claims.where("member_no IS NOT NULL").groupBy("feed_id", "link_no").count()
+    links = attempts.join(claimed, FEED_FILE, "left").join(members, ["feed_id", "link_no"], "left")
+    return links.selectExpr(
+        "feed_id",
+        "link_no",
+        "url",
+        "file_name",
+        "normalized_name",
+        """CASE WHEN known OR claimed_at < link_no THEN 'known'
+                WHEN covered THEN 'covered'
+                WHEN error IS NOT NULL THEN 'failed'
+                WHEN is_archive THEN 'unpacked'
+                ELSE 'downloaded' END AS outcome""",
+        "CAST(IF(outcome = 'downloaded', 1, coalesce(count, 0)) AS INT) AS files_landed",
+        "array_size(member_periods) AS periods_held",
+        "error",
+    )
 
 
 def _symmetric_difference(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -22,19 +22,43 @@ def matching_links(pages: DataFrame, settings: LinkSettings) -> DataFrame:
     """Each page's first data link per normalized name, with the number of ``matches``."""
     links = page_anchors(pages).where(_is_data_link(settings))
     links = links.select("page_url", _link_name().alias("normalized_name"), "anchor_no", "href")
-    return first_rows(links, ["page_url", "normalized_name"], ["anchor_no"], F.expr("count(*) AS matches"))
+    return first_rows(links, ["page_url", "normalized_name"], ["anchor_no"], matches="count(*)")
 
 
-def feed_links(feeds: DataFrame, pages: DataFrame, settings: LinkSettings) -> DataFrame:
+def links_on_pages(pages: DataFrame, settings: LinkSettings) -> DataFrame:
+    """The data links and previous-version links of every page, parsed once and staged.
+
+    A page's first data link per normalized name has a ``position``; ``data_links`` counts them.
+    No window here is larger than one page.
+    """
+    anchors = page_anchors(pages).select(
+        "page_url",
+        "anchor_no",
+        "href",
+        F.when(_is_data_link(settings), _link_name()).alias("normalized_name"),
+        _is_previous_link(settings).alias("is_previous"),
+    )
+    page = Window.partitionBy("page_url")
+    is_first = "anchor_no = min(anchor_no) OVER (PARTITION BY page_url, normalized_name)"
+    listed = F.count_if("listed")
+    return stage(
+        anchors.where("is_previous OR normalized_name IS NOT NULL")
+        .repartition("page_url")
+        .withColumn("listed", F.expr(f"normalized_name IS NOT NULL AND {is_first}"))
+        .withColumn("position", F.when(F.col("listed"), listed.over(page.orderBy("anchor_no"))))
+        .withColumn("data_links", listed.over(page))
+    )
+
+
+def feed_links(feeds: DataFrame, on_pages: DataFrame) -> DataFrame:
     """Each feed's data links: its start page's, then those of each previous-version page.
 
     Gives ``feed_id``, ``data_dir``, ``link_no``, ``link_count``, ``origin``, ``url`` and
     ``normalized_name``. A link's number is its place on its page plus the sizes of the pages
     before, so only one row per visited page, not every link of a feed, passes through a window.
     """
-    on_pages = _links_on_pages(pages, settings)
     starts = feeds.selectExpr("*", "0 AS anchor_no", "target_url AS page_url")
-    visits = starts.unionByName(_previous_visits(feeds, on_pages)).join(_page_sizes(on_pages), "page_url")
+    visits = starts.unionByName(previous_visits(feeds, on_pages)).join(_page_sizes(on_pages), "page_url")
     visits = visits.selectExpr(
         "feed_id",
         "data_dir",
@@ -55,10 +79,16 @@ def feed_links(feeds: DataFrame, pages: DataFrame, settings: LinkSettings) -> Da
     )
 
 
-def previous_pages(feeds: DataFrame, pages: DataFrame, settings: LinkSettings) -> DataFrame:
+def previous_visits(feeds: DataFrame, on_pages: DataFrame) -> DataFrame:
+    """A row per feed and previous-version anchor on its start page, with the ``page_url`` it leads to."""
+    anchors = on_pages.where("is_previous").selectExpr("page_url AS target_url", "anchor_no", "href")
+    visits = feeds.join(anchors, "target_url")
+    return visits.selectExpr(*feeds.columns, "anchor_no", "base_url || href AS page_url")
+
+
+def previous_pages(feeds: DataFrame, on_pages: DataFrame, pages: DataFrame) -> DataFrame:
     """The previous-version anchors of each start page, and what lies behind them."""
-    on_pages = _links_on_pages(pages, settings)
-    visits = _previous_visits(feeds, on_pages).join(_page_sizes(on_pages), "page_url", "left")
+    visits = previous_visits(feeds, on_pages).join(_page_sizes(on_pages), "page_url", "left")
     return _with_found(visits, pages).selectExpr(
         "feed_id", "anchor_no", "page_url", "found", "coalesce(data_links, 0) AS data_links"
     )
@@ -118,41 +148,10 @@ def reachable_pages(feeds: DataFrame, pages: DataFrame, settings: LinkSettings)
             return _with_found(reached, pages).select("feed_id", "page_url", "hops", "found")
 
 
-def _links_on_pages(pages: DataFrame, settings: LinkSettings) -> DataFrame:
-    """The data links and previous-version links of every page, parsed once and staged.
-
-    A page's first data link per normalized name has a ``position``; ``data_links`` counts them.
-    No window here is larger than one page.
-    """
-    anchors = page_anchors(pages).select(
-        "page_url",
-        "anchor_no",
-        "href",
-        F.when(_is_data_link(settings), _link_name()).alias("normalized_name"),
-        _is_previous_link(settings).alias("is_previous"),
-    )
-    page = Window.partitionBy("page_url")
-    is_first = "anchor_no = min(anchor_no) OVER (PARTITION BY page_url, normalized_name)"
-    listed = F.count_if("listed")
-    return stage(
-        anchors.where("is_previous OR normalized_name IS NOT NULL")
-        .repartition("page_url")
-        .withColumn("listed", F.expr(f"normalized_name IS NOT NULL AND {is_first}"))
-        .withColumn("position", F.when(F.col("listed"), listed.over(page.orderBy("anchor_no"))))
-        .withColumn("data_links", listed.over(page))
-    )
-
-
 def _page_sizes(on_pages: DataFrame) -> DataFrame:
     return on_pages.where("position = 1").select("page_url", "data_links")
 
 
-def _previous_visits(feeds: DataFrame, on_pages: DataFrame) -> DataFrame:
-    anchors = on_pages.where("is_previous").selectExpr("page_url AS target_url", "anchor_no", "href")
-    visits = feeds.join(anchors, "target_url")
-    return visits.selectExpr(*feeds.columns, "anchor_no", "base_url || href AS page_url")
-
-
 def _with_found(visits: DataFrame, pages: DataFrame) -> DataFrame:
     fetched = pages.where("html IS NOT NULL").selectExpr("url AS page_url", "true AS found")
     return visits.join(fetched, "page_url", "left").fillna({"found": False})

@@ -85,6 +85,44 @@ def measurement_rows(
     return first_rows(narrow, key, order).drop(*order) if order else narrow
 
 
+def final_rows(
+    loads: DataFrame, layout: StarLayout, load_column: str, order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The entities and the measurements that stand after upserting numbered loads one by one."""
+    identity, date = layout.id_column, layout.date_column
+    last_load = F.bitwise_not(load_column)
+    ranking = [identity, date, load_column, *order]
+    entities = loads.select(*ranking, *layout.entity_columns)
+    measurements = loads.select(*ranking, *layout.measurement_columns)
+    return (
+        first_rows(entities, [identity], [last_load, latest_first(date), *order]).drop(date, load_column, *order),
+        first_rows(measurements, [identity, date], [last_load, *order]).drop(load_column, *order),
+    )
+
+
+def load_counts(loads: DataFrame, layout: StarLayout, load_column: str, order: Sequence[str]) -> DataFrame:
+    """Per load, the new and the updated rows of both tables when the loads fill an empty warehouse."""
+    identity, date = layout.id_column, layout.date_column
+    entities = entity_rows(loads, layout, order, within=[load_column])
+    entities = replay(entities, [identity], load_column, layout.entity_columns, layout.tolerance)
+    measurements = measurement_rows(loads, layout, order, within=[load_column])
+    measurements = replay(measurements, [identity, date], load_column, layout.measurement_columns, layout.tolerance)
+    effects = [load_column, "is_new", "is_update"]
+    both = entities.selectExpr(*effects, "true AS is_entity").union(measurements.selectExpr(*effects, "false"))
+    return both.groupBy(load_column).agg(
+        F.expr("count_if(is_entity AND is_new) AS new_items"),
+        F.expr("count_if(is_entity AND is_update) AS updated_items"),
+        F.expr("count_if(NOT is_entity AND is_new) AS new_measurements"),
+        F.expr("count_if(NOT is_entity AND is_update) AS updated_measurements"),
+    )
+
+
+def storable_rows(batch: DataFrame, layout: StarLayout) -> DataFrame:
+    """The rows that the layout's keys and types accept, with their date as a date."""
+    accepted = with_failed_column(batch, layout).where("failed_column IS NULL").drop("failed_column")
+    return accepted.withColumn(layout.date_column, F.col(layout.date_column).try_cast("date"))
+
+
 def with_failed_column(batch: DataFrame, layout: StarLayout) -> DataFrame:
     """Add the first column whose value the layout's keys or types would refuse; null if none."""
     require_columns(batch, layout)

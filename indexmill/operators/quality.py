@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.values import beyond_tolerance
@@ -39,26 +39,40 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def outcome_totals(rows: DataFrame, settings: CleanSettings) -> DataFrame:
-    """One row: ``total_rows``, ``rows_retained`` and ``rejected``, a map from reason to count."""
-    labelled = rows.withColumn("reason", first_reason(settings.rules))
-    key = [F.expr(f"IF(reason IS NULL, `{name}`, NULL)") for name in settings.duplicate_key]
-    per_reason = (
-        labelled.groupBy("reason", *key)
-        .count()
-        .groupBy("reason")
-        .agg(F.expr("sum(count) AS n"), F.expr("count(*) AS keys"))
-        .selectExpr(
-            f"coalesce(reason, '{DUPLICATE_REASON}') AS label",
-            "n",
-            f"IF(reason IS NULL, {'keys' if key else 'n'}, 0) AS kept",
-        )
+def reason_counts(rows: DataFrame, settings: CleanSettings) -> DataFrame:
+    """Per reason for rejection, its number of rows ``n`` and their ``share`` of all rows."""
+    totals = _outcome_counts(rows, first_reason(settings.rules), settings.duplicate_key).selectExpr(
+        "sum(n + kept) AS total", "collect_list(struct(reason, n)) FILTER (WHERE n > 0) AS reasons"
     )
-    return per_reason.selectExpr(
-        "coalesce(sum(n), 0) AS total_rows",
-        "coalesce(sum(kept), 0) AS rows_retained",
-        "map_from_entries(collect_list(struct(label, n - kept)) FILTER (WHERE n > kept)) AS rejected",
+    return totals.selectExpr("inline(reasons)", "total").selectExpr("reason", "n", "n / total AS share")
+
+
+def run_measures(records: DataFrame, settings: CleanSettings) -> DataFrame:
+    """``measure`` and ``n`` for the files, rows and rejections among parsed ``records``, in one pass."""
+    verdict = "CASE WHEN problem IS NOT NULL THEN 'failed_files' WHEN row_no = 0 THEN 'successful_files' END"
+    label = F.coalesce(F.expr(verdict), first_reason(settings.rules))
+    counts = _outcome_counts(records, label, settings.duplicate_key)
+    counts = counts.selectExpr("*", "reason IN ('failed_files', 'successful_files') AS of_files")
+    totals = {
+        "total_files": "IF(of_files, n, 0)",
+        "successful_files": "IF(reason = 'successful_files', n, 0)",
+        "failed_files": "IF(reason = 'failed_files', n, 0)",
+        "total_rows": "IF(of_files, 0, n + kept)",
+        "rows_retained": "kept",
+    }
+    always = ", ".join(f"struct('{name}' AS reason, coalesce(sum({n}), 0) AS n)" for name, n in totals.items())
+    reasons = "collect_list(struct(reason, n)) FILTER (WHERE n > 0 AND NOT of_files)"
+    return counts.selectExpr(f"inline(array({always}) || {reasons}) AS (measure, n)")
+
+
+def _outcome_counts(rows: DataFrame, reason: Column, duplicate_key: Sequence[str]) -> DataFrame:
+    """``n`` rows per ``reason``. Rows without one split into repeats and, on the same line, ``kept``."""
+    key = [F.expr(f"IF(reason IS NULL, `{name}`, NULL)") for name in duplicate_key]
+    per_key = rows.withColumn("reason", reason).groupBy("reason", *key).count()
+    per_reason = per_key.groupBy("reason").agg(
+        F.expr("sum(count) AS total"), F.expr(f"sum(IF(reason IS NULL, {1 if key else 'count'}, 0)) AS kept")
     )
+    return per_reason.selectExpr(f"coalesce(reason, '{DUPLICATE_REASON}') AS reason", "total - kept AS n", "kept")
 
 
 def rule_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -75,7 +89,7 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         f"size(array_remove(array({', '.join(flags)}), false)) AS n_broken",
     )
 
-    def rows_where(condition: str, name: str):
+    def rows_where(condition: str, name: str) -> Column:
         return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0) AS {name}")
 
     per_rule = [
@@ -122,7 +136,7 @@ def key_conflicts(rows: DataFrame, tolerance: float) -> DataFrame:
     """The measurements delivered more than once, and how far their deliveries disagree."""
     per_key = (
         valid_measurements(rows)
-        .groupBy(*MEASUREMENT_KEY)
+        .groupBy("date", "item_id")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT source_file) AS n_files"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def seasonal_profiles(values: DataFrame, min_years: int) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_no`` from k-means. The best of a few starts is kept, as one can get stuck."""
-    profiles = checkpoint(profiles)
+    profiles = checkpoint(profiles.withColumn("profile", array_to_vector(F.col("profile"))))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
 

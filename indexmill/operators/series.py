@@ -13,6 +13,7 @@ from indexmill.functions.dates import month_date, month_number
 from indexmill.operators.groups import top_rows
 
 BY_MONTH = "PARTITION BY item_id ORDER BY month"
+MONTH_COLUMNS = {f"m{month:02d}": month for month in range(1, 13)}
 
 _USABLE = "item_index > 0 AND item_index < float('inf')"
 
@@ -160,7 +161,7 @@ def turnover(indices: DataFrame) -> DataFrame:
 def year_matrix(indices: DataFrame) -> DataFrame:
     """One row per item and year, with the stored values as columns ``m01`` to ``m12``."""
     cells = _monthly(indices).selectExpr("item_id", "year(date) AS year", "month(date) AS month", "item_index")
-    months = [F.expr(f"max(IF(month = {month}, item_index, NULL)) AS m{month:02d}") for month in range(1, 13)]
+    months = [F.expr(f"max(IF(month = {month}, item_index, NULL)) AS {name}") for name, month in MONTH_COLUMNS.items()]
     return cells.groupBy("item_id", "year").agg(*months)
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from indexmill.filesystem import Location
 
@@ -48,9 +52,22 @@ def run_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%d_%H%M%S_%f")
 
 
-def resolve_output_dir(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir`` if one is given, else a new folder inside the shared folder."""
-    return output_dir or f"{shared_dir(spark)}/run-{run_stamp()}-{uuid.uuid4().hex[:8]}"
+class OutputFolders(NamedTuple):
+    """Where a job keeps what it writes. A folder exists only once something is written to it."""
+
+    root: str
+    landing: str
+    reports: str
+    warehouse: str
+    tables: str
+    exports: str
+    streams: str
+
+    @classmethod
+    def under(cls, spark: SparkSession, output_dir: str | None) -> OutputFolders:
+        """The folders under ``output_dir`` or, without one, under a new folder in the shared folder."""
+        root = output_dir or f"{shared_dir(spark)}/run-{run_stamp()}-{uuid.uuid4().hex[:8]}"
+        return cls(root, *[f"{root}/{name}" for name in cls._fields[1:]])
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -72,15 +89,28 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def observe(frame: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    """Have the next action on the returned frame compute ``totals`` on the way.
+def write_and_count(
+    frame: DataFrame, conditions: Mapping[Any, Column | str], write: Callable[[DataFrame], Any] = stage
+) -> tuple[Any, dict[Any, int]]:
+    """What ``write(frame)`` returns, and how many of the written rows meet each condition.
 
-    Call it directly before a write: Spark counts each task of a final stage once, however often
-    it is retried, which it does not promise for earlier stages.
+    The counts cost no pass of their own. They are taken in the write's last stage, where Spark
+    counts a task once however often it is retried.
     """
     observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return frame.observe(observation, *named), observation
+    counts = [
+        F.count_if(F.expr(condition) if isinstance(condition, str) else condition).alias(f"count_{n}")
+        for n, condition in enumerate(conditions.values())
+    ]
+    written = write(frame.observe(observation, *counts))
+    return written, dict(zip(conditions, observation.get.values()))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of totals as a DataFrame that needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -106,6 +106,19 @@ class StarLayout:
     stored_by: str = "year"
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream is paced.
+
+    A batch takes about ``batch_bytes`` of input. With an ``interval``, such as "5 minutes", the
+    stream keeps watching until it is stopped; without one it ends when it has caught up.
+    """
+
+    batch_bytes: int = 1 << 40
+    interval: str | None = None
+
+
+CATCH_UP = StreamSettings()
 INDEX_LINKS = LinkSettings()
 INDEX_FILES = FileLayout()
 INDEX_CLEANING = CleanSettings()

@@ -14,16 +14,18 @@ _LINES_PER_FILE = 100_000
 
 
 class LandingArea:
-    """Three folders under ``folder``.
+    """Four folders under ``folder``.
 
     ``data`` holds the feeds' folders. ``ledger/<run time>`` holds each feed's sorted archive
     names as ``<feed_id>_<part>.txt``, one per line. ``covered_links`` holds the links that a
-    yearly archive made redundant. The readers return None until a run has written their folder.
+    yearly archive made redundant, and ``reports`` each run's summary and failed links. The readers
+    return None until a run has written their folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.data_dir = f"{folder}/data"
+        self.report_dir = f"{folder}/reports"
         self._ledger_dir = f"{folder}/ledger"
         self._covered_dir = f"{folder}/covered_links"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,31 +14,25 @@ from indexmill.runtime import run_stamp
 log = logging.getLogger(__name__)
 
 
-def save_report(records: DataFrame, report_dir: str, name: str) -> str | None:
-    """Write ``records`` to ``<report_dir>/<name>_<run time>`` and return that path.
-
-    Nothing is written if there are none. The frame is read twice, so pass a staged one.
-    """
-    if records.isEmpty():
-        return None
+def save_report(records: DataFrame, report_dir: str, name: str) -> None:
+    """Have the executors write ``records`` to ``<report_dir>/<name>_<run time>``."""
     path = f"{report_dir}/{name}_{run_stamp()}"
     records.write.json(path, ignoreNullFields=False)
     log.info("Saved %s to %s", name.replace("_", " "), path)
-    return path
 
 
-def save_rejected_rows(rows: DataFrame, report_dir: str) -> str | None:
+def save_rejected_rows(rows: DataFrame, report_dir: str) -> None:
     """Save the rows that have a ``reason`` as ``{"row": {...}, "reason": ...}`` records."""
     row = F.struct(*rows.drop("reason").columns).alias("row")
-    return save_report(rows.where("reason IS NOT NULL").select(row, "reason"), report_dir, "rejected_rows")
+    save_report(rows.where("reason IS NOT NULL").select(row, "reason"), report_dir, "rejected_rows")
 
 
-def save_file_errors(verdicts: DataFrame, report_dir: str) -> str | None:
-    """Save the files that have an ``error``."""
-    return save_report(verdicts.where("error IS NOT NULL"), report_dir, "file_errors")
+def save_file_errors(files: DataFrame, report_dir: str, identity: Sequence[str] = ("path",)) -> None:
+    """Save the ``identity`` and the message of the files that have an ``error``."""
+    save_report(files.where("error IS NOT NULL").select(*identity, "error"), report_dir, "file_errors")
 
 
-def log_preview(title: str, rows: DataFrame, limit: int) -> None:
+def log_preview(title: str, rows: DataFrame, limit: int, level: int = logging.INFO) -> None:
     """Show up to ``limit`` rows in the log."""
     sample = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
-    log.info("%s:\n%s", title, sample.to_string(index=False, max_colwidth=60))
+    log.log(level, "%s:\n%s", title, sample.to_string(index=False, max_colwidth=120))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.operators.merge import entity_rows, key_violations, measurement_rows, merge, require_columns
-from indexmill.runtime import in_parallel, observe
+from indexmill.runtime import in_parallel, write_and_count
 from indexmill.settings import INDEX_STAR, StarLayout
 from indexmill.sinks.reports import log_preview
 from indexmill.sinks.store import Table, TableStore
@@ -119,10 +119,8 @@ class Warehouse:
         """Write the merged table, counting its new and updated rows on the way."""
         periods = self.store.periods_to_rewrite(table, incoming)
         merged = merge(self.store.read(table, periods), incoming, table.key, self.layout.tolerance)
-        actions = {name: F.expr(f"count_if(action = '{name}')") for name in ("inserted", "updated")}
-        merged, observed = observe(merged, actions)
-        self.store.replace(table, merged, periods)
-        counts = observed.get
+        actions = {name: f"action = '{name}'" for name in ("inserted", "updated")}
+        _, counts = write_and_count(merged, actions, lambda rows: self.store.replace(table, rows, periods))
         return counts["inserted"], counts["updated"]
 
 

@@ -16,6 +16,8 @@ from indexmill.filesystem import Location, task_storage
 from indexmill.functions.arrow import expand_values
 from indexmill.sources.tabular import has_extension
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, relative to ``folder``, and ``landed_at`` (UTC) of the files at any depth.
@@ -44,8 +46,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return expand_values(entries, "entry", walk, "path string, landed_at timestamp_ntz")
 
 
-def read_folder(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
-    """``list_folder`` for these extensions, with ``content``; null if a file can't be opened."""
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``content`` to rows of ``list_folder``; it is null if a file can't be opened."""
+    spark = listing.sparkSession
     storage, root = task_storage(Location(spark, folder).uri)
 
     def read(path: str) -> list[tuple]:
@@ -55,7 +58,22 @@ def read_folder(spark: SparkSession, folder: str, extensions: Sequence[str]) ->
         except (FileNotFoundError, PermissionError):
             return [(path, None)]
 
-    listing = list_folder(spark, folder).where(has_extension(extensions))
-    listing = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-    files = expand_values(listing, "path", read, "path string, content binary")
-    return files.select("path", "landed_at", "content")
+    spread = listing.repartition(spark.sparkContext.defaultParallelism, "path")
+    return expand_values(spread, "path", read, "path string, content binary").select(*listing.columns, "content")
+
+
+def read_folder(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
+    """``path``, ``landed_at`` and ``content`` of the files with these extensions, at any depth."""
+    return read_listed(list_folder(spark, folder).where(has_extension(extensions)), folder)
+
+
+def stream_folder(spark: SparkSession, folder: str, extensions: Sequence[str], batch_bytes: int) -> DataFrame:
+    """``read_folder`` as a stream, with absolute paths.
+
+    This does use Spark's source, so a file can be uploaded under a name that starts with ``_``
+    or ``.`` and is read once it has been renamed. Files may be of any age.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+    files = reader.load(folder).where(has_extension(extensions))
+    return files.selectExpr("path", "convert_timezone('UTC', modificationTime) AS landed_at", "content")

@@ -33,16 +33,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of whole pages or files that are about to be decoded.
+    """An input table of whole pages or files that are about to be decoded."""
+    return spread_documents(read_table(spark, tables_dir, name))
 
-    Decoding costs far more than scanning, so a table too small to give every core a split is
-    spread by its unique first column. Larger tables are decoded where they are read.
+
+def spread_documents(documents: DataFrame) -> DataFrame:
+    """Give every core a share of the documents, by their unique first column.
+
+    Decoding costs far more than scanning, so this pays when there are fewer splits than cores.
+    Larger inputs are decoded where they are read.
     """
-    table = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int) -> DataFrame:

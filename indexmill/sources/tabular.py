@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from indexmill.functions.names import extension
 from indexmill.functions.values import parse_cell
@@ -21,6 +21,7 @@ from indexmill.sources.workbooks import first_sheet
 
 WORKBOOK_EXTENSIONS = (".xlsx", ".xlsm")
 STATUS_COLUMNS = ("problem", "missing_columns", "error")
+READING_ORDER = ("source_file", "row_no")
 
 # A quote is special only at the start of a cell. A record starts at neither a byte-order mark
 # nor an empty line. Possessive repetition keeps Java's matcher off the stack on long cells.
@@ -126,9 +127,23 @@ def data_rows(records: DataFrame) -> DataFrame:
     return records.where("row_no > 0").drop(*STATUS_COLUMNS).withColumnRenamed("path", "source_file")
 
 
-def file_verdicts(records: DataFrame, identity: Sequence[str] = ("path",)) -> DataFrame:
-    """The one row per file of ``parse_files``."""
-    return records.where("row_no = 0").select(*identity, *STATUS_COLUMNS)
+def standardize_columns(rows: DataFrame, layout: FileLayout, *carried: str) -> DataFrame:
+    """The layout's columns from a table that is parsed already, matched like a file's header.
+
+    Raises ``ValueError``, naming all of them, if headers are missing.
+    """
+    positions = {name.lower(): n for n, name in enumerate(rows.columns)}
+    if missing := [field.header for field in layout.fields if field.header.lower() not in positions]:
+        raise ValueError(f"The header lacks {', '.join(missing)}")
+    # Spark can't tell columns apart by case, so they are picked by position.
+    numbered = rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))])
+    values = []
+    for field in layout.fields:
+        position, wanted = positions[field.header.lower()], DataType.fromDDL(field.type)
+        is_text = isinstance(rows.schema[position].dataType, StringType)
+        value = parse_cell(numbered[position], wanted) if is_text else numbered[position].try_cast(wanted)
+        values.append(value.alias(field.name))
+    return numbered.select(*[numbered[rows.columns.index(name)].alias(name) for name in carried], *values)
 
 
 def _cells(record: Column) -> Column:
