@@ -132,7 +132,7 @@ def plan_landing(
     forestalled = None
     while True:
         attempts = checkpoint(_with_covered(_with_open(fetched, forestalled), covered_before))
-        claims = stage(_winning_claims(attempts).join(held, FEED_FILE, "left_anti"))
+        claims = stage(_winning_claims(attempts, held))
         found = claims.where("member_no IS NOT NULL AND last_archive_link > link_no")
         found = found.selectExpr(*FEED_FILE, "link_no AS forestalled_at")
         changes = found if forestalled is None else _symmetric_difference(found, forestalled)
@@ -216,7 +216,7 @@ def _coverage_spans(links: DataFrame) -> DataFrame:
     )
 
 
-def _winning_claims(attempts: DataFrame) -> DataFrame:
+def _winning_claims(attempts: DataFrame, held: DataFrame) -> DataFrame:
     """The earliest claim per feed and name. An archive's members come before the archive itself."""
     fetched = attempts.where("works AND NOT covered")
     by_links = fetched.selectExpr(
@@ -230,7 +230,7 @@ def _winning_claims(attempts: DataFrame) -> DataFrame:
     members = first_rows(archives, FEED_FILE, ["link_no"]).selectExpr(
         "feed_id", "link_no", "url", "data_dir", "posexplode(member_names) AS (place, file_name)"
     )
-    by_members = members.selectExpr(
+    by_members = members.join(held, FEED_FILE, "left_anti").selectExpr(
         *FEED_FILE, "link_no", "url", "place + 1", f"data_dir || '/{MEMBER_FOLDER}/' || file_name"
     )
     order = ["link_no", F.isnull("member_no"), "member_no"]

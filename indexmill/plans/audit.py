@@ -37,3 +37,6 @@ def reconcile_warehouse(spark: SparkSession, tables_dir: str, tolerance: float =
     """Reconcile the index table with the delivered rows, month by month."""
     batch = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index")
     return audit.reconciliation(batch, read_table(spark, tables_dir, "stored_indices"), tolerance)
+
+
+JOBS = (warehouse_stats, changed_indices, orphan_measurements, reconcile_warehouse)

@@ -117,3 +117,6 @@ def _clean_deliveries(
 ) -> CleanedRows:
     report_dir = OutputFolders.under(spark, output_dir).reports
     return clean_rows(read_table(spark, tables_dir, "index_rows"), ["row_id"], report_dir, cleaning)
+
+
+JOBS = (clean_index_rows, quarantine_rows, validate_custom_rules, deduplicate_custom_key)

@@ -155,3 +155,16 @@ def clean_files(
     cleaned = clean_rows(rows, READING_ORDER, report_dir, cleaning)
     log_preview("Clean rows", cleaned.kept(), _PREVIEW_ROWS)
     return cleaned
+
+
+JOBS = (
+    discover_data_files,
+    header_layouts,
+    read_csv_files,
+    read_spreadsheet_files,
+    read_custom_mapping,
+    report_file_errors,
+    processing_summary,
+    clean_directory,
+    clean_folder,
+)

@@ -30,3 +30,6 @@ def description_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the ids of recoded and renamed items into lineages, through the descriptions they share."""
     return history.lineages(read_table(spark, tables_dir, "index_rows"))
+
+
+JOBS = (revision_history, indices_as_of, description_history, item_lineage)

@@ -113,3 +113,6 @@ def _report_summary(plan: LandingPlan, report_dir: str) -> None:
     counts = summary.drop("feed_id", "unknown_names")
     totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns]).first()
     log.info("Landing summary: %s", ", ".join(f"{n or 0} {name}" for name, n in totals.asDict().items()))
+
+
+JOBS = (pending_downloads, landing_summary, land_published_files, update_zip_ledger, extract_archive_members)

@@ -86,3 +86,14 @@ def _feeds_and_page_links(
 ) -> tuple[DataFrame, DataFrame]:
     pages = read_documents(spark, tables_dir, "site_pages")
     return read_table(spark, tables_dir, "feeds"), links.links_on_pages(pages, link_settings)
+
+
+JOBS = (
+    extract_page_anchors,
+    search_page_links,
+    collect_data_links,
+    previous_version_pages,
+    link_origin_counts,
+    broken_data_links,
+    crawl_version_history,
+)

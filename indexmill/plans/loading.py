@@ -249,3 +249,15 @@ def _merge_table(
         stored = store.read(labelled).select(*table.columns)
         store.replace(labelled, merge(stored, incoming, table.key, star_layout.tolerance))
     return store.read(labelled)
+
+
+JOBS = (
+    load_warehouse,
+    rebuild_warehouse,
+    load_directory,
+    load_new_files,
+    load_folder,
+    replay_deliveries,
+    upsert_items,
+    upsert_indices,
+)

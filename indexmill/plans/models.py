@@ -33,3 +33,6 @@ def match_replacement_items(
     """Propose a successor for each item dropped from the basket, from similar descriptions and timing."""
     items, indices = read_table(spark, tables_dir, "stored_items"), read_table(spark, tables_dir, "stored_indices")
     return replacements(items, indices, min_similarity, max_gap_months)
+
+
+JOBS = (time_product_index, forecast_indices, cluster_seasonal_patterns, match_replacement_items)

@@ -56,3 +56,15 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_index_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the spread of each month's values, to spot shifted or mis-scaled deliveries."""
     return quality.quantile_estimates(read_table(spark, tables_dir, "index_rows"))
+
+
+JOBS = (
+    problem_counts,
+    rule_failure_counts,
+    duplicate_key_conflicts,
+    file_quality_scorecard,
+    recover_quarantined_rows,
+    sample_quarantine,
+    approx_distinct_items,
+    approx_index_quantiles,
+)

@@ -68,3 +68,6 @@ def _step(name: str) -> Iterator[None]:
         log.exception("The refresh stopped because %s failed", name)
         raise
     log.info("Finished %s", name)
+
+
+JOBS = (refresh_warehouse,)

@@ -85,3 +85,18 @@ def export_year_matrix(spark: SparkSession, tables_dir: str, output_dir: str | N
 def read_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable values of the stored index table."""
     return series.usable_values(read_table(spark, tables_dir, "stored_indices"))
+
+
+JOBS = (
+    latest_item_indices,
+    inflation_rates,
+    rebase_indices,
+    period_averages,
+    chained_basket_index,
+    top_movers,
+    series_gaps,
+    fill_series_gaps,
+    index_outliers,
+    basket_turnover,
+    export_year_matrix,
+)

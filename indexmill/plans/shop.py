@@ -90,3 +90,6 @@ def _report_refused(refused: DataFrame, report_dir: str) -> None:
     if counts["all"]:
         log.warning("Skipped %d rows that can't be stored", counts["all"])
         save_rejected_rows(refused, report_dir)
+
+
+JOBS = (load_custom_star, custom_star_deltas, check_load_types, weighted_price_index, classify_new_items)

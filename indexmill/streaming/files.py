@@ -88,3 +88,6 @@ def _load_arriving_files(
     apply_batches(files, store, load, streaming)
     described = store.read(INDICES).join(store.read(ITEMS).select("item_id", "item_desc"), "item_id", "left")
     return described.select("date", "item_id", "item_desc", "item_index")
+
+
+JOBS = (stream_file_load, watch_folder)

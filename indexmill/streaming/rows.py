@@ -184,3 +184,6 @@ def stream_new_items(
 
 def _open_store(spark: SparkSession, output_dir: str | None, stream_name: str) -> TableStore:
     return TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/{stream_name}")
+
+
+JOBS = (stream_index_upsert, stream_deduplicate, stream_problem_counts, stream_revision_alerts, stream_new_items)
