@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +42,9 @@ def latest_first(moment: str) -> Column:
     """A sort key that puts later dates or timestamps first and nulls last."""
     age = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - CAST(`{moment}` AS TIMESTAMP_NTZ)"
     return F.expr(f"coalesce({age}, INTERVAL '100000000' DAY)")
+
+
+def is_one_of_dates(column: str, days: Iterable[datetime.date]) -> Column:
+    """A filter that Spark can push into a scan, built in one call however many ``days`` there are."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})" if literals else "false")

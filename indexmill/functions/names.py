@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 _EXTENSION = r"(?<=[^/])\.[^./]*\z"
 
-# How a cleaned name spells a quarter, a month and a year, in order of preference.
-_PERIOD_PATTERNS = (r"\d{4}q[1-4]", r"\d{4}(?:0[1-9]|1[0-2])", r"(?<=itemindices)\d{4}")
-_STARTS_WITH_1900_TO_2100 = r"^(?:19\d\d|20\d\d|2100).*"
+# How a cleaned name spells a quarter, a month and a year, in order of preference: the text
+# before and after the year's four digits.
+_PERIOD_FORMS = (("", "q[1-4]"), ("", "(?:0[1-9]|1[0-2])"), ("itemindices", ""))
+_YEAR = r"(?:19\d\d|20\d\d|2100)"
+
+# The atomic group gives each form one try, at its leftmost match, where the year must be plausible.
+_PERIOD = "|".join(rf"^(?>.*?{before}(?=\d{{4}}{after}))({_YEAR}{after}).*" for before, after in _PERIOD_FORMS)
+_MATCHED_FORM = "$1$2$3"
 
 
 def base_name(path: Column | str) -> Column:
@@ -43,24 +48,22 @@ def is_zip(name: Column | str) -> Column:
 
 
 def period_name(name: Column | str) -> Column:
-    """The period in a file name, as YYYYqN, YYYYMM or YYYY; null if it names none."""
-    return _period_in(_letters_and_digits(name))
+    """The period in a file name, as YYYYqN, YYYYMM or YYYY; empty if it names none."""
+    return F.regexp_replace(_letters_and_digits(name), _PERIOD + "|.+", _MATCHED_FORM)
 
 
 def normalized_name(name: Column | str) -> Column:
     """One spelling for all editions of a file: its period, or else its letters and digits."""
-    cleaned = _letters_and_digits(name)
-    return F.coalesce(_period_in(cleaned), cleaned)
+    return F.regexp_replace(_letters_and_digits(name), _PERIOD, _MATCHED_FORM)
 
 
 def file_category(normalized: str) -> Column:
     """'yearly', 'quarterly', 'monthly' or 'unknown', from a column of normalized names."""
-    name = F.col(normalized)
-    return (
-        F.when(name.rlike(r"^\d{4}\z"), "yearly")
-        .when(name.rlike(r"^\d{4}.*q"), "quarterly")
-        .when(name.rlike(r"^\d{6}\z"), "monthly")
-        .otherwise("unknown")
+    return F.expr(
+        rf"""CASE WHEN `{normalized}` RLIKE r'^\d{{4}}\z' THEN 'yearly'
+                  WHEN `{normalized}` RLIKE r'^\d{{4}}.*q' THEN 'quarterly'
+                  WHEN `{normalized}` RLIKE r'^\d{{6}}\z' THEN 'monthly'
+                  ELSE 'unknown' END"""
     )
 
 
@@ -75,10 +78,3 @@ def member_category(normalized: Column) -> Column:
 
 def _letters_and_digits(name: Column | str) -> Column:
     return F.lower(F.regexp_replace(name, _EXTENSION + r"|[^\p{L}\p{N}]", ""))
-
-
-def _period_in(cleaned: Column) -> Column:
-    """Each pattern gets one try, at its leftmost match, and fails on an implausible year."""
-    plausible = F.lit(_STARTS_WITH_1900_TO_2100)
-    matches = [F.regexp_extract(cleaned, pattern, 0) for pattern in _PERIOD_PATTERNS]
-    return F.coalesce(*[F.regexp_substr(match, plausible) for match in matches])

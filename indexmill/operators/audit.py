@@ -41,3 +41,25 @@ def reconciliation(batch: DataFrame, stored: DataFrame, tolerance: float) -> Dat
             F.expr("count_if(action = 'same' AND previous_item_index IS NOT NULL) AS agreeing"),
         )
     )
+
+
+def key_checks(items: DataFrame, indices: DataFrame) -> DataFrame:
+    """One row per key constraint, with the ``items`` and ``n_rows`` that break it and an ``example_id``.
+
+    Both tables are counted per item before they meet, so no join is needed.
+    """
+    per_key = indices.groupBy(*MEASUREMENT_KEY).agg(F.expr("count(*) AS measurements"), F.expr("0 AS entries"))
+    both = per_key.union(items.selectExpr("item_id", "NULL", "0", "1"))
+    rows_at_fault = {
+        "null_key": "sum(IF(item_id IS NULL OR date IS NULL, measurements, 0) + IF(item_id IS NULL, entries, 0))",
+        "repeated_item": "greatest(sum(entries) - 1, 0)",
+        "repeated_measurement": "sum(greatest(measurements - 1, 0))",
+        "measurement_without_item": "IF(sum(entries) = 0, sum(measurements), 0)",
+        "item_without_measurement": "IF(sum(measurements) = 0, sum(entries), 0)",
+    }
+    per_item = both.groupBy("item_id").agg(*[F.expr(f"{n} AS {name}") for name, n in rows_at_fault.items()])
+    totals = ", ".join(
+        f"'{name}', count_if({name} > 0), coalesce(sum({name}), 0), min(IF({name} > 0, item_id, NULL))"
+        for name in rows_at_fault
+    )
+    return per_item.selectExpr(f"stack({len(rows_at_fault)}, {totals}) AS (problem, items, n_rows, example_id)")

@@ -82,8 +82,7 @@ def replacements(
     )
     entrants = first_rows(entrants, ["remainder", "new_entry"], ["new_weight", "replacement_id"])
     candidates = (
-        remainders.where(is_dropped)
-        .join(entrants, "remainder")
+        look_up(remainders.where(is_dropped), entrants, ["remainder"], spread_by="item_id")
         .where(f"new_entry > entry AND abs(new_entry - exit - 1) <= {max_gap_months:d}")
         .selectExpr(
             "item_id",

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 
 from indexmill.runtime import checkpoint
 
-_SALTS = 256
+_SALTS = 4096
+
+# A key is hot from about this many rows. Any key beyond the hottest thousand holds at most 0.1%.
+_HOT_ROWS = 5000
+_MAX_HOT_KEYS = 1000
+_PROBED_SHARE = 0.01
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: str) -> DataFrame:
     """The row that sorts first by ``order`` for each ``key``, with SQL ``totals`` over the group.
 
     This is an aggregate, not a window: every task reduces its share of a group to one row
-    before the shuffle.
+    before the shuffle. Rows that tie in ``order`` must be copies.
     """
     others = [name for name in rows.columns if name not in key and name not in totals]
-    rank = order[0] if len(order) == 1 else F.struct(*order)
     named_totals = [F.expr(total).alias(name) for name, total in totals.items()]
-    if len(others) == 1:
-        # A bare number, unlike a struct, lets Spark aggregate by hash instead of by sorting.
-        return rows.groupBy(*key).agg(F.min_by(others[0], rank).alias(others[0]), *named_totals)
-    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*others), rank).alias("_first"), *named_totals)
+    if len(order) == 1:
+        # Column by column, Spark can prune what is not used and aggregate numbers by hash.
+        return rows.groupBy(*key).agg(*[F.min_by(name, *order).alias(name) for name in others], *named_totals)
+    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), *named_totals)
     return grouped.select(*key, "_first.*", *totals)
 
 
@@ -33,15 +37,17 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered by ``rank_no``.
 
-    Groups are first cut into slices by the hash of ``spread_by``; only each slice's best rows
-    meet in one task.
+    A group never meets in one task. For a modest limit Spark has every task keep only its own
+    best rows before the shuffle; for a larger one, groups are first cut into salted slices.
     """
 
     def best(candidates: DataFrame, *within: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
+        return candidates.withColumn("rank_no", rank).where(f"rank_no <= {limit:d}")
 
-    return best(best(rows, *group, _salt(spread_by)), *group)
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, *group, _salt(spread_by))
+    return best(rows, *group)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -50,22 +56,38 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     Rows are cut into ranges of similar size. A row's number is its place in its range plus the
     sizes of the group's earlier ranges.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged, piece = checkpoint(ranged), [*group, "_range"]
-    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("_range")) - F.col("count")
-    offsets = ranged.groupBy(*piece).count().select(*piece, earlier.alias("_earlier"))
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranged.join(offsets, piece).select(*rows.columns, (place + F.col("_earlier")).alias(name))
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _place"))
+    piece = [*group, "_range"]
+    pieces = ranged.groupBy(*piece).agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))
+    last_number = F.sum("size").over(Window.partitionBy(*group).orderBy("_range"))
+    shifts = pieces.select(*piece, (last_number - F.col("last_place")).alias("_shift"))
+    return ranged.join(shifts, piece).select(*rows.columns, F.expr("_place + _shift").alias(name))
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with very many rows; None if there are none.
+
+    The keys are guessed from a share of the rows. The guess only steers how work is split: no
+    row is left out of a result, and a wrong guess costs time alone.
+    """
+    digest = F.xxhash64(*key)
+    sizes = rows.select(*key).sample(_PROBED_SHARE, seed=0).groupBy(digest).count()
+    hottest = sizes.where(f"count >= {_HOT_ROWS * _PROBED_SHARE}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return digest.isin([value for value, _ in hottest]) if hottest else None
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``, spreading a hot key over many tasks.
+    """Left-join ``table``, which has few rows per ``key``, spreading each hot key over many tasks.
 
-    Use it when ``table`` comes straight from an aggregate on ``key``, where Spark's own skew
-    handling does not apply. A row of ``table`` is copied only for the salts that ask for it.
+    A hot key's rows are salted by ``spread_by``, and its rows of ``table`` are copied for every
+    salt. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    is_hot = hot_keys(rows, key)
+    if is_hot is None:
+        return rows.join(table, list(key), "left")
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(spread_by)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 

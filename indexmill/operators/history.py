@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexmill.functions.values import beyond_tolerance, strip_white_space
+from indexmill.functions.values import beyond_tolerance, is_finite, strip_white_space
 from indexmill.operators.graph import connected_components
-from indexmill.operators.groups import look_up
+from indexmill.operators.groups import hot_keys, look_up
 from indexmill.operators.merge import replay
 from indexmill.operators.validation import MEASUREMENT_KEY, valid_measurements, valid_rows
 from indexmill.runtime import checkpoint
@@ -21,57 +21,59 @@ _RUN_MONTH = "trunc(date(received_at), 'month') AS run_month"
 def versions(measurements: DataFrame, tolerance: float) -> DataFrame:
     """One row per version of each measurement, with the time span in which it held.
 
-    A version starts at a delivery that differs from the one before. A catch-all id can be
-    delivered any number of times, so a key's deliveries are compared hour by hour, and only the
-    first delivery of each hour, which speaks for that hour, enters the key's window.
+    A version starts at a delivery that differs from the one before. An ordinary key's deliveries
+    share one window; those of a hot key, such as a catch-all id, are cut into hours.
     """
-    deliveries = measurements.groupBy(*MEASUREMENT_KEY, "received_at").agg(
-        F.expr("min_by(item_index, row_id) AS item_index")
-    )
-    hours = _compare_within_hours(deliveries, tolerance)
-
-    by_key = "PARTITION BY item_id, date ORDER BY hour"
-    later = f"{by_key} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    changed = beyond_tolerance(F.expr(f"lag(closing_index) OVER ({by_key})"), "item_index", tolerance)
-    openers = (
-        hours.where("change_no = 0")
-        .withColumn("starts", F.coalesce(changed, F.lit(True)))
-        .selectExpr(
-            "*",
-            f"sum(int(starts) + changes) OVER ({by_key}) - changes AS opening_version",
-            f"min(IF(starts, received_at, next_change)) OVER ({later}) AS later_change",
-        )
-    )
-    hour = [*MEASUREMENT_KEY, "hour"]
-    context = openers.where("changes > 0").select(*hour, "opening_version", "later_change")
-    starts = hours.where("change_no > 0").join(context, hour).unionByName(openers.where("starts").drop("starts"))
-    return starts.selectExpr(
-        "date",
-        "item_id",
-        "CAST(opening_version + change_no AS INT) AS version_no",
-        "item_index",
-        "received_at AS valid_from",
-        "coalesce(next_change, later_change) AS valid_to",
+    is_hot = hot_keys(measurements, MEASUREMENT_KEY)
+    ordinary = measurements if is_hot is None else measurements.where(~is_hot)
+    # Without hot keys, one shuffle by key serves both the aggregate and the windows.
+    found = _changes(_deliveries(ordinary.repartition(*MEASUREMENT_KEY)), "item_id, date", tolerance)
+    if is_hot is not None:
+        found = found.unionByName(_changes_by_hour(_deliveries(measurements.where(is_hot)), tolerance))
+    return found.selectExpr(
+        "date", "item_id", "CAST(version_no AS INT)", "item_index", "received_at AS valid_from", "valid_to"
     )
 
 
-def _compare_within_hours(deliveries: DataFrame, tolerance: float) -> DataFrame:
-    """Each hour's first delivery (``change_no`` 0) and the later ones that change the value."""
-    hour = "PARTITION BY item_id, date, hour ORDER BY received_at"
-    whole_hour = f"{hour} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+def _deliveries(measurements: DataFrame) -> DataFrame:
+    return measurements.groupBy(*MEASUREMENT_KEY, "received_at").agg(F.expr("min_by(item_index, row_id) AS item_index"))
+
+
+def _changes(deliveries: DataFrame, within: str, tolerance: float) -> DataFrame:
+    """The first delivery of each group and those that change its value, numbered and with ``valid_to``."""
+    by_time = f"OVER (PARTITION BY {within} ORDER BY received_at)"
+    changed = beyond_tolerance(F.expr(f"lag(item_index) {by_time}"), "item_index", tolerance)
+    changes = deliveries.withColumn("changed", changed).where("changed IS NOT FALSE").drop("changed")
+    return changes.selectExpr("*", f"row_number() {by_time} AS version_no", f"lead(received_at) {by_time} AS valid_to")
+
+
+def _changes_by_hour(deliveries: DataFrame, tolerance: float) -> DataFrame:
+    """``_changes`` per key, found hour by hour. Only each hour's first delivery enters the key's window."""
+    hour = [*MEASUREMENT_KEY, "hour"]
+    within = ", ".join(hour)
+    whole_hour = f"OVER (PARTITION BY {within})"
+    hours = deliveries.selectExpr("*", "unix_date(date(received_at)) * 24L + hour(received_at) AS hour")
+    hours = hours.selectExpr("*", f"max_by(item_index, received_at) {whole_hour} AS closing_index")
+    hours = _changes(hours, within, tolerance).selectExpr("*", f"count(*) {whole_hour} - 1 AS changes")
+    hours = checkpoint(hours)
+
+    by_hour = "PARTITION BY item_id, date ORDER BY hour"
+    later = f"{by_hour} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    changed = beyond_tolerance(F.expr(f"lag(closing_index) OVER ({by_hour})"), "item_index", tolerance)
+    openers = hours.where("version_no = 1").withColumn("opens_version", F.coalesce(changed, F.lit(True)))
+    context = openers.selectExpr(
+        *hour,
+        "opens_version",
+        f"sum(int(opens_version) + changes) OVER ({by_hour}) - changes AS opening_version",
+        f"min(IF(opens_version, received_at, valid_to)) OVER ({later}) AS later_change",
+    )
     return (
-        deliveries.selectExpr("*", "unix_date(date(received_at)) * 24L + hour(received_at) AS hour")
+        hours.join(context, hour)
+        .where("opens_version OR version_no > 1")
         .selectExpr(
-            "*",
-            f"lag(item_index) OVER ({hour}) AS earlier_index",
-            f"last(item_index) OVER ({whole_hour}) AS closing_index",
-        )
-        .where(F.isnull("earlier_index") | beyond_tolerance("earlier_index", "item_index", tolerance))
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({hour}) - 1 AS change_no",
-            f"count(*) OVER ({whole_hour}) - 1 AS changes",
-            f"lead(received_at) OVER ({hour}) AS next_change",
+            *deliveries.columns,
+            "opening_version + version_no - 1 AS version_no",
+            "coalesce(valid_to, later_change) AS valid_to",
         )
     )
 
@@ -93,6 +95,41 @@ def as_of(measurements: DataFrame, cut_off: datetime | str) -> DataFrame:
     )
 
 
+def revision_sizes(measurements: DataFrame, tolerance: float) -> DataFrame:
+    """Per month, how many first releases were revised since, and by what percentage on average.
+
+    The signed mean shows whether first releases lean one way. Only finite values take part.
+    """
+    releases = measurements.where(is_finite(F.col("item_index"))).groupBy(*MEASUREMENT_KEY)
+    releases = releases.agg(
+        F.expr("min_by(item_index, struct(received_at, row_id)) AS first"),
+        F.expr("max_by(item_index, struct(received_at, ~row_id)) AS latest"),
+    )
+    revision = F.when(beyond_tolerance("first", "latest", tolerance), F.expr("100 * (latest / first - 1)"))
+    return (
+        releases.withColumn("revision", revision)
+        .groupBy("date")
+        .agg(
+            F.expr("count(*) AS measurements"),
+            F.expr("count_if(revision > 0) AS revised_up"),
+            F.expr("count_if(revision < 0) AS revised_down"),
+            F.expr("avg(revision) AS mean_revision_pct"),
+            F.expr("avg(abs(revision)) AS mean_absolute_revision_pct"),
+        )
+    )
+
+
+def release_lags(measurements: DataFrame, grace_days: int) -> DataFrame:
+    """Per feed and month, the days from the month's end to its first delivery, against the feed's median.
+
+    A feed's window holds one row per month.
+    """
+    months = measurements.groupBy("feed_id", "date").agg(F.expr("min(received_at) AS first_received"))
+    lags = months.selectExpr("*", "datediff(date(first_received), last_day(date)) AS lag_days")
+    lags = lags.selectExpr("*", "percentile(lag_days, 0.5) OVER (PARTITION BY feed_id) AS usual_lag_days")
+    return lags.selectExpr("*", f"lag_days > usual_lag_days + {grace_days:d} AS is_late")
+
+
 def monthly_loads(rows: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:
     """``replay`` of one load per month of receipt. The stored rows come first, with no ``run_month``."""
     batches = valid_measurements(rows).groupBy(*MEASUREMENT_KEY, F.expr(_RUN_MONTH))

@@ -1,4 +1,4 @@
-"""Stock-taking of landed files: what is there, and which headers it has."""
+"""Stock-taking of landed files: what is there, which headers it has, and what is there twice."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.names import base_name, extension, folder_name, stem
 from indexmill.functions.values import all_of
+from indexmill.operators.groups import look_up
+from indexmill.runtime import checkpoint
 from indexmill.settings import FileLayout
 from indexmill.sources.tabular import has_extension, read_headers
 
@@ -45,3 +47,16 @@ def header_variants(files: DataFrame, layout: FileLayout) -> DataFrame:
         F.expr("max(last_landed) AS last_landed"),
         F.expr("min(example_path) AS example_path"),
     )
+
+
+def identical_files(files: DataFrame) -> DataFrame:
+    """Each non-empty file whose bytes landed before under another path. Only digests are shuffled."""
+    digests = files.where("length(content) > 0").selectExpr(
+        "path", "landed_at", "CAST(length(content) AS BIGINT) AS size_bytes", "sha2(content, 256) AS sha256"
+    )
+    digests = checkpoint(digests)
+    originals = digests.groupBy("sha256").agg(
+        F.expr("min_by(path, struct(landed_at, path)) AS original_path"), F.expr("count(*) AS copies")
+    )
+    matched = look_up(digests, originals.where("copies > 1"), ["sha256"], spread_by="path")
+    return matched.where("path != original_path").select("path", "landed_at", "size_bytes", "original_path", "copies")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.names import base_name, file_category, is_zip, normalized_name, url_file_name
 from indexmill.operators.groups import first_rows, number_rows
-from indexmill.runtime import checkpoint, stage
+from indexmill.runtime import checkpoint, write_and_count
 from indexmill.sources.archives import extract_members, inspect_archives
 
 MEMBER_FOLDER = "extracted_files"
@@ -27,6 +27,8 @@ ARCHIVE_CATEGORIES = ("yearly", "quarterly", "monthly", "unknown")
 FEED_FILE = ["feed_id", "file_name"]
 
 _LINKS_PER_BLOCK = 256
+# A member has won a name that a later link offers as an archive.
+_FORESTALLS = "member_no IS NOT NULL AND last_archive_link > link_no"
 
 
 @dataclass(frozen=True)
@@ -124,20 +126,19 @@ def plan_landing(
 ) -> LandingPlan:
     """Work out, without writing a file, what landing ``links`` does.
 
-    ``covered_before(feed_id, url)`` lists links that an earlier run found covered. They stay
-    so, although the archive that covers them is not opened again.
+    ``links`` and ``held`` are read several times, so stage them. ``covered_before(feed_id, url)``
+    lists links that an earlier run found covered. They stay so, although the archive that covers
+    them is not opened again.
     """
-    held = checkpoint(held)
     fetched = _fetch(links, held, site_files)
     forestalled = None
     while True:
         attempts = checkpoint(_with_covered(_with_open(fetched, forestalled), covered_before))
-        claims = stage(_winning_claims(attempts, held))
-        found = claims.where("member_no IS NOT NULL AND last_archive_link > link_no")
-        found = found.selectExpr(*FEED_FILE, "link_no AS forestalled_at")
-        changes = found if forestalled is None else _symmetric_difference(found, forestalled)
-        if changes.isEmpty():
-            return LandingPlan(feeds, held, stage(_outcomes(attempts, claims)), claims)
+        claims, counts = write_and_count(_winning_claims(attempts, held), {"forestalling": _FORESTALLS})
+        found = claims.where(_FORESTALLS).selectExpr(*FEED_FILE, "link_no AS forestalled_at")
+        settled = counts["forestalling"] == 0 if forestalled is None else _same_rows(found, forestalled)
+        if settled:
+            return LandingPlan(feeds, held, checkpoint(_outcomes(attempts, claims)), claims)
         forestalled = found
 
 
@@ -146,8 +147,9 @@ def _fetch(links: DataFrame, held: DataFrame, site_files: DataFrame) -> DataFram
 
     Only addresses of names that are not ``known`` are looked at, each once.
     """
-    links = links.withColumn("file_name", url_file_name("url")).withColumn("is_archive", is_zip("file_name"))
-    links = stage(links.join(held.drop("in_ledger"), FEED_FILE, "left").fillna({"known": False}))
+    links = links.withColumn("file_name", url_file_name("url"))
+    links = links.withColumns({"is_archive": is_zip("file_name"), "normalized_name": normalized_name("file_name")})
+    links = links.join(held.drop("in_ledger"), FEED_FILE, "left").fillna({"known": False})
     wanted = links.where("NOT known").select("url", "is_archive").distinct()
     responses = site_files.where("content IS NOT NULL").join(wanted, "url")
     responses = (
@@ -259,5 +261,6 @@ def _outcomes(attempts: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def _symmetric_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.union(right).groupBy(*left.columns).count().where("count = 1")
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames without repeated rows are equal."""
+    return left.union(right).groupBy(*left.columns).count().where("count = 1").isEmpty()

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexmill.functions.names import normalized_name, url_file_name
 from indexmill.functions.values import any_of
+from indexmill.operators.crawl import shortest_walks
 from indexmill.operators.groups import first_rows, look_up
 from indexmill.runtime import checkpoint, stage
 from indexmill.settings import LinkSettings
 from indexmill.sources.pages import page_anchors
 
-_HOPS_PER_PASS = 4
-
 
 def matching_links(pages: DataFrame, settings: LinkSettings) -> DataFrame:
     """Each page's first data link per normalized name, with the number of ``matches``."""
@@ -124,28 +120,11 @@ def broken_links(links: DataFrame, site_files: DataFrame) -> DataFrame:
 
 
 def reachable_pages(feeds: DataFrame, pages: DataFrame, settings: LinkSettings) -> DataFrame:
-    """Every page that previous-version links lead to from a feed's start page, breadth first.
-
-    Pages are parsed once. Each pass takes a few hops from the newest pages and keeps those not
-    reached before, until a pass's last hop finds nothing new.
-    """
-    steps = page_anchors(pages).where(_is_previous_link(settings)).select("page_url", "href")
-    steps = stage(steps.distinct())
-    place = ["feed_id", "base_url", "page_url"]
-    reached = frontier = feeds.selectExpr("feed_id", "base_url", "target_url AS page_url", "0 AS hops")
-    for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        walked = []
-        for hops in range(depth - _HOPS_PER_PASS + 1, depth + 1):
-            frontier = frontier.join(steps, "page_url").selectExpr(
-                "feed_id", "base_url", "base_url || href AS page_url", f"{hops} AS hops"
-            )
-            frontier = frontier.distinct()
-            walked.append(frontier)
-        nearest = reduce(DataFrame.union, walked).groupBy(*place).agg(F.expr("min(hops) AS hops"))
-        new = checkpoint(nearest.join(reached, place, "left_anti"))
-        reached, frontier = reached.union(new), new.where(f"hops = {depth}")
-        if frontier.isEmpty():
-            return _with_found(reached, pages).select("feed_id", "page_url", "hops", "found")
+    """Every page that previous-version links lead to from a feed's start page, with the fewest ``hops``."""
+    steps = page_anchors(pages).where(_is_previous_link(settings))
+    steps = stage(steps.groupBy("page_url").agg(F.expr("collect_set(href) AS hrefs")))
+    reached = shortest_walks(feeds.selectExpr("feed_id", "base_url", "target_url AS page_url"), steps)
+    return _with_found(reached, pages).select("feed_id", "page_url", "hops", "found")
 
 
 def _page_sizes(on_pages: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str], tolerance:
 
     Both sides have one row per ``key``. An incoming row always replaces the stored one.
     ``action`` is 'inserted', 'updated', 'same' or 'untouched'; a column that is null on either
-    side never makes a row 'updated'. ``previous_<column>`` holds the value stored before.
+    side never makes a row 'updated'. ``previous_<column>`` holds the value stored before, and
+    further columns of ``incoming`` are carried along.
     """
     fields = [field for field in stored.schema if field.name not in key]
     old = stored.selectExpr(
         *map(_quoted, key), *[f"`{f.name}` AS `previous_{f.name}`" for f in fields], "true AS _stored"
     )
-    new = incoming.select(*key, *[field.name for field in fields], F.expr("true AS _incoming"))
+    new = incoming.selectExpr("*", "true AS _incoming")
     arrived = F.isnotnull("_incoming")
     values, changes = {}, []
     for field in fields:
@@ -143,29 +144,5 @@ def require_columns(batch: DataFrame, layout: StarLayout) -> None:
         raise ValueError(f"The batch lacks the columns {', '.join(missing)}")
 
 
-def key_violations(
-    entities: DataFrame, measurements: DataFrame, layout: StarLayout, known_ids: DataFrame | None = None
-) -> DataFrame:
-    """One row per id and broken key constraint: ``problem`` and the number of rows at fault.
-
-    A measurement's id must be in ``entities`` or in ``known_ids``. Everything is counted per id
-    before it is shuffled, so no join is needed.
-    """
-    identity, date = f"CAST(`{layout.id_column}` AS STRING) AS id", f"`{layout.date_column}` AS date"
-    per_key = measurements.selectExpr(identity, date).groupBy("id", "date").count()
-    tallies = per_key.unionByName(entities.selectExpr(identity, "1 AS entity"), allowMissingColumns=True)
-    if known_ids is not None:
-        tallies = tallies.unionByName(known_ids.selectExpr(identity, "0 AS entity"), allowMissingColumns=True)
-    problems = {
-        "null_key": "sum(IF(id IS NULL, coalesce(count, entity), IF(date IS NULL, count, 0)))",
-        "repeated_entity": "sum(entity) - 1",
-        "repeated_measurement": "sum(count - 1)",
-        "measurement_without_entity": "IF(count(entity) = 0, sum(count), 0)",
-    }
-    per_id = tallies.groupBy("id").agg(*[F.expr(f"{rows} AS {name}") for name, rows in problems.items()])
-    violations = per_id.unpivot("id", list(problems), "problem", "n_rows").where("n_rows > 0")
-    return violations.withColumnRenamed("id", layout.id_column)
-
-
 def _quoted(name: str) -> str:
     return f"`{name}`"

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexmill.functions.values import beyond_tolerance
-from indexmill.operators.groups import top_rows
+from indexmill.functions.values import beyond_tolerance, strip_white_space
+from indexmill.operators.groups import look_up, top_rows
 from indexmill.operators.validation import (
     MEASUREMENT_KEY,
     first_reason,
@@ -22,6 +22,7 @@ from indexmill.operators.validation import (
     valid_measurements,
     valid_rows,
 )
+from indexmill.runtime import checkpoint
 from indexmill.settings import (
     DATE_RULES,
     DESCRIPTION_RULES,
@@ -162,6 +163,18 @@ def repaired_descriptions(rows: DataFrame, items: DataFrame) -> DataFrame:
     return repaired.select("date", "item_id", "item_desc", "item_index", "row_id")
 
 
+def id_variants(rows: DataFrame) -> DataFrame:
+    """The ids that differ from a commoner one only in leading zeros or in white space at their ends."""
+    bare_id = F.ltrim(strip_white_space("item_id"), F.lit("0"))
+    ids = rows.where("item_id IS NOT NULL").groupBy("item_id").agg(F.expr("count(*) AS n_rows"))
+    ids = checkpoint(ids.withColumn("bare_id", bare_id))
+    usual = ids.groupBy("bare_id").agg(
+        F.expr("min_by(item_id, struct(-n_rows, item_id)) AS usual_id"), F.expr("max(n_rows) AS usual_rows")
+    )
+    variants = look_up(ids, usual, ["bare_id"], spread_by="item_id").where("item_id != usual_id")
+    return variants.select("item_id", "n_rows", "usual_id", "usual_rows")
+
+
 def sample_per_reason(rejected: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` rows per reason, those with the lowest hash of ``row_id``: fair and repeatable."""
     drawn = top_rows(rejected, ["reason"], [F.xxhash64(F.lit(seed), "row_id"), "row_id"], size, "row_id")

@@ -90,7 +90,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
 
     def fit(seed: int):
-        k_means = KMeans(featuresCol="profile", predictionCol="cluster_no", k=clusters, seed=seed, maxIter=50)
+        # The block solver fails when there are fewer different profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row")
+        k_means.setFeaturesCol("profile").setPredictionCol("cluster_no")
         return lambda: k_means.fit(profiles)
 
     models = in_parallel(profiles.sparkSession, *map(fit, _KMEANS_SEEDS))

@@ -70,9 +70,8 @@ def valid_measurements(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
 
 def clean_batch(rows: DataFrame, *columns: str) -> DataFrame:
     """``item_id``, ``date`` and ``columns`` of the first valid index row of each item and month."""
-    payload = columns[0] if len(columns) == 1 else F.struct(*columns)
-    firsts = valid_measurements(rows).groupBy(*MEASUREMENT_KEY).agg(F.min_by(payload, "row_id").alias("kept"))
-    return firsts.select(*MEASUREMENT_KEY, F.col("kept").alias(columns[0]) if len(columns) == 1 else "kept.*")
+    narrow = valid_measurements(rows).select(*MEASUREMENT_KEY, *columns, "row_id")
+    return first_rows(narrow, MEASUREMENT_KEY, ["row_id"]).drop("row_id")
 
 
 def _condition(rule: Rule) -> Column:

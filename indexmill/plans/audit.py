@@ -39,4 +39,10 @@ def reconcile_warehouse(spark: SparkSession, tables_dir: str, tolerance: float =
     return audit.reconciliation(batch, read_table(spark, tables_dir, "stored_indices"), tolerance)
 
 
-JOBS = (warehouse_stats, changed_indices, orphan_measurements, reconcile_warehouse)
+def check_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the stored tables for what a database's key constraints would forbid, and for unused items."""
+    items, indices = read_table(spark, tables_dir, "stored_items"), read_table(spark, tables_dir, "stored_indices")
+    return audit.key_checks(items, indices)
+
+
+JOBS = (warehouse_stats, changed_indices, orphan_measurements, reconcile_warehouse, check_warehouse_keys)

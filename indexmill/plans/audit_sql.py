@@ -30,3 +30,24 @@ SELECT date,
        count(*) FILTER (abs(s.item_index::DOUBLE - b.item_index) <= 0.001) AS agreeing
 FROM batch b FULL JOIN stored_indices s USING (date, item_id) GROUP BY 1
 """
+
+CHECK_WAREHOUSE_KEYS = """
+WITH problems(problem) AS (VALUES
+    ('null_key'), ('repeated_item'), ('repeated_measurement'),
+    ('measurement_without_item'), ('item_without_measurement')
+), faults(problem, item_id) AS (
+    SELECT 'null_key', item_id FROM stored_items WHERE item_id IS NULL
+    UNION ALL SELECT 'null_key', item_id FROM stored_indices WHERE item_id IS NULL OR date IS NULL
+    UNION ALL SELECT 'repeated_item', item_id FROM stored_items QUALIFY row_number() OVER (PARTITION BY item_id) > 1
+    UNION ALL SELECT 'repeated_measurement', item_id FROM stored_indices
+              QUALIFY row_number() OVER (PARTITION BY item_id, date) > 1
+    UNION ALL SELECT 'measurement_without_item', m.item_id
+              FROM stored_indices m ANTI JOIN stored_items i ON m.item_id IS NOT DISTINCT FROM i.item_id
+    UNION ALL SELECT 'item_without_measurement', i.item_id
+              FROM stored_items i ANTI JOIN stored_indices m ON m.item_id IS NOT DISTINCT FROM i.item_id
+), per_item AS (
+    SELECT problem, item_id, count(*) AS n FROM faults GROUP BY ALL
+)
+SELECT problem, count(n) AS items, coalesce(sum(n), 0)::BIGINT AS n_rows, min(item_id) AS example_id
+FROM problems LEFT JOIN per_item USING (problem) GROUP BY problem
+"""

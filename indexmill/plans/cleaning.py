@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.operators.groups import first_rows
-from indexmill.operators.validation import check_rows, with_date_text
-from indexmill.runtime import OutputFolders, write_and_count
+from indexmill.operators.validation import check_rows, first_reason, with_date_text
+from indexmill.runtime import OutputFolders, checkpoint, write_and_count
 from indexmill.settings import DUPLICATE_REASON, INDEX_CLEANING, CleanSettings, Rule
 from indexmill.sinks.reports import save_rejected_rows
 from indexmill.sources.tables import read_table
@@ -68,8 +68,9 @@ def validate_custom_rules(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: Sequence[Rule] = STRICT_RULES
 ) -> DataFrame:
     """Judge every delivered row by your own ordered rules instead of the standard ones."""
-    cleaning = CleanSettings(rules, duplicate_key=(), month_column=None)
-    checked = _clean_deliveries(spark, tables_dir, output_dir, cleaning).checked
+    checked = read_table(spark, tables_dir, "index_rows").withColumn("reason", first_reason(rules))
+    if not checked.where("reason IS NOT NULL").isEmpty():
+        save_rejected_rows(checked, OutputFolders.under(spark, output_dir).reports)
     return checked.selectExpr("row_id", "reason IS NULL AS passed", "reason")
 
 
@@ -102,7 +103,7 @@ def clean_rows(
     reason = F.col("reason")
     outcomes = {name: reason == name for name in [*(rule.reason for rule in cleaning.rules), DUPLICATE_REASON]}
     checked = with_date_text(check_rows(rows, cleaning, order), cleaning)
-    checked, counts = write_and_count(checked, {None: reason.isNull(), **outcomes})
+    checked, counts = write_and_count(checked, {None: reason.isNull(), **outcomes}, checkpoint)
     cleaned = CleanedRows(checked, counts.pop(None), {name: n for name, n in counts.items() if n})
     if cleaned.rejections:
         save_rejected_rows(checked, report_dir)

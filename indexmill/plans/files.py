@@ -69,6 +69,13 @@ def header_layouts(spark: SparkSession, tables_dir: str, file_layout: FileLayout
     return inventory.header_variants(read_table(spark, tables_dir, "landed_files"), file_layout)
 
 
+def duplicate_landed_files(
+    spark: SparkSession, tables_dir: str, extensions: Sequence[str] = INDEX_FILES.extensions
+) -> DataFrame:
+    """Find data files that are byte-for-byte copies of one that landed earlier, and so only add repeats."""
+    return inventory.identical_files(read_table(spark, tables_dir, "landed_files").where(has_extension(extensions)))
+
+
 def read_csv_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all CSV files under one schema, whatever the order and case of their headers."""
     return read_custom_mapping(spark, tables_dir, output_dir, CSV_FILES)
@@ -167,4 +174,5 @@ JOBS = (
     processing_summary,
     clean_directory,
     clean_folder,
+    duplicate_landed_files,
 )

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the result of ``files`` that needs no file to be parsed."""
+"""DuckDB SQL for those results of ``files`` that need no file to be parsed."""
 
 DISCOVER_DATA_FILES = r"""
 SELECT path, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, regexp_extract(path, '[^/]*$') AS file_name,
@@ -7,3 +7,11 @@ SELECT path, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, regexp_extract(pat
        octet_length(content) AS size_bytes, landed_at
 FROM landed_files WHERE extension IN ('.csv', '.xlsx')
 """
+
+DUPLICATE_LANDED_FILES = f"""
+SELECT path, landed_at, size_bytes,
+       first(path) OVER (PARTITION BY content ORDER BY landed_at, path) AS original_path,
+       count(*) OVER (PARTITION BY content) AS copies
+FROM landed_files JOIN ({DISCOVER_DATA_FILES}) USING (path, landed_at)
+WHERE size_bytes > 0 QUALIFY path != original_path
+"""

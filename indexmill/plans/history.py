@@ -32,4 +32,14 @@ def item_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.lineages(read_table(spark, tables_dir, "index_rows"))
 
 
-JOBS = (revision_history, indices_as_of, description_history, item_lineage)
+def revision_summary(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Measure how often and how far each month's first releases were revised, to judge their reliability."""
+    return history.revision_sizes(valid_measurements(read_table(spark, tables_dir, "index_rows")), tolerance)
+
+
+def delivery_timeliness(spark: SparkSession, tables_dir: str, grace_days: int = 14) -> DataFrame:
+    """Measure how long each feed took to deliver each month, and flag months that came unusually late."""
+    return history.release_lags(valid_measurements(read_table(spark, tables_dir, "index_rows")), grace_days)
+
+
+JOBS = (revision_history, indices_as_of, description_history, item_lineage, revision_summary, delivery_timeliness)

@@ -49,3 +49,25 @@ WITH RECURSIVE labelled AS (
 )
 SELECT item_id, min(member) AS lineage_id, count(*) AS lineage_size FROM reached GROUP BY item_id
 """
+
+REVISION_SUMMARY = f"""{WITH_BATCH}, releases AS (
+    SELECT date, first(item_index ORDER BY received_at, row_id) AS earliest,
+           first(item_index ORDER BY received_at DESC, row_id) AS latest,
+           if(abs(latest - earliest) > 0.001, 100 * (latest / earliest - 1), NULL) AS revision
+    FROM valid WHERE isfinite(item_index) GROUP BY date, item_id
+)
+SELECT date, count(*) AS measurements,
+       count(*) FILTER (revision > 0) AS revised_up, count(*) FILTER (revision < 0) AS revised_down,
+       avg(revision) AS mean_revision_pct, avg(abs(revision)) AS mean_absolute_revision_pct
+FROM releases GROUP BY date
+"""
+
+DELIVERY_TIMELINESS = f"""{WITH_BATCH}, lags AS (
+    SELECT feed_id, date, min(received_at) AS first_received,
+           (first_received::DATE - last_day(date))::INTEGER AS lag_days
+    FROM valid GROUP BY feed_id, date
+), usual AS (
+    SELECT feed_id, median(lag_days) AS usual_lag_days FROM lags GROUP BY feed_id
+)
+SELECT *, lag_days > usual_lag_days + 14 AS is_late FROM lags JOIN usual USING (feed_id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from indexmill.operators import catalogue
 from indexmill.operators.landing import LandingPlan, held_names, pending_links, plan_landing
 from indexmill.plans.links import read_links, report_links
-from indexmill.runtime import OutputFolders, in_parallel, stage
+from indexmill.runtime import OutputFolders, checkpoint, in_parallel, stage
 from indexmill.settings import INDEX_LINKS, LinkSettings
 from indexmill.sinks.files import write_files
 from indexmill.sinks.landing_area import LandingArea
@@ -33,9 +33,7 @@ def pending_downloads(spark: SparkSession, tables_dir: str, link_settings: LinkS
 
 def landing_summary(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
     """Summarise per feed what a landing run unpacks, downloads and skips, without landing a file."""
-    feeds, site_files = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "site_files")
-    links = read_links(spark, tables_dir, link_settings)
-    return plan_landing(feeds, links, site_files, _held_names(spark, tables_dir)).summary()
+    return _plan(spark, tables_dir, link_settings).summary()
 
 
 def land_published_files(
@@ -74,13 +72,11 @@ def land_feeds(
     The ledger is written last, so an archive that a stopped run had begun to unpack is opened
     again. Failed links enter no ledger, and the next run tries them again.
     """
-    feeds, site_files = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "site_files")
-    links, held = report_links(spark, tables_dir, link_settings), _held_names(spark, tables_dir, area)
-    plan = plan_landing(feeds, links, site_files, held, area.covered_links())
+    plan = _plan(spark, tables_dir, link_settings, area)
     ledger, *_ = in_parallel(
         spark,
-        lambda: stage(plan.ledger()),
-        lambda: write_files(plan.files(site_files), area.data_dir),
+        lambda: checkpoint(plan.ledger()),
+        lambda: write_files(plan.files(read_table(spark, tables_dir, "site_files")), area.data_dir),
         lambda: area.add_covered_links(plan.outcomes.where("outcome = 'covered'")),
         lambda: _report_failures(plan, area.report_dir),
         lambda: _report_summary(plan, area.report_dir),
@@ -89,6 +85,18 @@ def land_feeds(
     return plan, ledger
 
 
+def _plan(
+    spark: SparkSession, tables_dir: str, link_settings: LinkSettings, area: LandingArea | None = None
+) -> LandingPlan:
+    links, held = in_parallel(
+        spark,
+        lambda: report_links(spark, tables_dir, link_settings),
+        lambda: stage(_held_names(spark, tables_dir, area)),
+    )
+    feeds, site_files = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "site_files")
+    return plan_landing(feeds, links, site_files, held, area.covered_links() if area else None)
+
+
 def _held_names(spark: SparkSession, tables_dir: str, area: LandingArea | None = None) -> DataFrame:
     """What the feeds hold according to the input tables, and to earlier runs in ``area``."""
     ledger = read_table(spark, tables_dir, "processed_zips")
@@ -108,7 +116,7 @@ def _report_failures(plan: LandingPlan, report_dir: str) -> None:
 
 
 def _report_summary(plan: LandingPlan, report_dir: str) -> None:
-    summary = stage(plan.summary())
+    summary = checkpoint(plan.summary())
     save_report(summary, report_dir, "landing_summary")
     counts = summary.drop("feed_id", "unknown_names")
     totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns]).first()

@@ -19,7 +19,7 @@ from indexmill.operators.merge import entity_rows, merge
 from indexmill.operators.validation import clean_batch, valid_measurements
 from indexmill.plans.cleaning import clean_rows
 from indexmill.plans.files import clean_files, read_files
-from indexmill.runtime import OutputFolders, in_parallel, small_frame, stage
+from indexmill.runtime import OutputFolders, checkpoint, in_parallel, small_frame, stage
 from indexmill.settings import INDEX_CLEANING, INDEX_FILES, INDEX_STAR, CleanSettings, FileLayout, StarLayout
 from indexmill.sinks.store import Table, TableStore
 from indexmill.sinks.warehouse import Warehouse, star_tables
@@ -149,7 +149,7 @@ def replay_deliveries(
     always starts from ``stored_indices``, and its table and log are published together.
     """
     rows, stored = read_table(spark, tables_dir, "index_rows"), read_table(spark, tables_dir, "stored_indices")
-    replayed = stage(history.monthly_loads(rows, stored, star_layout.tolerance))
+    replayed = checkpoint(history.monthly_loads(rows, stored, star_layout.tolerance))
     store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).tables}/replay")
     _, index_table = star_tables(star_layout)
     with store.transaction():
@@ -233,7 +233,7 @@ def load_increment(
 
 
 def _delivered_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc", "item_index"))
+    return checkpoint(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc", "item_index"))
 
 
 def _merge_table(

@@ -58,6 +58,11 @@ def approx_index_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quantile_estimates(read_table(spark, tables_dir, "index_rows"))
 
 
+def item_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find ids with stray zeros or spaces, which pass validation and would load as items of their own."""
+    return quality.id_variants(read_table(spark, tables_dir, "index_rows"))
+
+
 JOBS = (
     problem_counts,
     rule_failure_counts,
@@ -67,4 +72,5 @@ JOBS = (
     sample_quarantine,
     approx_distinct_items,
     approx_index_quantiles,
+    item_id_variants,
 )

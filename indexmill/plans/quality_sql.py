@@ -59,3 +59,13 @@ FROM repairable JOIN stored_items USING (item_id)
 WHERE regexp_matches(item_desc, '[^{WHITE_SPACE}]')
 QUALIFY row_number() OVER (PARTITION BY index_date, item_id ORDER BY row_id) = 1
 """
+
+ITEM_ID_VARIANTS = f"""
+SELECT item_id, count(*) AS n_rows, first(item_id) OVER alike AS usual_id, first(count(*)) OVER alike AS usual_rows
+FROM index_rows GROUP BY item_id
+WINDOW alike AS (
+    PARTITION BY regexp_replace(item_id, '^[{WHITE_SPACE}]*0*|[{WHITE_SPACE}]+$', '', 'g')
+    ORDER BY count(*) DESC, item_id
+)
+QUALIFY item_id != usual_id
+"""

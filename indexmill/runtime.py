@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from indexmill.filesystem import Location
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "indexmill", config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs run best under; ``config`` overrides them."""
@@ -28,6 +30,9 @@ def build_session(name: str = "indexmill", config: Mapping[str, str] | None = No
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The tables compress well, so even a small Parquet split is worth a task of its own.
         "spark.sql.files.openCostInBytes": "512k",
+        # One refresh generates more classes than the default cache of 100 keeps for the next.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         # Recording the Python line of every Column operation makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -89,6 +94,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def consume(frame: DataFrame) -> None:
+    """Compute ``frame`` for the sake of its side effects, and keep nothing."""
+    frame.write.save(format="noop", mode="append")
+
+
 def write_and_count(
     frame: DataFrame, conditions: Mapping[Any, Column | str], write: Callable[[DataFrame], Any] = stage
 ) -> tuple[Any, dict[Any, int]]:

@@ -66,7 +66,8 @@ DATE_RULES = (
 ID_RULES = (Rule("Missing item ID", "item_id IS NOT NULL"),)
 DESCRIPTION_RULES = (
     Rule("Missing or Empty description", "item_desc IS NOT NULL"),
-    Rule("Empty description after trimming", r"item_desc RLIKE r'\P{IsWhite_Space}'"),
+    # The comparison spares the pattern for the many texts that start with a visible ASCII character.
+    Rule("Empty description after trimming", r"item_desc BETWEEN '!' AND '~' OR item_desc RLIKE r'\P{IsWhite_Space}'"),
 )
 VALUE_RULES = (Rule("Invalid index value", "item_index > 0"),)
 STANDARD_RULES = DATE_RULES + ID_RULES + DESCRIPTION_RULES + VALUE_RULES
@@ -105,6 +106,13 @@ class StarLayout:
     tolerance: float = DEFAULT_TOLERANCE
     stored_by: str = "year"
 
+    def __post_init__(self) -> None:
+        # Databases know VARCHAR without a length; Spark does not.
+        for name in ("entity_columns", "measurement_columns"):
+            columns = getattr(self, name).items()
+            types = {column: "string" if kind.lower() == "varchar" else kind for column, kind in columns}
+            object.__setattr__(self, name, types)
+
 
 @dataclass(frozen=True)
 class StreamSettings:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
-from collections import Counter
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location, task_storage
 from indexmill.functions.arrow import map_values
+from indexmill.runtime import consume, write_and_count
 
 log = logging.getLogger(__name__)
 
 _MAX_NAME_BYTES = 255
 
 
-def write_files(files: DataFrame, folder: str) -> Counter[str]:
+def write_files(files: DataFrame, folder: str) -> dict[str, int]:
     """Have the executors write each file to ``<folder>/<path>``, never over an existing one.
 
     A file appears whole or not at all, so a retried task or a restarted job simply carries on.
@@ -44,7 +44,8 @@ def write_files(files: DataFrame, folder: str) -> Counter[str]:
         return "written"
 
     results = files.select(map_values(F.struct("path", "content"), write, "string").alias("result"))
-    counts = Counter(dict(results.groupBy("result").count().collect()))
+    outcomes = {name: f"result = '{name}'" for name in ("written", "present", "refused")}
+    _, counts = write_and_count(results, outcomes, consume)
     log.info("Wrote %d files to %s; %d were there already", counts["written"], folder, counts["present"])
     if counts["refused"]:
         log.warning("Refused %d files whose paths are unsafe or too long", counts["refused"])

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +69,14 @@ class TableStore:
         The Parquet data at ``initial_path`` becomes its first content without being copied or
         ever changed.
         """
-        layout = {"schema": table.schema, "period": table.period}
-        if table.name in self._tables:
-            stored = self._tables[table.name]["layout"]
-            if stored != layout:
+        if self.exists(table):
+            stored = self.table(table.name)
+            if (stored.schema, stored.period) != (table.schema, table.period):
                 raise ValueError(f"Table {table.name} exists with another layout: {stored}")
             return False
         parts = {_UNSPLIT: Location(self.spark, initial_path).uri} if initial_path else {}
         with self.transaction():
-            self._tables[table.name] = {"layout": layout, "parts": parts}
+            self._tables[table.name] = {"definition": asdict(table), "parts": parts}
         return True
 
     def drop(self, table: Table) -> None:
@@ -88,6 +87,10 @@ class TableStore:
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def table(self, name: str) -> Table:
+        """The definition that a table was created with."""
+        return Table(**self._entry(name)["definition"])
+
     def read(self, table: Table, periods: Set[str] | None = None) -> DataFrame:
         """The rows of ``table``, or only those of the given periods."""
         parts = [path for period, path in self._parts(table).items() if periods is None or period in periods]
@@ -131,10 +134,13 @@ class TableStore:
                 unused.append(f"{self.location}/{folder}")
         return sorted(unused)
 
+    def _entry(self, name: str) -> dict:
+        if name not in self._tables:
+            raise LookupError(f"There is no table {name} in {self.location}, only {sorted(self._tables)}")
+        return self._tables[name]
+
     def _parts(self, table: Table) -> dict[str, str]:
-        if not self.exists(table):
-            raise LookupError(f"There is no table {table.name} in {self.location}")
-        return self._tables[table.name]["parts"]
+        return self._entry(table.name)["parts"]
 
     def _set_parts(self, table: Table, parts: dict[str, str]) -> None:
         with self.transaction():
@@ -164,4 +170,4 @@ class TableStore:
         self.notes = state.get("notes", {})
 
     def _describe(self) -> str:
-        return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1, sort_keys=True)
+        return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)

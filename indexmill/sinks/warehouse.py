@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from indexmill.operators.merge import entity_rows, key_violations, measurement_rows, merge, require_columns
+from indexmill.functions.values import any_of
+from indexmill.operators.merge import entity_rows, measurement_rows, merge, require_columns
 from indexmill.runtime import in_parallel, write_and_count
 from indexmill.settings import INDEX_STAR, StarLayout
 from indexmill.sinks.reports import log_preview
@@ -76,16 +77,17 @@ class Warehouse:
         """Insert or replace rows by key. Raises ``IntegrityError``, changing nothing, on bad keys."""
         entities = _with_key_types(entities, self.entity_table)
         measurements = _with_key_types(measurements, self.measurement_table)
-        stored_entities = self.entities()
+        identity = self.layout.id_column
+        known = self.entities().select(identity).union(entities.select(identity))
         with self.store.transaction():
-            violations, entity_counts, measurement_counts = in_parallel(
+            entity_counts, measurement_counts, orphans = in_parallel(
                 self.store.spark,
-                lambda: key_violations(entities, measurements, self.layout, stored_entities).take(PREVIEW_ROWS),
                 lambda: self._merge_into(self.entity_table, entities),
                 lambda: self._merge_into(self.measurement_table, measurements),
+                lambda: measurements.select(identity).distinct().join(known, identity, "left_anti").take(1),
             )
-            if violations:
-                raise IntegrityError(f"The load was refused, for example because of {violations}")
+            if orphans:
+                raise IntegrityError(f"Some measurements have no entity, such as those of {orphans[0]}")
         counts = LoadCounts(*entity_counts, *measurement_counts)
         log.info("Loaded %d new and %d updated entities, %d new and %d updated measurements", *counts)
         return counts
@@ -116,11 +118,22 @@ class Warehouse:
         return stats
 
     def _merge_into(self, table: Table, incoming: DataFrame) -> tuple[int, int]:
-        """Write the merged table, counting its new and updated rows on the way."""
+        """Write the merged table, counting its changes and checking its keys on the way."""
         periods = self.store.periods_to_rewrite(table, incoming)
+        values = [F.any_value(name).alias(name) for name in table.columns if name not in table.key]
+        # The join needs this shuffle anyway, and a much repeated key reaches it as a few rows.
+        incoming = incoming.groupBy(*table.key).agg(F.expr("count(*) AS _copies"), *values)
         merged = merge(self.store.read(table, periods), incoming, table.key, self.layout.tolerance)
-        actions = {name: f"action = '{name}'" for name in ("inserted", "updated")}
-        _, counts = write_and_count(merged, actions, lambda rows: self.store.replace(table, rows, periods))
+        conditions = {
+            "inserted": "action = 'inserted'",
+            "updated": "action = 'updated'",
+            "repeated": "_copies > 1",
+            "null": any_of(map(F.isnull, table.key)),
+        }
+        _, counts = write_and_count(merged, conditions, lambda rows: self.store.replace(table, rows, periods))
+        for fault in ("repeated", "null"):
+            if counts[fault]:
+                raise IntegrityError(f"The load has {counts[fault]} {fault} keys for table {table.name}")
         return counts["inserted"], counts["updated"]
 
 

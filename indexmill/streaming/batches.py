@@ -5,24 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from indexmill.operators.groups import first_rows
 from indexmill.operators.merge import merge
+from indexmill.runtime import consume
 from indexmill.settings import StreamSettings
 from indexmill.sinks.store import Table, TableStore
 
 
-def run_stream(writer: DataStreamWriter, location: str, streaming: StreamSettings) -> None:
-    """Run a query, with its progress recorded under ``location``, until it ends or is stopped."""
-    trigger = {"processingTime": streaming.interval} if streaming.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def apply_batches(
     stream: DataFrame, store: TableStore, apply: Callable[[DataFrame], None], streaming: StreamSettings
 ) -> None:
@@ -35,13 +25,19 @@ def apply_batches(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("last_batch", -1):
             # An aggregating stream updates its state only when the batch is read.
-            batch.write.save(format="noop", mode="append")
+            consume(batch)
             return
         with store.transaction():
             apply(batch)
             store.notes["last_batch"] = batch_no
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(apply_once), store.location, streaming)
+    trigger = {"processingTime": streaming.interval} if streaming.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{store.location}/_progress").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def keep_first(

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexmill.functions.dates import latest_first, month_start, month_text
-from indexmill.operators.audit import contradictions
-from indexmill.operators.groups import first_rows
+from indexmill.functions.dates import is_one_of_dates, latest_first, month_start, month_text
+from indexmill.functions.values import beyond_tolerance
+from indexmill.operators.groups import first_rows, look_up
 from indexmill.operators.validation import MEASUREMENT_KEY, first_reason, valid_measurements, valid_rows
 from indexmill.runtime import OutputFolders, in_parallel
 from indexmill.settings import CATCH_UP, DEFAULT_TOLERANCE, STANDARD_RULES, Rule, StreamSettings
 from indexmill.sinks.store import Table, TableStore
 from indexmill.sources.tables import read_table, stream_table, table_path
-from indexmill.streaming.batches import apply_batches, keep_first, replace_by_key, run_stream
+from indexmill.streaming.batches import apply_batches, keep_first, replace_by_key
 
 CURRENT_INDICES = Table(
     "indices",
@@ -51,6 +51,17 @@ FIRST_RELEASES = Table(
     period="left(date, 4)",
 )
 DAILY_COUNTS = Table("daily_counts", {"day": "date", "outcome": "string", "n": "bigint"}, key=("day", "outcome"))
+ALERTS = Table(
+    "alerts",
+    {
+        "row_id": "bigint",
+        "received_at": "timestamp_ntz",
+        "date": "date",
+        "item_id": "string",
+        "stored_index": "float",
+        "new_index": "double",
+    },
+)
 NEW_ITEMS = Table(
     "new_items",
     {
@@ -141,15 +152,21 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Append an alert for every arriving row that contradicts the stored index table.
 
-    Spark's file sink records which files belong to finished batches, so a restart neither loses
-    nor repeats an alert.
+    A batch is compared only with the stored rows of the months that it delivers.
     """
-    location = f"{OutputFolders.under(spark, output_dir).streams}/revision_alerts"
+    store = _open_store(spark, output_dir, "revision_alerts")
+    store.create(ALERTS)
+    stored = read_table(spark, tables_dir, "stored_indices").withColumnRenamed("item_index", "stored_index")
     rows = valid_measurements(stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes))
-    alerts = contradictions(rows, read_table(spark, tables_dir, "stored_indices"), tolerance)
-    alerts = alerts.select("row_id", "received_at", "date", "item_id", "stored_index", "new_index")
-    run_stream(alerts.writeStream.format("parquet").option("path", f"{location}/alerts"), location, streaming)
-    return spark.read.schema(alerts.schema).parquet(f"{location}/alerts")
+    rows = rows.selectExpr("row_id", "received_at", "date", "item_id", "item_index AS new_index")
+
+    def alert(batch: DataFrame) -> None:
+        months = [month for (month,) in batch.select("date").distinct().collect()]
+        pairs = look_up(batch, stored.where(is_one_of_dates("date", months)), MEASUREMENT_KEY, spread_by="row_id")
+        store.append(ALERTS, pairs.where(beyond_tolerance("stored_index", "new_index", tolerance)))
+
+    apply_batches(rows, store, alert, streaming)
+    return store.read(ALERTS)
 
 
 def stream_new_items(

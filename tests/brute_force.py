@@ -72,7 +72,8 @@ class _AnchorParser(HTMLParser):
         self.inside &= tag != "a"
 
     def handle_data(self, data):
-        if self.inside:
+        is_script_or_style = self.cdata_elem is not None
+        if self.inside and not is_script_or_style:
             self.anchors[-1][2] += data
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 
@@ -44,3 +46,15 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at():
+    """A context in which the job must end, as if killed, at its first call of a method."""
+
+    @contextmanager
+    def stopping(owner, method):
+        with mock.patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+            yield
+
+    return stopping

@@ -10,10 +10,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from xml.sax.saxutils import escape
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from indexmill.sinks.store import TableStore
 from indexmill.sources.tables import SCHEMAS
 
 HEADER = "INDEX_DATE,ITEM_ID,ITEM_DESC,ALL_GM_INDEX"
@@ -57,6 +59,19 @@ def read_rows(tables_dir: str, name: str) -> list[tuple]:
     return rows_of(read_arrow(tables_dir, name))
 
 
+def run_sql(sql: str, tables_dir: str | Path) -> pa.Table:
+    """What DuckDB makes of ``sql`` over the input tables."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.from_arrow(read_arrow(tables_dir, name)).create(name)
+        return database.sql(sql).to_arrow_table()
+
+
+def stored_rows(spark: SparkSession, location: Path, table_name: str) -> DataFrame:
+    store = TableStore(spark, str(location))
+    return store.read(store.table(table_name))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*[column.to_pylist() for column in table.columns]))

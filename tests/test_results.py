@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
-import duckdb
 import pytest
 
 from indexmill.jobs import JOBS
@@ -21,10 +20,9 @@ from indexmill.plans import (
     shop_sql,
 )
 from indexmill.plans.files import NoUsableFilesError
-from indexmill.sources.tables import SCHEMAS
 from indexmill.streaming import rows_sql
 from tests.brute_force import Expected
-from tests.support import assert_rows, read_arrow, rows_of
+from tests.support import assert_rows, rows_of, run_sql
 
 SQL_MODULES = (
     archives_sql,
@@ -63,13 +61,6 @@ def results(request, spark, tables_dir):
     pool.shutdown(cancel_futures=True)
 
 
-def run_sql(sql, tables_dir):
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.from_arrow(read_arrow(tables_dir, name)).create(name)
-        return database.sql(sql).to_arrow_table()
-
-
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(results, tables_dir, name):
     found, wanted = results[name].result(), run_sql(SQL[name], tables_dir)
