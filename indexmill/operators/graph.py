@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from indexmill.runtime import stage
+from indexmill.runtime import write_and_count
 
 _BATCHES_PER_CHUNK = 100
 
@@ -31,13 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for pass_no in count():
         groups = edges.mapInArrow(partial(_local_groups, pass_no), "node string, name string, priority bigint")
-        best_name = "min_by(name, struct(priority, name)) OVER (PARTITION BY node)"
-        groups = stage(groups.selectExpr("node", "name", f"{best_name} AS component"))
-        levels.append(groups.where("name = component").select("node", "component"))
-        ties = groups.where("name != component").select("name", "component")
-        if ties.isEmpty():
+        by_priority = "OVER (PARTITION BY node ORDER BY priority, name)"
+        groups = groups.selectExpr(
+            "node", "name", f"first(name) {by_priority} AS component", f"row_number() {by_priority} = 1 AS is_best"
+        )
+        groups, counts = write_and_count(groups, {"ties": "name != component"})
+        levels.append(groups.where("is_best").select("node", "component"))
+        if not counts["ties"]:
             break
-        edges = ties.distinct()
+        edges = groups.where("name != component").select("name", "component").distinct()
 
     resolved = levels.pop()
     for level in reversed(levels):

@@ -106,6 +106,10 @@ def test_long_chains_and_hubs_form_components(spark):
     ]
 
 
+def test_lineages_that_span_tasks(spark, awkward_dir):
+    assert_rows(history.item_lineage(spark, awkward_dir), rows_of(run_sql(history_sql.ITEM_LINEAGE, awkward_dir)))
+
+
 def test_a_deep_history_with_a_short_cut_and_a_cycle_is_crawled(spark, tmp_path):
     def address(n):
         return f"/itemindices/{n:03d}"

@@ -42,7 +42,7 @@ def test_files_ledger_and_reports_are_written_and_a_rerun_lands_nothing(spark, a
     first = outcomes(landing.land_published_files(spark, awkward_dir, str(tmp_path)))
     assert files_under(tmp_path / "landing" / "data") == expected.landing.files
     lines = [line for path in sorted(tmp_path.glob("landing/ledger/*/*.txt")) for line in path.read_text().splitlines()]
-    assert lines == [name for _, name, _, _ in expected.update_zip_ledger()]
+    assert lines == [name for _, name, _, _ in sorted(expected.update_zip_ledger())]
     assert len(read_reports(tmp_path, "failed_links")) == first.count(("failed", 0)) > 0
     assert sorted(tuple(row.values()) for row in read_reports(tmp_path, "landing_summary")) == sorted(
         expected.landing_summary()
