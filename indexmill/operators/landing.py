@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.names import base_name, file_category, is_zip, normalized_name, url_file_name
@@ -47,8 +47,9 @@ class LandingPlan:
     def files(self, site_files: DataFrame) -> DataFrame:
         """``path`` and ``content`` of the downloads and archive members to land."""
         downloads = self.claims.where("member_no IS NULL AND path IS NOT NULL").select("url", "path")
-        downloads = site_files.join(downloads, "url").select("path", "content")
-        return downloads.union(extract_members(site_files, self.claims.where("member_no IS NOT NULL")))
+        downloads = site_files.where(~_is_archive_url()).join(downloads, "url").select("path", "content")
+        members = self.claims.where("member_no IS NOT NULL")
+        return downloads.union(extract_members(site_files.where(_is_archive_url()), members))
 
     def known_names(self) -> DataFrame:
         """The names each feed has after the run; ``is_new`` if its ledger lacked them."""
@@ -145,21 +146,27 @@ def plan_landing(
 def _fetch(links: DataFrame, held: DataFrame, site_files: DataFrame) -> DataFrame:
     """Links with what their address returns: an ``error`` or, for an archive, its member names.
 
-    Only addresses of names that are not ``known`` are looked at, each once.
+    Only addresses of names that are not ``known`` are looked at, each once. If there are too many
+    of them to broadcast, the bytes of archives are shuffled, but no others.
     """
     links = links.withColumn("file_name", url_file_name("url"))
     links = links.withColumns({"is_archive": is_zip("file_name"), "normalized_name": normalized_name("file_name")})
-    links = links.join(held.drop("in_ledger"), FEED_FILE, "left").fillna({"known": False})
-    wanted = links.where("NOT known").select("url", "is_archive").distinct()
-    responses = site_files.where("content IS NOT NULL").join(wanted, "url")
+    known = held.where("known").drop("in_ledger")
+    wanted = links.join(known, FEED_FILE, "left_anti").select("url").distinct()
+    archive_bytes = F.when(_is_archive_url(), F.col("content")).alias("content")
+    responses = site_files.where("content IS NOT NULL").select("url", F.expr("true AS responded"), archive_bytes)
     responses = (
-        inspect_archives(responses.selectExpr("url", "true AS responded", "IF(is_archive, content, NULL) AS content"))
+        inspect_archives(responses.join(wanted, "url", "left_semi"))
         .withColumn("member_names", F.transform("members.member_path", base_name))
         .withColumn("member_periods", F.array_distinct(F.transform("member_names", normalized_name)))
         .drop("content", "members")
     )
-    error = F.expr("IF(responded, error, 'The download failed')")
-    return checkpoint(links.join(responses, "url", "left").withColumn("error", error))
+    fetched = links.join(known, FEED_FILE, "left").fillna({"known": False}).join(responses, "url", "left")
+    return checkpoint(fetched.withColumn("error", F.expr("IF(responded, error, 'The download failed')")))
+
+
+def _is_archive_url() -> Column:
+    return is_zip(url_file_name("url"))
 
 
 def _with_open(fetched: DataFrame, forestalled: DataFrame | None) -> DataFrame:

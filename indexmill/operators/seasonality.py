@@ -74,7 +74,10 @@ def seasonal_profiles(values: DataFrame, min_years: int) -> DataFrame:
         .agg(F.expr("median(change) AS median"), F.expr("count(change) AS years"))
         .where(F.col("years") >= min_years)
         .groupBy("item_id")
-        .agg(F.expr("sort_array(collect_list(struct(season, median))).median AS medians"), F.expr("avg(median) AS mean"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(season, median))).median AS medians"),
+            F.expr("avg(median) AS mean"),
+        )
     )
     return medians.where("size(medians) = 12").selectExpr(
         "item_id",

@@ -134,7 +134,8 @@ def outliers(values: DataFrame, reach: int, factor: float, min_neighbours: int)
         "*",
         "sort_array(filter(around, (x, i) -> i + 1 != array_position(around, value))) AS others",
         "size(around) - 1L AS neighbours",
-    ).selectExpr("*", "(get(others, int((neighbours - 1) DIV 2)) + get(others, int(neighbours DIV 2))) / 2 AS local_median")
+        "(get(others, int((neighbours - 1) DIV 2)) + get(others, int(neighbours DIV 2))) / 2 AS local_median",
+    )
     far_off = (value > median * factor) | (value * factor < median)
     return judged.where(far_off & (F.col("neighbours") >= min_neighbours)).selectExpr(
         "date", "item_id", "item_index", "neighbours", "local_median", "value / local_median AS ratio"

@@ -12,14 +12,20 @@ from indexmill.sources.tables import read_table
 
 
 def warehouse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report the size and date range of the stored tables, and show a few rows of each in the log."""
+    """Get a first look at the stored tables.
+
+    One row with both sizes and the range of dates. A few rows of each table go to the log.
+    """
     items, indices = read_table(spark, tables_dir, "stored_items"), read_table(spark, tables_dir, "stored_indices")
     preview_tables(items, indices, INDEX_STAR)
     return table_stats(items, indices, INDEX_STAR)
 
 
 def changed_indices(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """List the stored measurements that a load would change by more than ``tolerance``."""
+    """See which published numbers a load would revise, before running it.
+
+    One row per stored measurement whose first valid delivered value lies beyond ``tolerance``.
+    """
     batch = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index", "source_file")
     changes = audit.contradictions(batch, read_table(spark, tables_dir, "stored_indices"), tolerance)
     return changes.selectExpr(
@@ -28,13 +34,21 @@ def changed_indices(spark: SparkSession, tables_dir: str, tolerance: float = DEF
 
 
 def orphan_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the delivered measurements whose item is not in the item table."""
+    """Find out which items must be added before the delivered measurements can be stored.
+
+    One row per delivered id that the item table lacks, with its latest description and the span of
+    its measurements.
+    """
     batch = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc")
     return audit.orphans(batch, read_table(spark, tables_dir, "stored_items"))
 
 
 def reconcile_warehouse(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Reconcile the index table with the delivered rows, month by month."""
+    """Locate the months in which the index table and the deliveries have drifted apart.
+
+    One row per date. Each of its items counts once: as only stored, only delivered, stored as null,
+    differing or agreeing.
+    """
     batch = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index")
     return audit.reconciliation(batch, read_table(spark, tables_dir, "stored_indices"), tolerance)
 

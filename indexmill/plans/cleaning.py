@@ -51,7 +51,11 @@ class CleanedRows:
 def clean_index_rows(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, cleaning: CleanSettings = INDEX_CLEANING
 ) -> DataFrame:
-    """Validate the delivered rows, spell out their dates and keep the first per month and item."""
+    """Make the delivered rows ready to load.
+
+    One row per month and item: the valid one with the lowest ``row_id``, with ``date`` as
+    YYYY-MM-01. The other rows are saved with their reasons, and the totals are logged.
+    """
     kept = _clean_deliveries(spark, tables_dir, output_dir, cleaning).kept()
     return kept.select("date", "item_id", "item_desc", "item_index", "source_file", "row_id")
 
@@ -59,7 +63,11 @@ def clean_index_rows(
 def quarantine_rows(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, cleaning: CleanSettings = INDEX_CLEANING
 ) -> DataFrame:
-    """Set aside every rejected row with the first reason that applies, for review."""
+    """Keep what cleaning throws out, so that people can look into it.
+
+    One row per rejected row, with the first reason that applies. They are also saved as a report,
+    unless there are none.
+    """
     rejected = _clean_deliveries(spark, tables_dir, output_dir, cleaning).rejected()
     return rejected.select("row_id", "source_file", "date", "item_id", "item_desc", "item_index", "reason")
 
@@ -67,7 +75,11 @@ def quarantine_rows(
 def validate_custom_rules(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: Sequence[Rule] = STRICT_RULES
 ) -> DataFrame:
-    """Judge every delivered row by your own ordered rules instead of the standard ones."""
+    """Judge the delivered rows by your own ordered rules; by default a stricter list than the standard one.
+
+    One row per ``row_id``, with the first rule it breaks, if any. Repeats pass. Rejected rows are
+    saved as a report.
+    """
     checked = read_table(spark, tables_dir, "index_rows").withColumn("reason", first_reason(rules))
     if not checked.where("reason IS NOT NULL").isEmpty():
         save_rejected_rows(checked, OutputFolders.under(spark, output_dir).reports)
@@ -80,7 +92,11 @@ def deduplicate_custom_key(
     output_dir: str | None = None,
     key: Sequence[str] = ("name", "category", "date"),
 ) -> DataFrame:
-    """Keep the first shop price per combination of ``key`` columns, count its repeats and save them."""
+    """Drop repeated shop prices by any combination of ``key`` columns, in which null equals null.
+
+    One row per key: that with the lowest ``row_id``, with its number of ``duplicates``. Those are
+    saved as a report.
+    """
     prices = read_table(spark, tables_dir, "shop_prices")
     # Exact copies share their row_id; only their place in storage tells them apart.
     rows = prices.selectExpr("*", "_metadata.file_path", "_metadata.row_index")

@@ -60,12 +60,20 @@ class ParsedFiles:
 def discover_data_files(
     spark: SparkSession, tables_dir: str, extensions: Sequence[str] = INDEX_FILES.extensions
 ) -> DataFrame:
-    """Take stock of the landed data files, without parsing them."""
+    """List the files that a cleaning run would open, without opening them.
+
+    One row per file with one of the ``extensions``, in any case, with the parts of its path and its
+    size.
+    """
     return inventory.data_files(read_table(spark, tables_dir, "landed_files"), extensions)
 
 
 def header_layouts(spark: SparkSession, tables_dir: str, file_layout: FileLayout = CSV_FILES) -> DataFrame:
-    """Show how CSV headers drift: each layout, when it was in use and whether it can be loaded."""
+    """Notice when publishers change their columns, before files start to fail.
+
+    One row per lower-cased CSV header: how many files have it, when they landed, and whether it is
+    ``usable``.
+    """
     return inventory.header_variants(read_table(spark, tables_dir, "landed_files"), file_layout)
 
 
@@ -77,19 +85,31 @@ def duplicate_landed_files(
 
 
 def read_csv_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read all CSV files under one schema, whatever the order and case of their headers."""
+    """Read all CSV files as one table, whatever the order and case of their headers.
+
+    One row per record, numbered per file. Empty cells and malformed numbers are null, and text
+    stays as written. Unusable files give no rows and are saved as a report.
+    """
     return read_custom_mapping(spark, tables_dir, output_dir, CSV_FILES)
 
 
 def read_spreadsheet_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the first sheet of every spreadsheet under the same schema as the CSV files."""
+    """Read all workbooks as one table with the same columns as the CSV files.
+
+    One row per filled row of each first sheet, numbered per file. Unusable files give no rows and
+    are saved as a report.
+    """
     return read_custom_mapping(spark, tables_dir, output_dir, SPREADSHEET_FILES)
 
 
 def read_custom_mapping(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, file_layout: FileLayout = OLDER_FILES
 ) -> DataFrame:
-    """Read the files of any layout through its header mapping; by default the publishers' older one."""
+    """Read files of any layout by saying which header becomes which column; by default the older layout.
+
+    One row per record of the files that have all of the layout's headers. The others are saved as a
+    report.
+    """
     report_dir = OutputFolders.under(spark, output_dir).reports
     return read_files(read_documents(spark, tables_dir, "landed_files"), report_dir, file_layout).rows()
 
@@ -97,7 +117,11 @@ def read_custom_mapping(
 def report_file_errors(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, file_layout: FileLayout = INDEX_FILES
 ) -> DataFrame:
-    """Report and save every data file that can't be used, and why. Rows are not parsed."""
+    """Explain every file that can't be used, so that all can be fixed in one go.
+
+    ``problem`` is 'unreadable' or 'missing_columns'. The list is also saved as a report, unless it
+    is empty.
+    """
     files = read_documents(spark, tables_dir, "landed_files").where(has_extension(file_layout.extensions))
     failed = check_files(files, file_layout).where("problem IS NOT NULL")
     failed, counts = write_and_count(failed.select("path", "problem", "missing_columns", "error"), {"all": "true"})
@@ -112,7 +136,11 @@ def processing_summary(
     file_layout: FileLayout = INDEX_FILES,
     cleaning: CleanSettings = INDEX_CLEANING,
 ) -> DataFrame:
-    """Account for every file and row that cleaning the landed files would read, keep or reject."""
+    """Prove that cleaning the landed files loses nothing: every file and row is counted once.
+
+    One row per ``measure``. Files split into successful and failed ones, and rows into retained
+    ones and one measure per reason that occurs.
+    """
     return run_measures(read_records(read_documents(spark, tables_dir, "landed_files"), file_layout), cleaning)
 
 
@@ -123,7 +151,12 @@ def clean_directory(
     file_layout: FileLayout = INDEX_FILES,
     cleaning: CleanSettings = INDEX_CLEANING,
 ) -> DataFrame:
-    """Turn all landed files into one validated set of rows without repeated keys."""
+    """Make one trustworthy set of rows out of all landed files.
+
+    One row per month and item: the first valid one by path and row number, with ``date`` as
+    YYYY-MM-01. Failed files and rejected rows are saved as reports. Raises ``NoUsableFilesError``
+    if no file can be read.
+    """
     files, folders = read_documents(spark, tables_dir, "landed_files"), OutputFolders.under(spark, output_dir)
     return clean_files(files, folders.reports, file_layout, cleaning).kept().drop("row_no")
 

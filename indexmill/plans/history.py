@@ -13,22 +13,37 @@ from indexmill.sources.tables import read_table
 
 
 def revision_history(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """List every published version of each measurement, and when it held."""
+    """Recover every value that a measurement ever had, which the index table forgets.
+
+    One row per version, valid from its delivery until the next version's. A delivery within
+    ``tolerance`` of the one before starts no version.
+    """
     return history.versions(valid_measurements(read_table(spark, tables_dir, "index_rows")), tolerance)
 
 
 def indices_as_of(spark: SparkSession, tables_dir: str, cut_off: datetime | str = "2022-07-01") -> DataFrame:
-    """Reproduce the measurements as they were known just before ``cut_off``, next to today's values."""
+    """Repeat an old analysis on the numbers that were known then.
+
+    One row per measurement received before ``cut_off``, with its latest value at that moment and
+    its latest value now.
+    """
     return history.as_of(valid_measurements(read_table(spark, tables_dir, "index_rows")), cut_off)
 
 
 def description_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Track how each item's description changed over the months."""
+    """Recover the earlier names of items, which the item table forgets.
+
+    One row per item and spell, a run of its delivered months under exactly the same description.
+    """
     return history.description_spells(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc"))
 
 
 def item_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the ids of recoded and renamed items into lineages, through the descriptions they share."""
+    """Follow a product through recodings, by chaining ids that ever shared a description.
+
+    One row per id, with the first id and the size of its lineage. Case and outer white space in
+    descriptions do not matter.
+    """
     return history.lineages(read_table(spark, tables_dir, "index_rows"))
 
 

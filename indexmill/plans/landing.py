@@ -27,19 +27,32 @@ _LOGGED_FAILURES = 20
 
 
 def pending_downloads(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
-    """Plan a run without fetching: the first link for every file name that a feed does not hold yet."""
+    """Give a crawler its work list: the files that each feed links to but does not have.
+
+    One row per feed and file name, with its first link. A feed has a name if its ledger lists it or
+    it lies directly in its folder.
+    """
     return pending_links(read_links(spark, tables_dir, link_settings), _held_names(spark, tables_dir))
 
 
 def landing_summary(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
-    """Summarise per feed what a landing run unpacks, downloads and skips, without landing a file."""
+    """Preview a landing run in numbers, without landing a file.
+
+    One row per feed: unpacked archives and their contents by category, single downloads, skipped
+    names, the names known afterwards, and the archives whose names spell no period.
+    """
     return _plan(spark, tables_dir, link_settings).summary()
 
 
 def land_published_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, link_settings: LinkSettings = INDEX_LINKS
 ) -> DataFrame:
-    """Land each feed's new files and archive members, and tell what became of every link."""
+    """Bring each feed's new downloads and archive members into its folder, each once.
+
+    One row per link. Its ``outcome`` is 'known' if the feed has that name, 'covered' if an unpacked
+    yearly archive holds its period, and otherwise 'failed', 'unpacked' or 'downloaded'. The files,
+    the ledger and the reports go to ``<output_dir>/landing``, where a later run finds them.
+    """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
     plan, _ = land_feeds(spark, tables_dir, area, link_settings)
     return plan.outcomes.select("feed_id", "link_no", "url", "file_name", "outcome", "files_landed")
@@ -48,14 +61,22 @@ def land_published_files(
 def update_zip_ledger(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, link_settings: LinkSettings = INDEX_LINKS
 ) -> DataFrame:
-    """Land each feed's new files and return its rewritten ledger of processed archives."""
+    """Land what is new and return the ledger, which keeps later runs from unpacking an archive again.
+
+    One row per feed and archive name, numbered in sorted order as in the written ledger. Failed
+    archives stay out.
+    """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
     _, ledger = land_feeds(spark, tables_dir, area, link_settings)
     return ledger
 
 
 def extract_archive_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack all of a feed's archives, linked or not, into one flat folder; a name's first file wins."""
+    """Unpack every archive of a feed, linked or not, into its one member folder.
+
+    One row per file written, with its digest. Of members that share a name, the first by address
+    and listing order wins. Names that the feed has already are left alone.
+    """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
     feeds, held = read_table(spark, tables_dir, "feeds"), _held_names(spark, tables_dir, area)
     archives = catalogue.published_archives(read_documents(spark, tables_dir, "site_files"))

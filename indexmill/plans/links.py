@@ -18,19 +18,31 @@ QUOTES_AND_GUIDES = LinkSettings(search_terms=("pricequotes", "/guides/"), file_
 
 
 def extract_page_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract the target and text of every anchor on every stored page."""
+    """Turn stored HTML into a table of anchors, the raw material of every link search.
+
+    One row per page and ``anchor_no``, with the decoded ``href`` (null if absent) and text.
+    """
     return page_anchors(read_documents(spark, tables_dir, "site_pages"))
 
 
 def search_page_links(
     spark: SparkSession, tables_dir: str, link_settings: LinkSettings = QUOTES_AND_GUIDES
 ) -> DataFrame:
-    """Search all pages for download links of your choice; by default price quotes and guides."""
+    """Look for other downloads than index files, by your own terms; by default price quotes and guides.
+
+    One row per page and normalized file name: its first matching anchor and the number of
+    ``matches``. No link is followed.
+    """
     return links.matching_links(read_documents(spark, tables_dir, "site_pages"), link_settings)
 
 
 def collect_data_links(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
-    """List each feed's data links in download order: its start page's, then its previous versions'."""
+    """Work out which files each feed offers, in the order in which a landing run takes them.
+
+    One row per link, numbered per feed. The start page's links have the origin 'main'. They are
+    followed by those of each previous-version page, one hop away. A page offers one link per
+    normalized name, but different pages may repeat it.
+    """
     found = report_links(spark, tables_dir, link_settings)
     return found.select("feed_id", "link_no", "origin", "url", "normalized_name")
 
@@ -38,19 +50,31 @@ def collect_data_links(spark: SparkSession, tables_dir: str, link_settings: Link
 def previous_version_pages(
     spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS
 ) -> DataFrame:
-    """List the previous-version pages that each start page points to, and whether they were fetched."""
+    """Check that the older editions announced on each start page can be reached.
+
+    One row per announcing anchor, with whether its page was ``found`` and how many data links it
+    has.
+    """
     feeds, on_pages = _feeds_and_page_links(spark, tables_dir, link_settings)
     return links.previous_pages(feeds, on_pages, read_table(spark, tables_dir, "site_pages"))
 
 
 def link_origin_counts(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
-    """Count each feed's links by origin, to show how much its previous-version pages add."""
+    """Show how much each feed's previous-version pages add to its start page.
+
+    One row per feed, even one without links: links by origin, and different addresses per origin,
+    in both and in all.
+    """
     feeds, on_pages = _feeds_and_page_links(spark, tables_dir, link_settings)
     return links.origin_counts(feeds, links.feed_links(feeds, on_pages))
 
 
 def broken_data_links(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
-    """Find the data links that return nothing, and a working link for the same period."""
+    """Tell publishers which links are dead, and users where else to get the same period.
+
+    One row per feed and address that returned no content. ``fallback_url`` is the feed's first
+    working link with the same normalized name.
+    """
     site_files = read_table(spark, tables_dir, "site_files")
     return links.broken_links(read_links(spark, tables_dir, link_settings), site_files)
 
@@ -58,7 +82,11 @@ def broken_data_links(spark: SparkSession, tables_dir: str, link_settings: LinkS
 def crawl_version_history(
     spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS
 ) -> DataFrame:
-    """Follow previous-version links to any depth, to find the pages that one hop misses."""
+    """Find the older editions that lie more than one hop from a start page, which landing never sees.
+
+    One row per feed and reachable page, with the fewest ``hops``. A page that was not ``found`` is
+    listed but leads nowhere.
+    """
     feeds, pages = read_table(spark, tables_dir, "feeds"), read_documents(spark, tables_dir, "site_pages")
     return links.reachable_pages(feeds, pages, link_settings)
 

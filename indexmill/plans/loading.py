@@ -62,14 +62,23 @@ _INCREMENT_REPORT = ", ".join(f"{name} bigint" for name in IncrementCounts._fiel
 def load_warehouse(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
-    """Load the clean delivered rows, and report new rows, updated rows and the tables' statistics."""
+    """Upsert the clean delivered rows into both tables, and say what that did.
+
+    One row: the new and the updated items and measurements, then the tables' sizes and date range.
+    A value counts as updated if it moves by more than the tolerance, but every matched row is
+    replaced.
+    """
     return load_batch(_delivered_batch(spark, tables_dir), open_warehouse(spark, tables_dir, output_dir, star_layout))
 
 
 def rebuild_warehouse(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
-    """Drop and recreate both tables and load the full history afresh; a failed rebuild drops nothing."""
+    """Start over: replace both tables by the clean delivered rows alone.
+
+    Returns the new index table with descriptions. Dropping and loading are published together, so a
+    rebuild that fails drops nothing.
+    """
     warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
     with warehouse.store.transaction():
         warehouse.create_tables(recreate=True)
@@ -85,7 +94,11 @@ def load_directory(
     cleaning: CleanSettings = INDEX_CLEANING,
     star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
-    """Clean all landed files and upsert the result, without fetching anything new."""
+    """Reload from the files at hand, for instance after a change of rules; nothing new is landed.
+
+    Cleans all landed files, upserts the kept rows and returns the index table with descriptions. If
+    cleaning fails, nothing is loaded.
+    """
     folders = OutputFolders.under(spark, output_dir)
     cleaned = clean_files(read_documents(spark, tables_dir, "landed_files"), folders.reports, file_layout, cleaning)
     warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
@@ -99,9 +112,11 @@ def load_new_files(
     output_dir: str | None = None,
     cut_offs: Sequence[str | None] = ("2022-01-01", None, None),
 ) -> DataFrame:
-    """Load the landed files in increments: each run takes only those that no earlier run has loaded.
+    """Load in increments, each taking only the files that no earlier one has loaded.
 
-    There is one run per cut-off, and it sees the files that landed before it; None sees all.
+    There is one run, and one row of counts, per cut-off. A run sees the files that landed before
+    its cut-off, or all if that is empty. Failed files are tried again, and finding nothing new is
+    no error.
     """
     folders = OutputFolders.under(spark, output_dir)
     warehouse = open_warehouse(spark, tables_dir, folders.root)
@@ -143,10 +158,11 @@ def load_folder(
 def replay_deliveries(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
-    """Backfill the index table with one run per month of deliveries, and give each run's counts.
+    """Backfill the index table as if a load had run in every month in which rows were received.
 
-    All runs are worked out together, so years of them cost one pass and one write. The replay
-    always starts from ``stored_indices``, and its table and log are published together.
+    One row of counts per run. All runs are worked out together, so years of them cost one pass and
+    one write. The replay always starts from ``stored_indices``, and its table and log are published
+    together.
     """
     rows, stored = read_table(spark, tables_dir, "index_rows"), read_table(spark, tables_dir, "stored_indices")
     replayed = checkpoint(history.monthly_loads(rows, stored, star_layout.tolerance))
@@ -166,7 +182,11 @@ def replay_deliveries(
 def upsert_items(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
-    """Merge the clean delivered rows into the item table, and label what happened to each item."""
+    """Update the item table alone, and show what happened to each item.
+
+    An item takes the description of its latest delivered month. ``action`` is 'inserted',
+    'updated', 'same' or, if it was not delivered, 'untouched'.
+    """
     incoming = entity_rows(valid_measurements(read_table(spark, tables_dir, "index_rows")), star_layout, ["row_id"])
     item_table, _ = star_tables(star_layout)
     merged = _merge_table(item_table, table_path(tables_dir, "stored_items"), incoming, output_dir, star_layout)
@@ -176,7 +196,11 @@ def upsert_items(
 def upsert_indices(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
-    """Merge the clean delivered rows into the index table, and label what happened to each measurement."""
+    """Update the index table alone, and show what happened to each measurement.
+
+    ``action`` is 'inserted', 'updated', 'same' (replaced, but within the tolerance or null before)
+    or, if it was not delivered, 'untouched'.
+    """
     incoming = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index")
     _, index_table = star_tables(star_layout)
     merged = _merge_table(index_table, table_path(tables_dir, "stored_indices"), incoming, output_dir, star_layout)

@@ -12,17 +12,29 @@ from indexmill.sources.tables import read_table
 
 
 def time_product_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate one price level per month from all items at once, despite gaps and changing baskets."""
+    """Estimate a headline index that also uses items with gaps, which chaining month by month passes over.
+
+    One row per month, with the level from a least-squares fit of item and month effects to log
+    values. The first month is 100; a month that no items connect with it has no level.
+    """
     return time_product_dummy(read_values(spark, tables_dir))
 
 
 def forecast_indices(spark: SparkSession, tables_dir: str, min_history: int = 24) -> DataFrame:
-    """Forecast each current item twelve months ahead, holding out the latest year to test on."""
+    """Forecast each current item a year ahead from its trend and seasons, and show how well that works.
+
+    The latest twelve months are held out. One row per such month and item with ``min_history``
+    earlier months, with the forecast and the ``actual`` value.
+    """
     return seasonality.backtest_forecasts(read_values(spark, tables_dir), min_history)
 
 
 def cluster_seasonal_patterns(spark: SparkSession, tables_dir: str, clusters: int = 5, min_years: int = 3) -> DataFrame:
-    """Group items by the seasonal shape of their price changes."""
+    """Find the kinds of seasonality in the basket, such as sales or harvests.
+
+    One row per item with ``min_years`` of changes in every calendar month, with the ``amplitude``
+    of its pattern and its k-means group.
+    """
     profiles = seasonality.seasonal_profiles(read_values(spark, tables_dir), min_years)
     return seasonality.cluster_profiles(profiles, clusters).select("item_id", "amplitude", "cluster_no")
 
@@ -30,7 +42,12 @@ def cluster_seasonal_patterns(spark: SparkSession, tables_dir: str, clusters: in
 def match_replacement_items(
     spark: SparkSession, tables_dir: str, min_similarity: float = 0.5, max_gap_months: int = 12
 ) -> DataFrame:
-    """Propose a successor for each item dropped from the basket, from similar descriptions and timing."""
+    """Suggest which new item continues a dropped one, so that their series can be joined.
+
+    One row per item whose series ends before the table does. The replacement is the most similarly
+    described item that entered within ``max_gap_months`` of the exit, or null if none reaches
+    ``min_similarity``.
+    """
     items, indices = read_table(spark, tables_dir, "stored_items"), read_table(spark, tables_dir, "stored_indices")
     return replacements(items, indices, min_similarity, max_gap_months)
 

@@ -14,27 +14,45 @@ from indexmill.sources.tables import read_table
 
 
 def problem_counts(spark: SparkSession, tables_dir: str, cleaning: CleanSettings = INDEX_CLEANING) -> DataFrame:
-    """Count the rejected rows per reason."""
+    """Show at a glance why delivered rows are rejected.
+
+    One row per reason that occurs, with its rows and their share of all rows. A row counts under
+    its first reason only.
+    """
     return quality.reason_counts(read_table(spark, tables_dir, "index_rows"), cleaning)
 
 
 def rule_failure_counts(spark: SparkSession, tables_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Test each rule on its own, to show the faults that earlier rules hide and what relaxing it recovers."""
+    """Weigh each rule on its own, to see what relaxing it would win back.
+
+    One row per rule: the rows that break it, those that break it first, and those that break
+    nothing else.
+    """
     return quality.rule_failures(read_table(spark, tables_dir, "index_rows"), rules)
 
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """List the measurements that were delivered more than once, and whether their values disagree."""
+    """Tell harmless re-sent rows from contradictions that keeping the first row hides.
+
+    One row per month and item with several valid rows. It is ``conflicting`` if their values span
+    more than ``tolerance``.
+    """
     return quality.key_conflicts(read_table(spark, tables_dir, "index_rows"), tolerance)
 
 
 def file_quality_scorecard(spark: SparkSession, tables_dir: str, cleaning: CleanSettings = INDEX_CLEANING) -> DataFrame:
-    """Score every source file by its kept, invalid and repeated rows, and name its commonest fault."""
+    """Find the files, and so the publishers, that most bad rows come from.
+
+    One row per source file: its kept, invalid and repeated rows, and the rule it breaks most often.
+    """
     return quality.file_scores(read_table(spark, tables_dir, "index_rows"), cleaning)
 
 
 def recover_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Win back measurements rejected only for their description, by taking the item table's."""
+    """Rescue good values that came without a description, by borrowing the item table's.
+
+    One row per month and item that has no valid row, so the result can be added to a clean batch.
+    """
     rows, items = read_table(spark, tables_dir, "index_rows"), read_table(spark, tables_dir, "stored_items")
     return quality.repaired_descriptions(rows, items)
 
@@ -42,19 +60,30 @@ def recover_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_quarantine(
     spark: SparkSession, tables_dir: str, size: int = 100, seed: int = 0, cleaning: CleanSettings = INDEX_CLEANING
 ) -> DataFrame:
-    """Draw a fair, repeatable sample of ``size`` rejected rows per reason, for people to review."""
+    """Pick a readable number of rejected rows per reason, each with the same chance.
+
+    Up to ``size`` rows per reason. The same rows and ``seed`` give the same sample, however the
+    rows are stored.
+    """
     checked = check_rows(read_table(spark, tables_dir, "index_rows"), cleaning, ["row_id"])
     rejected = checkpoint(checked.where("reason IS NOT NULL").select("reason", "row_id", "source_file"))
     return quality.sample_per_reason(rejected, size, seed)
 
 
 def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate how many different items were delivered per month, per year and overall."""
+    """Watch the size of the delivered basket cheaply, to within a few percent.
+
+    One row per month (YYYYMM), per year (YYYY) and for 'all', with the exact number of rows and the
+    estimated number of ids.
+    """
     return quality.distinct_item_estimates(read_table(spark, tables_dir, "index_rows"))
 
 
 def approx_index_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the spread of each month's values, to spot shifted or mis-scaled deliveries."""
+    """Spot months that were delivered on the wrong scale, from the spread of their values.
+
+    One row per month, with five estimated percentiles of its finite, positive values.
+    """
     return quality.quantile_estimates(read_table(spark, tables_dir, "index_rows"))
 
 

@@ -23,8 +23,9 @@ from indexmill.settings import (
     StarLayout,
 )
 from indexmill.sinks.landing_area import LandingArea
-from indexmill.sources.folders import read_folder
-from indexmill.sources.tables import read_documents
+from indexmill.sources.folders import list_folder, read_listed
+from indexmill.sources.tables import read_documents, read_table
+from indexmill.sources.tabular import has_extension
 
 log = logging.getLogger(__name__)
 
@@ -38,19 +39,19 @@ def refresh_warehouse(
     cleaning: CleanSettings = INDEX_CLEANING,
     star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
-    """Land new files, clean all landed files and upsert them; return the index table with descriptions.
+    """Do the regular run from end to end: land new files, clean all landed files, and upsert them.
 
-    Failed downloads, unusable files and rejected rows are saved for review and stop nothing. A
-    stage that fails is logged and raises, so the later ones do not start. Running the job again
-    with the same ``output_dir`` lands nothing twice and ends in the same tables.
+    Returns the index table with descriptions. Failed downloads, unusable files and rejected rows
+    are saved as reports and stop nothing. A stage that fails is logged and raises, so the later
+    ones do not start. Running the job again with the same ``output_dir`` lands nothing twice and
+    ends in the same tables.
     """
     folders = OutputFolders.under(spark, output_dir)
     area = LandingArea(spark, folders.landing)
     with _step("landing"):
         land_feeds(spark, tables_dir, area, link_settings)
     with _step("cleaning"):
-        earlier = read_documents(spark, tables_dir, "landed_files")
-        files = earlier.unionByName(read_folder(spark, area.data_dir, file_layout.extensions))
+        files = _all_landed_files(spark, tables_dir, area, file_layout)
         cleaned = clean_files(files, folders.reports, file_layout, cleaning)
     with _step("loading"):
         warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
@@ -59,6 +60,13 @@ def refresh_warehouse(
     return warehouse.described_measurements()
 
 
+def _all_landed_files(spark: SparkSession, tables_dir: str, area: LandingArea, file_layout: FileLayout) -> DataFrame:
+    """The table of landed files, and the data files in ``area`` that it does not list."""
+    listing = list_folder(spark, area.data_dir).where(has_extension(file_layout.extensions))
+    unlisted = listing.join(read_table(spark, tables_dir, "landed_files"), "path", "left_anti")
+    return read_documents(spark, tables_dir, "landed_files").unionByName(read_listed(unlisted, area.data_dir))
+
+
 @contextmanager
 def _step(name: str) -> Iterator[None]:
     log.info("Started %s", name)

@@ -18,61 +18,101 @@ log = logging.getLogger(__name__)
 
 
 def latest_item_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every item its latest value and the extent of its series."""
+    """Make a directory of the items, with where each series stands.
+
+    One row per stored item. It ``is_current`` if its series reaches the table's latest month.
+    """
     return series.latest_values(read_table(spark, tables_dir, "stored_items"), read_values(spark, tables_dir))
 
 
 def inflation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute each item's month-on-month and year-on-year change, never bridging a gap."""
+    """Turn index levels into percentage changes on the month and on the year.
+
+    One row per value. A rate is null if the month it compares with is missing.
+    """
     return series.rates(read_values(spark, tables_dir))
 
 
 def rebase_indices(spark: SparkSession, tables_dir: str, base_year: int = 2018) -> DataFrame:
-    """Re-reference every series so that ``base_year`` averages 100."""
+    """Make series comparable by scaling each to average 100 in ``base_year``.
+
+    One row per value of the items that have any in that year; ``base_months`` says how many.
+    """
     return series.rebased(read_values(spark, tables_dir), base_year)
 
 
 def period_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roll each item's months up to quarters and years."""
+    """Give each item's series by quarter and by year.
+
+    One row per item and period (YYYYqN or YYYY), with its mean, its extremes and whether it is
+    ``complete``.
+    """
     return series.period_means(read_values(spark, tables_dir))
 
 
 def chained_basket_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Combine all items into one monthly index that is chained through changes of the basket."""
+    """Sum up all items in one headline index that items entering and leaving do not distort.
+
+    One row per month. Its ``link`` is the geometric mean change of the items also present the month
+    before, and the index is 100 times the links so far.
+    """
     return chained_jevons(read_values(spark, tables_dir))
 
 
 def top_movers(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    """Name each month's ``limit`` largest annual rises and falls."""
+    """Pick the items to write about: each month's ``limit`` steepest rises and falls on the year.
+
+    One row per month, ``direction`` and rank; ties go to the first id.
+    """
     movers = series.largest_moves(read_values(spark, tables_dir), limit)
     described = movers.join(read_table(spark, tables_dir, "stored_items"), "item_id", "left")
     return described.select("date", "direction", "rank_no", "item_id", "item_desc", "annual_ratio")
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the runs of missing months inside each item's series."""
+    """Find where series are interrupted, by a season, a suspension or bad values.
+
+    One row per run of missing months between two of an item's values, with the stored but unusable
+    rows in it.
+    """
     return series.gaps(read_table(spark, tables_dir, "stored_indices"))
 
 
 def fill_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Make each series unbroken, both by carrying values forward and by interpolating."""
+    """Prepare series for methods that need every month.
+
+    One row per item and month from its first value to its last. A ``filled`` month gets both the
+    last value before it and a straight-line estimate.
+    """
     return series.filled(read_values(spark, tables_dir))
 
 
 def index_outliers(
     spark: SparkSession, tables_dir: str, reach: int = 3, factor: float = 2.0, min_neighbours: int = 3
 ) -> DataFrame:
-    """Find values that pass validation but jump out of their series, such as slipped decimal points."""
+    """Catch plausible-looking errors, such as slipped decimal points, by comparing values with their neighbours.
+
+    One row per value more than ``factor`` times off the median of the item's other values within
+    ``reach`` months, if there are ``min_neighbours`` of those.
+    """
     return series.outliers(read_values(spark, tables_dir), reach, factor, min_neighbours)
 
 
 def basket_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the items that enter, stay in and leave the basket each year. Any stored row counts."""
+    """Show how fast the basket changes.
+
+    One row per year, with its continuing, entering, re-entering and dropped items. Any stored row
+    puts an item in its year's basket.
+    """
     return series.turnover(read_table(spark, tables_dir, "stored_indices"))
 
 
 def export_year_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all stored values as a wide Parquet table: a row per item and year, a column per month."""
+    """Write the index table in the wide shape that spreadsheet users expect.
+
+    One row per item and year, with all stored values, usable or not, in the columns ``m01`` to
+    ``m12``. The Parquet folder is named by run time.
+    """
     years = series.year_matrix(read_table(spark, tables_dir, "stored_indices"))
     matrix = years.join(read_table(spark, tables_dir, "stored_items"), "item_id", "left")
     matrix = matrix.select("item_id", "year", "item_desc", *series.MONTH_COLUMNS)

@@ -29,10 +29,11 @@ SHOP_STAR = StarLayout(
 def load_custom_star(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, shop_layout: StarLayout = SHOP_STAR
 ) -> DataFrame:
-    """Load all batches, in order, into a two-table layout of your choice, and save the rows it can't store.
+    """Load numbered batches into two tables whose names, columns and types you choose.
 
-    A later batch replaces whole rows, so only each key's last row matters, and any number of
-    batches is loaded by one upsert.
+    Returns the measurements with their entities; rows that can't be stored are saved as a report. A
+    later batch replaces whole rows, so only each key's last row matters, and any number of batches
+    takes one upsert.
     """
     entities, measurements = final_rows(
         storable_rows(read_table(spark, tables_dir, "shop_prices"), shop_layout), shop_layout, "batch_no", ["row_id"]
@@ -49,24 +50,39 @@ def load_custom_star(
 
 
 def custom_star_deltas(spark: SparkSession, tables_dir: str, shop_layout: StarLayout = SHOP_STAR) -> DataFrame:
-    """Count the entities and measurements that each batch adds and changes, without loading any."""
+    """See what each batch would add and change, without loading any.
+
+    One row per batch. Floats compare within the layout's tolerance and other types exactly; a null
+    never counts as a change.
+    """
     rows = storable_rows(read_table(spark, tables_dir, "shop_prices"), shop_layout)
     return load_counts(rows, shop_layout, "batch_no", ["row_id"])
 
 
 def check_load_types(spark: SparkSession, tables_dir: str, shop_layout: StarLayout = SHOP_STAR) -> DataFrame:
-    """Find, before loading, the rows whose values the warehouse's keys and column types would refuse."""
+    """Catch the rows that would break a load: null keys, impossible days and numbers too large for their column.
+
+    One row per different such row, with the first column at fault.
+    """
     refused = _refused_rows(spark, tables_dir, shop_layout)
     return refused.select("row_id", "batch_no", "failed_column", "item_id", "date", "quantity")
 
 
 def weighted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute each category's month-on-month Laspeyres, Paasche and Fisher indices."""
+    """Measure price change per category with quantities as weights.
+
+    One row per category and month, with Laspeyres, Paasche and Fisher indices over the items also
+    sold the month before.
+    """
     return bilateral_indices(read_table(spark, tables_dir, "shop_prices"))
 
 
 def classify_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suggest a category for items that first appear in the latest batch, learned from earlier names."""
+    """Check or fill in the categories of the latest batch's new items, from their names.
+
+    One row per new item with a name. The model learns from the other items only, so
+    ``given_category`` can be compared with the prediction.
+    """
     sales = read_table(spark, tables_dir, "shop_prices").where("item_id IS NOT NULL")
     items = sales.groupBy("item_id").agg(
         F.expr("min_by(struct(name, category), IF(name IS NULL, NULL, row_id)) AS first"),

@@ -31,7 +31,7 @@ def write_files(files: DataFrame, folder: str) -> dict[str, int]:
     storage.create_dir(drafts)
 
     def write(file: dict) -> str:
-        if not all(map(_is_file_name, file["path"].split("/"))):
+        if not _is_safe(file["path"]):
             return "refused"
         target = posixpath.normpath(f"{root}/{file['path']}")
         if storage.get_file_info(target).type != FileType.NotFound:
@@ -52,5 +52,8 @@ def write_files(files: DataFrame, folder: str) -> dict[str, int]:
     return counts
 
 
-def _is_file_name(name: str) -> bool:
-    return name != ".." and "\0" not in name and len(name.encode()) <= _MAX_NAME_BYTES
+def _is_safe(path: str) -> bool:
+    names = path.split("/")
+    if ".." in names or names[-1] in ("", ".") or "\0" in path:
+        return False
+    return all(len(name.encode()) <= _MAX_NAME_BYTES for name in names)

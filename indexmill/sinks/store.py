@@ -87,6 +87,9 @@ class TableStore:
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
     def table(self, name: str) -> Table:
         """The definition that a table was created with."""
         return Table(**self._entry(name)["definition"])
@@ -136,7 +139,7 @@ class TableStore:
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
-            raise LookupError(f"There is no table {name} in {self.location}, only {sorted(self._tables)}")
+            raise LookupError(f"There is no table {name} in {self.location}, only {self.table_names()}")
         return self._tables[name]
 
     def _parts(self, table: Table) -> dict[str, str]:

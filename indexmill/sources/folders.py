@@ -8,21 +8,25 @@ accounted for, so executors list and read the tree here.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from indexmill.filesystem import Location, task_storage
 from indexmill.functions.arrow import expand_values
+from indexmill.sources.tables import file_stream
 from indexmill.sources.tabular import has_extension
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "struct<path: string, landed_at: timestamp_ntz>"
+_DEALT_LEVELS = 2
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, relative to ``folder``, and ``landed_at`` (UTC) of the files at any depth.
 
-    Each top-level subfolder, normally a feed's, is walked by whichever task it falls to.
+    The upper levels are listed one by one, and their subfolders dealt out to all tasks each time.
     """
     location = Location(spark, folder)
     if not location.exists():
@@ -30,20 +34,22 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     storage, root = task_storage(location.uri)
     prefix = root.rstrip("/") + "/"
 
-    def top_level(_: int) -> Iterator[tuple]:
-        return ((entry.path,) for entry in storage.get_file_info(FileSelector(root)))
+    def descend(entry: dict, recursive: bool) -> Iterator[tuple]:
+        """A file stands for itself; a folder, which has no time, gives way to what it holds."""
+        if entry["landed_at"] is not None:
+            yield (entry,)
+            return
+        for found in storage.get_file_info(FileSelector(prefix + entry["path"], recursive=recursive)):
+            if found.type in (FileType.File, FileType.Directory):
+                landed_at = found.mtime.replace(tzinfo=None) if found.is_file else None
+                yield ({"path": found.path.removeprefix(prefix), "landed_at": landed_at},)
 
-    def walk(path: str) -> Iterator[tuple]:
-        entries = [storage.get_file_info(path)]
-        if entries[0].type == FileType.Directory:
-            entries = storage.get_file_info(FileSelector(path, recursive=True))
-        for entry in entries:
-            if entry.is_file:
-                yield entry.path.removeprefix(prefix), entry.mtime_ns // 1000
-
-    entries = expand_values(spark.range(1, numPartitions=1), "id", top_level, "entry string")
-    entries = entries.repartition(spark.sparkContext.defaultParallelism, "entry")
-    return expand_values(entries, "entry", walk, "path string, landed_at timestamp_ntz")
+    entries = spark.range(1, numPartitions=1).selectExpr(f"CAST(struct('', NULL) AS {_ENTRY}) AS entry")
+    for _ in range(_DEALT_LEVELS):
+        entries = expand_values(entries, "entry", partial(descend, recursive=False), f"entry {_ENTRY}")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "entry.path")
+    entries = expand_values(entries, "entry", partial(descend, recursive=True), f"entry {_ENTRY}")
+    return entries.select("entry.*").where("landed_at IS NOT NULL")
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
@@ -71,9 +77,8 @@ def stream_folder(spark: SparkSession, folder: str, extensions: Sequence[str], b
     """``read_folder`` as a stream, with absolute paths.
 
     This does use Spark's source, so a file can be uploaded under a name that starts with ``_``
-    or ``.`` and is read once it has been renamed. Files may be of any age.
+    or ``.`` and is read once it has been renamed.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
-    files = reader.load(folder).where(has_extension(extensions))
+    files = file_stream(spark, _BINARY_FILE, batch_bytes).load(folder, "binaryFile", recursiveFileLookup=True)
+    files = files.where(has_extension(extensions))
     return files.selectExpr("path", "convert_timezone('UTC', modificationTime) AS landed_at", "content")

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from indexmill.settings import INDEX_STAR
+from indexmill.sinks.store import TableStore
 
 SCHEMAS = {
     "feeds": "feed_id bigint, base_url string, target_url string, data_dir string",
@@ -21,6 +26,7 @@ SCHEMAS = {
         "category string, price double, quantity bigint"
     ),
 }
+_WAREHOUSE_TABLES = {"stored_items": INDEX_STAR.entity_table, "stored_indices": INDEX_STAR.measurement_table}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,7 +34,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
+    """An input table under its declared schema.
+
+    ``tables_dir`` may also be a warehouse that a load or a stream keeps. Its current tables then
+    stand for the stored ones, so they can be analysed where they are.
+    """
+    if name in _WAREHOUSE_TABLES and (store := TableStore(spark, tables_dir)).table_names():
+        return store.read(store.table(_WAREHOUSE_TABLES[name])).to(StructType.fromDDL(SCHEMAS[name]))
     return _standard_names(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
@@ -53,8 +65,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: i
     """An input table as a stream of its Parquet files, about ``batch_bytes`` at a time."""
     # As a pattern, the path may match a single file as well as a folder.
     pattern = table_path(tables_dir, "{" + name + "}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return _standard_names(reader.parquet(pattern))
+    return _standard_names(file_stream(spark, SCHEMAS[name], batch_bytes).parquet(pattern))
+
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader for files of any age; by default Spark passes over those a week older than the newest."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
 
 
 def _standard_names(table: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ def stream_file_load(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Clean and upsert each landed file as it arrives; of two files, the one that landed later wins."""
+    """Keep both tables current as files land, letting corrections overrule what came before.
+
+    Of the valid rows for a month and item, that of the file that landed last wins. Failed files and
+    invalid rows go to tables of their own. Returns the index table with descriptions.
+    """
     store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/file_load")
     store.create(ITEMS, table_path(tables_dir, "stored_items"))
     store.create(INDICES, table_path(tables_dir, "stored_indices"))

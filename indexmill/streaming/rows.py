@@ -83,7 +83,11 @@ def stream_index_upsert(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Keep the index table current: the latest delivery of a measurement wins, whenever it arrives."""
+    """Keep the index table current as rows arrive, without letting a straggler undo a correction.
+
+    Of the valid rows for a month and item, the one received last wins. Invalid rows go to a table
+    of their own. Returns the index table; ``received_at`` is null for rows stored before.
+    """
     store = _open_store(spark, output_dir, "index_upsert")
     store.create(CURRENT_INDICES, table_path(tables_dir, "stored_indices"))
     store.create(REJECTED_ROWS)
@@ -109,10 +113,10 @@ def stream_deduplicate(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Keep the first release of each measurement from a stream that re-sends files, and count the repeats.
+    """Keep each measurement as first released, however often and however late it is sent again.
 
-    No key may ever be forgotten, so the table itself is the memory of seen keys; Spark's state
-    store would hold a second copy of it.
+    One row per month and item, with its number of ``repeats``. No key may ever be forgotten, so the
+    table itself is the memory of seen keys; Spark's state store would hold a second copy of it.
     """
     store = _open_store(spark, output_dir, "deduplicate")
     store.create(FIRST_RELEASES)
@@ -133,7 +137,11 @@ def stream_problem_counts(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Monitor data quality as rows arrive: counts per day of receipt and validation outcome."""
+    """Feed a quality dashboard as rows arrive.
+
+    One row per day of receipt and outcome, which is the first broken rule or 'Passed'. A late row
+    counts in its own day.
+    """
     store = _open_store(spark, output_dir, "problem_counts")
     store.create(DAILY_COUNTS)
     outcome = F.coalesce(first_reason(rules), F.lit("Passed"))
@@ -150,9 +158,10 @@ def stream_revision_alerts(
     tolerance: float = DEFAULT_TOLERANCE,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Append an alert for every arriving row that contradicts the stored index table.
+    """Raise an alert as soon as a delivery contradicts a published number.
 
-    A batch is compared only with the stored rows of the months that it delivers.
+    One row per valid row that lies beyond ``tolerance`` of its stored value. A batch is compared
+    only with the stored rows of the months that it delivers.
     """
     store = _open_store(spark, output_dir, "revision_alerts")
     store.create(ALERTS)
@@ -176,9 +185,10 @@ def stream_new_items(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Spot the items that the item table lacks as their rows arrive.
+    """Tell the keepers of the item table about unknown ids as soon as they turn up.
 
-    Rows are first reduced to one state per item, so a catch-all id reaches the join as one row.
+    One row per such id, with its first delivery and its number of valid rows. Rows are first
+    reduced to one state per item, so a catch-all id reaches the join as one row.
     """
     store = _open_store(spark, output_dir, "new_items")
     store.create(NEW_ITEMS)

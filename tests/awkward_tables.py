@@ -12,7 +12,7 @@ from random import Random
 from tests.support import HEADER, sheet_bytes, zip_bytes
 
 _IDS = ["1", "01", "1 ", "", "2", "3", "4", "5", "é", "\U0001f34e", "Ａ", "999999", "999999", "12\n", None]
-_DESCRIPTIONS = ["Tea", "TEA", " Tea", 'Pie, 9"', "S\\M", "two\nlines", "Crème ", "\u001c", "\t ", "", None]
+_DESCRIPTIONS = ["Tea", "TEA", " Tea", 'Pie, 9"', "S\\M", "two\nlines", "Crème\u00a0", "\u001c", "\t\u00a0", "", None]
 _MONTHS = [202111, 202112, 202201, 202202, 202203] * 4 + [100001, 999912, 202213, 202200, 20221, -202201, 0, None]
 _VALUES = [100.0, 100.0005, 100.0012, 101.5, 60000.123] * 3 + [1000.0, 0.0, -1.0, nan, inf, -inf, None]
 _MOMENTS = [
@@ -60,7 +60,7 @@ def data_file(random: Random, name: str) -> bytes:
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting).writerows(rows)
-    return (random.choice(["", "", "﻿", "\n", "﻿\r\n"]) + text.getvalue()).encode()
+    return (random.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"]) + text.getvalue()).encode()
 
 
 def _file_name(random: Random) -> str:
@@ -83,8 +83,8 @@ def _page(random: Random, files: list[str], pages: list[str]) -> str:
     links += [(href, random.choice(["Previous versions", "PREVIOUS&#32;VERSIONS", "Older"])) for href in pages]
     links += [("/guides/how-to.pdf", "Guide"), ("/guides/How_To.csv", "Guide"), ("", "Top")]
     random.shuffle(links)
-    forms = [random.choice(quotings * 4 + hidden) for _ in links]
-    return "<p>1 < 2</p>".join(form.format(href.replace("&", "&amp;"), text) for form, (href, text) in zip(forms, links))
+    anchors = [random.choice(quotings * 4 + hidden).format(href.replace("&", "&amp;"), text) for href, text in links]
+    return "<p>1 < 2</p>".join(anchors)
 
 
 def _publications(random: Random, feed_count: int) -> dict[str, list[tuple]]:
@@ -105,7 +105,8 @@ def _publications(random: Random, feed_count: int) -> dict[str, list[tuple]]:
         for name in [*(_file_name(random) for _ in range(12)), "_late.csv", ".hidden.csv", ".csv", "~lock.XLSX"]:
             path = f"{folder}/{random.choice(['', 'extracted_files/', 'by hand/'])}{name}"
             landed[path] = (path, random.choice(_MOMENTS), data_file(random, name) if random.random() < 0.95 else None)
-    files += [("https://site0.example/other/itemindices210012/", 0, 200, b""), ("https://site0.example/.zip", 9, 200, b"")]
+    files.append(("https://site0.example/other/itemindices210012/", 0, 200, b""))
+    files.append(("https://site0.example/.zip", 9, 200, b""))
     return {
         "feeds": feeds,
         "site_pages": pages,
@@ -137,11 +138,11 @@ def _stored_indices(random: Random) -> list[tuple]:
 
 def _shop_prices(random: Random) -> list[tuple]:
     days = ["2023-12-31", "2024-01-05", "2024-01-06", "2024-02-29", "2024-04-01"] * 5 + ["0001-01-01", "9999-12-31"]
-    days += ["1582-10-10", "2023-02-29", "2024-1-5", "0000-01-01", "2024-01-05 ", "2024-01-05\n", "05/01/2024", "", None]
+    days += ["1582-10-10", "2023-02-29", "2024-1-5", "0000-01-01", "2024-01-05 ", "2024-01-05\n", "05/01/2024"]
     choices = (
         [1, 2, 2, 5, 7],
         ["A", "a", "B", "C", "D", "", None],
-        days,
+        [*days, "", None],
         ["Tea", "tea", "", None],
         ["Drinks", "Drinks", "Drinks", "Food", "", None],
         [1.5, 1.5004, 2.25, 70000.01] * 4 + [0.0, -2.0, nan, inf, 1e39, -1e39, None],

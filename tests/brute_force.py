@@ -314,7 +314,8 @@ class Expected:
     def archive_catalogue(self):
         for url, feed, listed in self.archives:
             kinds = grouped(sorted({period(path) for path, _ in listed}), kind_of_member)
-            yield url, feed, period(url), kind_of_file(period(url)), kinds["quarterly"], kinds["monthly"], kinds["other"]
+            lists = kinds["quarterly"], kinds["monthly"], kinds["other"]
+            yield url, feed, period(url), kind_of_file(period(url)), *lists
 
     def unreadable_archives(self):
         for url, feed, _, content in self.site_files:

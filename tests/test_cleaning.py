@@ -56,7 +56,7 @@ def test_rules_can_be_columns_and_an_undecided_rule_is_broken(spark):
 
 def test_a_parsed_table_is_standardized_and_cleaned(spark, tmp_path):
     columns = "line int, All_Gm_Index string, item_id int, ITEM_DESC string, item_desc string, INDEX_DATE int"
-    rows = [(1, "100", 7, "?", "Tea", 202301), (2, "101", 7, "?", "Tea again", 202301), (3, "1d", 8, "?", "Jam", 202301)]
+    rows = [(1, "100", 7, "?", "Tea", 202301), (2, "101", 7, "?", "Tea 2", 202301), (3, "1d", 8, "?", "Jam", 202301)]
     standard = standardize_columns(spark.createDataFrame(rows, columns), INDEX_FILES, "line")
     cleaned = cleaning.clean_rows(standard, ["line"], str(tmp_path))
     assert_rows(cleaned.kept(), [(1, "2023-01-01", "7", "Tea", 100.0)])
@@ -98,11 +98,10 @@ def test_exact_copies_of_the_kept_row_are_saved_as_repeats(spark, tmp_path):
 
 def test_a_real_folder_is_cleaned_and_accounted_for(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "indexmill")
+    header = ["item_id", "ITEM_DESC", "all_gm_index", "index_date"]
     content = {
         "_first é.CSV": csv_bytes("202401,1,Tea,100", "202413,1,Tea,100"),
-        "a b/deep/er/.sheet.xlsx": sheet_bytes(
-            [["item_id", "ITEM_DESC", "all_gm_index", "index_date"], [1, "Tea", 5, 202401], [2.0, "Jam", 7.5, 202401.0]]
-        ),
+        "a b/deep/er/.sheet.xlsx": sheet_bytes([header, [1, "Tea", 5, 202401], [2.0, "Jam", 7.5, 202401.0]]),
         "a b/other.csv": b"PERIOD,CODE\n",
         "empty.csv": b"",
         "notes.txt": b"Not a data file",

@@ -55,9 +55,11 @@ def test_files_ledger_and_reports_are_written_and_a_rerun_lands_nothing(spark, a
 
 def test_a_failed_download_is_tried_again(spark, tmp_path):
     tables_dir = publish(tmp_path / "in", [("a.csv", b"a"), ("b.csv", None)])
-    assert outcomes(landing.land_published_files(spark, tables_dir, str(tmp_path))) == [("downloaded", 1), ("failed", 0)]
+    first = landing.land_published_files(spark, tables_dir, str(tmp_path))
+    assert outcomes(first) == [("downloaded", 1), ("failed", 0)]
     add_rows(tmp_path / "in", "site_files", [(f"{SITE}/itemindices/1/b.csv", 1, 200, b"b")])
-    assert outcomes(landing.land_published_files(spark, tables_dir, str(tmp_path))) == [("known", 0), ("downloaded", 1)]
+    second = landing.land_published_files(spark, tables_dir, str(tmp_path))
+    assert outcomes(second) == [("known", 0), ("downloaded", 1)]
 
 
 def test_only_the_last_unpacked_archive_of_a_year_covers(spark, tmp_path):
