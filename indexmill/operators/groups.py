@@ -71,10 +71,10 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     The keys are guessed from a share of the rows. The guess only steers how work is split: no
     row is left out of a result, and a wrong guess costs time alone.
     """
-    digest = F.xxhash64(*key)
-    sizes = rows.select(*key).sample(_PROBED_SHARE, seed=0).groupBy(digest).count()
+    digest = "xxhash64(" + ", ".join(f"`{name}`" for name in key) + ")"
+    sizes = rows.select(*key).sample(_PROBED_SHARE, seed=0).groupBy(F.expr(digest)).count()
     hottest = sizes.where(f"count >= {_HOT_ROWS * _PROBED_SHARE}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return digest.isin([value for value, _ in hottest]) if hottest else None
+    return F.expr(f"{digest} IN ({', '.join(str(value) for value, _ in hottest)})") if hottest else None
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:

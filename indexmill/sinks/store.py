@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from indexmill.filesystem import Location
 
 _UNSPLIT = "all"
+# Keys are broadcast as 8-byte digests, so this many take 16 MB.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the table's columns under their stored types."""
+        return [f"CAST(`{name}` AS {sql_type})" for name, sql_type in self.columns.items()]
+
 
 class TableStore:
     """The tables under ``location``, as last published. One job may write there at a time."""
@@ -103,16 +110,27 @@ class TableStore:
         paths = [path if ":" in path else f"{self.location}/{path}" for path in parts]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def periods_to_rewrite(self, table: Table, incoming: DataFrame) -> Set[str] | None:
-        """The periods that ``incoming`` has rows for, or None if the table must be written whole.
+    def prepare_update(
+        self, table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, Set[str] | None]:
+        """The rows and periods to pass to ``replace`` for bringing ``incoming`` into ``table``.
 
-        Pass the result to ``read`` and ``replace``, and the other periods are left alone.
+        ``combine`` takes stored rows and returns them together with the incoming ones. Periods
+        without incoming rows are left alone. If few rows come in, it is given only the stored
+        rows that may share a key with them, and the rest are copied without a shuffle.
         """
         parts = self._parts(table)
         if table.period is None or not parts or _UNSPLIT in parts:
-            return None
-        periods = incoming.selectExpr(f"CAST({table.period} AS STRING)").distinct()
-        return {period for (period,) in periods.collect()}
+            return combine(self.read(table)), None
+        sizes = dict(incoming.groupBy(F.expr(f"CAST({table.period} AS STRING)")).count().collect())
+        stored = self.read(table, sizes.keys())
+        if sum(sizes.values()) > _MAX_BROADCAST_KEYS:
+            return combine(stored), sizes.keys()
+        digests = F.broadcast(incoming.select(F.xxhash64(*table.key).alias("_digest")))
+        same_digest = F.xxhash64(*table.key) == F.col("_digest")
+        combined = combine(stored.join(digests, same_digest, "left_semi"))
+        copied = stored.join(digests, same_digest, "left_anti")
+        return copied.unionByName(combined, allowMissingColumns=True), sizes.keys()
 
     def replace(self, table: Table, rows: DataFrame, periods: Set[str] | None = None) -> None:
         """Make ``rows`` the content of ``table``, or only of the given periods."""
@@ -151,7 +169,7 @@ class TableStore:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()])
+        rows = rows.selectExpr(*table.casts)
         if table.period is None:
             rows.write.parquet(f"{self.location}/{folder}")
             return {_UNSPLIT: folder}

@@ -119,19 +119,16 @@ class Warehouse:
 
     def _merge_into(self, table: Table, incoming: DataFrame) -> tuple[int, int]:
         """Write the merged table, counting its changes and checking its keys on the way."""
-        periods = self.store.periods_to_rewrite(table, incoming)
         values = [F.any_value(name).alias(name) for name in table.columns if name not in table.key]
         # The join needs this shuffle anyway, and a much repeated key reaches it as a few rows.
-        incoming = incoming.groupBy(*table.key).agg(F.expr("count(*) AS _copies"), *values)
-        merged = merge(self.store.read(table, periods), incoming, table.key, self.layout.tolerance)
-        conditions = {
-            "inserted": "action = 'inserted'",
-            "updated": "action = 'updated'",
-            "repeated": "_copies > 1",
-            "null": any_of(map(F.isnull, table.key)),
-        }
-        _, counts = write_and_count(merged, conditions, lambda rows: self.store.replace(table, rows, periods))
-        for fault in ("repeated", "null"):
+        counted = incoming.groupBy(*table.key).agg(F.expr("count(*) AS _copies"), *values)
+        merged, periods = self.store.prepare_update(
+            table, incoming, lambda stored: merge(stored, counted, table.key, self.layout.tolerance)
+        )
+        changes = {action: f"action = '{action}'" for action in ("inserted", "updated")}
+        faults = {"repeated": "_copies > 1", "null": any_of(map(F.isnull, table.key))}
+        _, counts = write_and_count(merged, changes | faults, lambda rows: self.store.replace(table, rows, periods))
+        for fault in faults:
             if counts[fault]:
                 raise IntegrityError(f"The load has {counts[fault]} {fault} keys for table {table.name}")
         return counts["inserted"], counts["updated"]

@@ -52,11 +52,11 @@ def read_documents(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 def spread_documents(documents: DataFrame) -> DataFrame:
     """Give every core a share of the documents, by their unique first column.
 
-    Decoding costs far more than scanning, so this pays when there are fewer splits than cores.
-    Larger inputs are decoded where they are read.
+    Decoding costs far more than scanning, so this pays while there are too few splits to even
+    out the cores' work. Larger inputs are decoded where they are read.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
+    if documents.rdd.getNumPartitions() > 2 * cores:
         return documents
     return documents.repartition(cores, documents.columns[0])
 

@@ -47,9 +47,11 @@ def keep_first(
 
     The table stores the columns of ``order``, so a row that arrives late still meets its rival.
     """
-    periods = store.periods_to_rewrite(table, incoming)
-    rivals = store.read(table, periods).unionByName(incoming.select(*table.columns))
-    store.replace(table, first_rows(rivals, table.key, order, **totals), periods)
+    incoming = incoming.select(*table.columns)
+    rows, periods = store.prepare_update(
+        table, incoming, lambda stored: first_rows(stored.union(incoming), table.key, order, **totals)
+    )
+    store.replace(table, rows, periods)
 
 
 def replace_by_key(store: TableStore, table: Table, incoming: DataFrame) -> None:

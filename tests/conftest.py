@@ -14,7 +14,8 @@ from tests.support import add_rows, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.master": "local[*]",
+        # Each task gets a second attempt, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "2",

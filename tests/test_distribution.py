@@ -1,22 +1,26 @@
-"""The paths that only large or lopsided data takes: many tasks, no broadcasts, and hot keys."""
+"""The paths that only large or lopsided data takes: many tasks, no broadcasts, hot keys and retries."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from random import Random
+from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import hot_keys, look_up, number_rows, top_rows
 from indexmill.operators.validation import check_rows
 from indexmill.plans import history, history_sql, links, quality, series
+from indexmill.runtime import shared_dir, write_and_count
 from indexmill.settings import CleanSettings
+from indexmill.sinks.files import write_files
 from indexmill.streaming import rows as row_streams
 from indexmill.streaming import rows_sql
 from tests.brute_force import Expected, grouped
-from tests.support import assert_rows, rows_of, run_sql, write_tables
+from tests.support import assert_rows, files_under, rows_of, run_sql, write_tables
 
 ROWS = 60_000
 
@@ -124,6 +128,27 @@ def test_a_deep_history_with_a_short_cut_and_a_cycle_is_crawled(spark, tmp_path)
     assert_rows(links.crawl_version_history(spark, tables_dir), Expected(tables_dir).crawl_version_history())
 
 
+def test_retried_tasks_count_and_write_everything_once(spark, tmp_path):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("This loss of an executor is made up for the test")
+
+    files = spark.range(40, numPartitions=4).selectExpr("string(id) AS path", "binary(string(id)) AS content")
+    files = files.mapInArrow(lost_on_first_attempt, files.schema)
+    staged, counts = write_and_count(files, {"all": "true"})
+    assert counts["all"] == staged.count() == 40
+    assert sum(write_files(files, str(tmp_path)).values()) == 40
+    assert files_under(tmp_path) == {str(n): str(n).encode() for n in range(40)}
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(cluster)
+
+
 def test_rules_and_columns_reach_the_scan(spark, empty_dir, capsys):
     plan = physical_plan(quality.approx_index_quantiles(spark, empty_dir), capsys)
     assert "GreaterThan(all_gm_index,0.0)" in plan
