@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 _EXTENSION = r"(?<=[^/])\.[^./]*\z"
 
-# How a cleaned name spells a quarter, a month and a year, in order of preference: the text
-# before and after the year's four digits.
-_PERIOD_FORMS = (("", "q[1-4]"), ("", "(?:0[1-9]|1[0-2])"), ("itemindices", ""))
-_YEAR = r"(?:19\d\d|20\d\d|2100)"
+# How a cleaned name spells a quarter, a month and a year, in order of preference.
+_PERIOD_FORMS = (r"\d{4}q[1-4]", r"\d{4}(?:0[1-9]|1[0-2])", r"(?<=itemindices)\d{4}")
+_1900_TO_2100 = r"19\d\d|20\d\d|2100"
 
 # The atomic group gives each form one try, at its leftmost match, where the year must be plausible.
-_PERIOD = "|".join(rf"^(?>.*?{before}(?=\d{{4}}{after}))({_YEAR}{after}).*" for before, after in _PERIOD_FORMS)
+_PERIOD = "|".join(f"^(?>.*?(?={form}))(?={_1900_TO_2100})({form}).*" for form in _PERIOD_FORMS)
 _MATCHED_FORM = "$1$2$3"
 
 
@@ -22,9 +21,9 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def url_file_name(url: Column | str) -> Column:
+def url_file_name(url: str) -> Column:
     """The last segment of an address, ignoring trailing slashes."""
-    return base_name(F.rtrim(url, F.lit("/")))
+    return base_name(F.expr(f"trim(TRAILING '/' FROM `{url}`)"))
 
 
 def folder_name(path: Column | str) -> Column:

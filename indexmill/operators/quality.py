@@ -165,7 +165,7 @@ def repaired_descriptions(rows: DataFrame, items: DataFrame) -> DataFrame:
 
 def id_variants(rows: DataFrame) -> DataFrame:
     """The ids that differ from a commoner one only in leading zeros or in white space at their ends."""
-    bare_id = F.ltrim(strip_white_space("item_id"), F.lit("0"))
+    bare_id = F.regexp_replace(strip_white_space("item_id"), "^0+", "")
     ids = rows.where("item_id IS NOT NULL").groupBy("item_id").agg(F.expr("count(*) AS n_rows"))
     ids = checkpoint(ids.withColumn("bare_id", bare_id))
     usual = ids.groupBy("bare_id").agg(

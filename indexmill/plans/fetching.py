@@ -1,0 +1,100 @@
+"""The run that starts at the publishers' sites instead of at stored pages and downloads."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from indexmill.functions.names import is_zip
+from indexmill.operators.groups import first_rows
+from indexmill.operators.landing import FEED_FILE
+from indexmill.operators.links import links_on_pages, previous_visits
+from indexmill.plans.landing import plan_run
+from indexmill.plans.refresh import refresh_warehouse
+from indexmill.runtime import OutputFolders, run_stamp, small_frame, write_and_count
+from indexmill.settings import (
+    INDEX_CLEANING,
+    INDEX_FILES,
+    INDEX_LINKS,
+    INDEX_STAR,
+    POLITE,
+    CleanSettings,
+    FetchSettings,
+    FileLayout,
+    LinkSettings,
+    StarLayout,
+)
+from indexmill.sinks.landing_area import LandingArea
+from indexmill.sources.tables import SCHEMAS, read_table, table_path
+from indexmill.sources.web import fetch
+
+log = logging.getLogger(__name__)
+
+# A snapshot starts with these tables empty: what earlier runs left is kept under the output folder.
+_EMPTY_AT_FIRST = ("site_files", "processed_zips", "landed_files", "stored_items", "stored_indices")
+
+
+def refresh_from_web(
+    spark: SparkSession,
+    feeds_file: str,
+    output_dir: str,
+    fetching: FetchSettings = POLITE,
+    link_settings: LinkSettings = INDEX_LINKS,
+    file_layout: FileLayout = INDEX_FILES,
+    cleaning: CleanSettings = INDEX_CLEANING,
+    star_layout: StarLayout = INDEX_STAR,
+) -> DataFrame:
+    """Fetch what is new from the feeds' sites, then land, clean and load it.
+
+    ``feeds_file`` is a CSV file with the columns of the ``feeds`` table. The pages and downloads
+    are kept as input tables in a snapshot folder named by run time, on which all link and
+    archive jobs can be run. Returns the index table with descriptions.
+    """
+    folders = OutputFolders.under(spark, output_dir)
+    snapshot = f"{folders.snapshots}/{run_stamp()}"
+    feeds = spark.read.csv(feeds_file, SCHEMAS["feeds"], header=True, enforceSchema=False, mode="FAILFAST")
+    feeds.write.parquet(table_path(snapshot, "feeds"))
+    for name in _EMPTY_AT_FIRST:
+        small_frame(spark, [], SCHEMAS[name]).write.parquet(table_path(snapshot, name))
+    _fetch_pages(spark, snapshot, fetching, link_settings)
+    _fetch_files(spark, snapshot, LandingArea(spark, folders.landing), fetching, link_settings)
+    return refresh_warehouse(spark, snapshot, output_dir, link_settings, file_layout, cleaning, star_layout)
+
+
+def _fetch_pages(spark: SparkSession, snapshot: str, fetching: FetchSettings, link_settings: LinkSettings) -> None:
+    """Fetch the start pages, and then the previous-version pages that they announce."""
+
+    def store(addresses: DataFrame) -> DataFrame:
+        pages = fetch(addresses.distinct(), fetching).selectExpr("url", "make_valid_utf8(string(content)) AS html")
+        pages.write.parquet(table_path(snapshot, "site_pages"), mode="append")
+        return read_table(spark, snapshot, "site_pages")
+
+    feeds = read_table(spark, snapshot, "feeds")
+    start_pages = store(feeds.selectExpr("target_url AS url"))
+    announced = previous_visits(feeds, links_on_pages(start_pages, link_settings)).selectExpr("page_url AS url")
+    store(announced.join(start_pages, "url", "left_anti"))
+
+
+def _fetch_files(
+    spark: SparkSession, snapshot: str, area: LandingArea, fetching: FetchSettings, link_settings: LinkSettings
+) -> None:
+    """Fetch the links that landing would miss, until it misses none that has not been tried.
+
+    Archives go first, because they can make other links redundant. A name's further links are
+    tried only if the earlier ones fail.
+    """
+    while True:
+        missed = plan_run(spark, snapshot, link_settings, area).outcomes.where("outcome = 'failed'")
+        untried = missed.join(read_table(spark, snapshot, "site_files"), "url", "left_anti")
+        wanted = first_rows(untried.select(*FEED_FILE, "link_no", "url"), FEED_FILE, ["link_no"])
+        wanted = first_rows(wanted.select("url", "feed_id"), ["url"], ["feed_id"])
+        wanted, counts = write_and_count(wanted, {"all": "true", "archives": is_zip("url")})
+        if not counts["all"]:
+            return
+        log.info("Fetching %d files", counts["archives"] or counts["all"])
+        downloads = fetch(wanted.where(is_zip("url")) if counts["archives"] else wanted, fetching)
+        downloads.write.parquet(table_path(snapshot, "site_files"), mode="append")
+
+
+JOBS = (refresh_from_web,)

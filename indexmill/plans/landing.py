@@ -41,7 +41,7 @@ def landing_summary(spark: SparkSession, tables_dir: str, link_settings: LinkSet
     One row per feed: unpacked archives and their contents by category, single downloads, skipped
     names, the names known afterwards, and the archives whose names spell no period.
     """
-    return _plan(spark, tables_dir, link_settings).summary()
+    return plan_run(spark, tables_dir, link_settings).summary()
 
 
 def land_published_files(
@@ -93,7 +93,7 @@ def land_feeds(
     The ledger is written last, so an archive that a stopped run had begun to unpack is opened
     again. Failed links enter no ledger, and the next run tries them again.
     """
-    plan = _plan(spark, tables_dir, link_settings, area)
+    plan = plan_run(spark, tables_dir, link_settings, area)
     ledger, *_ = in_parallel(
         spark,
         lambda: checkpoint(plan.ledger()),
@@ -106,9 +106,10 @@ def land_feeds(
     return plan, ledger
 
 
-def _plan(
+def plan_run(
     spark: SparkSession, tables_dir: str, link_settings: LinkSettings, area: LandingArea | None = None
 ) -> LandingPlan:
+    """What a landing run would do, given the input tables and what earlier runs left in ``area``."""
     links, held = in_parallel(
         spark,
         lambda: report_links(spark, tables_dir, link_settings),

@@ -7,9 +7,19 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import Any
 
-from indexmill.settings import CleanSettings, Field, FileLayout, LinkSettings, Rule, StarLayout, StreamSettings
+from indexmill.settings import (
+    CleanSettings,
+    FetchSettings,
+    Field,
+    FileLayout,
+    LinkSettings,
+    Rule,
+    StarLayout,
+    StreamSettings,
+)
 
 SECTIONS: dict[str, Callable[[Any], Any]] = {
+    "fetching": lambda section: FetchSettings(**section),
     "link_settings": lambda section: LinkSettings(**section),
     "file_layout": lambda section: FileLayout(**_with_records(section, "fields", Field)),
     "cleaning": lambda section: CleanSettings(**_with_records(section, "rules", Rule)),

@@ -1,0 +1,63 @@
+"""Addresses fetched by the executors, at a pace that each site allows."""
+
+from __future__ import annotations
+
+import time
+import urllib.request
+from collections import defaultdict
+from http import HTTPStatus
+from http.client import HTTPException
+from string import punctuation
+from urllib.error import HTTPError
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from indexmill.functions.arrow import expand_values
+from indexmill.settings import FetchSettings
+
+
+def fetch(addresses: DataFrame, fetching: FetchSettings) -> DataFrame:
+    """Add the ``http_status`` and ``content`` of each ``url``. Write the result once: every read fetches.
+
+    Sites are fetched side by side. One site's addresses go to ``connections`` tasks, which share
+    its allowance. A failed request has no content, and the status 0 if no answer came at all.
+    """
+    site = F.regexp_extract("url", "//([^/?#]*)", 1)
+    lane = F.pmod(F.xxhash64("url"), F.lit(fetching.connections))
+    lanes = addresses.repartition(addresses.sparkSession.sparkContext.defaultParallelism, site, lane)
+    requests = lanes.withColumn("request", F.struct(site.alias("site"), "url"))
+    client = PacedClient(fetching)
+    answer_fields = "http_status int, content binary"
+    return expand_values(requests, "request", lambda request: [client.get(**request)], answer_fields)
+
+
+class PacedClient:
+    """One task's requests. A site that answers 'too many requests' is waited for and then asked half as often."""
+
+    def __init__(self, fetching: FetchSettings):
+        self._fetching = fetching
+        self._slowdowns: dict[str, int] = defaultdict(int)
+        self._free_at: dict[str, float] = {}
+
+    def get(self, site: str, url: str) -> tuple[int, bytes | None]:
+        for _ in range(self._fetching.attempts):
+            time.sleep(max(self._free_at.get(site, 0) - time.monotonic(), 0))
+            self._leave_alone(site)
+            try:
+                with urllib.request.urlopen(quote(url, punctuation), timeout=self._fetching.timeout_seconds) as answer:
+                    return answer.status or HTTPStatus.OK, answer.read()
+            except HTTPError as refusal:
+                if refusal.code != HTTPStatus.TOO_MANY_REQUESTS:
+                    return refusal.code, None
+                asked = refusal.headers.get("Retry-After", "")
+                self._slowdowns[site] += 1
+                self._leave_alone(site, int(asked) if asked.isdecimal() else self._fetching.back_off_seconds)
+            except (OSError, ValueError, HTTPException):
+                return 0, None
+        return HTTPStatus.TOO_MANY_REQUESTS, None
+
+    def _leave_alone(self, site: str, at_least: float = 0) -> None:
+        pause = self._fetching.connections / self._fetching.requests_per_second * 2 ** self._slowdowns[site]
+        self._free_at[site] = time.monotonic() + max(pause, at_least)

@@ -1,0 +1,90 @@
+"""Fetching, from a site that is a local folder and from scripted answers. Both are made up for the tests."""
+
+from __future__ import annotations
+
+import io
+from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
+
+import pytest
+
+from indexmill.plans.fetching import refresh_from_web
+from indexmill.settings import FetchSettings
+from indexmill.sources import web
+from tests.support import assert_rows, csv_bytes, put_files, read_rows, zip_bytes
+
+
+class ScriptedSite:
+    """Stands in for the clock and the network, and notes when each request is made."""
+
+    def __init__(self):
+        self.now, self.answers, self.request_times = 0, [], []
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+    def urlopen(self, url, timeout):
+        self.request_times.append(self.now)
+        answer = self.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return addinfourl(io.BytesIO(answer), {}, url, 200)
+
+
+@pytest.fixture
+def site(monkeypatch):
+    site = ScriptedSite()
+    monkeypatch.setattr(web, "time", site)
+    monkeypatch.setattr("urllib.request.urlopen", site.urlopen)
+    return site
+
+
+def refusal(status, headers=()):
+    return HTTPError("https://a.example", status, "Refused", dict(headers), None)
+
+
+def test_each_site_has_its_own_pace_and_failures_are_results(site):
+    site.answers = [b"1", b"2", refusal(404), URLError("No such host")]
+    client = web.PacedClient(FetchSettings(requests_per_second=0.5, connections=2))
+    answers = [client.get(name, f"https://{name}.example") for name in "abaa"]
+    assert answers == [(200, b"1"), (200, b"2"), (404, None), (0, None)]
+    assert site.request_times == [0, 0, 4, 8]
+
+
+def test_too_many_requests_bring_a_wait_and_a_slower_pace(site):
+    site.answers = [refusal(429, {"Retry-After": "30"}), refusal(429), b"1", *[refusal(429)] * 3]
+    client = web.PacedClient(FetchSettings(requests_per_second=1, connections=1, attempts=3))
+    assert [client.get("a", "https://a.example") for _ in range(2)] == [(200, b"1"), (429, None)]
+    assert site.request_times[:4] == [0, 30, 40, 44]
+
+
+def test_a_refresh_fetches_only_what_it_needs(spark, tmp_path):
+    def page(*names):
+        return "".join(f'<a href="/itemindices/{name}">Previous versions</a>' for name in names)
+
+    def refresh(published):
+        put_files(tmp_path / "site" / "itemindices", published)
+        result = refresh_from_web(spark, str(feeds_file), str(tmp_path / "out"), FetchSettings(requests_per_second=1e4))
+        fetched = read_rows(max((tmp_path / "out" / "snapshots").iterdir()), "site_files")
+        return result.select("item_index"), sorted(url.removeprefix(f"{site}/itemindices/") for url, *_ in fetched)
+
+    site, feeds_file = (tmp_path / "site").as_uri(), tmp_path / "feeds.csv"
+    feeds_file.write_text(f"feed_id,base_url,target_url,data_dir\n1,{site},{site}/itemindices/start,feed\n")
+    downloads = page("itemindices2022.zip", "202201.csv", "new 202302.csv", "202303.csv").replace("Previous", "")
+    published = {
+        "start": (downloads + page("older")).encode(),
+        "older": page("v1/new 202302.csv", "v0/new 202302.csv").encode(),
+        "itemindices2022.zip": zip_bytes([("m202201.csv", csv_bytes("202201,1,Tea,100"))]),
+        "202201.csv": csv_bytes("202201,1,Tea,55"),
+        "v1/new 202302.csv": csv_bytes("202302,1,Tea,102"),
+    }
+    values, fetched = refresh(published)
+    assert_rows(values, [(100.0,), (102.0,)])
+    assert fetched == ["202303.csv", "itemindices2022.zip", "new 202302.csv", "v1/new 202302.csv"]
+
+    values, fetched = refresh({"202303.csv": csv_bytes("202303,1,Tea,103")})
+    assert_rows(values, [(100.0,), (102.0,), (103.0,)])
+    assert fetched == ["202303.csv"]
