@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FloatType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, DateType, FloatType, IntegralType, NumericType
 
 from indexmill.functions.dates import iso_day
 
@@ -33,13 +33,13 @@ def first_label(cases: Iterable[tuple[Column, str]]) -> Column:
     return F.coalesce(*labels) if labels else F.lit(None).cast("string")
 
 
-def parse_cell(text: Column, data_type: DataType) -> Column:
-    """A cell's text as a value of ``data_type``; null if it is not written like one."""
-    if isinstance(data_type, IntegralType):
-        text = F.when(text.rlike(_WHOLE_NUMBER), text)
-    elif isinstance(data_type, FractionalType):
-        text = F.when(text.rlike(_DECIMAL_NUMBER), text)
-    return text.try_cast(data_type)
+def parse_cell(column: str, sql_type: str) -> Column:
+    """A text column as values of ``sql_type``; null where a cell is not written like one."""
+    data_type, text = DataType.fromDDL(sql_type), f"`{column}`"
+    if isinstance(data_type, NumericType):
+        form = _WHOLE_NUMBER if isinstance(data_type, IntegralType) else _DECIMAL_NUMBER
+        text = f"IF({text} RLIKE r'{form}', {text}, NULL)"
+    return F.expr(f"try_cast({text} AS {sql_type})")
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +77,22 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(str(value) for value, _ in hottest)})") if hottest else None
 
 
+def by_key_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one per-key result in a cheap way for ordinary keys and in a skew-proof way for hot ones.
+
+    ``ordinary`` gets its rows partitioned by ``key``, so its aggregates and windows share one shuffle.
+    """
+    is_hot = hot_keys(rows, key)
+    if is_hot is None:
+        return ordinary(rows.repartition(*key))
+    return ordinary(rows.where(~is_hot).repartition(*key)).unionByName(hot(rows.where(is_hot)))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``table``, which has few rows per ``key``, spreading each hot key over many tasks.
 

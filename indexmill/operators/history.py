@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.values import beyond_tolerance, is_finite, strip_white_space
 from indexmill.operators.graph import connected_components
-from indexmill.operators.groups import hot_keys, look_up
+from indexmill.operators.groups import by_key_size, look_up
 from indexmill.operators.merge import replay
 from indexmill.operators.validation import MEASUREMENT_KEY, valid_measurements, valid_rows
 from indexmill.runtime import checkpoint
@@ -24,12 +24,12 @@ def versions(measurements: DataFrame, tolerance: float) -> DataFrame:
     A version starts at a delivery that differs from the one before. An ordinary key's deliveries
     share one window; those of a hot key, such as a catch-all id, are cut into hours.
     """
-    is_hot = hot_keys(measurements, MEASUREMENT_KEY)
-    ordinary = measurements if is_hot is None else measurements.where(~is_hot)
-    # Without hot keys, one shuffle by key serves both the aggregate and the windows.
-    found = _changes(_deliveries(ordinary.repartition(*MEASUREMENT_KEY)), "item_id, date", tolerance)
-    if is_hot is not None:
-        found = found.unionByName(_changes_by_hour(_deliveries(measurements.where(is_hot)), tolerance))
+    found = by_key_size(
+        measurements,
+        MEASUREMENT_KEY,
+        ordinary=lambda rows: _changes(_deliveries(rows), "item_id, date", tolerance),
+        hot=lambda rows: _changes_by_hour(_deliveries(rows), tolerance),
+    )
     return found.selectExpr(
         "date", "item_id", "CAST(version_no AS INT)", "item_index", "received_at AS valid_from", "valid_to"
     )

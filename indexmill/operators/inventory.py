@@ -32,12 +32,12 @@ def header_variants(files: DataFrame, layout: FileLayout) -> DataFrame:
     """One row per lower-cased header: its files, its time span, and whether it fits ``layout``."""
     headers = read_headers(files.where(has_extension(layout.extensions)), layout.extensions)
     spellings = headers.groupBy("header").agg(
-        F.expr("count(*) AS files"),
+        F.expr("count(header) AS files"),
         F.expr("min(landed_at) AS first_landed"),
         F.expr("max(landed_at) AS last_landed"),
         F.expr("min(path) AS example_path"),
     )
-    spellings = spellings.where("header IS NOT NULL").selectExpr("*", "transform(header, x -> lower(x)) AS cells")
+    spellings = spellings.where("files > 0").selectExpr("*", "transform(header, x -> lower(x)) AS cells")
     usable = all_of(F.array_contains("cells", field.header.lower()) for field in layout.fields)
     return spellings.groupBy(F.array_join("cells", "|").alias("layout")).agg(
         F.expr("sum(files) AS files"),

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.values import beyond_tolerance, strip_white_space
-from indexmill.operators.groups import look_up, top_rows
+from indexmill.operators.groups import by_key_size, look_up, top_rows
 from indexmill.operators.validation import (
     MEASUREMENT_KEY,
     first_reason,
@@ -50,7 +50,7 @@ def reason_counts(rows: DataFrame, settings: CleanSettings) -> DataFrame:
 
 def run_measures(records: DataFrame, settings: CleanSettings) -> DataFrame:
     """``measure`` and ``n`` for the files, rows and rejections among parsed ``records``, in one pass."""
-    verdict = "CASE WHEN problem IS NOT NULL THEN 'failed_files' WHEN row_no = 0 THEN 'successful_files' END"
+    verdict = "CASE WHEN error IS NOT NULL THEN 'failed_files' WHEN row_no = 0 THEN 'successful_files' END"
     label = F.coalesce(F.expr(verdict), first_reason(settings.rules))
     counts = _outcome_counts(records, label, settings.duplicate_key)
     counts = counts.selectExpr("*", "reason IN ('failed_files', 'successful_files') AS of_files")
@@ -135,17 +135,23 @@ def file_scores(rows: DataFrame, settings: CleanSettings) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, tolerance: float) -> DataFrame:
     """The measurements delivered more than once, and how far their deliveries disagree."""
-    per_key = (
-        valid_measurements(rows)
-        .groupBy("date", "item_id")
-        .agg(
+
+    def summarise(valid: DataFrame, count_different: str) -> DataFrame:
+        return valid.groupBy("date", "item_id").agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT source_file) AS n_files"),
-            F.expr("count(DISTINCT item_desc) AS n_descriptions"),
+            F.expr(count_different.format("source_file")).alias("n_files"),
+            F.expr(count_different.format("item_desc")).alias("n_descriptions"),
             F.expr("min_by(item_index, row_id) AS kept_index"),
             F.expr("min(item_index) AS min_index"),
             F.expr("max(item_index) AS max_index"),
         )
+
+    # Two distinct counts triple the shuffled rows, which is worth it only for hot keys.
+    per_key = by_key_size(
+        valid_measurements(rows),
+        MEASUREMENT_KEY,
+        ordinary=partial(summarise, count_different="bigint(size(collect_set({})))"),
+        hot=partial(summarise, count_different="count(DISTINCT {})"),
     )
     conflicting = beyond_tolerance("min_index", "max_index", tolerance)
     return per_key.where("n_rows > 1").withColumn("conflicting", conflicting)

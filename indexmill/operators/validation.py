@@ -46,7 +46,8 @@ def check_rows(rows: DataFrame, settings: CleanSettings, order: Sequence[str]) -
     narrow = valid_rows(rows, settings.rules).select(*dict.fromkeys([*settings.duplicate_key, *order]))
     firsts = first_rows(narrow, settings.duplicate_key, order).select(*order, F.expr("true AS _first"))
     reason = F.coalesce("reason", F.when(F.isnull("_first"), DUPLICATE_REASON))
-    return checked.join(firsts, list(order), "left").select(*rows.columns, reason.alias("reason"))
+    # Most rows are firsts, so a broadcast of them would gain nothing.
+    return checked.join(firsts.hint("merge"), list(order), "left").select(*rows.columns, reason.alias("reason"))
 
 
 def with_date_text(checked: DataFrame, settings: CleanSettings) -> DataFrame:

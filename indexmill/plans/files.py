@@ -123,11 +123,12 @@ def report_file_errors(
     is empty.
     """
     files = read_documents(spark, tables_dir, "landed_files").where(has_extension(file_layout.extensions))
-    failed = check_files(files, file_layout).where("problem IS NOT NULL")
-    failed, counts = write_and_count(failed.select("path", "problem", "missing_columns", "error"), {"all": "true"})
-    if counts["all"]:
-        save_file_errors(failed, OutputFolders.under(spark, output_dir).reports)
-    return failed
+    verdicts = check_files(files, file_layout).select("path", "problem", "missing_columns", "error")
+    # Filtered only after staging: Spark would copy the whole check into a filter, several times over.
+    verdicts, counts = write_and_count(verdicts, {"failed": "problem IS NOT NULL"})
+    if counts["failed"]:
+        save_file_errors(verdicts, OutputFolders.under(spark, output_dir).reports)
+    return verdicts.where("problem IS NOT NULL")
 
 
 def processing_summary(

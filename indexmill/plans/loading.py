@@ -248,8 +248,12 @@ def load_increment(
         cleaned = clean_rows(parsed.rows(), READING_ORDER, report_dir, cleaning)
         rows_kept = cleaned.rows_retained
         with warehouse.store.transaction():
-            new_measurements = warehouse.load(cleaned.kept()).new_measurements
-            warehouse.store.append(LOADED_FILES, parsed.usable_paths())
+            loaded, _ = in_parallel(
+                files.sparkSession,
+                lambda: warehouse.load(cleaned.kept()),
+                lambda: warehouse.store.append(LOADED_FILES, parsed.usable_paths()),
+            )
+        new_measurements = loaded.new_measurements
     else:
         log.info("There is nothing new to load")
     stored = warehouse.measurements().count()

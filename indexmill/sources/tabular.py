@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
 
 from indexmill.functions.names import extension
 from indexmill.functions.values import parse_cell
@@ -20,7 +19,6 @@ from indexmill.settings import FileLayout
 from indexmill.sources.workbooks import first_sheet
 
 WORKBOOK_EXTENSIONS = (".xlsx", ".xlsm")
-STATUS_COLUMNS = ("problem", "missing_columns", "error")
 READING_ORDER = ("source_file", "row_no")
 
 # A quote is special only at the start of a cell. A record starts at neither a byte-order mark
@@ -29,6 +27,12 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
+# The cells of a record, still quoted. Most records have no quotes and take the cheap split.
+_CELLS = f"""IF(contains(record, '"'),
+                regexp_extract_all(record || ',', r'({_QUOTED}[^,]*+),', 1),
+                split(record, ','))"""
+_UNQUOTED = """IF({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
+
 
 def has_extension(extensions: Sequence[str]) -> Column:
     """Whether ``path`` has one of these extensions, in any case."""
@@ -40,22 +44,17 @@ def read_headers(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
 
     ``header`` is null, and ``error`` says why, if the file can't be read.
     """
-    carried = files.drop("content").columns
-    decoded = F.expr(
-        "struct(try_validate_utf8(CAST(content AS STRING)) AS text, 'Not valid UTF-8' AS error)"
-    )
+    decoded = F.expr("struct(try_validate_utf8(string(content)) AS text, 'Not valid UTF-8' AS error)")
     if any(wanted.lower() in WORKBOOK_EXTENSIONS for wanted in extensions):
         workbook = F.when(has_extension(WORKBOOK_EXTENSIONS), F.col("content"))
         decoded = F.coalesce(first_sheet(workbook), decoded)
-    record = F.col("record")
     return (
         files.withColumn("decoded", decoded)
         .withColumn("record", F.regexp_extract("decoded.text", _RECORD, 0))
-        .withColumn("header", F.when(record != "", F.transform(_cells(record), _unquote)))
         .selectExpr(
-            *carried,
+            *_carried(files),
             "decoded.text",
-            "header",
+            f"IF(record != '', transform({_CELLS}, cell -> {_UNQUOTED.format('cell')}), NULL) AS header",
             """CASE WHEN content IS NULL THEN 'The file could not be opened'
                     WHEN record IS NULL THEN decoded.error
                     WHEN record = '' THEN 'The file has no header' END AS error""",
@@ -64,26 +63,26 @@ def read_headers(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
 
 
 def check_files(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """Like ``read_headers``, with lower-cased headers and a verdict on each file.
+    """Each file's ``text``, the ``positions`` (from 0) of the layout's fields in it, and a verdict.
 
-    ``problem`` is 'unreadable', 'missing_columns' or, for a usable file, null.
+    Headers match in any case, and of equal ones the last counts. ``problem`` is 'unreadable',
+    'missing_columns' or, for a usable file, null.
     """
-    required = F.array(*[F.lit(field.header) for field in layout.fields])
-    missing = F.filter(required, lambda name: ~F.array_contains("header", F.lower(name)))
-    verdict = {
-        "problem": F.expr(
-            """CASE WHEN error IS NOT NULL THEN 'unreadable'
-                    WHEN size(missing_columns) > 0 THEN 'missing_columns' END"""
-        ),
-        "error": F.expr(
-            "IF(size(missing_columns) > 0, 'The header lacks ' || array_join(missing_columns, ', '), error)"
-        ),
-    }
+    last_match = "array_max(transform(header, (name, position) -> IF(lower(name) = lower(wanted), position, NULL)))"
     return (
         read_headers(files, layout.extensions)
-        .withColumn("header", F.expr("transform(header, name -> lower(name))"))
-        .withColumn("missing_columns", missing)
-        .withColumns(verdict)
+        .withColumn("required", F.lit([field.header for field in layout.fields]))
+        .selectExpr("*", f"transform(required, wanted -> {last_match}) AS positions")
+        .selectExpr("*", "filter(required, (_, n) -> error IS NULL AND positions[n] IS NULL) AS missing_columns")
+        .selectExpr(
+            *_carried(files),
+            "text",
+            "positions",
+            """CASE WHEN error IS NOT NULL THEN 'unreadable'
+                    WHEN size(missing_columns) > 0 THEN 'missing_columns' END AS problem""",
+            "missing_columns",
+            "IF(size(missing_columns) > 0, 'The header lacks ' || array_join(missing_columns, ', '), error) AS error",
+        )
     )
 
 
@@ -95,63 +94,46 @@ def read_records(files: DataFrame, layout: FileLayout) -> DataFrame:
 def parse_files(files: DataFrame, layout: FileLayout) -> DataFrame:
     """Every file's verdict and rows, from one pass over the bytes.
 
-    Each file gives one row with ``row_no`` 0 that carries its verdict, and a usable file then
-    gives its data rows from 1. Split them with ``data_rows`` and ``file_verdicts``. Columns of
-    ``files`` other than ``content`` are carried along.
+    Each file gives one row with ``row_no`` 0 that carries its ``error``, if any, and a usable
+    file then gives its data rows from 1. Columns of ``files`` other than ``content`` are carried
+    along.
     """
-    carried = files.drop("content").columns
-    backwards, width = F.reverse("header"), F.size("header")
-    last_positions = [
-        (width - F.array_position(backwards, field.header.lower())).cast("int") for field in layout.fields
-    ]
-    records = F.when(F.isnull("problem"), F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    cells = (
+    kept = [*_carried(files), "error"]
+    records = f"posexplode_outer(IF(error IS NULL, regexp_extract_all(text, r'{_RECORD}', 0), NULL))"
+    cells = [f"cell_{n}" for n in range(len(layout.fields))]
+    texts = (
         check_files(files, layout)
-        .withColumn("positions", F.array(*last_positions))
-        .select(*carried, *STATUS_COLUMNS, "positions", F.posexplode_outer(records))
-        .withColumns({"row_no": F.expr("coalesce(pos, 0L)"), "cells": _cells(F.col("col"))})
-        .withColumns(
-            {field.name: F.expr(f"get(cells, positions[{n}])") for n, field in enumerate(layout.fields)}
-        )
-        .withColumns({field.name: _unquote(F.col(field.name)) for field in layout.fields})
+        .selectExpr(*kept, "positions", f"{records} AS (place, record)")
+        .selectExpr(*kept, "coalesce(place, 0L) AS row_no", "positions", f"{_CELLS} AS cells")
+        .selectExpr(*kept, "row_no", *[f"get(cells, positions[{n}]) AS {cell}" for n, cell in enumerate(cells)])
+        .selectExpr(*kept, "row_no", *[f"nullif({_UNQUOTED.format(cell)}, '') AS {cell}" for cell in cells])
     )
-    values = [
-        parse_cell(F.nullif(field.name, F.lit("")), DataType.fromDDL(field.type)).alias(field.name)
-        for field in layout.fields
-    ]
-    return cells.select(*carried, "row_no", *values, *STATUS_COLUMNS)
+    values = [parse_cell(cell, field.type).alias(field.name) for cell, field in zip(cells, layout.fields)]
+    return texts.select(*kept, "row_no", *values)
 
 
 def data_rows(records: DataFrame) -> DataFrame:
     """The data rows of ``parse_files``, with the file's path as ``source_file``."""
-    return records.where("row_no > 0").drop(*STATUS_COLUMNS).withColumnRenamed("path", "source_file")
+    return records.where("row_no > 0").drop("error").withColumnRenamed("path", "source_file")
 
 
 def standardize_columns(rows: DataFrame, layout: FileLayout, *carried: str) -> DataFrame:
-    """The layout's columns from a table that is parsed already, matched like a file's header.
+    """``carried`` and the layout's columns from a table that is parsed already, matched like a header.
 
     Raises ``ValueError``, naming all of them, if headers are missing.
     """
-    positions = {name.lower(): n for n, name in enumerate(rows.columns)}
-    if missing := [field.header for field in layout.fields if field.header.lower() not in positions]:
+    # Spark can't tell columns apart by case, so they are renamed by position first.
+    numbered = {name: f"column_{n}" for n, name in enumerate(rows.columns)}
+    found = {name.lower(): (numbered[name], kind) for name, kind in rows.dtypes}
+    if missing := [field.header for field in layout.fields if field.header.lower() not in found]:
         raise ValueError(f"The header lacks {', '.join(missing)}")
-    # Spark can't tell columns apart by case, so they are picked by position.
-    numbered = rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))])
-    values = []
+    values = [F.col(numbered[name]).alias(name) for name in carried]
     for field in layout.fields:
-        position, wanted = positions[field.header.lower()], DataType.fromDDL(field.type)
-        is_text = isinstance(rows.schema[position].dataType, StringType)
-        value = parse_cell(numbered[position], wanted) if is_text else numbered[position].try_cast(wanted)
+        column, kind = found[field.header.lower()]
+        value = parse_cell(column, field.type) if kind == "string" else F.col(column).try_cast(field.type)
         values.append(value.alias(field.name))
-    return numbered.select(*[numbered[rows.columns.index(name)].alias(name) for name in carried], *values)
-
-
-def _cells(record: Column) -> Column:
-    """A record's cells, still quoted. Most records have no quotes and take the cheap split."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    return rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))]).select(values)
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+def _carried(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name != "content"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import hot_keys, look_up, number_rows, top_rows
 from indexmill.operators.validation import check_rows
-from indexmill.plans import history, history_sql, links, quality, series
+from indexmill.plans import history, history_sql, links, quality, quality_sql, series
 from indexmill.runtime import shared_dir, write_and_count
 from indexmill.settings import CleanSettings
 from indexmill.sinks.files import write_files
@@ -83,16 +83,18 @@ def test_top_rows_of_a_large_group(lopsided, limit):
     ("job", "sql"),
     [
         (history.revision_history, history_sql.REVISION_HISTORY),
+        (quality.duplicate_key_conflicts, quality_sql.DUPLICATE_KEY_CONFLICTS),
         (row_streams.stream_revision_alerts, rows_sql.STREAM_REVISION_ALERTS),
     ],
-    ids=["history", "alerts"],
+    ids=["history", "conflicts", "alerts"],
 )
 def test_a_key_that_is_delivered_all_the_time(spark, tmp_path, job, sql):
     random, rows = Random(4), []
     for row_id in range(30_000):
         moment = datetime(2024, 2, 1) + timedelta(minutes=int(random.expovariate(1 / 3000)))
         item = random.choice(["hot", "hotter", str(row_id % 900)])
-        rows.append((row_id, 1, "a.csv", moment, 202401, item, "Tea", random.choice([100.0] * 20 + [100.0005, 101.0])))
+        value = random.choice([100.0] * 20 + [100.0005, 101.0])
+        rows.append((row_id, 1, f"{moment}.csv", moment, 202401, item, random.choice(["Tea", "TEA"]), value))
     stored = [(date(2024, 1, 1), item, 100.0) for item in ("hot", "5")]
     tables_dir = write_tables(tmp_path, index_rows=rows, stored_indices=stored)
     assert_rows(job(spark, tables_dir), rows_of(run_sql(sql, tables_dir)))
