@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         given = vars(options) | (read_settings(options.settings) if options.settings else {})
         wanted = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-        result = job(build_session(f"indexmill {options.job}"), **wanted)
+        config = dict(setting.split("=", 1) for setting in options.conf)
+        result = job(build_session(f"indexmill {options.job}", config), **wanted)
         if options.save:
             result.write.save(options.save, options.save_format, header=True)
         else:
@@ -41,6 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of rules, layouts and link terms")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     common.add_argument("--log-file", type=Path, metavar="FILE", help="also append the log to this local file")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     common.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")

@@ -30,6 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for pass_no in count():
+        # Sorted, so that a task that is run again cuts its edges into the same chunks.
+        edges = edges.sortWithinPartitions(edges.columns)
         groups = edges.mapInArrow(partial(_local_groups, pass_no), "node string, name string, priority bigint")
         by_priority = "OVER (PARTITION BY node ORDER BY priority, name)"
         groups = groups.selectExpr(

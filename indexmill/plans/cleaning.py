@@ -75,7 +75,7 @@ def quarantine_rows(
 def validate_custom_rules(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: Sequence[Rule] = STRICT_RULES
 ) -> DataFrame:
-    """Judge the delivered rows by your own ordered rules; by default a stricter list than the standard one.
+    """Test the delivered rows against your own ordered rules; by default stricter ones than the standard.
 
     One row per ``row_id``, with the first rule it breaks, if any. Repeats pass. Rejected rows are
     saved as a report.

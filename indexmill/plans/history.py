@@ -48,7 +48,7 @@ def item_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revision_summary(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Measure how often and how far each month's first releases were revised, to judge their reliability."""
+    """Measure how often and how far each month's first releases were revised, to see how far to trust them."""
     return history.revision_sizes(valid_measurements(read_table(spark, tables_dir, "index_rows")), tolerance)
 
 

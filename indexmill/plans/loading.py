@@ -22,14 +22,13 @@ from indexmill.plans.files import clean_files, read_files
 from indexmill.runtime import OutputFolders, checkpoint, in_parallel, small_frame, stage
 from indexmill.settings import INDEX_CLEANING, INDEX_FILES, INDEX_STAR, CleanSettings, FileLayout, StarLayout
 from indexmill.sinks.store import Table, TableStore
-from indexmill.sinks.warehouse import Warehouse, star_tables
+from indexmill.sinks.warehouse import LOADED_FILES, Warehouse, star_tables
 from indexmill.sources.folders import list_folder, read_listed
 from indexmill.sources.tables import read_documents, read_table, table_path
 from indexmill.sources.tabular import READING_ORDER, has_extension
 
 log = logging.getLogger(__name__)
 
-LOADED_FILES = Table("loaded_files", {"path": "string"})
 RUN_LOG = Table(
     "replayed_runs",
     {
@@ -212,12 +211,9 @@ def open_warehouse(
 ) -> Warehouse:
     """The warehouse under ``output_dir``, created from the stored tables if it is absent."""
     warehouse = Warehouse(spark, OutputFolders.under(spark, output_dir).warehouse, star_layout)
-    warehouse.create_tables(
-        initial={
-            star_layout.entity_table: table_path(tables_dir, "stored_items"),
-            star_layout.measurement_table: table_path(tables_dir, "stored_indices"),
-        }
-    )
+    if not warehouse.store.table_names():
+        stored = {star_layout.entity_table: "stored_items", star_layout.measurement_table: "stored_indices"}
+        warehouse.create_tables(initial={table: table_path(tables_dir, name) for table, name in stored.items()})
     return warehouse
 
 

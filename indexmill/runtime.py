@@ -118,7 +118,7 @@ def write_and_count(
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of totals as a DataFrame that needs no Python worker to be read."""
+    """A few rows, such as a run's totals, as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location
+from indexmill.runtime import small_frame
 
 _UNSPLIT = "all"
 # Keys are broadcast as 8-byte digests, so this many take 16 MB.
@@ -43,7 +44,10 @@ class Table:
 
 
 class TableStore:
-    """The tables under ``location``, as last published. One job may write there at a time."""
+    """The tables under ``location``, as last published. One job may write there at a time.
+
+    ``notes`` is a small dictionary that is published along with the tables.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -77,9 +81,7 @@ class TableStore:
         ever changed.
         """
         if self.exists(table):
-            stored = self.table(table.name)
-            if (stored.schema, stored.period) != (table.schema, table.period):
-                raise ValueError(f"Table {table.name} exists with another layout: {stored}")
+            self._require_layout(table)
             return False
         parts = {_UNSPLIT: Location(self.spark, initial_path).uri} if initial_path else {}
         with self.transaction():
@@ -105,8 +107,7 @@ class TableStore:
         """The rows of ``table``, or only those of the given periods."""
         parts = [path for period, path in self._parts(table).items() if periods is None or period in periods]
         if not parts:
-            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return small_frame(self.spark, [], table.schema)
         paths = [path if ":" in path else f"{self.location}/{path}" for path in parts]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
@@ -161,8 +162,14 @@ class TableStore:
         return self._tables[name]
 
     def _parts(self, table: Table) -> dict[str, str]:
+        self._require_layout(table)
         return self._entry(table.name)["parts"]
 
+    def _require_layout(self, table: Table) -> None:
+        stored = self.table(table.name)
+        if (stored.schema, stored.period) != (table.schema, table.period):
+            raise ValueError(f"Table {table.name} exists with another layout: {stored}")
+
     def _set_parts(self, table: Table, parts: dict[str, str]) -> None:
         with self.transaction():
             self._tables[table.name]["parts"] = parts

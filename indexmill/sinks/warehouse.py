@@ -19,6 +19,8 @@ from indexmill.sinks.store import Table, TableStore
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+# The ledger of incremental loads: the files whose rows are in the warehouse.
+LOADED_FILES = Table("loaded_files", {"path": "string"})
 
 _PERIODS = {"year": "year(`{0}`)", "month": "year(`{0}`) * 100 + month(`{0}`)"}
 
@@ -49,14 +51,14 @@ class Warehouse:
     def create_tables(self, *, recreate: bool = False, initial: Mapping[str, str] | None = None) -> list[str]:
         """Create the tables that are absent and return their names.
 
-        ``recreate`` drops existing tables first. ``initial`` maps table names to Parquet data
-        that a new table starts with.
+        ``recreate`` first drops existing tables, and with them the ledger of loaded files.
+        ``initial`` maps table names to Parquet data that a new table starts with.
         """
         tables = (self.entity_table, self.measurement_table)
         with self.store.transaction():
             if recreate:
                 log.warning("Recreating the tables in %s: their data will be lost", self.store.location)
-                for table in reversed(tables):
+                for table in (*tables, LOADED_FILES):
                     self.store.drop(table)
             created = [t.name for t in tables if self.store.create(t, (initial or {}).get(t.name))]
         log.info("Tables created in %s: %s", self.store.location, ", ".join(created) or "none")
@@ -102,9 +104,7 @@ class Warehouse:
         """Every measurement with the columns of its entity."""
         layout = self.layout
         joined = self.measurements().join(self.entities(), layout.id_column, "left")
-        return joined.select(
-            layout.date_column, layout.id_column, *layout.entity_columns, *layout.measurement_columns
-        )
+        return joined.select(layout.date_column, layout.id_column, *layout.entity_columns, *layout.measurement_columns)
 
     def report(self) -> Row:
         """Log a few rows of each table and the tables' statistics, and return the statistics."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from indexmill.operators.groups import first_rows
 from indexmill.operators.merge import merge
@@ -12,14 +14,21 @@ from indexmill.runtime import consume
 from indexmill.settings import StreamSettings
 from indexmill.sinks.store import Table, TableStore
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def apply_batches(
-    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame], None], streaming: StreamSettings
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[DataFrame], None],
+    streaming: StreamSettings,
+    state_partitions: int | None = None,
 ) -> None:
     """Have ``apply`` change the store once for each batch of new or updated rows.
 
     The batch's number is published together with its changes, so a batch that Spark repeats
-    after a stop is recognised and changes nothing.
+    after a stop is recognised and changes nothing. An aggregating stream splits its state into
+    ``state_partitions``; Spark keeps that number for as long as the stream's progress exists.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -33,7 +42,8 @@ def apply_batches(
 
     trigger = {"processingTime": streaming.interval} if streaming.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.location}/_progress").start()
+    with _shuffle_partitions(store.spark, state_partitions) if state_partitions else nullcontext():
+        query = writer.option("checkpointLocation", f"{store.location}/_progress").start()
     try:
         query.awaitTermination()
     finally:
@@ -57,3 +67,16 @@ def keep_first(
 def replace_by_key(store: TableStore, table: Table, incoming: DataFrame) -> None:
     """Insert or replace ``incoming``, which has one row per key and is read only once."""
     store.replace(table, merge(store.read(table), incoming, table.key, tolerance=0))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """A starting stream copies the session's settings; there is no other way to size its state."""
+    name = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, number)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

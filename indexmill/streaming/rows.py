@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +148,8 @@ def stream_problem_counts(
     outcome = F.coalesce(first_reason(rules), F.lit("Passed"))
     rows = stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes)
     counts = rows.groupBy(F.expr("date(received_at) AS day"), outcome.alias("outcome")).agg(F.expr("count(*) AS n"))
-    apply_batches(counts, store, lambda changed: replace_by_key(store, DAILY_COUNTS, changed), streaming)
+    # The state is a few rows per day, however many rows arrive.
+    apply_batches(counts, store, partial(replace_by_key, store, DAILY_COUNTS), streaming, state_partitions=4)
     return store.read(DAILY_COUNTS)
 
 
@@ -184,11 +186,13 @@ def stream_new_items(
     output_dir: str | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Tell the keepers of the item table about unknown ids as soon as they turn up.
 
     One row per such id, with its first delivery and its number of valid rows. Rows are first
-    reduced to one state per item, so a catch-all id reaches the join as one row.
+    reduced to one state per item, so a catch-all id reaches the join as one row. The state is split
+    into ``state_partitions``, by default one per core.
     """
     store = _open_store(spark, output_dir, "new_items")
     store.create(NEW_ITEMS)
@@ -205,7 +209,7 @@ def stream_new_items(
     def record(changed: DataFrame) -> None:
         replace_by_key(store, NEW_ITEMS, changed.join(known, "item_id", "left_anti"))
 
-    apply_batches(items, store, record, streaming)
+    apply_batches(items, store, record, streaming, state_partitions or spark.sparkContext.defaultParallelism)
     return store.read(NEW_ITEMS)
 
 
