@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.names import base_name, file_category, is_zip, normalized_name, url_file_name
+from indexmill.operators.coverage import with_covered
 from indexmill.operators.groups import first_rows, number_rows
 from indexmill.runtime import checkpoint, write_and_count
 from indexmill.sources.archives import extract_members, inspect_archives
@@ -26,7 +27,6 @@ MEMBER_FOLDER = "extracted_files"
 ARCHIVE_CATEGORIES = ("yearly", "quarterly", "monthly", "unknown")
 FEED_FILE = ["feed_id", "file_name"]
 
-_LINKS_PER_BLOCK = 256
 # A member has won a name that a later link offers as an archive.
 _FORESTALLS = "member_no IS NOT NULL AND last_archive_link > link_no"
 
@@ -90,24 +90,26 @@ class LandingPlan:
         return tallies.groupBy("feed_id").agg(*map(F.expr, totals))
 
 
-def held_names(feeds: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFrame:
+def held_names(
+    feeds: DataFrame, ledger: DataFrame, landed: DataFrame, remembered: DataFrame | None = None
+) -> DataFrame:
     """One row per feed and file name that it has in its ledger, its folder or its member folder.
 
-    A name is ``known``, so that links to it are skipped, if the ledger or the folder has it. A
-    file in the member folder only keeps members of its name from landing, unless ``landed``
-    marks it as ``remembered``.
+    A name is ``known``, so that links to it are skipped, if the ledger or the folder has it, or
+    if it is ``remembered`` from an earlier run. A file in the member folder only keeps members
+    of its name from landing.
     """
     folders = feeds.selectExpr(
-        "feed_id", f"stack(2, data_dir || '/', true, data_dir || '/{MEMBER_FOLDER}/', false) AS (folder, top)"
+        "feed_id", f"stack(2, data_dir || '/', true, data_dir || '/{MEMBER_FOLDER}/', false) AS (folder, known)"
     )
-    files = landed.withColumn("file_name", base_name("path")).selectExpr(
-        "file_name", "remembered", "left(path, length(path) - length(file_name)) AS folder"
-    )
-    on_disk = files.join(folders, "folder").selectExpr(*FEED_FILE, "false", "top OR remembered")
-    listed = ledger.where("file_name IS NOT NULL").join(feeds, "feed_id", "left_semi")
-    listed = listed.selectExpr(*FEED_FILE, "true AS in_ledger", "true AS known")
+    files = landed.withColumn("file_name", base_name("path"))
+    files = files.selectExpr("file_name", "left(path, length(path) - length(file_name)) AS folder")
+    listed = ledger.where("file_name IS NOT NULL").selectExpr(*FEED_FILE, "true AS in_ledger", "true AS known")
+    if remembered is not None:
+        listed = listed.union(remembered.selectExpr(*FEED_FILE, "false AS in_ledger", "true AS known"))
+    in_folders = files.join(folders, "folder").selectExpr(*FEED_FILE, "false AS in_ledger", "known")
     flags = F.expr("bool_or(in_ledger) AS in_ledger"), F.expr("bool_or(known) AS known")
-    return listed.union(on_disk).groupBy(*FEED_FILE).agg(*flags)
+    return listed.join(feeds, "feed_id", "left_semi").union(in_folders).groupBy(*FEED_FILE).agg(*flags)
 
 
 def pending_links(links: DataFrame, held: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def plan_landing(
     fetched = _fetch(links, held, site_files)
     forestalled = None
     while True:
-        attempts = checkpoint(_with_covered(_with_open(fetched, forestalled), covered_before))
+        attempts = checkpoint(_attempts(fetched, forestalled, covered_before))
         claims, counts = write_and_count(_winning_claims(attempts, held), {"forestalling": _FORESTALLS})
         found = claims.where(_FORESTALLS).selectExpr(*FEED_FILE, "link_no AS forestalled_at")
         settled = counts["forestalling"] == 0 if forestalled is None else _same_rows(found, forestalled)
@@ -169,60 +171,17 @@ def _is_archive_url() -> Column:
     return is_zip(url_file_name("url"))
 
 
-def _with_open(fetched: DataFrame, forestalled: DataFrame | None) -> DataFrame:
-    """Mark the links that ``work``, and of those the ``open`` ones, which no member forestalls."""
-    links = fetched.withColumn("works", F.expr("NOT known AND error IS NULL"))
-    if forestalled is None:
-        return links.withColumn("open", F.col("works"))
-    is_open = F.expr("works AND link_no <= coalesce(forestalled_at, link_no)")
-    return links.join(forestalled, FEED_FILE, "left").withColumn("open", is_open).drop("forestalled_at")
-
-
-def _with_covered(links: DataFrame, covered_before: DataFrame | None) -> DataFrame:
-    """Mark the links whose period is in the yearly archive in force at their place in the list.
-
-    Links and spans are matched within blocks of link numbers, which bounds the candidates of a
-    link however many editions of a year a feed offers. At most one span fits.
-    """
-    fits = F.expr(
-        f"""feed_id = span_feed AND normalized_name = period AND link_no DIV {_LINKS_PER_BLOCK} = block
-            AND link_no > since AND link_no < until"""
-    )
-    marked = links.join(_coverage_spans(links), fits, "left")
-    marked = marked.selectExpr(*links.columns, "period IS NOT NULL AS covered")
-    if covered_before is None:
-        return marked
-    earlier = covered_before.selectExpr("feed_id", "url", "true AS was_covered")
-    marked = marked.join(earlier, ["feed_id", "url"], "left")
-    return marked.withColumn("covered", F.coalesce("was_covered", "covered")).drop("was_covered")
-
-
-def _coverage_spans(links: DataFrame) -> DataFrame:
-    """The periods of each unpacked yearly archive, in force until that year's next archive."""
-    yearly = links.where("open AND is_archive").where(file_category("normalized_name") == "yearly")
-    yearly = yearly.selectExpr(
-        *FEED_FILE,
-        "link_no",
-        "link_count",
-        "normalized_name AS year",
-        r"""filter(member_periods, name -> startswith(name, normalized_name) AND name RLIKE r'q|^\d{6}$')
-            AS periods""",
-    )
-    # The next archive is sought within a block first; only each block's last one looks further.
-    block = f"PARTITION BY feed_id, year, link_no DIV {_LINKS_PER_BLOCK} ORDER BY link_no"
-    beyond = "PARTITION BY feed_id, year, next_in_block ORDER BY link_no"
-    return (
-        first_rows(yearly, FEED_FILE, ["link_no"])
-        .selectExpr("*", f"lead(link_no) OVER ({block}) AS next_in_block", f"min(link_no) OVER ({block}) AS head")
-        .selectExpr(
-            "feed_id AS span_feed",
-            "periods",
-            "link_no AS since",
-            f"coalesce(next_in_block, lead(head) OVER ({beyond}), link_count + 1) AS until",
-        )
-        .selectExpr("*", f"explode(sequence(since DIV {_LINKS_PER_BLOCK}, until DIV {_LINKS_PER_BLOCK})) AS block")
-        .selectExpr("span_feed", "since", "until", "block", "explode(periods) AS period")
-    )
+def _attempts(fetched: DataFrame, forestalled: DataFrame | None, covered_before: DataFrame | None) -> DataFrame:
+    """Mark each link: it ``works``, it is also ``open`` because no member forestalls it, it is ``covered``."""
+    links = fetched.selectExpr("*", "NOT known AND error IS NULL AS works", "works AS open")
+    if forestalled is not None:
+        links = links.join(forestalled, FEED_FILE, "left")
+        links = links.withColumn("open", F.expr("works AND link_no <= coalesce(forestalled_at, link_no)"))
+    links = with_covered(links, links.where("open AND is_archive"))
+    if covered_before is not None:
+        links = links.join(covered_before.selectExpr("*", "true AS was_covered"), ["feed_id", "url"], "left")
+        links = links.withColumn("covered", F.coalesce("was_covered", "covered"))
+    return links
 
 
 def _winning_claims(attempts: DataFrame, held: DataFrame) -> DataFrame:
@@ -248,6 +207,7 @@ def _winning_claims(attempts: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _outcomes(attempts: DataFrame, claims: DataFrame) -> DataFrame:
+    """What becomes of each link, now that it is settled which link first claims each name."""
     claimed = claims.selectExpr(*FEED_FILE, "link_no AS claimed_at")
     members = claims.where("member_no IS NOT NULL").groupBy("feed_id", "link_no").count()
     links = attempts.join(claimed, FEED_FILE, "left").join(members, ["feed_id", "link_no"], "left")

@@ -54,7 +54,11 @@ def reconcile_warehouse(spark: SparkSession, tables_dir: str, tolerance: float =
 
 
 def check_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the stored tables for what a database's key constraints would forbid, and for unused items."""
+    """Check the stored tables for what a database's key constraints would forbid, and for unused items.
+
+    One row per kind of ``problem``, even if it does not occur, with the items and rows that have it
+    and an example.
+    """
     items, indices = read_table(spark, tables_dir, "stored_items"), read_table(spark, tables_dir, "stored_indices")
     return audit.key_checks(items, indices)
 

@@ -80,7 +80,11 @@ def header_layouts(spark: SparkSession, tables_dir: str, file_layout: FileLayout
 def duplicate_landed_files(
     spark: SparkSession, tables_dir: str, extensions: Sequence[str] = INDEX_FILES.extensions
 ) -> DataFrame:
-    """Find data files that are byte-for-byte copies of one that landed earlier, and so only add repeats."""
+    """Find data files that are byte-for-byte copies of one that landed earlier, and so only add repeats.
+
+    One row per such copy, with the ``original_path`` and the number of files with that content.
+    Empty files do not count.
+    """
     return inventory.identical_files(read_table(spark, tables_dir, "landed_files").where(has_extension(extensions)))
 
 
@@ -169,7 +173,11 @@ def clean_folder(
     file_layout: FileLayout = INDEX_FILES,
     cleaning: CleanSettings = INDEX_CLEANING,
 ) -> DataFrame:
-    """Clean the real files under ``data_dir``, at any depth, with reports in ``report_dir``."""
+    """Clean the real files under ``data_dir``, at any depth, without loading them.
+
+    One row per kept row. Failed files and rejected rows are saved in ``report_dir``. Raises
+    ``NoUsableFilesError`` if no file can be read.
+    """
     files = read_folder(spark, data_dir, file_layout.extensions)
     return clean_files(files, report_dir, file_layout, cleaning).kept().drop("row_no")
 

@@ -48,12 +48,20 @@ def item_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revision_summary(spark: SparkSession, tables_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Measure how often and how far each month's first releases were revised, to see how far to trust them."""
+    """Measure how often and how far each month's first releases were revised, to see how far to trust them.
+
+    One row per month. The means are taken over the measurements whose latest value lies beyond
+    ``tolerance`` of their first.
+    """
     return history.revision_sizes(valid_measurements(read_table(spark, tables_dir, "index_rows")), tolerance)
 
 
 def delivery_timeliness(spark: SparkSession, tables_dir: str, grace_days: int = 14) -> DataFrame:
-    """Measure how long each feed took to deliver each month, and flag months that came unusually late."""
+    """Measure how long each feed took to deliver each month, and flag months that came unusually late.
+
+    One row per feed and month. It ``is_late`` if its first valid row came more than ``grace_days``
+    later, counted from the month's end, than is usual for the feed.
+    """
     return history.release_lags(valid_measurements(read_table(spark, tables_dir, "index_rows")), grace_days)
 
 

@@ -16,7 +16,7 @@ from indexmill.plans.links import read_links, report_links
 from indexmill.runtime import OutputFolders, checkpoint, in_parallel, stage
 from indexmill.settings import INDEX_LINKS, LinkSettings
 from indexmill.sinks.files import write_files
-from indexmill.sinks.landing_area import LandingArea
+from indexmill.sinks.landing_area import COVERED_LINKS, LANDED_NAMES, LandingArea
 from indexmill.sinks.reports import log_preview, save_report
 from indexmill.sources.archives import extract_members
 from indexmill.sources.tables import read_documents, read_table
@@ -74,7 +74,7 @@ def update_zip_ledger(
 def extract_archive_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every archive of a feed, linked or not, into its one member folder.
 
-    One row per file written, with its digest. Of members that share a name, the first by address
+    One row per member kept, with its digest. Of members that share a name, the first by address
     and listing order wins. Names that the feed has already are left alone.
     """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
@@ -90,19 +90,21 @@ def land_feeds(
 ) -> tuple[LandingPlan, DataFrame]:
     """Carry out a landing run in ``area``, and return its plan and the new ledger.
 
-    The ledger is written last, so an archive that a stopped run had begun to unpack is opened
-    again. Failed links enter no ledger, and the next run tries them again.
+    A run is remembered only once all of it is written. After a stop, the next run makes the same
+    plan and writes just the files that are missing. Failed links are never remembered, so they
+    are tried again.
     """
     plan = plan_run(spark, tables_dir, link_settings, area)
-    ledger, *_ = in_parallel(
-        spark,
-        lambda: checkpoint(plan.ledger()),
-        lambda: write_files(plan.files(read_table(spark, tables_dir, "site_files")), area.data_dir),
-        lambda: area.add_covered_links(plan.outcomes.where("outcome = 'covered'")),
-        lambda: _report_failures(plan, area.report_dir),
-        lambda: _report_summary(plan, area.report_dir),
-    )
-    area.write_ledger(ledger)
+    with area.store.transaction():
+        ledger, *_ = in_parallel(
+            spark,
+            lambda: _rewrite_ledger(plan, area),
+            lambda: write_files(plan.files(read_table(spark, tables_dir, "site_files")), area.data_dir),
+            lambda: area.store.append(LANDED_NAMES, plan.claims),
+            lambda: area.add_covered_links(plan.outcomes.where("outcome = 'covered'")),
+            lambda: _report_failures(plan, area.report_dir),
+            lambda: _report_summary(plan, area.report_dir),
+        )
     return plan, ledger
 
 
@@ -116,18 +118,22 @@ def plan_run(
         lambda: stage(_held_names(spark, tables_dir, area)),
     )
     feeds, site_files = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "site_files")
-    return plan_landing(feeds, links, site_files, held, area.covered_links() if area else None)
+    return plan_landing(feeds, links, site_files, held, area.store.read(COVERED_LINKS) if area else None)
 
 
 def _held_names(spark: SparkSession, tables_dir: str, area: LandingArea | None = None) -> DataFrame:
     """What the feeds hold according to the input tables, and to earlier runs in ``area``."""
+    feeds, landed = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "landed_files")
     ledger = read_table(spark, tables_dir, "processed_zips")
-    landed = read_table(spark, tables_dir, "landed_files").selectExpr("path", "false AS remembered")
-    if area and (own_ledger := area.ledger()) is not None:
-        ledger = ledger.union(own_ledger)
-    if area and (own_paths := area.landed_paths()) is not None:
-        landed = landed.union(own_paths.selectExpr("path", "true"))
-    return held_names(read_table(spark, tables_dir, "feeds"), ledger, landed)
+    if area is None:
+        return held_names(feeds, ledger, landed)
+    return held_names(feeds, ledger.union(area.ledger()), landed, area.store.read(LANDED_NAMES))
+
+
+def _rewrite_ledger(plan: LandingPlan, area: LandingArea) -> DataFrame:
+    ledger = checkpoint(plan.ledger())
+    area.write_ledger(ledger)
+    return ledger
 
 
 def _report_failures(plan: LandingPlan, report_dir: str) -> None:

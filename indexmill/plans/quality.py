@@ -88,7 +88,10 @@ def approx_index_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find ids with stray zeros or spaces, which pass validation and would load as items of their own."""
+    """Find ids with stray zeros or spaces, which pass validation and would load as items of their own.
+
+    One row per such id, with the commonest spelling of the same id and the rows that each has.
+    """
     return quality.id_variants(read_table(spark, tables_dir, "index_rows"))
 
 

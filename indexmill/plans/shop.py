@@ -35,9 +35,8 @@ def load_custom_star(
     later batch replaces whole rows, so only each key's last row matters, and any number of batches
     takes one upsert.
     """
-    entities, measurements = final_rows(
-        storable_rows(read_table(spark, tables_dir, "shop_prices"), shop_layout), shop_layout, "batch_no", ["row_id"]
-    )
+    rows = storable_rows(read_table(spark, tables_dir, "shop_prices"), shop_layout)
+    entities, measurements = final_rows(rows, shop_layout, "batch_no", ["row_id"])
     folders = OutputFolders.under(spark, output_dir)
     warehouse = Warehouse(spark, folders.warehouse, shop_layout)
     warehouse.create_tables()

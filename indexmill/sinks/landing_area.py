@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexmill.filesystem import Location
-from indexmill.runtime import checkpoint, run_stamp
+from indexmill.runtime import run_stamp, small_frame
 from indexmill.sinks.files import write_files
-from indexmill.sources.folders import list_folder
+from indexmill.sinks.store import Table, TableStore
+
+LANDED_NAMES = Table("landed_names", {"feed_id": "bigint", "file_name": "string"})
+COVERED_LINKS = Table("covered_links", {"feed_id": "bigint", "url": "string"})
 
 _LINES_PER_FILE = 100_000
 
@@ -16,39 +18,33 @@ _LINES_PER_FILE = 100_000
 class LandingArea:
     """Four folders under ``folder``.
 
-    ``data`` holds the feeds' folders. ``ledger/<run time>`` holds each feed's sorted archive
-    names as ``<feed_id>_<part>.txt``, one per line. ``covered_links`` holds the links that a
-    yearly archive made redundant, and ``reports`` each run's summary and failed links. The readers
-    return None until a run has written their folder.
+    ``data`` holds the feeds' folders, and ``reports`` each run's summary and failed links.
+    ``ledger/<run time>`` holds each feed's sorted archive names as ``<feed_id>_<part>.txt``, one
+    per line. ``memory`` is the ``store`` of the names that runs have landed and the links that
+    they found covered; it also says which ledger is the current one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self.data_dir = f"{folder}/data"
         self.report_dir = f"{folder}/reports"
         self._ledger_dir = f"{folder}/ledger"
-        self._covered_dir = f"{folder}/covered_links"
-
-    def landed_paths(self) -> DataFrame | None:
-        return list_folder(self._spark, self.data_dir).select("path") if self._exists(self.data_dir) else None
-
-    def ledger(self) -> DataFrame | None:
-        """``feed_id`` and ``file_name`` from the latest ledger that was written to its end."""
-        for run in sorted(Location(self._spark, self._ledger_dir).children(), reverse=True):
-            if self._exists(f"{self._ledger_dir}/{run}/_SUCCESS"):
-                return self._spark.read.text(f"{self._ledger_dir}/{run}", lineSep="\n").selectExpr(
-                    "CAST(split_part(_metadata.file_name, '_', 1) AS BIGINT) AS feed_id", "value AS file_name"
-                )
-        return None
-
-    def covered_links(self) -> DataFrame | None:
-        if not self._exists(self._covered_dir):
-            return None
-        links = self._spark.read.schema("feed_id bigint, url string").parquet(self._covered_dir)
-        return checkpoint(links.distinct())
+        self.store = TableStore(spark, f"{folder}/memory")
+        with self.store.transaction():
+            self.store.create(LANDED_NAMES)
+            self.store.create(COVERED_LINKS)
 
     def add_covered_links(self, links: DataFrame) -> None:
-        links.select("feed_id", "url").write.parquet(self._covered_dir, mode="append")
+        covered = self.store.read(COVERED_LINKS).union(links.select(*COVERED_LINKS.columns))
+        self.store.replace(COVERED_LINKS, covered.distinct())
+
+    def ledger(self) -> DataFrame:
+        """``feed_id`` and ``file_name`` of the current ledger's lines."""
+        spark, run = self.store.spark, self.store.notes.get("ledger")
+        if run is None:
+            return small_frame(spark, [], LANDED_NAMES.schema)
+        return spark.read.text(f"{self._ledger_dir}/{run}", lineSep="\n").selectExpr(
+            "CAST(split_part(_metadata.file_name, '_', 1) AS BIGINT) AS feed_id", "value AS file_name"
+        )
 
     def write_ledger(self, ledger: DataFrame) -> None:
         """Write ``ledger(feed_id, file_name, line_no)``; a long one is split into numbered parts."""
@@ -58,9 +54,7 @@ class LandingArea:
             "format_string('%d_%05d.txt', feed_id, part) AS path",
             r"CAST(array_join(lines, '\n') || '\n' AS BINARY) AS content",
         )
-        folder = f"{self._ledger_dir}/{run_stamp()}"
-        write_files(files, folder)
-        Location(self._spark, f"{folder}/_SUCCESS").create_text("")
-
-    def _exists(self, path: str) -> bool:
-        return Location(self._spark, path).exists()
+        run = run_stamp()
+        write_files(files, f"{self._ledger_dir}/{run}")
+        with self.store.transaction():
+            self.store.notes["ledger"] = run

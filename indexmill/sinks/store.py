@@ -123,6 +123,7 @@ class TableStore:
         parts = self._parts(table)
         if table.period is None or not parts or _UNSPLIT in parts:
             return combine(self.read(table)), None
+        # One row per period comes back, so the calendar bounds it.
         sizes = dict(incoming.groupBy(F.expr(f"CAST({table.period} AS STRING)")).count().collect())
         stored = self.read(table, sizes.keys())
         if sum(sizes.values()) > _MAX_BROADCAST_KEYS:

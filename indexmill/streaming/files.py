@@ -57,7 +57,11 @@ def watch_folder(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """Clean and upsert the real files that appear under ``data_dir``, into tables that start empty."""
+    """Clean and upsert the real files that appear under ``data_dir``, as a stream.
+
+    The tables start empty, and of two files the one modified later wins. Returns the index table
+    with descriptions.
+    """
     store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/folder_load")
     files = stream_folder(spark, data_dir, file_layout.extensions, streaming.batch_bytes)
     return _load_arriving_files(files, store, file_layout, rules, streaming)

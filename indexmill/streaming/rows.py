@@ -172,6 +172,7 @@ def stream_revision_alerts(
     rows = rows.selectExpr("row_id", "received_at", "date", "item_id", "item_index AS new_index")
 
     def alert(batch: DataFrame) -> None:
+        # The calendar bounds this list, however large the batch is.
         months = [month for (month,) in batch.select("date").distinct().collect()]
         pairs = look_up(batch, stored.where(is_one_of_dates("date", months)), MEASUREMENT_KEY, spread_by="row_id")
         store.append(ALERTS, pairs.where(beyond_tolerance("stored_index", "new_index", tolerance)))

@@ -10,6 +10,9 @@ from indexmill.runtime import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import add_rows, write_tables
 
+# These make the many small jobs of the tests about a third faster.
+JVM_OPTIONS = "-Xms6g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         # Each task gets a second attempt, as on a cluster.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",

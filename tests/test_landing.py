@@ -14,7 +14,17 @@ from indexmill.sinks.files import write_files
 from indexmill.sinks.landing_area import LandingArea
 from indexmill.sinks.warehouse import Warehouse
 from tests.brute_force import Expected
-from tests.support import add_rows, assert_rows, csv_bytes, files_under, read_reports, rows_of, write_tables, zip_bytes
+from tests.support import (
+    add_rows,
+    assert_rows,
+    csv_bytes,
+    files_under,
+    put_files,
+    read_reports,
+    rows_of,
+    write_tables,
+    zip_bytes,
+)
 
 SITE = "https://site.example"
 
@@ -53,6 +63,13 @@ def test_files_ledger_and_reports_are_written_and_a_rerun_lands_nothing(spark, a
     assert files_under(tmp_path / "landing" / "data") == expected.landing.files
 
 
+def test_a_run_that_stopped_half_way_is_completed(spark, awkward_dir, tmp_path):
+    data_dir, expected = tmp_path / "landing" / "data", Expected(awkward_dir).landing.files
+    put_files(data_dir, {path: content for path, content in expected.items() if path.endswith((".zip", "2.csv"))})
+    landing.land_published_files(spark, awkward_dir, str(tmp_path))
+    assert files_under(data_dir) == expected
+
+
 def test_a_failed_download_is_tried_again(spark, tmp_path):
     tables_dir = publish(tmp_path / "in", [("a.csv", b"a"), ("b.csv", None)])
     first = landing.land_published_files(spark, tables_dir, str(tmp_path))
@@ -88,8 +105,10 @@ def test_extracted_members_keep_their_bytes_and_are_never_overwritten(spark, awk
     listed = rows_of(landing.extract_archive_members(spark, awkward_dir, str(tmp_path)).select("path", "sha256"))
     written = files_under(tmp_path / "landing" / "data")
     assert {path: hashlib.sha256(content).hexdigest() for path, content in written.items()} == dict(listed)
-    assert landing.extract_archive_members(spark, awkward_dir, str(tmp_path)).isEmpty()
-    assert files_under(tmp_path / "landing" / "data") == written
+    edited = dict.fromkeys(written, b"Changed by hand")
+    put_files(tmp_path / "landing" / "data", edited)
+    assert_rows(landing.extract_archive_members(spark, awkward_dir, str(tmp_path)).select("path", "sha256"), listed)
+    assert files_under(tmp_path / "landing" / "data") == edited
 
 
 def test_files_cannot_replace_others_or_leave_their_folder(spark, tmp_path):
