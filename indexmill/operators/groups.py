@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexmill.runtime import checkpoint
 
-_SALTS = 4096
+_MAX_SALTS = 16384
 
 # A key is hot from about this many rows. Any key beyond the hottest thousand holds at most 0.1%.
 _HOT_ROWS = 5000
@@ -46,7 +46,7 @@ def top_rows(
         return candidates.withColumn("rank_no", rank).where(f"rank_no <= {limit:d}")
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows, *group, _salt(spread_by))
+        rows = best(rows, *group, _salt(spread_by, _salt_count(rows)))
     return best(rows, *group)
 
 
@@ -102,10 +102,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: st
     is_hot = hot_keys(rows, key)
     if is_hot is None:
         return rows.join(table, list(key), "left")
-    salted = rows.withColumn("_salt", F.when(is_hot, _salt(spread_by)).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    salts = _salt_count(rows)
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(spread_by, salts)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
-def _salt(column: str) -> Column:
-    return F.expr(f"pmod(xxhash64(`{column}`), {_SALTS})")
+def _salt_count(rows: DataFrame) -> int:
+    """Several salts per shuffle partition, so that hashing spreads them evenly."""
+    return min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+
+def _salt(column: str, salts: int) -> Column:
+    return F.expr(f"pmod(xxhash64(`{column}`), {salts})")

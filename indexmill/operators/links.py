@@ -109,9 +109,7 @@ def broken_links(links: DataFrame, site_files: DataFrame) -> DataFrame:
     """The addresses that return nothing, each with the feed's first working link for its period."""
     period = ["feed_id", "normalized_name"]
     responses = site_files.selectExpr("url", "http_status", "nullif(content IS NOT NULL, false) AS works")
-    targets = links.groupBy(*period, "url").agg(
-        F.expr("count(*) AS times_linked"), F.expr("min(link_no) AS link_no")
-    )
+    targets = links.groupBy(*period, "url").agg(F.expr("count(*) AS times_linked"), F.expr("min(link_no) AS link_no"))
     targets = checkpoint(targets.join(responses, "url", "left"))
     fallbacks = targets.where("works").groupBy(*period).agg(F.expr("min_by(url, link_no) AS fallback_url"))
     return look_up(targets.where("works IS NULL"), fallbacks, period, spread_by="url").select(

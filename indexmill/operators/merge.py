@@ -1,4 +1,4 @@
-"""Keyed merges, and the checks that stand in for a database's constraints."""
+"""Keyed merges, series of them, and the check that rows fit the types they are merged into."""
 
 from __future__ import annotations
 
@@ -23,9 +23,8 @@ def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str], tolerance:
     further columns of ``incoming`` are carried along.
     """
     fields = [field for field in stored.schema if field.name not in key]
-    old = stored.selectExpr(
-        *map(_quoted, key), *[f"`{f.name}` AS `previous_{f.name}`" for f in fields], "true AS _stored"
-    )
+    old = stored.withColumnsRenamed({field.name: f"previous_{field.name}" for field in fields})
+    old = old.selectExpr("*", "true AS _stored")
     new = incoming.selectExpr("*", "true AS _incoming")
     arrived = F.isnotnull("_incoming")
     values, changes = {}, []
@@ -142,7 +141,3 @@ def require_columns(batch: DataFrame, layout: StarLayout) -> None:
     needed = [layout.id_column, layout.date_column, *layout.entity_columns, *layout.measurement_columns]
     if missing := [name for name in needed if name not in batch.columns]:
         raise ValueError(f"The batch lacks the columns {', '.join(missing)}")
-
-
-def _quoted(name: str) -> str:
-    return f"`{name}`"

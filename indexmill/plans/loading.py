@@ -154,6 +154,21 @@ def load_folder(
     return small_frame(spark, [counts], _INCREMENT_REPORT)
 
 
+def load_clean_batch(
+    spark: SparkSession,
+    batch_dir: str,
+    warehouse_dir: str,
+    recreate: bool = False,
+    star_layout: StarLayout = INDEX_STAR,
+) -> DataFrame:
+    """Upsert a Parquet folder of clean rows, such as a saved cleaning result, into a warehouse.
+
+    One row of counts, as from ``load_warehouse``. With ``recreate``, the batch replaces all that
+    the warehouse held.
+    """
+    return load_batch(spark.read.parquet(batch_dir), Warehouse(spark, warehouse_dir, star_layout), recreate)
+
+
 def replay_deliveries(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
 ) -> DataFrame:
@@ -217,10 +232,11 @@ def open_warehouse(
     return warehouse
 
 
-def load_batch(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_batch(batch: DataFrame, warehouse: Warehouse, recreate: bool = False) -> DataFrame:
     """Load a clean batch, creating the tables if need be; one row tells what changed and what is there."""
-    warehouse.create_tables()
-    counts = warehouse.load(batch)
+    with warehouse.store.transaction():
+        warehouse.create_tables(recreate=recreate)
+        counts = warehouse.load(batch)
     return small_frame(batch.sparkSession, [(*counts, *warehouse.report())], _LOAD_REPORT)
 
 
@@ -281,6 +297,7 @@ JOBS = (
     load_directory,
     load_new_files,
     load_folder,
+    load_clean_batch,
     replay_deliveries,
     upsert_items,
     upsert_indices,

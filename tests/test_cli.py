@@ -50,6 +50,14 @@ def test_a_settings_file_loads_another_layout(spark, tmp_path):
     assert [record["reason"] for record in read_reports(tmp_path, "rejected_rows")] == ["Negative weight"]
 
 
+def test_a_saved_cleaning_result_can_be_loaded_afresh(spark, tmp_path):
+    for item in ("old", "new"):
+        data_dir = put_files(tmp_path / item, {"a.csv": csv_bytes(f"202401,{item},Tea,100")})
+        assert main(["clean_folder", data_dir, str(tmp_path / "reports"), "--save", f"{data_dir}-clean"]) == 0
+        assert main(["load_clean_batch", f"{data_dir}-clean", str(tmp_path / "warehouse"), "--recreate"]) == 0
+    assert_rows(Warehouse(spark, str(tmp_path / "warehouse")).entities(), [("new", "Tea")])
+
+
 def test_a_failure_is_logged_and_gives_an_exit_status(tmp_path):
     log_file = tmp_path / "logs" / "run.log"
     assert main(["clean_folder", str(tmp_path / "absent"), str(tmp_path), "--log-file", str(log_file)]) == 1
