@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.dates import month_number
 from indexmill.operators.groups import first_rows, look_up
-from indexmill.runtime import checkpoint
+from indexmill.runtime import checkpoint, stage
 
 # How many successive words a successor's description may drop, add or swap.
 _EDIT_WORDS = 4
 # Each month between an item's exit and a candidate's entry costs the candidate this share.
 _MONTHLY_DISCOUNT = 0.05
+# Digests stay below this, so that adding two never overflows.
+_DIGESTS = 1 << 62
 
 
 def words(text: str) -> Column:
@@ -51,77 +53,87 @@ def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     return scores.groupBy("item_id").agg(best)
 
 
-def replacements(
-    items: DataFrame, indices: DataFrame, min_similarity: float, max_gap_months: int
-) -> DataFrame:
+def replacements(items: DataFrame, indices: DataFrame, min_similarity: float, max_gap_months: int) -> DataFrame:
     """Each item whose series ends early, with the later item most likely to have replaced it.
 
-    Two descriptions are comparable if they become equal once each leaves out at most one run of
-    a few words. Their ``similarity`` is the Dice coefficient of what remains, with rare words
+    Two descriptions are comparable if they have the same words once each leaves out at most one
+    run of a few. Their ``similarity`` is the Dice coefficient of what remains, with rare words
     weighing most. The most similar entrant wins, after a discount for every month between the
     exit and the entry; ``gap_months`` is negative if the two overlap.
-
-    No pairs of items are formed. Among the entrants of one month that leave the same remainder,
-    the one with the lightest description is the most similar to any dropped item, so it alone
-    is kept for the join.
     """
     spans = indices.groupBy("item_id").agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
-    spans = spans.withColumns({"entry": month_number("first_date"), "exit": month_number("last_date")})
-    spans = checkpoint(spans.join(items, "item_id", "left"))
-    is_dropped = F.col("exit") < spans.agg(F.max("exit")).scalar()
-    remainders = _remainders(checkpoint(spans.join(_weighted_words(spans), "item_id")))
-    remainders = remainders.where(F.expr("2 * shared / (weight + shared)") >= min_similarity)
+    is_dropped = month_number("last_date") < indices.agg(F.max(month_number("date"))).scalar()
+    spans = stage(spans.withColumn("is_dropped", is_dropped).join(items, "item_id", "left"))
+    timing = spans.select(
+        "item_id", "is_dropped", month_number("first_date").alias("entry"), month_number("last_date").alias("exit")
+    )
+    remainders = _remainders(timing.join(_weighted_words(spans), "item_id"))
+    remainders = checkpoint(remainders.where(F.expr("2 * shared / (weight + shared)") >= min_similarity))
+    entrants = spans.selectExpr(
+        "item_id AS replacement_id", "item_desc AS replacement_desc", "first_date AS replacement_first_date"
+    )
+    matches = entrants.join(_best_matches(remainders, min_similarity, max_gap_months), "replacement_id")
+    return spans.where("is_dropped").select("item_id", "item_desc", "last_date").join(matches, "item_id", "left")
+
 
+def _best_matches(remainders: DataFrame, min_similarity: float, max_gap_months: int) -> DataFrame:
+    """Each dropped item's best entrant, without forming all pairs of items that share a remainder.
+
+    Among the entrants of one month that leave the same remainder, the one with the lightest
+    description is the most similar to any dropped item, so it alone is kept for the join.
+    """
+    remainder = ["digest", "shared"]
     entrants = remainders.selectExpr(
-        "remainder",
-        "entry AS new_entry",
-        "weight AS new_weight",
-        "item_id AS replacement_id",
-        "item_desc AS replacement_desc",
-        "first_date AS replacement_first_date",
+        *remainder, "entry AS new_entry", "weight AS new_weight", "item_id AS replacement_id"
     )
-    entrants = first_rows(entrants, ["remainder", "new_entry"], ["new_weight", "replacement_id"])
+    entrants = first_rows(entrants, [*remainder, "new_entry"], ["new_weight", "replacement_id"])
     candidates = (
-        look_up(remainders.where(is_dropped), entrants, ["remainder"], spread_by="item_id")
+        look_up(remainders.where("is_dropped"), entrants, remainder, spread_by="item_id")
         .where(f"new_entry > entry AND abs(new_entry - exit - 1) <= {max_gap_months:d}")
         .selectExpr(
             "item_id",
             "replacement_id",
-            "replacement_desc",
-            "replacement_first_date",
             "new_entry - exit - 1 AS gap_months",
             "2 * shared / (weight + new_weight) AS similarity",
         )
         .where(F.col("similarity") >= min_similarity)
     )
     best_first = [F.expr(f"-similarity * pow({1 - _MONTHLY_DISCOUNT}D, abs(gap_months))"), "replacement_id"]
-    dropped = spans.where(is_dropped).select("item_id", "item_desc", "last_date")
-    return dropped.join(first_rows(candidates, ["item_id"], best_first), "item_id", "left")
+    return first_rows(candidates, ["item_id"], best_first)
 
 
 def _weighted_words(items: DataFrame) -> DataFrame:
-    """Each description as ``terms``: its words in order, weighted by squared inverse frequency."""
+    """Each description as ``terms``: its words' digests in order, weighted by squared inverse frequency."""
     placed = items.select("item_id", F.posexplode(words("item_desc")).alias("place", "word"))
     rarity = F.log1p(items.agg(F.count("*")).scalar() / F.col("count"))
     weights = placed.groupBy("word").count().select("word", F.ceil(rarity * rarity * 1000).alias("weight"))
     return (
         look_up(placed, weights, ["word"], spread_by="item_id")
+        .selectExpr("*", f"pmod(xxhash64(word), {_DIGESTS}) AS digest")
         .groupBy("item_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, word, weight))) AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(place, weight, digest))) AS terms"))
     )
 
 
 def _remainders(items: DataFrame) -> DataFrame:
-    """A row per way to leave one short run of words out: the rest's digest and ``shared`` weight."""
+    """A row per way to leave one short run of words out: what remains, and its ``shared`` weight.
+
+    A remainder is known by its words' summed weights and digests. These are the whole
+    description's less the run's, so the work grows only linearly with a description's length.
+    """
+    sums = f"""aggregate({{}}, struct(0L AS weight, 0L AS digest), (sum, term) -> struct(
+                   sum.weight + term.weight AS weight, (sum.digest + term.digest) % {_DIGESTS} AS digest))"""
+    runs = f"""flatten(transform(sequence(0, least({_EDIT_WORDS}, size(terms) - 1)), length -> transform(
+                   sequence(1, IF(length = 0, 1, size(terms) - length + 1)),
+                   start -> {sums.format("slice(terms, start, length)")})))"""
+    carried = items.drop("terms").columns
     return (
-        items.selectExpr("*", "terms.word AS words", "terms.weight AS weights")
-        .selectExpr("*", "aggregate(weights, 0L, (sum, x) -> sum + x) AS weight")
-        .selectExpr("*", f"explode(sequence(0, least({_EDIT_WORDS}, size(words) - 1))) AS cut")
-        .selectExpr("*", "explode(sequence(0, IF(cut = 0, 0, size(words) - cut))) AS kept")
+        items.selectExpr(*carried, f"{sums.format('terms')} AS whole", "terms")
+        .selectExpr(*carried, "whole", f"explode({runs}) AS run")
         .selectExpr(
-            *items.drop("terms").columns,
-            "weight",
-            "weight - aggregate(slice(weights, kept + 1, cut), 0L, (sum, x) -> sum + x) AS shared",
-            "md5(concat_ws(' ', slice(words, 1, kept), slice(words, kept + cut + 1, size(words)))) AS remainder",
+            *carried,
+            "whole.weight",
+            "whole.weight - run.weight AS shared",
+            f"pmod(whole.digest - run.digest, {_DIGESTS}) AS digest",
         )
     )

@@ -40,7 +40,7 @@ def cluster_seasonal_patterns(spark: SparkSession, tables_dir: str, clusters: in
 
 
 def match_replacement_items(
-    spark: SparkSession, tables_dir: str, min_similarity: float = 0.5, max_gap_months: int = 12
+    spark: SparkSession, tables_dir: str, min_similarity: float = 0.55, max_gap_months: int = 12
 ) -> DataFrame:
     """Suggest which new item continues a dropped one, so that their series can be joined.
 

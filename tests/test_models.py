@@ -189,6 +189,9 @@ def test_planted_successors_are_found(spark, tmp_path):
         items[f"new{n}"] = (f"{product} {new_size}".upper(), exit_month + random.choice([1, 1, 3]), 47)
         items[f"late{n}"] = (f"{product}, {old_size}", 46, 47)
         expected.append((f"old{n}", f"new{n}"))
+    note = " ".join(f"word{n}" for n in range(20_000))
+    items |= {"old note": (f"{note} before", 0, 11), "new note": (f"{note} after", 12, 47)}
+    expected.append(("old note", "new note"))
     tables_dir = write_tables(
         tmp_path,
         stored_items=[(item, text) for item, (text, _, _) in items.items()],
