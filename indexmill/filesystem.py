@@ -50,9 +50,12 @@ class Location:
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def delete_on_exit(self) -> None:
-        """Remove a scratch folder, made by this application, when the application ends."""
-        self._storage.deleteOnExit(self._path)
+    def make_scratch_folder(self) -> str:
+        """Make a new folder inside this one, which is removed again when the application ends."""
+        scratch = self._hadoop_path(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._storage.mkdirs(scratch)
+        self._storage.deleteOnExit(scratch)
+        return self._storage.makeQualified(scratch).toString()
 
 
 def task_storage(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import cache
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -89,12 +90,16 @@ def stage(frame: DataFrame) -> DataFrame:
     when it chooses how to join it.
     """
     spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/stage-{uuid.uuid4().hex}"
+    path = f"{_scratch_dir(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    Location(spark, path).delete_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@cache
+def _scratch_dir(spark: SparkSession) -> str:
+    return Location(spark, shared_dir(spark)).make_scratch_folder()
+
+
 def consume(frame: DataFrame) -> None:
     """Compute ``frame`` for the sake of its side effects, and keep nothing."""
     frame.write.save(format="noop", mode="append")

@@ -41,7 +41,9 @@ def add_rows(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     location = folder / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"part-{len(list(location.iterdir()))}.parquet")
+    # A running stream must not see half a file.
+    pq.write_table(table, location / "_draft")
+    (location / "_draft").rename(location / f"part-{len(list(location.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

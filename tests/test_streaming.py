@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
@@ -49,6 +51,27 @@ def test_the_file_stream_survives_late_files_and_a_repeated_batch(spark, tmp_pat
     assert stored_rows(spark, location, "rejected_rows").count() == invalid
 
 
+def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
+    def deliver(row_id):
+        add_rows(tmp_path, "index_rows", [(row_id, 1, "a.csv", datetime(2024, 2, 9), 202401, "1", "Tea", 1.0)])
+
+    deliver(1)
+    watching = StreamSettings(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(rows.stream_problem_counts, spark, str(tmp_path), streaming=watching)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            while query.isActive and sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(date(2024, 2, 9), "Passed", 2)])
+
+
 def test_a_watched_folder_keeps_the_file_that_landed_last(spark, tmp_path):
     def land(name, landed_at, *lines):
         data_dir = put_files(tmp_path / "data", {name: csv_bytes(*lines), "notes.txt": b"Not a data file"})
