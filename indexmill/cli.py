@@ -25,10 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     _start_logging(options.log_file)
     job = JOBS[options.job]
     try:
-        given = vars(options) | (read_settings(options.settings) if options.settings else {})
-        wanted = {name: given[name] for name in inspect.signature(job).parameters if name in given}
         config = dict(setting.split("=", 1) for setting in options.conf)
-        result = job(build_session(f"indexmill {options.job}", config), **wanted)
+        result = job(build_session(f"indexmill {options.job}", config), **_job_arguments(job, options))
         if options.save:
             result.write.save(options.save, options.save_format, header=True)
         else:
@@ -39,6 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
+    parameters = inspect.signature(job).parameters
+    settings = read_settings(options.settings) if options.settings else {}
+    if unused := sorted(settings.keys() - parameters.keys()):
+        log.warning("The job %s does not use the settings %s", options.job, ", ".join(unused))
+    return {name: value for name, value in (vars(options) | settings).items() if name in parameters}
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of rules, layouts and link terms")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from indexmill.settings import INDEX_CLEANING, INDEX_FILES, CleanSettings, Field
 from indexmill.sinks.reports import log_preview, save_file_errors
 from indexmill.sources.folders import read_folder
 from indexmill.sources.tables import read_documents, read_table
-from indexmill.sources.tabular import READING_ORDER, check_files, data_rows, has_extension, read_records
+from indexmill.sources.tabular import READING_ORDER, ParsedFiles, check_files, has_extension, read_records, stage_files
 
 log = logging.getLogger(__name__)
 
@@ -42,21 +42,6 @@ class NoUsableFilesError(ValueError):
     """A cleaning run found no data file that it could read."""
 
 
-@dataclass(frozen=True)
-class ParsedFiles:
-    """The staged verdicts and rows of some files, and how many files could and could not be used."""
-
-    records: DataFrame
-    successful_files: int
-    failed_files: int
-
-    def rows(self) -> DataFrame:
-        return data_rows(self.records)
-
-    def usable_paths(self) -> DataFrame:
-        return self.records.where("row_no = 0 AND error IS NULL").select("path")
-
-
 def discover_data_files(
     spark: SparkSession, tables_dir: str, extensions: Sequence[str] = INDEX_FILES.extensions
 ) -> DataFrame:
@@ -184,12 +169,11 @@ def clean_folder(
 
 def read_files(files: DataFrame, report_dir: str, file_layout: FileLayout = INDEX_FILES) -> ParsedFiles:
     """Parse the data files among ``files(path, content)`` once, and save the failures, if any."""
-    verdicts = {"successful_files": "row_no = 0 AND error IS NULL", "failed_files": "error IS NOT NULL"}
-    records, counts = write_and_count(read_records(files.select("path", "content"), file_layout), verdicts)
-    parsed = ParsedFiles(records, **counts)
+    parsed = stage_files(files.select("path", "content").where(has_extension(file_layout.extensions)), file_layout)
     if parsed.failed_files:
-        save_file_errors(records, report_dir)
-    log.info("Found %d data files: %d were read and %d failed", sum(counts.values()), *counts.values())
+        save_file_errors(parsed.records, report_dir)
+    read, failed = parsed.successful_files, parsed.failed_files
+    log.info("Found %d data files: %d were read and %d failed", read + failed, read, failed)
     return parsed
 
 

@@ -9,12 +9,14 @@ bad file yields an error row instead of ending the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.names import extension
 from indexmill.functions.values import parse_cell
+from indexmill.runtime import write_and_count
 from indexmill.settings import FileLayout
 from indexmill.sources.workbooks import first_sheet
 
@@ -27,6 +29,10 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
+_VERDICTS = {"successful_files": "row_no = 0 AND error IS NULL", "failed_files": "error IS NOT NULL"}
+_LARGE_FILE_BYTES = 4 << 20
+_RECORDS_PER_PIECE = 20_000
+
 # The cells of a record, still quoted. Most records have no quotes and take the cheap split.
 _CELLS = f"""IF(contains(record, '"'),
                 regexp_extract_all(record || ',', r'({_QUOTED}[^,]*+),', 1),
@@ -34,6 +40,21 @@ _CELLS = f"""IF(contains(record, '"'),
 _UNQUOTED = """IF({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The staged verdicts and rows of some files, and how many files could and could not be used."""
+
+    records: DataFrame
+    successful_files: int
+    failed_files: int
+
+    def rows(self) -> DataFrame:
+        return data_rows(self.records)
+
+    def usable_paths(self) -> DataFrame:
+        return self.records.where(_VERDICTS["successful_files"]).select("path")
+
+
 def has_extension(extensions: Sequence[str]) -> Column:
     """Whether ``path`` has one of these extensions, in any case."""
     return extension("path").isin([wanted.lower() for wanted in extensions])
@@ -91,20 +112,24 @@ def read_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     return parse_files(files.where(has_extension(layout.extensions)), layout)
 
 
-def parse_files(files: DataFrame, layout: FileLayout) -> DataFrame:
+def parse_files(files: DataFrame, layout: FileLayout, *, in_pieces: bool = False) -> DataFrame:
     """Every file's verdict and rows, from one pass over the bytes.
 
     Each file gives one row with ``row_no`` 0 that carries its ``error``, if any, and a usable
     file then gives its data rows from 1. Columns of ``files`` other than ``content`` are carried
-    along.
+    along. ``in_pieces`` shares each file among many tasks, at the price of shuffling its text.
     """
     kept = [*_carried(files), "error"]
-    records = f"posexplode_outer(IF(error IS NULL, regexp_extract_all(text, r'{_RECORD}', 0), NULL))"
+    pieces = check_files(files, layout).selectExpr(
+        *kept, "positions", "IF(error IS NULL, text, NULL) AS text", "0L AS first_row_no"
+    )
+    if in_pieces:
+        pieces = _cut_into_pieces(pieces)
+    records = f"posexplode_outer(regexp_extract_all(text, r'{_RECORD}', 0)) AS (place, record)"
     cells = [f"cell_{n}" for n in range(len(layout.fields))]
     texts = (
-        check_files(files, layout)
-        .selectExpr(*kept, "positions", f"{records} AS (place, record)")
-        .selectExpr(*kept, "coalesce(place, 0L) AS row_no", "positions", f"{_CELLS} AS cells")
+        pieces.selectExpr("*", records)
+        .selectExpr(*kept, "coalesce(first_row_no + place, 0) AS row_no", "positions", f"{_CELLS} AS cells")
         .selectExpr(*kept, "row_no", *[f"get(cells, positions[{n}]) AS {cell}" for n, cell in enumerate(cells)])
         .selectExpr(*kept, "row_no", *[f"nullif({_UNQUOTED.format(cell)}, '') AS {cell}" for cell in cells])
     )
@@ -112,6 +137,23 @@ def parse_files(files: DataFrame, layout: FileLayout) -> DataFrame:
     return texts.select(*kept, "row_no", *values)
 
 
+def stage_files(files: DataFrame, layout: FileLayout) -> ParsedFiles:
+    """``parse_files``, staged and counted, so that no large file keeps one task busy on its own.
+
+    The first pass only counts the large files. If there are any, a second parses them in pieces.
+    """
+    is_large = f"(length(content) > {_LARGE_FILE_BYTES}) IS TRUE"
+
+    def stage_small(counted: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return write_and_count(parse_files(counted.where(f"NOT {is_large}"), layout), _VERDICTS)
+
+    (records, counts), passed_over = write_and_count(files, {"large": is_large}, stage_small)
+    if passed_over["large"]:
+        more, more_counts = write_and_count(parse_files(files.where(is_large), layout, in_pieces=True), _VERDICTS)
+        records, counts = records.union(more), {name: n + more_counts[name] for name, n in counts.items()}
+    return ParsedFiles(records, **counts)
+
+
 def data_rows(records: DataFrame) -> DataFrame:
     """The data rows of ``parse_files``, with the file's path as ``source_file``."""
     return records.where("row_no > 0").drop("error").withColumnRenamed("path", "source_file")
@@ -135,5 +177,16 @@ def standardize_columns(rows: DataFrame, layout: FileLayout, *carried: str) -> D
     return rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))]).select(values)
 
 
+def _cut_into_pieces(texts: DataFrame) -> DataFrame:
+    """Deal out runs of whole records. A quoted cell can span lines, so finding the cuts takes one scan."""
+    piece = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{_RECORDS_PER_PIECE}}}+"
+    pieces = texts.selectExpr("*", f"posexplode_outer(regexp_extract_all(text, r'{piece}', 0)) AS (piece_no, piece)")
+    pieces = pieces.drop("text").repartition(texts.sparkSession.sparkContext.defaultParallelism, "path", "piece_no")
+    # The line break keeps a piece's first character from being taken for a byte-order mark.
+    return pieces.withColumns(
+        {"text": F.expr(r"'\n' || piece"), "first_row_no": F.expr(f"piece_no * {_RECORDS_PER_PIECE}L")}
+    )
+
+
 def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import hot_keys, look_up, number_rows, top_rows
 from indexmill.operators.validation import check_rows
-from indexmill.plans import history, history_sql, links, quality, quality_sql, series
+from indexmill.plans import archives, files, history, history_sql, links, quality, quality_sql, series
 from indexmill.runtime import shared_dir, write_and_count
 from indexmill.settings import CleanSettings
 from indexmill.sinks.files import write_files
 from indexmill.streaming import rows as row_streams
 from indexmill.streaming import rows_sql
 from tests.brute_force import Expected, grouped
-from tests.support import assert_rows, files_under, rows_of, run_sql, write_tables
+from tests.support import assert_rows, files_under, read_reports, rows_of, run_sql, write_tables
 
 ROWS = 60_000
 
@@ -112,6 +112,16 @@ def test_long_chains_and_hubs_form_components(spark):
     ]
 
 
+@pytest.mark.parametrize("job", [files.read_csv_files, files.clean_directory, archives.read_archived_rows])
+def test_large_files_are_parsed_in_pieces(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("indexmill.sources.tabular._LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr("indexmill.sources.tabular._RECORDS_PER_PIECE", 2)
+    expected = Expected(awkward_dir)
+    assert_rows(job(spark, awkward_dir, str(tmp_path)), getattr(expected, job.__name__)())
+    if job is files.clean_directory:
+        assert len(read_reports(tmp_path, "file_errors")) == len(list(expected.report_file_errors()))
+
+
 def test_lineages_that_span_tasks(spark, awkward_dir):
     assert_rows(history.item_lineage(spark, awkward_dir), rows_of(run_sql(history_sql.ITEM_LINEAGE, awkward_dir)))
 
@@ -136,11 +146,11 @@ def test_retried_tasks_count_and_write_everything_once(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("This loss of an executor is made up for the test")
 
-    files = spark.range(40, numPartitions=4).selectExpr("string(id) AS path", "binary(string(id)) AS content")
-    files = files.mapInArrow(lost_on_first_attempt, files.schema)
-    staged, counts = write_and_count(files, {"all": "true"})
+    rows = spark.range(40, numPartitions=4).selectExpr("string(id) AS path", "binary(string(id)) AS content")
+    rows = rows.mapInArrow(lost_on_first_attempt, rows.schema)
+    staged, counts = write_and_count(rows, {"all": "true"})
     assert counts["all"] == staged.count() == 40
-    assert sum(write_files(files, str(tmp_path)).values()) == 40
+    assert sum(write_files(rows, str(tmp_path)).values()) == 40
     assert files_under(tmp_path) == {str(n): str(n).encode() for n in range(40)}
 
 
