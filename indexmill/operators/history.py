@@ -11,7 +11,7 @@ from indexmill.functions.values import beyond_tolerance, is_finite, strip_white_
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import by_key_size, look_up
 from indexmill.operators.merge import replay
-from indexmill.operators.validation import MEASUREMENT_KEY, valid_measurements, valid_rows
+from indexmill.operators.validation import MEASUREMENT_KEY, valid_rows
 from indexmill.runtime import checkpoint
 from indexmill.settings import DESCRIPTION_RULES
 
@@ -130,9 +130,9 @@ def release_lags(measurements: DataFrame, grace_days: int) -> DataFrame:
     return lags.selectExpr("*", f"lag_days > usual_lag_days + {grace_days:d} AS is_late")
 
 
-def monthly_loads(rows: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:
+def monthly_loads(measurements: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:
     """``replay`` of one load per month of receipt. The stored rows come first, with no ``run_month``."""
-    batches = valid_measurements(rows).groupBy(*MEASUREMENT_KEY, F.expr(_RUN_MONTH))
+    batches = measurements.groupBy(*MEASUREMENT_KEY, F.expr(_RUN_MONTH))
     batches = batches.agg(F.expr("min_by(item_index, row_id) AS item_index"))
     loads = batches.unionByName(stored, allowMissingColumns=True)
     return replay(loads, MEASUREMENT_KEY, "run_month", {"item_index": "float"}, tolerance)

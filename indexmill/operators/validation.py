@@ -69,9 +69,9 @@ def valid_measurements(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     return valid_rows(rows, rules).withColumn("date", month_start("index_date"))
 
 
-def clean_batch(rows: DataFrame, *columns: str) -> DataFrame:
+def clean_batch(rows: DataFrame, *columns: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """``item_id``, ``date`` and ``columns`` of the first valid index row of each item and month."""
-    narrow = valid_measurements(rows).select(*MEASUREMENT_KEY, *columns, "row_id")
+    narrow = valid_measurements(rows, rules).select(*MEASUREMENT_KEY, *columns, "row_id")
     return first_rows(narrow, MEASUREMENT_KEY, ["row_id"]).drop("row_id")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexmill.operators import audit
 from indexmill.operators.validation import clean_batch
+from indexmill.runtime import small_frame
 from indexmill.settings import DEFAULT_TOLERANCE, INDEX_STAR
+from indexmill.sinks.store import TableStore
 from indexmill.sinks.warehouse import preview_tables, table_stats
 from indexmill.sources.tables import read_table
 
@@ -63,4 +65,20 @@ def check_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.key_checks(items, indices)
 
 
-JOBS = (warehouse_stats, changed_indices, orphan_measurements, reconcile_warehouse, check_warehouse_keys)
+def list_unused_folders(spark: SparkSession, location: str) -> DataFrame:
+    """List what can be removed from a warehouse's or a stream's ``location`` to win back space.
+
+    One row per folder that only older versions or stopped jobs used. Run it while no job writes
+    there: a write that is under way is not published yet, and would be listed too.
+    """
+    return small_frame(spark, [(folder,) for folder in TableStore(spark, location).unused_folders()], "folder string")
+
+
+JOBS = (
+    warehouse_stats,
+    changed_indices,
+    orphan_measurements,
+    reconcile_warehouse,
+    check_warehouse_keys,
+    list_unused_folders,
+)

@@ -20,7 +20,16 @@ from indexmill.operators.validation import clean_batch, valid_measurements
 from indexmill.plans.cleaning import clean_rows
 from indexmill.plans.files import clean_files, read_files
 from indexmill.runtime import OutputFolders, checkpoint, in_parallel, small_frame, stage
-from indexmill.settings import INDEX_CLEANING, INDEX_FILES, INDEX_STAR, CleanSettings, FileLayout, StarLayout
+from indexmill.settings import (
+    INDEX_CLEANING,
+    INDEX_FILES,
+    INDEX_STAR,
+    STANDARD_RULES,
+    CleanSettings,
+    FileLayout,
+    Rule,
+    StarLayout,
+)
 from indexmill.sinks.store import Table, TableStore
 from indexmill.sinks.warehouse import LOADED_FILES, Warehouse, star_tables
 from indexmill.sources.folders import list_folder, read_listed
@@ -59,7 +68,11 @@ _INCREMENT_REPORT = ", ".join(f"{name} bigint" for name in IncrementCounts._fiel
 
 
 def load_warehouse(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Upsert the clean delivered rows into both tables, and say what that did.
 
@@ -67,11 +80,16 @@ def load_warehouse(
     A value counts as updated if it moves by more than the tolerance, but every matched row is
     replaced.
     """
-    return load_batch(_delivered_batch(spark, tables_dir), open_warehouse(spark, tables_dir, output_dir, star_layout))
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
+    return load_batch(_delivered_batch(spark, tables_dir, rules), warehouse)
 
 
 def rebuild_warehouse(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Start over: replace both tables by the clean delivered rows alone.
 
@@ -81,7 +99,7 @@ def rebuild_warehouse(
     warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
     with warehouse.store.transaction():
         warehouse.create_tables(recreate=True)
-        warehouse.load(_delivered_batch(spark, tables_dir))
+        warehouse.load(_delivered_batch(spark, tables_dir, rules))
     return warehouse.described_measurements()
 
 
@@ -110,6 +128,9 @@ def load_new_files(
     tables_dir: str,
     output_dir: str | None = None,
     cut_offs: Sequence[str | None] = ("2022-01-01", None, None),
+    file_layout: FileLayout = INDEX_FILES,
+    cleaning: CleanSettings = INDEX_CLEANING,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Load in increments, each taking only the files that no earlier one has loaded.
 
@@ -118,14 +139,14 @@ def load_new_files(
     no error.
     """
     folders = OutputFolders.under(spark, output_dir)
-    warehouse = open_warehouse(spark, tables_dir, folders.root)
+    warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
     listing = read_table(spark, tables_dir, "landed_files")
     files = read_documents(spark, tables_dir, "landed_files")
     runs = []
     for run_no, cut_off in enumerate(cut_offs, start=1):
         seen = listing.where(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")) if cut_off else listing
         new_files = files.join(unloaded_paths(seen, warehouse), "path", "left_semi")
-        runs.append((run_no, *load_increment(new_files, warehouse, folders.reports)))
+        runs.append((run_no, *load_increment(new_files, warehouse, folders.reports, file_layout, cleaning)))
     return small_frame(spark, runs, f"run_no int, {_INCREMENT_REPORT}")
 
 
@@ -170,7 +191,11 @@ def load_clean_batch(
 
 
 def replay_deliveries(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Backfill the index table as if a load had run in every month in which rows were received.
 
@@ -179,7 +204,7 @@ def replay_deliveries(
     together.
     """
     rows, stored = read_table(spark, tables_dir, "index_rows"), read_table(spark, tables_dir, "stored_indices")
-    replayed = checkpoint(history.monthly_loads(rows, stored, star_layout.tolerance))
+    replayed = checkpoint(history.monthly_loads(valid_measurements(rows, rules), stored, star_layout.tolerance))
     store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).tables}/replay")
     _, index_table = star_tables(star_layout)
     with store.transaction():
@@ -194,28 +219,37 @@ def replay_deliveries(
 
 
 def upsert_items(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Update the item table alone, and show what happened to each item.
 
     An item takes the description of its latest delivered month. ``action`` is 'inserted',
     'updated', 'same' or, if it was not delivered, 'untouched'.
     """
-    incoming = entity_rows(valid_measurements(read_table(spark, tables_dir, "index_rows")), star_layout, ["row_id"])
+    valid = valid_measurements(read_table(spark, tables_dir, "index_rows"), rules)
+    incoming = entity_rows(valid, star_layout, ["row_id"])
     item_table, _ = star_tables(star_layout)
     merged = _merge_table(item_table, table_path(tables_dir, "stored_items"), incoming, output_dir, star_layout)
     return merged.selectExpr("item_id", "item_desc", "previous_item_desc AS previous_desc", "action")
 
 
 def upsert_indices(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Update the index table alone, and show what happened to each measurement.
 
     ``action`` is 'inserted', 'updated', 'same' (replaced, but within the tolerance or null before)
     or, if it was not delivered, 'untouched'.
     """
-    incoming = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index")
+    incoming = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index", rules=rules)
     _, index_table = star_tables(star_layout)
     merged = _merge_table(index_table, table_path(tables_dir, "stored_indices"), incoming, output_dir, star_layout)
     return merged.select("date", "item_id", "item_index", "action")
@@ -272,8 +306,8 @@ def load_increment(
     return IncrementCounts(parsed.successful_files, parsed.failed_files, rows_kept, new_measurements, stored)
 
 
-def _delivered_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc", "item_index"))
+def _delivered_batch(spark: SparkSession, tables_dir: str, rules: Sequence[Rule]) -> DataFrame:
+    return stage(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc", "item_index", rules=rules))
 
 
 def _merge_table(

@@ -146,9 +146,9 @@ class TableStore:
         self._set_parts(table, {**self._parts(table), folder: folder})
 
     def unused_folders(self) -> list[str]:
-        """Folders that only older versions or stopped jobs used. Removing them is up to the owner."""
+        """The tables' folders that only older versions or stopped jobs used. Removing them is up to the owner."""
         used = {folder for table in self._tables.values() for folder in table["parts"].values()}
-        unused, pending = [], [name for name in self._children("") if not name.startswith("_")]
+        unused, pending = [], [f"{table}/{name}" for table in self._tables for name in self._children(table)]
         while pending:
             folder = pending.pop()
             if any(other.startswith(f"{folder}/") for other in used):
