@@ -60,6 +60,11 @@ def has_extension(extensions: Sequence[str]) -> Column:
     return extension("path").isin([wanted.lower() for wanted in extensions])
 
 
+def is_large() -> Column:
+    """Whether a file is worth parsing in pieces."""
+    return F.expr(f"(length(content) > {_LARGE_FILE_BYTES}) IS TRUE")
+
+
 def read_headers(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
     """Replace each file's ``content`` by its ``text``, its ``header`` cells and ``error``.
 
@@ -142,14 +147,13 @@ def stage_files(files: DataFrame, layout: FileLayout) -> ParsedFiles:
 
     The first pass only counts the large files. If there are any, a second parses them in pieces.
     """
-    is_large = f"(length(content) > {_LARGE_FILE_BYTES}) IS TRUE"
 
     def stage_small(counted: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        return write_and_count(parse_files(counted.where(f"NOT {is_large}"), layout), _VERDICTS)
+        return write_and_count(parse_files(counted.where(~is_large()), layout), _VERDICTS)
 
-    (records, counts), passed_over = write_and_count(files, {"large": is_large}, stage_small)
+    (records, counts), passed_over = write_and_count(files, {"large": is_large()}, stage_small)
     if passed_over["large"]:
-        more, more_counts = write_and_count(parse_files(files.where(is_large), layout, in_pieces=True), _VERDICTS)
+        more, more_counts = write_and_count(parse_files(files.where(is_large()), layout, in_pieces=True), _VERDICTS)
         records, counts = records.union(more), {name: n + more_counts[name] for name, n in counts.items()}
     return ParsedFiles(records, **counts)
 

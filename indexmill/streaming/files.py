@@ -13,7 +13,7 @@ from indexmill.settings import CATCH_UP, INDEX_FILES, STANDARD_RULES, FileLayout
 from indexmill.sinks.store import Table, TableStore
 from indexmill.sources.folders import stream_folder
 from indexmill.sources.tables import spread_documents, stream_table, table_path
-from indexmill.sources.tabular import READING_ORDER, data_rows, read_records
+from indexmill.sources.tabular import READING_ORDER, data_rows, has_extension, is_large, parse_files
 from indexmill.streaming.batches import apply_batches, keep_first
 
 # Both tables remember where each row came from; rows stored before the stream have nulls there.
@@ -78,8 +78,10 @@ def _load_arriving_files(
     latest_file = [latest_first("landed_at"), *READING_ORDER]
 
     def load(batch: DataFrame) -> None:
+        batch = batch.where(has_extension(file_layout.extensions))
+        in_pieces = not batch.where(is_large()).isEmpty()
         # A cache, unlike a staged table, leaves nothing behind in a stream that runs for months.
-        records = read_records(spread_documents(batch), file_layout).persist()
+        records = parse_files(spread_documents(batch), file_layout, in_pieces=in_pieces).persist()
         valid = valid_measurements(data_rows(records), rules)
         rejected = data_rows(records).withColumn("reason", first_reason(rules)).where("reason IS NOT NULL")
         try:

@@ -19,6 +19,7 @@ from indexmill.settings import CleanSettings
 from indexmill.sinks.files import write_files
 from indexmill.streaming import rows as row_streams
 from indexmill.streaming import rows_sql
+from indexmill.streaming.files import stream_file_load
 from tests.brute_force import Expected, grouped
 from tests.support import assert_rows, files_under, read_reports, rows_of, run_sql, write_tables
 
@@ -112,7 +113,9 @@ def test_long_chains_and_hubs_form_components(spark):
     ]
 
 
-@pytest.mark.parametrize("job", [files.read_csv_files, files.clean_directory, archives.read_archived_rows])
+@pytest.mark.parametrize(
+    "job", [files.read_csv_files, files.clean_directory, archives.read_archived_rows, stream_file_load]
+)
 def test_large_files_are_parsed_in_pieces(spark, awkward_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr("indexmill.sources.tabular._LARGE_FILE_BYTES", 100)
     monkeypatch.setattr("indexmill.sources.tabular._RECORDS_PER_PIECE", 2)

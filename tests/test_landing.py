@@ -13,6 +13,7 @@ from indexmill.settings import LinkSettings
 from indexmill.sinks.files import write_files
 from indexmill.sinks.landing_area import LandingArea
 from indexmill.sinks.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables
 from tests.brute_force import Expected
 from tests.support import (
     add_rows,
@@ -94,6 +95,16 @@ def test_only_the_last_unpacked_archive_of_a_year_covers(spark, tmp_path):
     assert found == [downloaded, ("unpacked", 2), *[covered] * 600, downloaded, ("unpacked", 1), covered, downloaded]
 
 
+def test_many_random_feeds_whose_links_span_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("indexmill.operators.coverage._BLOCK", 3)
+    monkeypatch.setattr("indexmill.sinks.landing_area._LINES_PER_FILE", 4)
+    tables_dir = write_tables(tmp_path / "in", **awkward_tables(seed=2, feed_count=80))
+    expected = Expected(tables_dir)
+    assert_rows(landing.land_published_files(spark, tables_dir, str(tmp_path)), expected.land_published_files())
+    ledger = LandingArea(spark, str(tmp_path / "landing")).ledger()
+    assert_rows(ledger, [row[:2] for row in expected.update_zip_ledger()])
+
+
 def test_an_inner_archive_forestalls_the_link_of_its_name(spark, tmp_path):
     names = ["a.zip", "b.zip", "c.zip", "d.zip", "e.csv"]
     files = [(outer, archive(inner)) for outer, inner in zip(names, names[1:])] + [("e.csv", b"e")]
