@@ -58,12 +58,12 @@ def _local_groups(pass_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         order = np.argsort(priority)
         nodes = ends.dictionary.take(order)
         one, other = np.argsort(order)[ends.indices.to_numpy()].reshape(2, len(ends) // 2)
-        roots = _smallest_connected(len(nodes), one, other)
+        roots = smallest_connected(len(nodes), one, other)
         columns = [nodes, nodes.take(roots), pa.array(priority[order][roots])]
         yield pa.RecordBatch.from_arrays(columns, ["node", "name", "priority"])
 
 
-def _smallest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For the nodes 0..size-1, the smallest node that the edges connect each with."""
     root = np.arange(size)
     while (one != other).any():
