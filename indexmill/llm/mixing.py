@@ -64,8 +64,9 @@ class SourceMix:
 
     def allocation(self) -> DataFrame:
         """Per row: doc_id, size, source_size, its source's target, the words ``taken``, source and ``copies``."""
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._with_copies(self._sizes).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        return self._with_copies(self._sizes).selectExpr(
+            "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
+        )
 
     def documents(self) -> DataFrame:
         """The mix itself: every row, with all of its columns unchanged, as often as it is taken."""
@@ -132,7 +133,8 @@ class SourceMix:
         near_cut = attach(ranked, last_ranges, "source_key", "draw").where("range = last_range")
         ranks = near_cut.groupBy("source_key", "range", "wanted", "rank").agg(F.sum("size").alias("words"))
         overshoots = F.sum("words").over(source.orderBy("rank")) - F.col("words") / 2 > F.col("wanted")
-        bounds = ranks.withColumn("cut", F.when(overshoots, F.col("rank")).otherwise((F.col("range") + 1) * _RANGE_WIDTH))
+        range_end = (F.col("range") + 1) * _RANGE_WIDTH
+        bounds = ranks.withColumn("cut", F.when(overshoots, F.col("rank")).otherwise(range_end))
         return scales.join(bounds.groupBy("source_key").agg(F.min("cut").alias("cut")), "source_key", "left")
 
     def _ranked(self, measured: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,14 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indexmill.llm.embedding_duplicates import embedding_components
+from indexmill.llm.main_text import main_text
 from indexmill.llm.mixing import SourceMix, cycled_weights
+from indexmill.llm.near_duplicates import duplicate_classes
+from indexmill.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_score
+from indexmill.llm.sentence_pieces import encode_documents
 from indexmill.llm.sharding import fill_table, write_shards
-from indexmill.llm.tables import read_corpus
+from indexmill.llm.tables import read_corpus, tokenizer_file
+from indexmill.llm.token_counts import token_count
+from indexmill.llm.token_files import read_token_files, write_token_files
 from indexmill.runtime import OutputFolders
+from indexmill.sources.tables import spread_documents
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_N_BYTES = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a classifier that has learned three quarters of the labels.
+
+    Per document: doc_id, held_out (its label was not used), score from 0 to 1, and predicted (1: keep).
+    """
+    documents = read_corpus(spark, tables_dir, "documents")
+    model = fit_quality_model(documents, read_corpus(spark, tables_dir, "labels").where(~is_held_out()))
+    scores = spread_documents(documents).select(
+        "doc_id", is_held_out().alias("held_out"), quality_score("text", model).alias("score")
+    )
+    return scores.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def count_tokens(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, context_tokens: int = 4096
+) -> DataFrame:
+    """Size the corpus in tokens, and find the documents that do not fit into a context.
+
+    Per document: doc_id, n_bytes, n_tokens and over_limit.
+    """
+    documents = spread_documents(read_corpus(spark, tables_dir, "documents"))
+    n_tokens = token_count("text", tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    counts = documents.select("doc_id", F.expr(_N_BYTES), n_tokens.alias("n_tokens"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > context_tokens)
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by 0.8 or more.
+
+    Per document: doc_id, class_id (the group's smallest doc_id) and kept.
+    """
+    return duplicate_classes(read_corpus(spark, tables_dir, "documents"))
+
 
 def shard_documents(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, n_shards: int = 128
@@ -22,7 +69,26 @@ def shard_documents(
     table = fill_table(f"shard-{number:05d}" for number in range(n_shards))
     path = f"{OutputFolders.under(spark, output_dir).exports}/shards"
     written = write_shards(read_corpus(spark, tables_dir, "documents"), path, table)
-    return written.selectExpr("doc_id", "shard", "slot", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
+    return written.selectExpr("doc_id", "shard", "slot", _N_BYTES)
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn raw pages into the texts of their articles.
+
+    Per page: page_id, url, text (empty if there is no article) and n_chars.
+    """
+    pages = spread_documents(read_corpus(spark, tables_dir, "pages"))
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def encode_sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, and decode it again to see that nothing is lost.
+
+    Per document: doc_id, token_ids, n_tokens and round_trips.
+    """
+    documents = spread_documents(read_corpus(spark, tables_dir, "documents"))
+    return encode_documents(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +98,28 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = read_corpus(spark, tables_dir, "documents")
     return SourceMix(documents, cycled_weights(documents, SOURCE_WEIGHTS)).allocation()
+
+
+def export_token_files(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write the corpus as entropy-coded token files, and read them back as a receipt.
+
+    Per document, from the files: doc_id, start, n_tokens (with the end id) and ids_crc32.
+    """
+    path = f"{OutputFolders.under(spark, output_dir).exports}/tokens"
+    documents = read_corpus(spark, tables_dir, "documents")
+    write_token_files(documents, path, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id)
+    return read_token_files(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def find_embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is 0.98 or more.
+
+    Per vector: vec_id, n_links, component_id (the group's smallest vec_id) and kept.
+    """
+    return embedding_components(read_corpus(spark, tables_dir, "embeddings"))
