@@ -11,7 +11,6 @@ from indexmill.plans import (
     archives,
     audit,
     cleaning,
-    fetching,
     files,
     history,
     landing,
@@ -28,7 +27,6 @@ from indexmill.streaming import rows as row_streams
 
 # In the order in which data passes through them. Each module lists its jobs in ``JOBS``.
 MODULES = (
-    fetching,
     refresh,
     links,
     archives,

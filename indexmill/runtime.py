@@ -62,7 +62,6 @@ class OutputFolders(NamedTuple):
     """Where a job keeps what it writes. A folder exists only once something is written to it."""
 
     root: str
-    snapshots: str
     landing: str
     reports: str
     warehouse: str

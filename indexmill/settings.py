@@ -1,4 +1,4 @@
-"""What a user can configure: fetching, link search, file layout, cleaning, the warehouse and streams."""
+"""What a user can configure: link search, file layout, cleaning, the warehouse and streams."""
 
 from __future__ import annotations
 
@@ -10,21 +10,6 @@ from pyspark.sql import Column
 DEFAULT_TOLERANCE = 0.001
 
 
-@dataclass(frozen=True)
-class FetchSettings:
-    """How hard one site is pressed: ``requests_per_second`` in all, over so many ``connections``.
-
-    A request that the site turns away as one too many gets up to ``attempts`` tries, each after
-    the time that the site asks for, or else after ``back_off_seconds``.
-    """
-
-    requests_per_second: float = 0.5
-    connections: int = 2
-    attempts: int = 8
-    back_off_seconds: float = 10
-    timeout_seconds: float = 60
-
-
 @dataclass(frozen=True)
 class LinkSettings:
     """How links are recognised on a publisher's pages.
@@ -141,7 +126,6 @@ class StreamSettings:
     interval: str | None = None
 
 
-POLITE = FetchSettings()
 CATCH_UP = StreamSettings()
 INDEX_LINKS = LinkSettings()
 INDEX_FILES = FileLayout()

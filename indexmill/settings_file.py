@@ -9,7 +9,6 @@ from typing import Any
 
 from indexmill.settings import (
     CleanSettings,
-    FetchSettings,
     Field,
     FileLayout,
     LinkSettings,
@@ -19,7 +18,6 @@ from indexmill.settings import (
 )
 
 SECTIONS: dict[str, Callable[[Any], Any]] = {
-    "fetching": lambda section: FetchSettings(**section),
     "link_settings": lambda section: LinkSettings(**section),
     "file_layout": lambda section: FileLayout(**_with_records(section, "fields", Field)),
     "cleaning": lambda section: CleanSettings(**_with_records(section, "rules", Rule)),
