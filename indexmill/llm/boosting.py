@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -11,15 +12,20 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``shrinkage`` is the L2 penalty on leaf values, and each feature is cut into up to ``bins`` quantiles."""
+    """``shrinkage`` is the L2 penalty on leaf values, and each feature is cut into up to ``bins`` ranges.
+
+    Each tree sees a random ``feature_share`` of the features, so that no verdict rests on one alone.
+    """
 
     trees: int = 60
     depth: int = 4
     learning_rate: float = 0.15
     bins: int = 64
-    min_leaf_rows: int = 5
-    shrinkage: float = 2.0
-    min_gain: float = 1.0
+    min_leaf_rows: int = 3
+    shrinkage: float = 1.0
+    min_gain: float = 0.1
+    feature_share: float = 0.5
+    seed: int = 0
 
 
 class Forest(NamedTuple):
@@ -70,12 +76,15 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, settings: BoostingSetti
     edges = np.array([_bin_edges(column, settings.bins) for column in features.T])
     binned = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, features.T)])
     rows, margin = np.arange(len(labels)), np.full(len(labels), forest.base)
+    random = np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
+        offered = random.permutation(len(binned))[: ceil(settings.feature_share * len(binned))]
         chance = _logistic(margin)
         gradient, curvature = chance - labels, chance * (1 - chance)
         node = np.zeros(len(labels), np.int64)
         for width in 2 ** np.arange(settings.depth):
-            feature, last_left = _best_splits(binned, node, width, gradient, curvature, settings)
+            chosen, last_left = _best_splits(binned[offered], node, width, gradient, curvature, settings)
+            feature = offered[chosen]
             forest.feature[tree, width - 1 : 2 * width - 1] = feature
             forest.threshold[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
             node = 2 * node + (binned[feature[node], rows] > last_left[node])
@@ -86,8 +95,16 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, settings: BoostingSetti
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edge of each bin, half way between two neighbouring values; the last is infinite."""
-    return np.append(np.quantile(values, np.arange(1, bins) / bins, method="midpoint"), np.inf)
+    """The upper edge of each bin; the last is infinite.
+
+    Most edges are quantiles. The others halve the widest gaps between values, so that a split
+    between two clusters leaves a margin to both.
+    """
+    ordered = np.sort(values).astype(np.float64)
+    gaps = np.argsort(np.diff(ordered))[::-1][: bins // 4]
+    quantiles = np.arange(1, bins - len(gaps)) * (len(ordered) - 1) // (bins - len(gaps))
+    below = np.sort(np.concatenate([gaps, quantiles]))
+    return np.append((ordered[below] + ordered[below + 1]) / 2, np.inf)
 
 
 def _best_splits(

@@ -39,10 +39,7 @@ def statistics_matrix(texts: pa.Array) -> np.ndarray:
 def _byte_statistics(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     counts = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)])
     shares = counts / np.maximum(np.diff(bounds), 1)[:, None]
-    return {
-        **{f"{name}_share": shares[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()},
-        "byte_entropy": -(shares * np.log2(np.where(counts > 0, shares, 1))).sum(axis=1),
-    }
+    return {f"{name}_share": shares[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
 
 
 def _word_statistics(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
@@ -61,15 +58,16 @@ def _word_statistics(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarr
     n_words = total(words)
     per_word = 1 / np.maximum(n_words, 1)
     vocabulary, uses = words.bags()
-    most_uses = np.zeros(n_texts, np.int64)
-    np.maximum.at(most_uses, vocabulary.text, uses)
+    # Repeats, unlike uses, do not make a text of two words look monotonous.
+    most_repeats = np.zeros(n_texts, np.int64)
+    np.maximum.at(most_repeats, vocabulary.text, uses - 1)
     return {
         "words": n_words,
         "mean_word_length": total(words, lengths) * per_word,
         "short_word_share": total(words, lengths <= 3) * per_word,
         "long_word_share": total(words, lengths >= 20) * per_word,
-        "different_word_share": total(vocabulary) * per_word,
-        "top_word_share": most_uses * per_word,
+        "repeated_word_share": total(vocabulary, uses - 1) * per_word,
+        "top_repeat_share": most_repeats * per_word,
         "repeated_pair_share": repeated_share(words.shingles(n_texts, 2)),
         "repeated_phrase_share": repeated_share(words.shingles(n_texts, 5)),
         "lines_per_word": total(lines) * per_word,
