@@ -62,7 +62,8 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
         words, is_hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ((), False)
-        self.tag = tag
+        self.tag, self.attributes = tag, attributes
+        self.has_line_breaks = False
         self.is_code = tag in ("pre", "code") or bool(parent and parent.is_code)
         self.is_link = (tag == "a" and "href" in attributes.lower()) or bool(parent and parent.is_link)
         self.is_hidden = is_hidden or tag in _UNREAD_TAGS or bool(parent and parent.is_hidden)
@@ -131,6 +132,7 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag == "br":
             self._add_text(" ")
+            self._open[-1].block.has_line_breaks = True
         elif tag in _BLOCK_TAGS:
             self._finish_block()
         still_open = self._open_tags[tag]

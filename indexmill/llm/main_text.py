@@ -8,6 +8,7 @@ paragraphs stays, and a stray sentence among menus goes.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
@@ -28,6 +29,11 @@ _NEIGHBOUR_CAPACITY, _SIBLING_CAPACITY, _MAX_STEPS = 24, 4, 8
 _LONG_BLOCK_CHARS = 400
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("p blockquote pre".split())
+# English wordings of notices, and of the headings over comments and teasers.
+_NOTICE = re.compile(r"\N{COPYRIGHT SIGN}|cookies|rights reserved|privacy policy|newsletter|advertisement|sponsored")
+_FURNITURE_HEADING = re.compile(
+    r"(?i)[\W\d]*(?:(?:reader )?comments?|replies|responses|leave a \w+|related(?: \w+)?|most read)[\W\d]*"
+)
 
 
 class Evidence(NamedTuple):
@@ -44,6 +50,7 @@ class Evidence(NamedTuple):
     is_heading: float
     link_share: float
     listed_link_share: float
+    reads_as_notice: float
     in_furniture: float
     in_story: float
     beside_story: float
@@ -60,12 +67,13 @@ WEIGHTS = Evidence(
     is_heading=1.0,
     link_share=-4.5,
     listed_link_share=-4.0,
+    reads_as_notice=-4.0,
     in_furniture=-14.0,
     in_story=6.0,
     beside_story=-6.0,
     is_story_title=12.0,
     in_core=2.0,
-    beside_core=-2.5,
+    beside_core=-3.0,
 )
 
 
@@ -97,7 +105,7 @@ def block_evidence(page: Page) -> Iterator[Evidence]:
     readable = [block for block in page.blocks if block.element not in furniture]
     prose, titles = _prose(page, readable), _totals(page, Counter(_titles(readable)))
     story = _declared_story(page, furniture, prose, titles)
-    inside = _with_descendants(page, {story or _core(page, prose, titles)})
+    inside = _with_descendants(page, {story} if story else _core(page, readable, prose))
     # An article's title often stands just before the element that holds its body.
     title = next((element for element in _titles(page.blocks) if element in inside and story), None)
     title = title or next(_titles(readable), None)
@@ -111,6 +119,7 @@ def block_evidence(page: Page) -> Iterator[Evidence]:
             is_heading=element.tag in _HEADINGS,
             link_share=link_share,
             listed_link_share=0 if element.tag in _PARAGRAPHS or element.tag in _HEADINGS else link_share,
+            reads_as_notice=len(text) < _LONG_BLOCK_CHARS and bool(_NOTICE.search(text.lower())),
             in_furniture=element in furniture,
             in_story=bool(story) and is_inside,
             beside_story=bool(story) and not is_inside,
@@ -126,39 +135,73 @@ def _furniture(page: Page) -> set[Element]:
     mains = _totals(page, Counter(element for element in page.elements if element.tag == "main"))
 
     def wraps_article(element: Element) -> bool:
-        holds_most = titles[element] and 2 * prose[element] > prose[page.elements[0]]
+        share = prose[element] / max(prose[page.elements[0]], 1)
+        holds_most = (titles[element] and share > 0.5) or (element.names_story and share > 0.8)
         return bool(mains[element] or (holds_most and element.tag in ("div", "form", "article", "section")))
 
     marked = {element for element in page.elements if element.is_furniture and not wraps_article(element)}
+    first_children = {child for parent, child in pairwise(page.elements) if child.container is parent}
+    for text, _, element in page.blocks:
+        heads_section = element.tag in _HEADINGS and element in first_children and not titles[element.container]
+        if heads_section and _FURNITURE_HEADING.fullmatch(text):
+            marked.add(element.container)
     return _with_descendants(page, marked)
 
 
 def _declared_story(page: Page, furniture: set[Element], prose: Counter, titles: Counter) -> Element | None:
-    """The largest article, else main element, else element named like one, that has the title or much prose."""
-    total = prose[page.elements[0]]
+    """Of the elements that are marked as an article and have the title or much prose, the most convincing.
+
+    An ``article`` tag beats other marks, and a title with prose beats prose alone. Of equals that
+    lie in one another, the inner wins if it has most of their prose.
+    """
+
+    def standing(element: Element) -> tuple[bool, bool]:
+        return element.tag == "article", bool(titles[element] and prose[element])
+
     candidates = [
         element
         for element in page.elements
         if (element.tag in ("article", "main") or (element.names_story and element.tag in ("div", "section", "td")))
         and element not in furniture
-        and (titles[element] or 4 * prose[element] >= total)
+        and (titles[element] or 4 * prose[element] >= prose[page.elements[0]])
     ]
-    return max(
-        candidates,
-        key=lambda one: (one.tag == "article", one.tag == "main", min(titles[one], prose[one], 1), prose[one]),
-        default=None,
-    )
+    if not candidates:
+        return None
+    largest = max(candidates, key=lambda element: (standing(element), prose[element]))
+    enough = prose[largest] * (0.5 if titles[largest] else 0.9)
+    within = _with_descendants(page, {largest})
+    equals = [element for element in candidates if element in within and standing(element) == standing(largest)]
+    return max(equals, key=lambda element: (prose[element] >= enough, element.depth))
 
 
-def _core(page: Page, prose: Counter, titles: Counter) -> Element:
-    """The innermost container with the title and a third of the prose, or else with most of the prose."""
-    total, containers = prose[page.elements[0]], {element.container for element in page.elements}
-    candidates = [
-        element
-        for element in page.elements
-        if element in containers and prose[element] >= total * (1 / 3 if titles[element] else 2 / 3)
-    ]
-    return max(candidates, key=lambda element: (bool(titles[element]), element.depth), default=page.elements[0])
+def _core(page: Page, readable: list[Block], prose: Counter) -> set[Element]:
+    """The container in which the prose gathers, and its siblings if it is one of several like sections.
+
+    An article's paragraphs lie side by side, whereas each comment or teaser is wrapped on its own.
+    So the measure is the longest such run. The core is the innermost container of a title that has
+    a third as much prose, or else that of the first run of half that length.
+    """
+    runs = Counter()
+    for block in readable:
+        runs[_holder(block.element)] += _prose_chars(block)
+    longest = max(runs.values(), default=0)
+    titles = _totals(page, Counter(_titles(readable)))
+    titled = [element for element in page.elements if titles[element] and 3 * prose[element] >= longest]
+    core = max(titled, key=lambda element: element.depth, default=page.elements[0])
+    if longest and core.tag in ("html", "body") and 2 * runs[core] < longest:
+        core = next(element for element, chars in runs.items() if 2 * chars >= longest)
+        while 3 * prose[core] < prose[page.elements[0]]:
+            core = core.container
+    if not (core.tag == "section" or core.attributes):
+        return {core}
+    kind = core.container, core.tag, core.attributes
+    return {element for element in page.elements if (element.container, element.tag, element.attributes) == kind}
+
+
+def _holder(element: Element) -> Element:
+    """The container of a block's element, or the element itself if it holds a whole text of its own."""
+    holds_text = element.tag == "td" or (element.has_line_breaks and element.tag not in _PARAGRAPHS)
+    return element if holds_text or element.container is None else element.container
 
 
 def _titles(blocks: list[Block]) -> Iterator[Element]:
@@ -168,11 +211,15 @@ def _titles(blocks: list[Block]) -> Iterator[Element]:
 def _prose(page: Page, blocks: list[Block]) -> Counter:
     """The characters outside links and headings that each element holds."""
     own = Counter()
-    for text, link_share, element in blocks:
-        own[element] += 0 if element.tag in _HEADINGS else round(len(text) * (1 - link_share))
+    for block in blocks:
+        own[block.element] += _prose_chars(block)
     return _totals(page, own)
 
 
+def _prose_chars(block: Block) -> int:
+    return 0 if block.element.tag in _HEADINGS else round(len(block.text) * (1 - block.link_share))
+
+
 def _totals(page: Page, amounts: Counter) -> Counter:
     """Add each element's amount to those of all elements around it."""
     for element in reversed(page.elements[1:]):
