@@ -83,7 +83,9 @@ class Fingerprinter:
         def borrowed(number: Column, filled: Column) -> Column:
             probes = [F.pmod(F.hash(number, F.lit(attempt)), F.lit(self.bins)) for attempt in range(_DIRECT_PROBES)]
             ranked = F.transform(filled, lambda donor: F.struct(F.xxhash64(number, donor), donor.alias("donor")))
-            return F.coalesce(*[F.get(minima, donor) for donor in [*probes, F.array_min(ranked)["donor"]]])
+            value = F.coalesce(*[F.get(minima, donor) for donor in [*probes, F.array_min(ranked)["donor"]]])
+            # Hashed anew for each bin, or one chance match of two short texts' low bits would fill many bins.
+            return F.xxhash64(value, number)
 
         return _let(
             F.array_compact(F.transform(minima, lambda value, number: F.when(value.isNotNull(), number))),
