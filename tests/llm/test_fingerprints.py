@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from indexmill.llm.fingerprints import Fingerprinter, as_hex
-from tests.llm.brute_force import shingles_of
+from tests.llm.brute_force import shingles_of, words_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
@@ -53,7 +53,8 @@ def test_odd_texts_have_fingerprints_and_no_python_is_involved(spark, capsys):
     rows = rows.withColumn("print", prints.fingerprint("text"))
     result = rows.select(as_hex("print"), prints.likeness("print", "print"))
     found, likeness = zip(*rows_of(result))
-    assert found[0] == found[1] == found[2] and found[-1] == found[-2] and len(set(found)) == len(found) - 3
+    same_words = [tuple(words_of(text)) for text in [*ODD_TEXTS, long, long]]
+    assert [found.index(one) for one in found] == [same_words.index(one) for one in same_words]
     assert set(map(len, found)) == {128} and set(likeness) == {1.0}
     result.explain()
     assert "Python" not in capsys.readouterr().out
