@@ -20,8 +20,9 @@ def map_values(values: Column | str, function: Callable[[Any], Any], result_type
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        results = [None if value is None else function(value) for value in batch.to_pylist()]
-        return pa.array(results, arrow_type)
+        is_valid = batch.is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array([function(value.as_py()) for value in batch.drop_null()], arrow_type)
+        return results.take(pa.array(is_valid.cumsum() - 1, mask=~is_valid))
 
     # Unmarked, the call would be copied into each filter on its result and run again there.
     return F.arrow_udf(apply, spark_type).asNondeterministic()(values)

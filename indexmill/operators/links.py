@@ -16,7 +16,7 @@ from indexmill.sources.pages import page_anchors
 
 def matching_links(pages: DataFrame, settings: LinkSettings) -> DataFrame:
     """Each page's first data link per normalized name, with the number of ``matches``."""
-    links = page_anchors(pages).where(_is_data_link(settings))
+    links = page_anchors(pages, settings.search_terms).where(_is_data_link(settings))
     links = links.select("page_url", _link_name().alias("normalized_name"), "anchor_no", "href")
     return first_rows(links, ["page_url", "normalized_name"], ["anchor_no"], matches="count(*)")
 
@@ -27,7 +27,7 @@ def links_on_pages(pages: DataFrame, settings: LinkSettings) -> DataFrame:
     A page's first data link per normalized name has a ``position``; ``data_links`` counts them.
     No window here is larger than one page.
     """
-    anchors = page_anchors(pages).select(
+    anchors = page_anchors(pages, settings.search_terms).select(
         "page_url",
         "anchor_no",
         "href",
@@ -119,7 +119,7 @@ def broken_links(links: DataFrame, site_files: DataFrame) -> DataFrame:
 
 def reachable_pages(feeds: DataFrame, pages: DataFrame, settings: LinkSettings) -> DataFrame:
     """Every page that previous-version links lead to from a feed's start page, with the fewest ``hops``."""
-    steps = page_anchors(pages).where(_is_previous_link(settings))
+    steps = page_anchors(pages, settings.search_terms).where(_is_previous_link(settings))
     steps = stage(steps.groupBy("page_url").agg(F.expr("collect_set(href) AS hrefs")))
     reached = shortest_walks(feeds.selectExpr("feed_id", "base_url", "target_url AS page_url"), steps)
     return _with_found(reached, pages).select("feed_id", "page_url", "hops", "found")

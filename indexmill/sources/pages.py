@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable, Sequence
 from html.entities import html5
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.arrow import map_values
+from indexmill.functions.values import any_of
 
 # All repetition is possessive, which keeps Java's matcher off the stack on long pages.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
@@ -22,6 +24,8 @@ _MARKUP = (
     rf"|</?[a-z]{_TAG_REST}"
     r"|<[!?][^>]*+>?"
 )
+# What each piece of markup leaves behind, so that the texts around it stay apart. It is markup itself.
+_GAP = "<!>"
 _ANCHOR = rf"(?i){_OPENING}(?:[^<]++|<(?!/?a[\s/>]))*+"
 _HREF = (
     rf"(?i)^<a(?:[\s/]++|(?!href[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+"
@@ -30,26 +34,40 @@ _HREF = (
 _CHARACTER_CODE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 
 
-def page_anchors(pages: DataFrame) -> DataFrame:
+def page_anchors(pages: DataFrame, terms: Sequence[str] | None = None) -> DataFrame:
     """One row per ``<a>`` element of ``pages(url, html)``.
 
     Gives ``page_url``, ``anchor_no`` (from 1 per page), ``href`` (null if absent) and
     ``anchor_text``. Comments, scripts and styles hold no anchors. An anchor that is not closed
-    ends where the next one starts.
+    ends where the next one starts. With ``terms``, anchors that can't contain any of them are
+    left out before they are taken apart.
     """
-    anchor_tags_and_text = F.regexp_replace("html", _MARKUP, "$1")
+    anchor_tags_and_text = F.regexp_replace("html", _MARKUP, f"$1{_GAP}")
     anchors = pages.select(
         F.col("url").alias("page_url"),
         F.posexplode(F.regexp_extract_all(anchor_tags_and_text, F.lit(_ANCHOR), 0)),
     )
-    href = F.get(F.regexp_extract_all("col", F.lit(_HREF), 1), 0)
-    text = F.regexp_replace("col", f"(?i)^{_OPENING}", "")
-    return anchors.select(
+    if terms is not None:
+        anchors = anchors.where(any_of(map(F.col("col").contains, ["&", *terms])))
+    anchors = anchors.select(
         "page_url",
         F.expr("pos + 1 AS anchor_no"),
-        map_values(href, _unescape_attribute, "string").alias("href"),
-        map_values(text, html.unescape, "string").alias("anchor_text"),
+        F.get(F.regexp_extract_all("col", F.lit(_HREF), 1), 0).alias("href"),
+        F.regexp_replace("col", f"(?i)^{_OPENING}", "").alias("anchor_text"),
     )
+    href = _decoded("href", _unescape_attribute, "replace(href, '&amp;', '&')")
+    text = _decoded("anchor_text", _unescape_text, f"replace(replace(anchor_text, '&amp;', '&'), '{_GAP}')")
+    return anchors.withColumns({"href": href, "anchor_text": text})
+
+
+def _decoded(column: str, decode: Callable[[str], str], plain_sql: str) -> Column:
+    """Only values with a reference other than ``&amp;`` are handed to Python."""
+    has_references = F.expr(f"contains(replace({column}, '&amp;'), '&')")
+    return F.coalesce(map_values(F.when(has_references, F.col(column)), decode, "string"), F.expr(plain_sql))
+
+
+def _unescape_text(text: str) -> str:
+    return "".join(map(html.unescape, text.split(_GAP)))
 
 
 def _unescape_attribute(value: str) -> str:
@@ -59,4 +77,4 @@ def _unescape_attribute(value: str) -> str:
         name = match.group(1)
         return html.unescape(match.group()) if name is None else html5.get(name, match.group())
 
-    return _CHARACTER_CODE.sub(decode, value) if "&" in value else value
+    return _CHARACTER_CODE.sub(decode, value)

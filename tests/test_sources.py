@@ -73,10 +73,18 @@ def test_anchors_of_awkward_pages(spark):
     assert_rows(page_anchors(pages), expected)
 
 
+def test_texts_on_both_sides_of_a_tag_never_fuse(spark):
+    html = 'x <<b>a href="/ghost">y</b> <a href="/&#105;tems?a&amp;b">Q&<b>not</b>es</a><a href=/other>&amp;</a>'
+    pages = spark.createDataFrame([(1, html)], "url int, html string")
+    assert_rows(page_anchors(pages), [(1, 1, "/items?a&b", "Q&notes"), (1, 2, "/other", "&")])
+    assert_rows(page_anchors(pages, ["/items"]).where("href LIKE '/items%'"), [(1, 1, "/items?a&b", "Q&notes")])
+
+
 def test_anchors_agree_with_the_standard_parser_on_random_pages(spark):
     random = Random(1)
     attributes = ["href=/a/b", 'HREF="it\'s > x"', "href='\"&amp;'", "hreflang=en", "x-href=1", "download", "id = 'a'"]
     fillers = ["text", " ", "\n", "&gt;", "<br/>", "<i title='>'>é</i>", "<!-- <a> -->", "<script>a<b</script>", " < "]
+    fillers += ['<<b>a href="/ghost">y</b>', "Q&<b>not</b>es", "&<!-- -->amp;", "&amp;<i>lt;</i>", "<<i>/a></i>"]
 
     def element():
         before, inside = ("".join(random.choices(fillers, k=random.randrange(4))) for _ in range(2))
