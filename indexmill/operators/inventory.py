@@ -29,7 +29,10 @@ def data_files(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
 
 
 def header_variants(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """One row per lower-cased header: its files, its time span, and whether it fits ``layout``."""
+    """One row per lower-cased header: its files, its time span, and whether it fits ``layout``.
+
+    Cells are joined by bars; a bar or backslash inside a cell gets a backslash before it.
+    """
     headers = read_headers(files.where(has_extension(layout.extensions)), layout.extensions)
     spellings = headers.groupBy("header").agg(
         F.expr("count(header) AS files"),
@@ -39,7 +42,8 @@ def header_variants(files: DataFrame, layout: FileLayout) -> DataFrame:
     )
     spellings = spellings.where("files > 0").selectExpr("*", "transform(header, x -> lower(x)) AS cells")
     usable = all_of(F.array_contains("cells", field.header.lower()) for field in layout.fields)
-    return spellings.groupBy(F.array_join("cells", "|").alias("layout")).agg(
+    escaped = F.transform("cells", lambda cell: F.regexp_replace(cell, r"[|\\]", r"\\$0"))
+    return spellings.groupBy(F.array_join(escaped, "|").alias("layout")).agg(
         F.expr("sum(files) AS files"),
         F.expr("count(*) AS spellings"),
         F.bool_or(usable).alias("usable"),

@@ -380,8 +380,9 @@ class Expected:
     def header_layouts(self):
         files = [(path, at, records_of(path, content)) for path, at, content in self.landed if suffix(path) == ".csv"]
         headers = [(path, at, tuple(records[0])) for path, at, records in files if records]
-        for layout, group in grouped(headers, lambda file: "|".join(file[2]).lower()).items():
+        for cells, group in grouped(headers, lambda file: tuple(map(str.lower, file[2]))).items():
             paths, times, spellings = zip(*group)
+            layout = "|".join(cell.replace("\\", r"\\").replace("|", r"\|") for cell in cells)
             yield layout, len(group), len(set(spellings)), not lacking(spellings[0]), min(times), max(times), min(paths)
 
     def processing_summary(self):
