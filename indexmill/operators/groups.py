@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from indexmill.runtime import checkpoint
 
 _MAX_SALTS = 16384
+# Keys are broadcast as 8-byte digests, so this many take 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 # A key is hot from about this many rows. Any key beyond the hottest thousand holds at most 0.1%.
 _HOT_ROWS = 5000
@@ -97,15 +99,35 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: st
     """Left-join ``table``, which has few rows per ``key``, spreading each hot key over many tasks.
 
     A hot key's rows are salted by ``spread_by``, and its rows of ``table`` are copied for every
-    salt. ``rows`` is read twice.
+    salt. ``rows`` is read twice, unless Spark broadcasts ``table`` anyway.
     """
-    is_hot = hot_keys(rows, key)
+    is_hot = None if _is_broadcast(table) else hot_keys(rows, key)
     if is_hot is None:
         return rows.join(table, list(key), "left")
-    salts = _salt_count(rows)
-    salted = rows.withColumn("_salt", F.when(is_hot, _salt(spread_by, salts)).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return with_salt(rows, is_hot, spread_by).join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
+def with_salt(rows: DataFrame, is_hot: Column | None, spread_by: str) -> DataFrame:
+    """Add ``_salt``, which deals out the rows of ``hot_keys`` by ``spread_by`` and is 0 for the others."""
+    salt = F.lit(0) if is_hot is None else F.when(is_hot, _salt(spread_by, _salt_count(rows))).otherwise(0)
+    return rows.withColumn("_salt", salt)
+
+
+def may_match(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key has the digest of one of ``keys``, or with "left_anti" the others, without a shuffle.
+
+    The digests are broadcast, so the caller must know that there are at most ``MAX_BROADCAST_KEYS``.
+    """
+    digest = F.xxhash64(*[f"`{name}`" for name in keys.columns])
+    return rows.join(F.broadcast(keys.select(digest.alias("_digest"))), digest == F.col("_digest"), how)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def _salt_count(rows: DataFrame) -> int:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexmill.functions.dates import month_start, month_text
 from indexmill.functions.values import all_of, first_label
-from indexmill.operators.groups import first_rows
+from indexmill.operators.groups import first_rows, hot_keys
 from indexmill.settings import DUPLICATE_REASON, STANDARD_RULES, CleanSettings, Rule
 
 MEASUREMENT_KEY = ("item_id", "date")
@@ -37,17 +37,27 @@ def valid_rows(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataF
 def check_rows(rows: DataFrame, settings: CleanSettings, order: Sequence[str]) -> DataFrame:
     """All rows with a ``reason``: the first broken rule, a repeated key, or null for a kept row.
 
-    The first row of each key is found by an aggregate and matched back by row identity, not by
-    key, so the copies of a very common key never meet in one task.
+    Rows that break a rule are not shuffled, and the others once. Ordinary keys meet in a window.
+    For a hot key the first row is found by an aggregate and matched back by row identity, so its
+    copies never meet in one task. ``rows`` is read several times, so stage what is costly.
     """
     checked = rows.withColumn("reason", first_reason(settings.rules))
-    if not settings.duplicate_key:
+    key = settings.duplicate_key
+    if not key:
         return checked
-    narrow = valid_rows(rows, settings.rules).select(*dict.fromkeys([*settings.duplicate_key, *order]))
-    firsts = first_rows(narrow, settings.duplicate_key, order).select(*order, F.expr("true AS _first"))
-    reason = F.coalesce("reason", F.when(F.isnull("_first"), DUPLICATE_REASON))
-    # Most rows are firsts, so a broadcast of them would gain nothing.
-    return checked.join(firsts.hint("merge"), list(order), "left").select(*rows.columns, reason.alias("reason"))
+
+    def judged(valid: DataFrame, is_repeat: Column) -> DataFrame:
+        return valid.select(*rows.columns, F.when(is_repeat, DUPLICATE_REASON).alias("reason"))
+
+    invalid, valid = checked.where("reason IS NOT NULL"), valid_rows(rows, settings.rules)
+    comes_later = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) > 1
+    is_hot = hot_keys(rows, key)
+    if is_hot is None:
+        return judged(valid, comes_later).union(invalid)
+    hot = valid.where(is_hot)
+    firsts = first_rows(hot.select(*dict.fromkeys([*key, *order])), key, order).select(*order, F.expr("true AS _first"))
+    hot = judged(hot.join(firsts, list(order), "left"), F.isnull("_first"))
+    return judged(valid.where(~is_hot), comes_later).union(hot).union(invalid)
 
 
 def with_date_text(checked: DataFrame, settings: CleanSettings) -> DataFrame:
