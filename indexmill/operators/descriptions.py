@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.dates import month_number
 from indexmill.operators.groups import first_rows, look_up
-from indexmill.runtime import checkpoint, stage
+from indexmill.runtime import stage
 
-# How many successive words a successor's description may drop, add or swap.
-_EDIT_WORDS = 4
 # Each month between an item's exit and a candidate's entry costs the candidate this share.
 _MONTHLY_DISCOUNT = 0.05
-# Digests stay below this, so that adding two never overflows.
-_DIGESTS = 1 << 62
+# A term is a word behind its weight, written with so many digits that terms sort by weight.
+_WEIGHT_DIGITS = 7
+# Bounds are loosened by this share, so that rounding never rules out a pair right at the threshold.
+_SLACK = 1 - 1e-9
 
 
 def words(text: str) -> Column:
@@ -30,110 +30,102 @@ def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     beat the commonest one, so only that one is scored as well. Scores are summed as decimals,
     which makes the result independent of the order of summing.
     """
-    # The empty word is in every name; its counts are the sizes of the categories.
-    name_words = F.explode(F.array_union(words("name"), F.lit([""]))).alias("word")
-    counts = checkpoint(labelled.select("category", name_words).groupBy("word", "category").count())
-    sizes = counts.where("word = ''")
-    shares = sizes.select("category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("share"))
-    commonest = sizes.selectExpr("min_by(category, struct(-count, category))").scalar()
-    model = counts.where((F.col("word") != "") | (F.col("category") == commonest)).join(shares, "category")
-    model = model.selectExpr(
-        "word",
-        "category",
-        "CAST(ln(share) AS DECIMAL(8, 5)) AS prior",
-        "CAST(IF(word = '', 0, ln(1 + count / share)) AS DECIMAL(8, 5)) AS evidence",
-    )
-    scores = (
-        unlabelled.select("item_id", name_words)
-        .join(model, "word")
-        .groupBy("item_id", "category")
-        .agg(F.expr("max(prior) + sum(evidence) AS score"))
-    )
-    best = F.expr("min_by(category, struct(-score, category)) AS predicted_category")
-    return scores.groupBy("item_id").agg(best)
+    name_words = F.explode(F.array_distinct(words("name"))).alias("word")
+    share = F.col("count") / labelled.agg(F.count("*")).scalar()
+    shares = stage(labelled.groupBy("category").count().select("category", share.alias("share")))
+    counts = labelled.select("category", name_words).groupBy("word", "category").count()
+    model = look_up(counts, shares, ["category"], spread_by="word")
+    model = stage(model.selectExpr("word", "category", "CAST(ln(1 + count / share) AS DECIMAL(8, 5)) AS evidence"))
+
+    by_words = look_up(unlabelled.select("item_id", name_words), model, ["word"], spread_by="item_id")
+    commonest = shares.selectExpr("min_by(category, struct(-share, category))").scalar()
+    votes = by_words.select("item_id", "category", "evidence").union(unlabelled.select("item_id", commonest, F.lit(0)))
+    totals = votes.where("category IS NOT NULL").groupBy("item_id", "category").agg(F.expr("sum(evidence) AS evidence"))
+    scores = look_up(totals, shares, ["category"], spread_by="item_id")
+    best = "min_by(category, struct(-evidence - CAST(ln(share) AS DECIMAL(8, 5)), category)) AS predicted_category"
+    return scores.groupBy("item_id").agg(F.expr(best))
 
 
 def replacements(items: DataFrame, indices: DataFrame, min_similarity: float, max_gap_months: int) -> DataFrame:
     """Each item whose series ends early, with the later item most likely to have replaced it.
 
-    Two descriptions are comparable if they have the same words once each leaves out at most one
-    run of a few. Their ``similarity`` is the Dice coefficient of what remains, with rare words
-    weighing most. The most similar entrant wins, after a discount for every month between the
-    exit and the entry; ``gap_months`` is negative if the two overlap.
+    ``similarity`` is the Dice coefficient of two descriptions' sets of words, with rare words
+    weighing most. Every entrant that reaches ``min_similarity`` competes. The most similar wins,
+    after a discount for every month between the exit and the entry, and then the lowest id;
+    ``gap_months`` is negative if the two overlap.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     spans = indices.groupBy("item_id").agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
     is_dropped = month_number("last_date") < indices.agg(F.max(month_number("date"))).scalar()
-    spans = stage(spans.withColumn("is_dropped", is_dropped).join(items, "item_id", "left"))
-    timing = spans.select(
-        "item_id", "is_dropped", month_number("first_date").alias("entry"), month_number("last_date").alias("exit")
-    )
-    remainders = _remainders(timing.join(_weighted_words(spans), "item_id"))
-    remainders = checkpoint(remainders.where(F.expr("2 * shared / (weight + shared)") >= min_similarity))
-    entrants = spans.selectExpr(
+    wording = F.array_join(F.array_sort(F.array_distinct(words("item_desc"))), " ")
+    spans = spans.withColumn("is_dropped", is_dropped).join(items, "item_id", "left").withColumn("wording", wording)
+    # A successor is due in the month after the exit, and must enter later than the item itself.
+    due = month_number("last_date") + 1
+    earliest = F.greatest(due - max_gap_months, month_number("first_date") + 1)
+    spans = stage(spans.withColumns({"text_id": F.unhex(F.md5("wording")), "due": due, "earliest": earliest}))
+
+    # Items with the same words and months have the same candidates, so each such case is solved once.
+    case = ["text_id", "due", "earliest"]
+    worded = spans.where("wording != ''")
+    entrants = worded.groupBy(F.col("text_id").alias("new_text_id"), month_number("first_date").alias("entry"))
+    entrants = entrants.agg(F.min("item_id").alias("replacement_id"))
+    cases = worded.where("is_dropped").select(*case).distinct()
+    pairs = _similar_pairs(cases, entrants, _weighted_terms(worded), min_similarity, max_gap_months)
+    best_first = [F.expr(f"-similarity * pow({1 - _MONTHLY_DISCOUNT}D, abs(gap_months))"), "replacement_id"]
+    best = stage(first_rows(pairs, case, best_first))
+
+    successors = spans.selectExpr(
         "item_id AS replacement_id", "item_desc AS replacement_desc", "first_date AS replacement_first_date"
     )
-    matches = entrants.join(_best_matches(remainders, min_similarity, max_gap_months), "replacement_id")
-    return spans.where("is_dropped").select("item_id", "item_desc", "last_date").join(matches, "item_id", "left")
+    matched = look_up(spans.where("is_dropped"), best, case, spread_by="item_id")
+    matched = look_up(matched, successors, ["replacement_id"], spread_by="item_id")
+    return matched.select("item_id", "item_desc", "last_date", *successors.columns, "gap_months", "similarity")
 
 
-def _best_matches(remainders: DataFrame, min_similarity: float, max_gap_months: int) -> DataFrame:
-    """Each dropped item's best entrant, without forming all pairs of items that share a remainder.
+def _weighted_terms(items: DataFrame) -> DataFrame:
+    """Per ``text_id`` and word, a ``term`` weighted by squared inverse frequency, with its text's ``total`` weight.
 
-    Among the entrants of one month that leave the same remainder, the one with the lightest
-    description is the most similar to any dropped item, so it alone is kept for the join.
+    Terms are ordered from rare to common, and ``rest`` is the weight of a term and all after it.
     """
-    remainder = ["digest", "shared"]
-    entrants = remainders.selectExpr(
-        *remainder, "entry AS new_entry", "weight AS new_weight", "item_id AS replacement_id"
-    )
-    entrants = first_rows(entrants, [*remainder, "new_entry"], ["new_weight", "replacement_id"])
-    candidates = (
-        look_up(remainders.where("is_dropped"), entrants, remainder, spread_by="item_id")
-        .where(f"new_entry > entry AND abs(new_entry - exit - 1) <= {max_gap_months:d}")
-        .selectExpr(
-            "item_id",
-            "replacement_id",
-            "new_entry - exit - 1 AS gap_months",
-            "2 * shared / (weight + new_weight) AS similarity",
+    texts = items.groupBy("text_id", "wording").count()
+    uses = texts.select("text_id", "count", F.explode(F.split("wording", " ")).alias("word"))
+    rarity = F.log1p(items.agg(F.count("*")).scalar() / F.col("items"))
+    weights = uses.groupBy("word").agg(F.sum("count").alias("items"))
+    weights = weights.select("word", F.ceil(rarity * rarity * 1000).alias("weight"))
+    return stage(
+        look_up(uses, weights, ["word"], spread_by="text_id").selectExpr(
+            "text_id",
+            f"lpad(weight, {_WEIGHT_DIGITS}, '0') || word AS term",
+            "sum(weight) OVER (PARTITION BY text_id ORDER BY weight, word) AS rest",
+            "sum(weight) OVER (PARTITION BY text_id) AS total",
         )
-        .where(F.col("similarity") >= min_similarity)
-    )
-    best_first = [F.expr(f"-similarity * pow({1 - _MONTHLY_DISCOUNT}D, abs(gap_months))"), "replacement_id"]
-    return first_rows(candidates, ["item_id"], best_first)
-
-
-def _weighted_words(items: DataFrame) -> DataFrame:
-    """Each description as ``terms``: its words' digests in order, weighted by squared inverse frequency."""
-    placed = items.select("item_id", F.posexplode(words("item_desc")).alias("place", "word"))
-    rarity = F.log1p(items.agg(F.count("*")).scalar() / F.col("count"))
-    weights = placed.groupBy("word").count().select("word", F.ceil(rarity * rarity * 1000).alias("weight"))
-    return (
-        look_up(placed, weights, ["word"], spread_by="item_id")
-        .selectExpr("*", f"pmod(xxhash64(word), {_DIGESTS}) AS digest")
-        .groupBy("item_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, weight, digest))) AS terms"))
     )
 
 
-def _remainders(items: DataFrame) -> DataFrame:
-    """A row per way to leave one short run of words out: what remains, and its ``shared`` weight.
+def _similar_pairs(
+    cases: DataFrame, entrants: DataFrame, terms: DataFrame, min_similarity: float, max_gap_months: int
+) -> DataFrame:
+    """Each case with every entrant of its months that reaches ``min_similarity``.
 
-    A remainder is known by its words' summed weights and digests. These are the whole
-    description's less the run's, so the work grows only linearly with a description's length.
+    Two texts share no more than what follows their rarest common term in either. So a pair is
+    only formed, within one entry month, on a term that has enough weight behind it in both.
     """
-    sums = f"""aggregate({{}}, struct(0L AS weight, 0L AS digest), (sum, term) -> struct(
-                   sum.weight + term.weight AS weight, (sum.digest + term.digest) % {_DIGESTS} AS digest))"""
-    runs = f"""flatten(transform(sequence(0, least({_EDIT_WORDS}, size(terms) - 1)), length -> transform(
-                   sequence(1, IF(length = 0, 1, size(terms) - length + 1)),
-                   start -> {sums.format("slice(terms, start, length)")})))"""
-    carried = items.drop("terms").columns
-    return (
-        items.selectExpr(*carried, f"{sums.format('terms')} AS whole", "terms")
-        .selectExpr(*carried, "whole", f"explode({runs}) AS run")
-        .selectExpr(
-            *carried,
-            "whole.weight",
-            "whole.weight - run.weight AS shared",
-            f"pmod(whole.digest - run.digest, {_DIGESTS}) AS digest",
-        )
+    bound = min_similarity * _SLACK
+    prefixes = terms.where(F.col("rest") * (2 - bound) >= F.col("total") * bound)
+    months = F.explode(F.sequence("earliest", F.col("due") + max_gap_months))
+    seeking = cases.join(prefixes, "text_id").withColumn("entry", months)
+    offered = entrants.join(prefixes.toDF("new_text_id", "term", "new_rest", "new_total"), "new_text_id")
+    pairs = (
+        look_up(seeking, offered, ["term", "entry"], spread_by="text_id")
+        .where(F.expr("2 * least(rest, new_rest)") >= F.expr("total + new_total") * bound)
+        .select(*cases.columns, *entrants.columns, F.expr("total + new_total AS totals"))
+        .distinct()
     )
+    texts = stage(terms.groupBy("text_id").agg(F.collect_list("term").alias("terms")))
+    pairs = look_up(stage(pairs), texts, ["text_id"], spread_by="replacement_id")
+    pairs = look_up(pairs, texts.toDF("new_text_id", "new_terms"), ["new_text_id"], spread_by="text_id")
+    shared = f"aggregate(array_intersect(terms, new_terms), 0L, (sum, term) -> sum + int(left(term, {_WEIGHT_DIGITS})))"
+    return pairs.selectExpr(
+        *cases.columns, "replacement_id", "entry - due AS gap_months", f"2 * {shared} / totals AS similarity"
+    ).where(F.col("similarity") >= min_similarity)

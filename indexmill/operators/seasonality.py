@@ -15,6 +15,9 @@ HORIZON = 12
 
 # A price that more than doubles or halves between two quotes is taken for a recording error.
 _PLAUSIBLE_FACTOR = 2
+# Every round of k-means lowers its cost, so it ends by itself: when centres move by rounding alone.
+_UNTIL_SETTLED = 2**31 - 1
+_SETTLED_SHIFT = 1e-9
 _KMEANS_SEEDS = (1, 2, 3)
 
 
@@ -94,7 +97,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     def fit(seed: int):
         # The block solver fails when there are fewer different profiles than clusters.
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row")
+        k_means = KMeans(k=clusters, seed=seed, maxIter=_UNTIL_SETTLED, tol=_SETTLED_SHIFT, solver="row")
         k_means.setFeaturesCol("profile").setPredictionCol("cluster_no")
         return lambda: k_means.fit(profiles)
 
