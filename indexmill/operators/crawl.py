@@ -1,30 +1,33 @@
 """Shortest walks from each feed's start page along links.
 
 Version histories are long, thin chains, and one join per hop would take as many Spark jobs as
-the longest chain has pages. Instead the pages are split into ranges of similar addresses, and
-each task walks as far as its own range leads. Only a walk that leaves its range takes another
-pass.
+the longest chain has pages. Instead the pages are cut once into small blocks of similar
+addresses, and a walk goes as far as its block leads. Only a walk that leaves its block takes
+another pass, which moves just the blocks on the frontier and writes just the new visits.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from indexmill.runtime import write_and_count
+from indexmill.operators.groups import hot_keys, look_up, with_salt
+from indexmill.runtime import stage, write_and_count
 
 _PLACE = ["feed_id", "base_url", "page_url"]
 _VISIT = pa.schema(
     {"feed_id": pa.int64(), "base_url": pa.string(), "page_url": pa.string(), "hops": pa.int32(), "done": pa.bool_()}
 )
+_PAGES_PER_BLOCK = 1000
 _VISITS_PER_BATCH = 10_000
+_IS_OPEN = "NOT done AND block IS NOT NULL"
 
 
 def shortest_walks(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -33,45 +36,56 @@ def shortest_walks(starts: DataFrame, steps: DataFrame) -> DataFrame:
     ``steps`` has one row per ``page_url`` with its ``hrefs``, which lead to ``base_url || href``.
     A visit is ``done`` once its page's links have been followed from its number of hops.
     """
-    visits = starts.selectExpr(*_PLACE, "0 AS hops", "false AS done")
-    with_links = steps.selectExpr("page_url", "true AS has_links")
+    ordered = steps.repartitionByRange("page_url").sortWithinPartitions("page_url")
+    blocks = stage(ordered.selectExpr("*", f"monotonically_increasing_id() DIV {_PAGES_PER_BLOCK} AS block"))
+    arrivals, visited = starts.selectExpr(*_PLACE, "0 AS hops", "false AS done"), None
     while True:
-        work = visits.where("NOT done").unionByName(steps, allowMissingColumns=True).repartitionByRange("page_url")
-        walked = visits.union(work.mapInArrow(_walk_range, from_arrow_schema(_VISIT)))
-        nearest = walked.groupBy(*_PLACE).agg(
-            F.expr("min(hops) AS hops"), F.expr("min(IF(done, hops, NULL)) <=> min(hops) AS done")
-        )
-        nearest = nearest.join(with_links, "page_url", "left")
-        nearest = nearest.selectExpr(*_PLACE, "hops", "done OR has_links IS NULL AS done")
-        visits, counts = write_and_count(nearest, {"open": "NOT done"})
+        placed = look_up(arrivals, blocks.drop("hrefs"), ["page_url"], spread_by="feed_id")
+        visits, counts = write_and_count(placed, {"open": _IS_OPEN})
+        visited = visits if visited is None else visited.union(visits)
         if not counts["open"]:
-            return visits.drop("done")
-
-
-def _walk_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hrefs, entries = {}, defaultdict(list)
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["hrefs"] is None:
-                entries[row["feed_id"], row["base_url"]].append((row["hops"], row["page_url"]))
-            else:
-                hrefs[row["page_url"]] = row["hrefs"]
-    visits = (
-        (feed_id, base_url, page, hops, page in hrefs)
-        for (feed_id, base_url), queue in entries.items()
-        for page, hops in _walk(queue, base_url, hrefs).items()
+            return visited.groupBy(*_PLACE).agg(F.min("hops").alias("hops"))
+        arrivals = stage(_improvements(_walk_blocks(visits.where(_IS_OPEN), blocks), visited))
+
+
+def _improvements(walked: DataFrame, visited: DataFrame) -> DataFrame:
+    """The nearest visit of each page that no earlier pass has reached in as few hops."""
+    nearest = walked.groupBy(*_PLACE).agg(
+        F.expr("min(hops) AS hops"), F.expr("min(IF(done, hops, NULL)) <=> min(hops) AS done")
     )
+    earlier = visited.toDF(*[f"earlier_{name}" for name in visited.columns])
+    same_place = " AND ".join(f"earlier_{name} = {name}" for name in _PLACE)
+    return nearest.join(earlier, F.expr(f"{same_place} AND earlier_hops <= hops"), "left_anti")
+
+
+def _walk_blocks(frontier: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Bring each block's pages and visitors together; a block that many feeds visit is copied to several tasks."""
+    task = ["block", "_salt"]
+    frontier = with_salt(frontier, hot_keys(frontier, ["block"]), spread_by="feed_id")
+    pages = blocks.join(frontier.select(*task).distinct(), "block")
+    work = frontier.unionByName(pages, allowMissingColumns=True).select(*task, *_PLACE, "hops", "hrefs")
+    # Pages have no feed, so they come before their visitors.
+    return work.repartition(*task).sortWithinPartitions(*task, "feed_id").mapInArrow(_walk, from_arrow_schema(_VISIT))
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    visits = _visits(row for batch in batches for row in zip(*batch.to_pydict().values()))
     while chunk := list(islice(visits, _VISITS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), _VISIT)
 
 
-def _walk(queue: list[tuple[int, str]], base_url: str, hrefs: dict[str, list[str]]) -> dict[str, int]:
-    heapq.heapify(queue)
-    reached: dict[str, int] = {}
-    while queue:
-        hops, page = heapq.heappop(queue)
-        if page not in reached:
-            reached[page] = hops
-            for href in hrefs.get(page, ()):
-                heapq.heappush(queue, (hops + 1, base_url + href))
-    return reached
+def _visits(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Holds one block's pages, and one feed's visits to them, at a time."""
+    hrefs: dict[str, list[str]] = {}
+    for (_, _, feed_id, base_url), group in groupby(rows, itemgetter(0, 1, 2, 3)):
+        if feed_id is None:
+            hrefs = {page: targets for *_, page, _, targets in group}
+            continue
+        queue, reached = sorted((hops, page) for *_, page, hops, _ in group), set()
+        while queue:
+            hops, page = heapq.heappop(queue)
+            if page not in reached:
+                reached.add(page)
+                yield feed_id, base_url, page, hops, page in hrefs
+                for href in hrefs.get(page, ()):
+                    heapq.heappush(queue, (hops + 1, base_url + href))
