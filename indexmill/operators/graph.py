@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from indexmill.runtime import write_and_count
 
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(groups.where("is_best").select("node", "component"))
         if not counts["ties"]:
             break
-        edges = groups.where("name != component").select("name", "component").distinct()
+        # A pass contracts little if the few ties that are left lie thinly over many tasks.
+        tasks = ceil(counts["ties"] / _EDGES_PER_TASK)
+        edges = groups.where("name != component").select("name", "component").distinct().coalesce(tasks)
 
     resolved = levels.pop()
     for level in reversed(levels):
