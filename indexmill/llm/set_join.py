@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexmill.llm.joins import attach
@@ -14,6 +14,8 @@ from indexmill.runtime import stage
 
 # Bounds are loosened by this share, so that rounding never rules out a pair right at the threshold.
 _SLACK = 1 - 1e-9
+# A bitmap of so many longs tells sets of up to a few thousand tokens apart.
+_BITMAP_LONGS = 16
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -32,28 +34,55 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     to common, and two sets meet on the first they share only if enough tokens follow it in both.
     So sets that have just a common passage never meet. Neither do the members of one component:
     a set first meets a summary of each other component, and then only members that may fit.
+    Variants of one text share even their rare tokens; bitmaps rule most of them out inside the
+    join (Sandes et al., "Bitmap Filter", 2020).
     """
     share = threshold / (1 + threshold) * _SLACK
-    held = sets.select("doc_id", "component", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    tokens = held.groupBy("token").agg(F.expr("count(*) holders"), F.expr("min(component) < max(component) crosses"))
-    held = attach(held, tokens.where("crosses").drop("crosses"), "token", "doc_id").where("holders IS NOT NULL")
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token"))
-    held = held.withColumn("rest", F.row_number().over(from_the_end)).drop("holders")
-    prefixes = stage(held.where(F.col("rest") >= F.col("size") * (threshold * _SLACK)))
+    prefixes = stage(_prefixes(sets, threshold).join(_bitmaps(sets), "doc_id"))
+
+    def may_fit(in_all: str, in_any: str) -> Column:
+        """Whether a set can be near one of some others, given the bits that all and that any of them have."""
+        longs = range(_BITMAP_LONGS)
+        unlike = (f"bit_count((bits[{n}] & ~{in_any}[{n}]) | (~bits[{n}] & {in_all}[{n}]))" for n in longs)
+        most_shared = F.expr(f"least(rest, (size + other_size - ({' + '.join(unlike)})) / 2)")
+        is_partner = F.expr("component != other_component AND size BETWEEN other_size AND largest_partner")
+        return is_partner & (most_shared >= share * F.expr("size + other_size"))
 
     # As the smaller of a pair, a set needs a larger share of its own tokens, and so a shorter prefix.
     smaller = prefixes.where(F.col("rest") >= 2 * share * F.col("size")).select(
         "token",
         F.col("doc_id").alias("other_id"),
-        F.col("component").alias("other_component"),
-        F.col("size").alias("other_size"),
+        *[F.col(name).alias(f"other_{name}") for name in ("component", "size", "bits")],
         (F.col("rest") / share - F.col("size")).alias("largest_partner"),
     )
     summaries = smaller.groupBy("token", "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("largest_partner").alias("largest_partner")
-    )
-    may_fit = F.expr("component != other_component AND size BETWEEN other_size AND largest_partner") & (
-        F.col("rest") >= share * (F.col("size") + F.col("other_size"))
+        F.min("other_size").alias("other_size"),
+        F.max("largest_partner").alias("largest_partner"),
+        _per_long("bit_and(other_bits[{n}])").alias("in_all"),
+        _per_long("bit_or(other_bits[{n}])").alias("in_any"),
     )
-    visits = prefixes.join(summaries, "token").where(may_fit).drop("other_size", "largest_partner")
-    return visits.join(smaller, ["token", "other_component"]).where(may_fit).select("doc_id", "other_id").distinct()
+    visits = prefixes.join(summaries, "token").where(may_fit("in_all", "in_any"))
+    pairs = visits.select(*prefixes.columns, "other_component").join(smaller, ["token", "other_component"])
+    return pairs.where(may_fit("other_bits", "other_bits")).select("doc_id", "other_id").distinct()
+
+
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """The tokens on which a set may first meet another component, with the ``rest`` that it has from there on."""
+    held = sets.select("doc_id", "component", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    tokens = held.groupBy("token").agg(F.expr("count(*) holders"), F.expr("min(component) < max(component) crosses"))
+    held = attach(held, tokens.where("crosses").drop("crosses"), "token", "doc_id").where("holders IS NOT NULL")
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token"))
+    held = held.withColumn("rest", F.row_number().over(from_the_end)).drop("holders")
+    return held.where(F.col("rest") >= F.col("size") * (threshold * _SLACK))
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each token flips one of a set's ``bits``, so two sets differ in at least as many tokens as bits."""
+    held = sets.withColumn("row", F.monotonically_increasing_id()).selectExpr("doc_id", "row", "explode(tokens) token")
+    spots = held.withColumn("spot", F.pmod(F.hash("token"), F.lit(64 * _BITMAP_LONGS)))
+    bits = _per_long("bit_xor(IF(spot DIV 64 = {n}, shiftleft(1L, spot % 64), 0))")
+    return spots.groupBy("doc_id", "row").agg(bits.alias("bits")).drop("row")
+
+
+def _per_long(sql: str) -> Column:
+    return F.expr(f"array({', '.join(sql.format(n=n) for n in range(_BITMAP_LONGS))})")
