@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.dates import month_date, month_number
-from indexmill.operators.groups import top_rows
+from indexmill.operators.groups import number_rows, top_rows
+from indexmill.runtime import stage
 
 BY_MONTH = "PARTITION BY item_id ORDER BY month"
 MONTH_COLUMNS = {f"m{month:02d}": month for month in range(1, 13)}
@@ -48,6 +49,42 @@ def rates(values: DataFrame) -> DataFrame:
     return values.select("date", "item_id", "item_index", monthly.alias("monthly_pct"), annual.alias("annual_pct"))
 
 
+def central_rates(values: DataFrame, trim_pct: int) -> DataFrame:
+    """Per month, the exact trimmed mean and median of the items' annual rates, and the share that rise.
+
+    A month holds a rate for every item, so its rates are ranked across many tasks.
+    """
+    annual = stage(rates(values).where("annual_pct IS NOT NULL").selectExpr("date", "item_id", "annual_pct AS rate"))
+    # One row per month, so the calendar bounds it.
+    sizes = F.broadcast(annual.groupBy("date").agg(F.expr("count(*) AS n_items")))
+    ranked = number_rows(annual, ["date"], ["rate", "item_id"], "place").join(sizes, "date")
+    ranked = ranked.selectExpr("*", "least(place, n_items + 1 - place) AS from_an_end")
+    return ranked.groupBy("date", "n_items").agg(
+        F.expr(f"avg(IF(from_an_end > {trim_pct:d} * n_items DIV 100, rate, NULL)) AS trimmed_pct"),
+        F.expr("avg(IF(2 * from_an_end >= n_items, rate, NULL)) AS median_pct"),
+        F.expr("count_if(rate > 0) / n_items AS rising_share"),
+    )
+
+
+def seasonally_adjusted(values: DataFrame, min_years: int) -> DataFrame:
+    """Classical multiplicative decomposition by ratio to a centred twelve-month mean, in one shuffle."""
+    wide, narrow = (f"OVER ({BY_MONTH} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)" for reach in (6, 5))
+    season, item = "OVER (PARTITION BY item_id, season)", "OVER (PARTITION BY item_id)"
+    trends = values.selectExpr(
+        "*",
+        "month % 12 AS season",
+        f"IF(count(*) {wide} = 13, (sum(value) {wide} + sum(value) {narrow}) / 24, NULL) AS trend",
+    )
+    factors = trends.selectExpr(
+        "*",
+        f"IF(count(trend) {season} >= {min_years:d}, median(value / trend) {season}, NULL) AS raw_factor",
+        f"month = min(month) {season} AS opens_season",
+    ).selectExpr("*", "IF(opens_season, raw_factor, NULL) AS once")
+    return factors.selectExpr(
+        "*", f"IF(count(once) {item} = 12, raw_factor / avg(once) {item}, NULL) AS seasonal_factor"
+    ).selectExpr("date", "item_id", "trend", "seasonal_factor", "value / seasonal_factor AS adjusted_index")
+
+
 def rebased(values: DataFrame, base_year: int) -> DataFrame:
     """Each series scaled to average 100 in ``base_year``; series without that year drop out."""
     in_base_year = values.where(f"date BETWEEN make_date({base_year:d}, 1, 1) AND make_date({base_year:d}, 12, 1)")

@@ -33,6 +33,24 @@ def inflation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.rates(read_values(spark, tables_dir))
 
 
+def underlying_inflation(spark: SparkSession, tables_dir: str, trim_pct: int = 15) -> DataFrame:
+    """Measure inflation without the items that move most, and how widespread price rises are.
+
+    One row per month with annual rates: their mean without the lowest and the highest
+    ``trim_pct`` percent, their median, and the share above zero. All are exact.
+    """
+    return series.central_rates(read_values(spark, tables_dir), trim_pct)
+
+
+def seasonally_adjust_indices(spark: SparkSession, tables_dir: str, min_years: int = 3) -> DataFrame:
+    """Split each series into its trend and its seasonal factors, and take the seasons out.
+
+    One row per value. The ``trend`` needs six months on either side. An item has factors, which
+    average 1, only if each month of the year has a trend in ``min_years`` years.
+    """
+    return series.seasonally_adjusted(read_values(spark, tables_dir), min_years)
+
+
 def rebase_indices(spark: SparkSession, tables_dir: str, base_year: int = 2018) -> DataFrame:
     """Make series comparable by scaling each to average 100 in ``base_year``.
 
@@ -130,6 +148,8 @@ def read_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 JOBS = (
     latest_item_indices,
     inflation_rates,
+    underlying_inflation,
+    seasonally_adjust_indices,
     rebase_indices,
     period_averages,
     chained_basket_index,

@@ -24,6 +24,30 @@ LEFT JOIN usable m ON m.item_id = u.item_id AND m.date = u.date - INTERVAL 1 MON
 LEFT JOIN usable y ON y.item_id = u.item_id AND y.date = u.date - INTERVAL 12 MONTH
 """
 
+UNDERLYING_INFLATION = f"""{_WITH_USABLE}, months AS (
+    SELECT u.date, list_sort(list(100 * (u.value / y.value - 1))) AS rates, count(*) AS n_items
+    FROM usable u JOIN usable y ON y.item_id = u.item_id AND y.date = u.date - INTERVAL 12 MONTH GROUP BY u.date
+)
+SELECT date, n_items, list_avg(rates[15 * n_items // 100 + 1 : n_items - 15 * n_items // 100]) AS trimmed_pct,
+       list_median(rates) AS median_pct, len([rate FOR rate IN rates IF rate > 0]) / n_items AS rising_share
+FROM months
+"""
+
+SEASONALLY_ADJUST_INDICES = f"""{_WITH_USABLE}, trends AS (
+    SELECT u.date, u.item_id, u.value, month(u.date) AS season,
+           if(count(*) = 13, sum(n.value / if(abs(date_diff('month', u.date, n.date)) = 6, 24, 12)), NULL) AS trend
+    FROM usable u JOIN usable n ON n.item_id = u.item_id AND abs(date_diff('month', u.date, n.date)) <= 6
+    GROUP BY u.date, u.item_id, u.value
+), medians AS (
+    SELECT item_id, season, median(value / trend) AS raw FROM trends GROUP BY item_id, season HAVING count(trend) >= 3
+), factors AS (
+    SELECT item_id, season, raw / avg(raw) OVER (PARTITION BY item_id) AS seasonal_factor FROM medians
+    QUALIFY count(*) OVER (PARTITION BY item_id) = 12
+)
+SELECT date, item_id, trend, seasonal_factor, value / seasonal_factor AS adjusted_index
+FROM trends LEFT JOIN factors USING (item_id, season)
+"""
+
 REBASE_INDICES = f"""{_WITH_USABLE}, bases AS (
     SELECT item_id, avg(value) AS base, count(*) AS base_months FROM usable WHERE year(date) = 2018 GROUP BY item_id
 )

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from indexmill.operators.price_indices import time_product_dummy
-from indexmill.plans import cleaning, models, quality, shop
+from indexmill.plans import cleaning, models, quality, series, shop
 from indexmill.plans.series import read_values
 from tests.brute_force import fault, grouped
 from tests.support import assert_rows, read_rows, rows_of, write_tables
@@ -146,7 +146,7 @@ def test_seasonal_groups_are_tight(spark, sample_dir):
     centres = np.array([profiles[np.array(labels) == label].mean(axis=0) for label in range(5)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert distances[np.arange(len(items)), labels].sum() < 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert (distances.argmin(axis=1) == labels).mean() >= 0.95
+    assert (distances.argmin(axis=1) == labels).all()
 
 
 def test_fewer_items_than_groups_can_be_clustered(spark, tmp_path):
@@ -199,3 +199,47 @@ def test_planted_successors_are_found(spark, tmp_path):
     )
     found = models.match_replacement_items(spark, tables_dir).select("item_id", "replacement_id")
     assert_rows(found, [*expected, ("blank", None), ("lone", None)])
+
+
+def test_successors_are_the_best_of_all_pairs_whatever_the_edits(spark, tmp_path):
+    random, items = Random(6), {}
+    vocabulary = [f"w{n}" for n in range(150)]
+    for n in range(60):
+        words = random.choices(vocabulary, [1 / (rank + 3) for rank in range(150)], k=random.choice([2, 10, 30]))
+        exit_month = random.randrange(10, 30)
+        items[f"old{n}"] = items[f"twin{n}"] = (words, random.choice([0, 9]), exit_month)
+        for name, share in (("near", 0.1), ("far", 0.35)):
+            edited = [word if random.random() > share else random.choice(vocabulary) for word in words]
+            added = random.sample(vocabulary, len(words) // 5)
+            items[f"{name}{n}"] = (edited[::-1] + added, exit_month + random.randrange(-3, 16), 47)
+    holders = Counter(word for words, _, _ in items.values() for word in set(words))
+
+    def weight(words):
+        return sum(math.ceil(math.log1p(len(items) / holders[word]) ** 2 * 1000) for word in set(words))
+
+    def best_successor(words, entry, exit_month):
+        rivals = [(0, None, None, None)]
+        for other, (other_words, other_entry, _) in items.items():
+            gap = other_entry - exit_month - 1
+            similarity = 2 * weight(set(words) & set(other_words)) / (weight(words) + weight(other_words))
+            if other_entry > entry and abs(gap) <= 12 and similarity >= 0.55:
+                rivals.append((-similarity * 0.95 ** abs(gap), other, gap, similarity))
+        return min(rivals)[1:]
+
+    tables_dir = write_tables(
+        tmp_path,
+        stored_items=[(item, " ".join(words)) for item, (words, _, _) in items.items()],
+        stored_indices=[(month(n), item, 100.0) for item, (_, *span) in items.items() for n in span],
+    )
+    expected = [(item, *best_successor(*facts)) for item, facts in items.items() if facts[2] < 47]
+    assert 60 < sum(row[1] is not None for row in expected) < 120
+    found = models.match_replacement_items(spark, tables_dir)
+    assert_rows(found.select("item_id", "replacement_id", "gap_months", "similarity"), expected)
+
+
+def test_a_purely_seasonal_series_is_adjusted_to_a_flat_one(spark, tmp_path):
+    values = [(month(n), "1", [50.0, 150.0, 100.0][n % 3]) for n in range(48)]
+    values += [(month(n), "short", 100.0) for n in range(47)]
+    found = series.seasonally_adjust_indices(spark, write_tables(tmp_path, stored_indices=values))
+    expected = [(month(n), "1", 100.0 if 6 <= n < 42 else None, [0.5, 1.5, 1.0][n % 3], 100.0) for n in range(48)]
+    assert_rows(found, expected + [(month(n), "short", 100.0 if 6 <= n < 41 else None, None, None) for n in range(47)])
