@@ -50,6 +50,10 @@ class Location:
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for one that the caller has made itself."""
+        self._storage.delete(self._path, True)
+
     def make_scratch_folder(self) -> str:
         """Make a new folder inside this one, which is removed again when the application ends."""
         scratch = self._hadoop_path(self._path, f"scratch-{uuid.uuid4().hex}")

@@ -38,10 +38,11 @@ def iso_day(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
-def latest_first(moment: str) -> Column:
+def latest_first(moment: Column | str) -> Column:
     """A sort key that puts later dates or timestamps first and nulls last."""
-    age = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - CAST(`{moment}` AS TIMESTAMP_NTZ)"
-    return F.expr(f"coalesce({age}, INTERVAL '100000000' DAY)")
+    moment = F.col(f"`{moment}`") if isinstance(moment, str) else moment
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - moment.cast("timestamp_ntz")
+    return F.coalesce(age, F.expr("INTERVAL '100000000' DAY"))
 
 
 def is_one_of_dates(column: str, days: Iterable[datetime.date]) -> Column:

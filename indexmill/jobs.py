@@ -18,7 +18,9 @@ from indexmill.plans import (
     loading,
     models,
     quality,
+    querying,
     refresh,
+    repair,
     series,
     shop,
 )
@@ -37,6 +39,8 @@ MODULES = (
     loading,
     shop,
     audit,
+    repair,
+    querying,
     history,
     series,
     models,
@@ -46,5 +50,10 @@ MODULES = (
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in MODULES for job in module.JOBS}
 
+
+def _required(job: Callable) -> list[str]:
+    return [name for name, parameter in signature(job).parameters.items() if parameter.default is parameter.empty]
+
+
 # The jobs that need nothing but a folder of input tables.
-TABLE_JOBS = {name: job for name, job in JOBS.items() if "tables_dir" in signature(job).parameters}
+TABLE_JOBS = {name: job for name, job in JOBS.items() if _required(job) == ["spark", "tables_dir"]}

@@ -12,17 +12,20 @@ the set of such names stands still. Without such names one pass is enough.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.names import base_name, file_category, is_zip, normalized_name, url_file_name
 from indexmill.operators.coverage import with_covered
-from indexmill.operators.groups import first_rows, number_rows
-from indexmill.runtime import checkpoint, write_and_count
+from indexmill.operators.groups import MAX_BROADCAST_KEYS, first_rows, look_up, may_match, number_rows
+from indexmill.runtime import stage, write_and_count
 from indexmill.sources.archives import extract_members, inspect_archives
 
+log = logging.getLogger(__name__)
+
 MEMBER_FOLDER = "extracted_files"
 ARCHIVE_CATEGORIES = ("yearly", "quarterly", "monthly", "unknown")
 FEED_FILE = ["feed_id", "file_name"]
@@ -36,37 +39,80 @@ class LandingPlan:
     """What a landing run does.
 
     ``held`` is what the feeds had before, ``outcomes`` has every link with its ``outcome`` and
-    ``files_landed``, and ``claims`` the winning claim of every name that the run adds.
+    ``files_landed``, and ``claims`` the winning claim of each of the ``n_claims`` names that the
+    run adds.
     """
 
     feeds: DataFrame
     held: DataFrame
     outcomes: DataFrame
     claims: DataFrame
+    n_claims: int
 
     def files(self, site_files: DataFrame) -> DataFrame:
-        """``path`` and ``content`` of the downloads and archive members to land."""
-        downloads = self.claims.where("member_no IS NULL AND path IS NOT NULL").select("url", "path")
+        """``path`` and ``content`` of the downloads and archive members to land.
+
+        This is the one place where published bytes may be shuffled, and in a small run only those that land.
+        """
+        downloads = self.claims.where("kind = 'download'").select("url", "path")
+        if self.n_claims <= MAX_BROADCAST_KEYS:
+            site_files = may_match(site_files, self.claims.select("url"))
         downloads = site_files.where(~_is_archive_url()).join(downloads, "url").select("path", "content")
-        members = self.claims.where("member_no IS NOT NULL")
+        members = self.claims.where("kind = 'member'")
         return downloads.union(extract_members(site_files.where(_is_archive_url()), members))
 
+    def without(self, failures: DataFrame) -> LandingPlan:
+        """The run as it went, given the ``path`` and ``error`` of the files that could not be stored.
+
+        The links that offer such a file, or its archive, have failed. Neither name becomes known,
+        so the next run tries them again.
+        """
+        link = ["feed_id", "link_no"]
+        lost = self.claims.join(failures, "path")
+        lost = lost.selectExpr(*link, "file_name", "'Could not store ' || path || '. ' || error AS fault")
+        per_link = lost.groupBy(*link).agg(F.expr("int(count(*)) AS n_lost"), F.expr("min(fault) AS fault"))
+        link_names = self.outcomes.join(per_link, link).select(*lost.columns)
+        faults = lost.union(link_names).groupBy(*FEED_FILE).agg(F.expr("min(fault) AS fault"))
+        links = self.outcomes.join(per_link.drop("fault"), link, "left")
+        outcomes = look_up(links, faults, FEED_FILE, spread_by="link_no").withColumns(
+            {
+                "outcome": F.expr("IF(fault IS NULL OR outcome = 'covered', outcome, 'failed')"),
+                "files_landed": F.expr("files_landed - coalesce(n_lost, 0)"),
+                "error": F.coalesce("error", "fault"),
+            }
+        )
+        claims = self.claims.join(faults, FEED_FILE, "left_anti")
+        return replace(self, outcomes=stage(outcomes.select(*self.outcomes.columns)), claims=stage(claims))
+
+    def settled_links(self) -> DataFrame:
+        """What later runs must know of this one's links: see ``plan_landing``."""
+        is_yearly = (F.col("outcome") == "unpacked") & (file_category("normalized_name") == "yearly")
+        links = self.outcomes.where(is_yearly | F.expr("outcome IN ('covered', 'failed') AND was_covered IS NOT TRUE"))
+        addresses = links.groupBy("feed_id", "url").agg(
+            F.expr("max(IF(outcome = 'unpacked', member_periods, NULL)) AS member_periods"),
+            F.expr("bool_or(outcome = 'failed') AS is_retried"),
+        )
+        return addresses.where("NOT is_retried").drop("is_retried")
+
     def known_names(self) -> DataFrame:
         """The names each feed has after the run; ``is_new`` if its ledger lacked them."""
         before = self.held.where("known").selectExpr(*FEED_FILE, "NOT in_ledger AS is_new")
         return before.union(self.claims.selectExpr(*FEED_FILE, "true AS is_new"))
 
+    def archive_names(self) -> DataFrame:
+        """The known names that belong in the ledger."""
+        return self.known_names().where(is_zip("file_name"))
+
     def ledger(self) -> DataFrame:
-        """The archive names each feed has after the run, numbered in sorted order."""
-        archives = self.known_names().where(is_zip("file_name"))
-        numbered = number_rows(archives, ["feed_id"], ["file_name"], "line_no")
+        """``archive_names``, numbered per feed in sorted order."""
+        numbered = number_rows(self.archive_names(), ["feed_id"], ["file_name"], "line_no")
         return numbered.selectExpr(*FEED_FILE, "CAST(line_no AS INT)", "is_new")
 
     def summary(self) -> DataFrame:
         """One row per feed: archives and their contents by category, single and skipped files."""
         links = self.outcomes
         unpacked = links.where("outcome = 'unpacked'").groupBy("feed_id", "normalized_name")
-        archives = unpacked.agg(F.expr("max_by(periods_held, link_no) AS files"))
+        archives = unpacked.agg(F.expr("max_by(array_size(member_periods), link_no) AS files"))
         names = links.selectExpr(
             *FEED_FILE, "IF(outcome IN ('known', 'covered'), 'skipped', outcome) AS kind"
         ).distinct()
@@ -107,9 +153,11 @@ def held_names(
     listed = ledger.where("file_name IS NOT NULL").selectExpr(*FEED_FILE, "true AS in_ledger", "true AS known")
     if remembered is not None:
         listed = listed.union(remembered.selectExpr(*FEED_FILE, "false AS in_ledger", "true AS known"))
-    in_folders = files.join(folders, "folder").selectExpr(*FEED_FILE, "false AS in_ledger", "known")
-    flags = F.expr("bool_or(in_ledger) AS in_ledger"), F.expr("bool_or(known) AS known")
-    return listed.join(feeds, "feed_id", "left_semi").union(in_folders).groupBy(*FEED_FILE).agg(*flags)
+    in_folders = look_up(files, folders, ["folder"], spread_by="file_name").where("feed_id IS NOT NULL")
+    listed = look_up(listed, feeds.select("feed_id", "data_dir"), ["feed_id"], spread_by="file_name")
+    names = listed.where("data_dir IS NOT NULL").drop("data_dir")
+    names = names.union(in_folders.selectExpr(*FEED_FILE, "false AS in_ledger", "known"))
+    return names.groupBy(*FEED_FILE).agg(F.expr("bool_or(in_ledger) AS in_ledger"), F.expr("bool_or(known) AS known"))
 
 
 def pending_links(links: DataFrame, held: DataFrame) -> DataFrame:
@@ -125,63 +173,77 @@ def plan_landing(
     links: DataFrame,
     site_files: DataFrame,
     held: DataFrame,
-    covered_before: DataFrame | None = None,
+    settled: DataFrame | None = None,
 ) -> LandingPlan:
     """Work out, without writing a file, what landing ``links`` does.
 
-    ``links`` and ``held`` are read several times, so stage them. ``covered_before(feed_id, url)``
-    lists links that an earlier run found covered. They stay so, although the archive that covers
-    them is not opened again.
+    ``held`` is read several times, so stage it. ``settled(feed_id, url, member_periods)`` is what
+    earlier runs found. A link with periods led to a yearly archive that was unpacked, and that
+    still covers the links after it although it is not opened again. The other links were covered,
+    and stay so.
     """
-    fetched = _fetch(links, held, site_files)
+    fetched = _with_past(_fetch(links, held, site_files), settled)
     forestalled = None
     while True:
-        attempts = checkpoint(_attempts(fetched, forestalled, covered_before))
-        claims, counts = write_and_count(_winning_claims(attempts, held), {"forestalling": _FORESTALLS})
+        attempts = stage(_attempts(fetched, forestalled))
+        claims, counts = write_and_count(_winning_claims(attempts, held), {"all": "true", "forestalling": _FORESTALLS})
         found = claims.where(_FORESTALLS).selectExpr(*FEED_FILE, "link_no AS forestalled_at")
-        settled = counts["forestalling"] == 0 if forestalled is None else _same_rows(found, forestalled)
-        if settled:
-            return LandingPlan(feeds, held, checkpoint(_outcomes(attempts, claims)), claims)
+        stands_still = counts["forestalling"] == 0 if forestalled is None else _same_rows(found, forestalled)
+        if stands_still:
+            return LandingPlan(feeds, held, stage(_outcomes(attempts, claims)), claims, counts["all"])
         forestalled = found
 
 
 def _fetch(links: DataFrame, held: DataFrame, site_files: DataFrame) -> DataFrame:
     """Links with what their address returns: an ``error`` or, for an archive, its member names.
 
-    Only addresses of names that are not ``known`` are looked at, each once. If there are too many
-    of them to broadcast, the bytes of archives are shuffled, but no others.
+    Archives are opened where they are scanned, and only their listings are joined. If few links
+    are not ``known``, as in most runs after the first, only their archives are opened.
     """
     links = links.withColumn("file_name", url_file_name("url"))
     links = links.withColumns({"is_archive": is_zip("file_name"), "normalized_name": normalized_name("file_name")})
-    known = held.where("known").drop("in_ledger")
-    wanted = links.join(known, FEED_FILE, "left_anti").select("url").distinct()
+    links = links.join(held.where("known").drop("in_ledger"), FEED_FILE, "left").fillna({"known": False})
+    origins = {origin: f"origin = '{origin}'" for origin in ("main", "previous")}
+    links, counts = write_and_count(links, {**origins, "wanted": "NOT known"})
+    log.info("Found %d links on start pages and %d on previous-version pages; %d are not known", *counts.values())
+
     archive_bytes = F.when(_is_archive_url(), F.col("content")).alias("content")
     responses = site_files.where("content IS NOT NULL").select("url", F.expr("true AS responded"), archive_bytes)
-    responses = (
-        inspect_archives(responses.join(wanted, "url", "left_semi"))
+    if counts["wanted"] <= MAX_BROADCAST_KEYS:
+        responses = may_match(responses, links.where("NOT known").select("url"))
+    responses = stage(
+        inspect_archives(responses)
         .withColumn("member_names", F.transform("members.member_path", base_name))
         .withColumn("member_periods", F.array_distinct(F.transform("member_names", normalized_name)))
         .drop("content", "members")
     )
-    fetched = links.join(known, FEED_FILE, "left").fillna({"known": False}).join(responses, "url", "left")
-    return checkpoint(fetched.withColumn("error", F.expr("IF(responded, error, 'The download failed')")))
+    fetched = look_up(links, responses, ["url"], spread_by="link_no")
+    return fetched.withColumn("error", F.expr("IF(responded, error, 'The download failed')"))
 
 
 def _is_archive_url() -> Column:
     return is_zip(url_file_name("url"))
 
 
-def _attempts(fetched: DataFrame, forestalled: DataFrame | None, covered_before: DataFrame | None) -> DataFrame:
+def _with_past(links: DataFrame, settled: DataFrame | None) -> DataFrame:
+    """Add whether an earlier run found a link covered, and the ``periods_held`` if it unpacked it."""
+    if settled is None:
+        return links.selectExpr("*", "false AS was_covered", "CAST(NULL AS ARRAY<STRING>) AS periods_held")
+    past = settled.groupBy("feed_id", "url").agg(
+        F.expr("bool_or(member_periods IS NULL) AS was_covered"), F.expr("max(member_periods) AS periods_held")
+    )
+    return look_up(links, past, ["feed_id", "url"], spread_by="link_no")
+
+
+def _attempts(fetched: DataFrame, forestalled: DataFrame | None) -> DataFrame:
     """Mark each link: it ``works``, it is also ``open`` because no member forestalls it, it is ``covered``."""
     links = fetched.selectExpr("*", "NOT known AND error IS NULL AS works", "works AS open")
     if forestalled is not None:
-        links = links.join(forestalled, FEED_FILE, "left")
+        links = look_up(links, forestalled, FEED_FILE, spread_by="link_no")
         links = links.withColumn("open", F.expr("works AND link_no <= coalesce(forestalled_at, link_no)"))
-    links = with_covered(links, links.where("open AND is_archive"))
-    if covered_before is not None:
-        links = links.join(covered_before.selectExpr("*", "true AS was_covered"), ["feed_id", "url"], "left")
-        links = links.withColumn("covered", F.coalesce("was_covered", "covered"))
-    return links
+    archives = links.where("is_archive AND (open OR periods_held IS NOT NULL)")
+    links = with_covered(links, archives.withColumn("member_periods", F.coalesce("periods_held", "member_periods")))
+    return links.withColumn("covered", F.expr("covered OR was_covered IS TRUE"))
 
 
 def _winning_claims(attempts: DataFrame, held: DataFrame) -> DataFrame:
@@ -193,13 +255,14 @@ def _winning_claims(attempts: DataFrame, held: DataFrame) -> DataFrame:
         "url",
         "CAST(NULL AS INT) AS member_no",
         "IF(is_archive, NULL, data_dir || '/' || file_name) AS path",
+        "IF(is_archive, 'archive', 'download') AS kind",
     )
     archives = fetched.where("open AND is_archive").select(*FEED_FILE, "link_no", "url", "data_dir", "member_names")
     members = first_rows(archives, FEED_FILE, ["link_no"]).selectExpr(
         "feed_id", "link_no", "url", "data_dir", "posexplode(member_names) AS (place, file_name)"
     )
     by_members = members.join(held, FEED_FILE, "left_anti").selectExpr(
-        *FEED_FILE, "link_no", "url", "place + 1", f"data_dir || '/{MEMBER_FOLDER}/' || file_name"
+        *FEED_FILE, "link_no", "url", "place + 1", f"data_dir || '/{MEMBER_FOLDER}/' || file_name", "'member'"
     )
     order = ["link_no", F.isnull("member_no"), "member_no"]
     claims = by_links.union(by_members)
@@ -210,7 +273,7 @@ def _outcomes(attempts: DataFrame, claims: DataFrame) -> DataFrame:
     """What becomes of each link, now that it is settled which link first claims each name."""
     claimed = claims.selectExpr(*FEED_FILE, "link_no AS claimed_at")
     members = claims.where("member_no IS NOT NULL").groupBy("feed_id", "link_no").count()
-    links = attempts.join(claimed, FEED_FILE, "left").join(members, ["feed_id", "link_no"], "left")
+    links = look_up(attempts, claimed, FEED_FILE, spread_by="link_no").join(members, ["feed_id", "link_no"], "left")
     return links.selectExpr(
         "feed_id",
         "link_no",
@@ -223,7 +286,8 @@ def _outcomes(attempts: DataFrame, claims: DataFrame) -> DataFrame:
                 WHEN is_archive THEN 'unpacked'
                 ELSE 'downloaded' END AS outcome""",
         "CAST(IF(outcome = 'downloaded', 1, coalesce(count, 0)) AS INT) AS files_landed",
-        "array_size(member_periods) AS periods_held",
+        "member_periods",
+        "was_covered",
         "error",
     )
 

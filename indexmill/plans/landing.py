@@ -6,17 +6,20 @@ Each feed's site address, start page and data folder are settings, kept in the `
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from indexmill.functions.names import is_zip
 from indexmill.operators import catalogue
+from indexmill.operators.groups import look_up
 from indexmill.operators.landing import LandingPlan, held_names, pending_links, plan_landing
-from indexmill.plans.links import read_links, report_links
-from indexmill.runtime import OutputFolders, checkpoint, in_parallel, stage
+from indexmill.plans.links import read_links
+from indexmill.runtime import OutputFolders, in_parallel, stage
 from indexmill.settings import INDEX_LINKS, LinkSettings
 from indexmill.sinks.files import write_files
-from indexmill.sinks.landing_area import COVERED_LINKS, LANDED_NAMES, LandingArea
+from indexmill.sinks.landing_area import LANDED, SETTLED_LINKS, UNFINISHED, LandingArea
 from indexmill.sinks.reports import log_preview, save_report
 from indexmill.sources.archives import extract_members
 from indexmill.sources.tables import read_documents, read_table
@@ -24,6 +27,15 @@ from indexmill.sources.tables import read_documents, read_table
 log = logging.getLogger(__name__)
 
 _LOGGED_FAILURES = 20
+_OUTCOME = ["feed_id", "link_no", "url", "file_name", "outcome", "files_landed"]
+
+
+class LandingRun(NamedTuple):
+    """What a run did, ``path`` and ``content`` of the files it stored, and the listing of those it found."""
+
+    plan: LandingPlan
+    new_files: DataFrame
+    found_files: DataFrame
 
 
 def pending_downloads(spark: SparkSession, tables_dir: str, link_settings: LinkSettings = INDEX_LINKS) -> DataFrame:
@@ -41,7 +53,7 @@ def landing_summary(spark: SparkSession, tables_dir: str, link_settings: LinkSet
     One row per feed: unpacked archives and their contents by category, single downloads, skipped
     names, the names known afterwards, and the archives whose names spell no period.
     """
-    return plan_run(spark, tables_dir, link_settings).summary()
+    return _plan(spark, tables_dir, link_settings, _held_names(spark, tables_dir)).summary()
 
 
 def land_published_files(
@@ -52,10 +64,22 @@ def land_published_files(
     One row per link. Its ``outcome`` is 'known' if the feed has that name, 'covered' if an unpacked
     yearly archive holds its period, and otherwise 'failed', 'unpacked' or 'downloaded'. The files,
     the ledger and the reports go to ``<output_dir>/landing``, where a later run finds them.
+    A feed has what really lies in its folder there, and what the table ``landed_files`` lists.
     """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
-    plan, _ = land_feeds(spark, tables_dir, area, link_settings)
-    return plan.outcomes.select("feed_id", "link_no", "url", "file_name", "outcome", "files_landed")
+    return land_feeds(spark, tables_dir, area, link_settings).plan.outcomes.select(*_OUTCOME)
+
+
+def sync_data_folders(
+    spark: SparkSession, tables_dir: str, output_dir: str, link_settings: LinkSettings = INDEX_LINKS
+) -> DataFrame:
+    """Land against nothing but what the real folders under ``<output_dir>/landing/data`` hold.
+
+    As ``land_published_files``, but without the table ``landed_files``. A download that was
+    deleted lands again, and a file that was put there by hand is 'known' and left alone.
+    """
+    area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
+    return land_feeds(spark, tables_dir, area, link_settings, folders_only=True).plan.outcomes.select(*_OUTCOME)
 
 
 def update_zip_ledger(
@@ -67,88 +91,120 @@ def update_zip_ledger(
     archives stay out.
     """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
-    _, ledger = land_feeds(spark, tables_dir, area, link_settings)
-    return ledger
+    return land_feeds(spark, tables_dir, area, link_settings).plan.ledger()
 
 
 def extract_archive_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every archive of a feed, linked or not, into its one member folder.
 
     One row per member kept, with its digest. Of members that share a name, the first by address
-    and listing order wins. Names that the feed has already are left alone.
+    and listing order wins. Names that the feed has already are left alone. A member that can't
+    be stored is reported instead, and tried again next time.
     """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
     feeds, held = read_table(spark, tables_dir, "feeds"), _held_names(spark, tables_dir, area)
     archives = catalogue.published_archives(read_documents(spark, tables_dir, "site_files"))
-    members = stage(catalogue.members_to_extract(feeds, archives, held))
-    write_files(extract_members(archives, members), area.data_dir)
+    members = catalogue.members_to_extract(feeds, archives, held)
+    failures = write_files(extract_members(archives, members), area.data_dir)
+    if failures is not None:
+        _report_failures(failures, area.report_dir, "unstored_files")
+        members = members.join(failures, "path", "left_anti")
+    new_members = members.join(area.store.read(LANDED), "path", "left_anti")
+    area.store.append(LANDED, new_members.withColumn("kind", F.lit("extracted")))
     return members.select("feed_id", "path", "url", "member_path", "size_bytes", "sha256")
 
 
 def land_feeds(
-    spark: SparkSession, tables_dir: str, area: LandingArea, link_settings: LinkSettings = INDEX_LINKS
-) -> tuple[LandingPlan, DataFrame]:
-    """Carry out a landing run in ``area``, and return its plan and the new ledger.
-
-    A run is remembered only once all of it is written. After a stop, the next run makes the same
-    plan and writes just the files that are missing. Failed links are never remembered, so they
-    are tried again.
+    spark: SparkSession,
+    tables_dir: str,
+    area: LandingArea,
+    link_settings: LinkSettings = INDEX_LINKS,
+    *,
+    folders_only: bool = False,
+) -> LandingRun:
+    """Carry out a landing run in ``area``.
+
+    Only what was stored is remembered, and only once the run has written everything. After a
+    stop, the next run makes the same plan and writes just the files that are missing. A link that
+    fails, or whose file can't be stored, is reported by name and tried again.
     """
-    plan = plan_run(spark, tables_dir, link_settings, area)
+    found = area.list_files(read_table(spark, tables_dir, "feeds"))
+    paths = found.select("path")
+    if not folders_only:
+        paths = paths.union(read_table(spark, tables_dir, "landed_files").select("path"))
+    settled = area.store.read(SETTLED_LINKS) if area.store.has_data(SETTLED_LINKS) else None
+    plan = _plan(spark, tables_dir, link_settings, _held_names(spark, tables_dir, area, paths), settled)
+
+    new_files, _ = in_parallel(
+        spark,
+        lambda: stage(plan.files(read_table(spark, tables_dir, "site_files"))),
+        lambda: area.store.append(UNFINISHED, plan.claims.where("path IS NOT NULL")),
+    )
+    failures = write_files(new_files, area.data_dir)
+    if failures is not None:
+        plan, new_files = plan.without(failures), new_files.join(failures, "path", "left_anti")
+    failed_links = plan.outcomes.where("outcome = 'failed'").select("feed_id", "url", "error")
     with area.store.transaction():
-        ledger, *_ = in_parallel(
+        in_parallel(
             spark,
-            lambda: _rewrite_ledger(plan, area),
-            lambda: write_files(plan.files(read_table(spark, tables_dir, "site_files")), area.data_dir),
-            lambda: area.store.append(LANDED_NAMES, plan.claims),
-            lambda: area.add_covered_links(plan.outcomes.where("outcome = 'covered'")),
-            lambda: _report_failures(plan, area.report_dir),
+            lambda: area.write_ledger(plan.archive_names()),
+            lambda: area.store.append(LANDED, plan.claims),
+            lambda: area.store.append(SETTLED_LINKS, plan.settled_links()),
+            lambda: _report_failures(failed_links, area.report_dir, "failed_links"),
             lambda: _report_summary(plan, area.report_dir),
         )
-    return plan, ledger
+        area.store.clear(UNFINISHED)
+    return LandingRun(plan, new_files, found)
+
+
+def with_file_digests(links: DataFrame, feeds: DataFrame, area: LandingArea) -> DataFrame:
+    """Add ``sha256``, read from the file of each link's name in its feed's real folder; null if there is none."""
+    placed = look_up(links, feeds.select("feed_id", "data_dir"), ["feed_id"], spread_by="link_no")
+    placed = placed.withColumn("path", F.expr("data_dir || '/' || file_name"))
+    files = area.read_files(area.list_files(feeds).join(placed.select("path").distinct(), "path"))
+    digests = stage(files.selectExpr("path", "sha2(content, 256) AS sha256"))
+    return look_up(placed, digests, ["path"], spread_by="link_no").select(*links.columns, "sha256")
 
 
-def plan_run(
-    spark: SparkSession, tables_dir: str, link_settings: LinkSettings, area: LandingArea | None = None
+def _plan(
+    spark: SparkSession, tables_dir: str, link_settings: LinkSettings, held: DataFrame, settled: DataFrame | None = None
 ) -> LandingPlan:
-    """What a landing run would do, given the input tables and what earlier runs left in ``area``."""
-    links, held = in_parallel(
-        spark,
-        lambda: report_links(spark, tables_dir, link_settings),
-        lambda: stage(_held_names(spark, tables_dir, area)),
-    )
+    links, staged = in_parallel(spark, lambda: read_links(spark, tables_dir, link_settings), lambda: stage(held))
     feeds, site_files = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "site_files")
-    return plan_landing(feeds, links, site_files, held, area.store.read(COVERED_LINKS) if area else None)
+    return plan_landing(feeds, links, site_files, staged, settled)
 
 
-def _held_names(spark: SparkSession, tables_dir: str, area: LandingArea | None = None) -> DataFrame:
-    """What the feeds hold according to the input tables, and to earlier runs in ``area``."""
-    feeds, landed = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "landed_files")
-    ledger = read_table(spark, tables_dir, "processed_zips")
+def _held_names(
+    spark: SparkSession, tables_dir: str, area: LandingArea | None = None, paths: DataFrame | None = None
+) -> DataFrame:
+    """What the feeds hold: the files at ``paths``, by default the landed ones, and what ``area`` remembers."""
+    feeds, ledger = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "processed_zips")
+    paths = read_table(spark, tables_dir, "landed_files") if paths is None else paths
     if area is None:
-        return held_names(feeds, ledger, landed)
-    return held_names(feeds, ledger.union(area.ledger()), landed, area.store.read(LANDED_NAMES))
-
-
-def _rewrite_ledger(plan: LandingPlan, area: LandingArea) -> DataFrame:
-    ledger = checkpoint(plan.ledger())
-    area.write_ledger(ledger)
-    return ledger
+        return held_names(feeds, ledger, paths)
+    if area.has_ledger():
+        # Rewriting a ledger drops the lines that name no archive.
+        ledger = ledger.where(is_zip("file_name")).union(area.ledger())
+    return held_names(feeds, ledger, paths, area.known_names())
 
 
-def _report_failures(plan: LandingPlan, report_dir: str) -> None:
-    failures = plan.outcomes.where("outcome = 'failed'").select("feed_id", "url", "error")
-    if not failures.isEmpty():
-        save_report(failures, report_dir, "failed_links")
-        log_preview("Some links failed and will be tried again", failures, _LOGGED_FAILURES, logging.WARNING)
+def _report_failures(failures: DataFrame, report_dir: str, name: str) -> None:
+    if log_preview("These failed and will be tried again", failures, _LOGGED_FAILURES, logging.WARNING):
+        save_report(failures, report_dir, name)
 
 
 def _report_summary(plan: LandingPlan, report_dir: str) -> None:
-    summary = checkpoint(plan.summary())
-    save_report(summary, report_dir, "landing_summary")
-    counts = summary.drop("feed_id", "unknown_names")
-    totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns]).first()
-    log.info("Landing summary: %s", ", ".join(f"{n or 0} {name}" for name, n in totals.asDict().items()))
-
-
-JOBS = (pending_downloads, landing_summary, land_published_files, update_zip_ledger, extract_archive_members)
+    summary, totals = plan.summary(), Observation()
+    sums = [F.sum(name).alias(name) for name in summary.drop("feed_id", "unknown_names").columns]
+    save_report(summary.observe(totals, *sums), report_dir, "landing_summary")
+    log.info("Landing summary: %s", ", ".join(f"{n or 0} {name}" for name, n in totals.get.items()))
+
+
+JOBS = (
+    pending_downloads,
+    landing_summary,
+    land_published_files,
+    sync_data_folders,
+    update_zip_ledger,
+    extract_archive_members,
+)

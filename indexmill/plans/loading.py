@@ -1,25 +1,25 @@
 """Jobs that load delivered rows or landed files into the item and index tables.
 
-A warehouse that does not exist yet starts with the content of ``stored_items`` and
-``stored_indices``. Those are referred to, not copied, and never changed.
+All write the warehouse under their ``output_dir``. A table that it lacks starts with the content of
+``stored_items`` or ``stored_indices``. Those are referred to, not copied, and never changed.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.operators import history
+from indexmill.operators.groups import MAX_BROADCAST_KEYS, may_match
 from indexmill.operators.merge import entity_rows, merge
 from indexmill.operators.validation import clean_batch, valid_measurements
 from indexmill.plans.cleaning import clean_rows
 from indexmill.plans.files import clean_files, read_files
-from indexmill.runtime import OutputFolders, checkpoint, in_parallel, small_frame, stage
+from indexmill.runtime import OutputFolders, in_parallel, small_frame, stage
 from indexmill.settings import (
     INDEX_CLEANING,
     INDEX_FILES,
@@ -30,10 +30,10 @@ from indexmill.settings import (
     Rule,
     StarLayout,
 )
-from indexmill.sinks.store import Table, TableStore
-from indexmill.sinks.warehouse import LOADED_FILES, Warehouse, star_tables
+from indexmill.sinks.store import Table
+from indexmill.sinks.warehouse import LOADED_FILES, ORIGIN, Warehouse
 from indexmill.sources.folders import list_folder, read_listed
-from indexmill.sources.tables import read_documents, read_table, table_path
+from indexmill.sources.tables import read_documents, read_table, spread_documents, table_path
 from indexmill.sources.tabular import READING_ORDER, has_extension
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def load_warehouse(
     replaced.
     """
     warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
-    return load_batch(_delivered_batch(spark, tables_dir, rules), warehouse)
+    return load_batch(delivered_batch(spark, tables_dir, rules), warehouse)
 
 
 def rebuild_warehouse(
@@ -99,7 +99,7 @@ def rebuild_warehouse(
     warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
     with warehouse.store.transaction():
         warehouse.create_tables(recreate=True)
-        warehouse.load(_delivered_batch(spark, tables_dir, rules))
+        warehouse.load(delivered_batch(spark, tables_dir, rules))
     return warehouse.described_measurements()
 
 
@@ -140,12 +140,11 @@ def load_new_files(
     """
     folders = OutputFolders.under(spark, output_dir)
     warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
-    listing = read_table(spark, tables_dir, "landed_files")
-    files = read_documents(spark, tables_dir, "landed_files")
+    files = read_table(spark, tables_dir, "landed_files").where(has_extension(file_layout.extensions))
     runs = []
     for run_no, cut_off in enumerate(cut_offs, start=1):
-        seen = listing.where(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")) if cut_off else listing
-        new_files = files.join(unloaded_paths(seen, warehouse), "path", "left_semi")
+        seen = files.where(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")) if cut_off else files
+        new_files = spread_documents(_only_these(seen, unloaded_files(seen, warehouse)))
         runs.append((run_no, *load_increment(new_files, warehouse, folders.reports, file_layout, cleaning)))
     return small_frame(spark, runs, f"run_no int, {_INCREMENT_REPORT}")
 
@@ -170,7 +169,7 @@ def load_folder(
         cleaned = clean_files(read_listed(listing, data_dir), folders.reports, file_layout, cleaning)
         return load_batch(cleaned.kept(), warehouse)
     warehouse.create_tables()
-    new_files = read_listed(unloaded_paths(listing, warehouse), data_dir)
+    new_files = read_listed(unloaded_files(listing, warehouse), data_dir)
     counts = load_increment(new_files, warehouse, folders.reports, file_layout, cleaning)
     return small_frame(spark, [counts], _INCREMENT_REPORT)
 
@@ -200,19 +199,18 @@ def replay_deliveries(
     """Backfill the index table as if a load had run in every month in which rows were received.
 
     One row of counts per run. All runs are worked out together, so years of them cost one pass and
-    one write. The replay always starts from ``stored_indices``, and its table and log are published
-    together.
+    one write. The counts always start from ``stored_indices``. The final values are upserted into
+    the warehouse's index table, and published together with the log.
     """
     rows, stored = read_table(spark, tables_dir, "index_rows"), read_table(spark, tables_dir, "stored_indices")
-    replayed = checkpoint(history.monthly_loads(valid_measurements(rows, rules), stored, star_layout.tolerance))
-    store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).tables}/replay")
-    _, index_table = star_tables(star_layout)
+    replayed = stage(history.monthly_loads(valid_measurements(rows, rules), stored, star_layout.tolerance))
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout, only="stored_indices")
+    store, final = warehouse.store, replayed.where("is_final AND run_month IS NOT NULL")
     with store.transaction():
-        store.create(index_table)
         store.create(RUN_LOG)
         in_parallel(
             spark,
-            lambda: store.replace(index_table, replayed.where("is_final")),
+            lambda: warehouse.merge_into(warehouse.measurement_table, final),
             lambda: store.replace(RUN_LOG, history.monthly_load_counts(rows, replayed)),
         )
     return store.read(RUN_LOG)
@@ -231,9 +229,8 @@ def upsert_items(
     'updated', 'same' or, if it was not delivered, 'untouched'.
     """
     valid = valid_measurements(read_table(spark, tables_dir, "index_rows"), rules)
-    incoming = entity_rows(valid, star_layout, ["row_id"])
-    item_table, _ = star_tables(star_layout)
-    merged = _merge_table(item_table, table_path(tables_dir, "stored_items"), incoming, output_dir, star_layout)
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout, only="stored_items")
+    merged = _merge_table(warehouse, warehouse.entity_table, entity_rows(valid, star_layout, ["row_id"]))
     return merged.selectExpr("item_id", "item_desc", "previous_item_desc AS previous_desc", "action")
 
 
@@ -250,19 +247,26 @@ def upsert_indices(
     or, if it was not delivered, 'untouched'.
     """
     incoming = clean_batch(read_table(spark, tables_dir, "index_rows"), "item_index", rules=rules)
-    _, index_table = star_tables(star_layout)
-    merged = _merge_table(index_table, table_path(tables_dir, "stored_indices"), incoming, output_dir, star_layout)
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout, only="stored_indices")
+    merged = _merge_table(warehouse, warehouse.measurement_table, incoming)
     return merged.select("date", "item_id", "item_index", "action")
 
 
 def open_warehouse(
-    spark: SparkSession, tables_dir: str, output_dir: str | None, star_layout: StarLayout = INDEX_STAR
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None,
+    star_layout: StarLayout = INDEX_STAR,
+    only: str | None = None,
 ) -> Warehouse:
-    """The warehouse under ``output_dir``, created from the stored tables if it is absent."""
+    """The warehouse under ``output_dir``, with the tables it lacks created from both stored tables or ``only`` one."""
     warehouse = Warehouse(spark, OutputFolders.under(spark, output_dir).warehouse, star_layout)
-    if not warehouse.store.table_names():
-        stored = {star_layout.entity_table: "stored_items", star_layout.measurement_table: "stored_indices"}
-        warehouse.create_tables(initial={table: table_path(tables_dir, name) for table, name in stored.items()})
+    tables = {"stored_items": warehouse.entity_table, "stored_indices": warehouse.measurement_table}
+    absent = [name for name, table in tables.items() if only in (None, name) and not warehouse.store.exists(table)]
+    with warehouse.store.transaction():
+        for name in absent:
+            warehouse.store.create(tables[name], table_path(tables_dir, name))
+            log.info("Created table %s in %s from %s", tables[name].name, warehouse.store.location, name)
     return warehouse
 
 
@@ -274,10 +278,10 @@ def load_batch(batch: DataFrame, warehouse: Warehouse, recreate: bool = False) -
     return small_frame(batch.sparkSession, [(*counts, *warehouse.report())], _LOAD_REPORT)
 
 
-def unloaded_paths(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The paths that the warehouse's ledger lacks. Only paths are compared, so no content is shuffled."""
+def unloaded_files(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``path`` and ``landed_at`` of the files that the warehouse's ledger lacks. No content is read."""
     warehouse.store.create(LOADED_FILES)
-    return stage(listing.select("path").join(warehouse.store.read(LOADED_FILES), "path", "left_anti"))
+    return stage(listing.select("path", "landed_at").join(warehouse.store.read(LOADED_FILES), "path", "left_anti"))
 
 
 def load_increment(
@@ -306,23 +310,25 @@ def load_increment(
     return IncrementCounts(parsed.successful_files, parsed.failed_files, rows_kept, new_measurements, stored)
 
 
-def _delivered_batch(spark: SparkSession, tables_dir: str, rules: Sequence[Rule]) -> DataFrame:
+def delivered_batch(spark: SparkSession, tables_dir: str, rules: Sequence[Rule]) -> DataFrame:
+    """The first valid delivered row of each month and item, staged for a load."""
     return stage(clean_batch(read_table(spark, tables_dir, "index_rows"), "item_desc", "item_index", rules=rules))
 
 
-def _merge_table(
-    table: Table, initial_path: str, incoming: DataFrame, output_dir: str | None, star_layout: StarLayout
-) -> DataFrame:
-    """Upsert one table on its own. It is stored with each row's last action and previous values."""
-    spark = incoming.sparkSession
-    previous = {f"previous_{name}": kind for name, kind in table.columns.items() if name not in table.key}
-    labelled = replace(table, columns={**table.columns, **previous, "action": "string"})
-    store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).tables}/merged_{table.name}")
-    with store.transaction():
-        store.create(labelled, initial_path)
-        stored = store.read(labelled).select(*table.columns)
-        store.replace(labelled, merge(stored, incoming, table.key, star_layout.tolerance))
-    return store.read(labelled)
+def _only_these(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` files. The scan skips other times of landing, and if they are few, no other is shuffled."""
+    count, *times = wanted.selectExpr("count(*)", "string(min(landed_at))", "string(max(landed_at))").first()
+    files = files.where(F.col("landed_at").between(*[F.lit(time).cast("timestamp_ntz") for time in times]))
+    if count <= MAX_BROADCAST_KEYS:
+        files = may_match(files, wanted.select("path"))
+    return files.join(wanted, "path", "left_semi")
+
+
+def _merge_table(warehouse: Warehouse, table: Table, incoming: DataFrame) -> DataFrame:
+    """Upsert one table on its own, and compare the incoming rows with the table as it was."""
+    before, incoming = warehouse.store.read(table).drop(ORIGIN), stage(incoming)
+    warehouse.merge_into(table, incoming)
+    return merge(before, incoming, table.key, warehouse.layout.tolerance)
 
 
 JOBS = (

@@ -3,7 +3,7 @@
 from indexmill.plans.cleaning_sql import WITH_BATCH
 
 # Adds merged_items and merged_indices to the clean batch.
-_WITH_MERGED = f"""{WITH_BATCH}, batch_items AS (
+WITH_MERGED = f"""{WITH_BATCH}, batch_items AS (
     SELECT item_id, arg_max(item_desc, date) AS item_desc FROM batch GROUP BY item_id
 ), merged_items AS (
     SELECT item_id, coalesce(b.item_desc, s.item_desc) AS item_desc, s.item_desc AS previous_desc,
@@ -17,11 +17,11 @@ _WITH_MERGED = f"""{WITH_BATCH}, batch_items AS (
     FROM stored_indices s FULL JOIN batch b USING (date, item_id)
 )"""
 
-UPSERT_ITEMS = f"{_WITH_MERGED} SELECT * FROM merged_items"
+UPSERT_ITEMS = f"{WITH_MERGED} SELECT * FROM merged_items"
 
-UPSERT_INDICES = f"{_WITH_MERGED} SELECT * FROM merged_indices"
+UPSERT_INDICES = f"{WITH_MERGED} SELECT * FROM merged_indices"
 
-LOAD_WAREHOUSE = f"""{_WITH_MERGED}
+LOAD_WAREHOUSE = f"""{WITH_MERGED}
 SELECT (SELECT count(*) FROM merged_items WHERE action = 'inserted') AS new_items,
        (SELECT count(*) FROM merged_items WHERE action = 'updated') AS updated_items,
        count(*) FILTER (action = 'inserted') AS new_measurements,

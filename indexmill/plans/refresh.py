@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from indexmill.plans.files import clean_files
-from indexmill.plans.landing import land_feeds
+from indexmill.plans.landing import LandingRun, land_feeds
 from indexmill.plans.loading import open_warehouse
 from indexmill.runtime import OutputFolders
 from indexmill.settings import (
@@ -23,8 +23,7 @@ from indexmill.settings import (
     StarLayout,
 )
 from indexmill.sinks.landing_area import LandingArea
-from indexmill.sources.folders import list_folder, read_listed
-from indexmill.sources.tables import read_documents, read_table
+from indexmill.sources.tables import read_table, spread_documents
 from indexmill.sources.tabular import has_extension
 
 log = logging.getLogger(__name__)
@@ -49,9 +48,9 @@ def refresh_warehouse(
     folders = OutputFolders.under(spark, output_dir)
     area = LandingArea(spark, folders.landing)
     with _step("landing"):
-        land_feeds(spark, tables_dir, area, link_settings)
+        run = land_feeds(spark, tables_dir, area, link_settings)
     with _step("cleaning"):
-        files = _all_landed_files(spark, tables_dir, area, file_layout)
+        files = _all_landed_files(read_table(spark, tables_dir, "landed_files"), run, area, file_layout)
         cleaned = clean_files(files, folders.reports, file_layout, cleaning)
     with _step("loading"):
         warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
@@ -60,11 +59,11 @@ def refresh_warehouse(
     return warehouse.described_measurements()
 
 
-def _all_landed_files(spark: SparkSession, tables_dir: str, area: LandingArea, file_layout: FileLayout) -> DataFrame:
-    """The table of landed files, and the data files in ``area`` that it does not list."""
-    listing = list_folder(spark, area.data_dir).where(has_extension(file_layout.extensions))
-    unlisted = listing.join(read_table(spark, tables_dir, "landed_files"), "path", "left_anti")
-    return read_documents(spark, tables_dir, "landed_files").unionByName(read_listed(unlisted, area.data_dir))
+def _all_landed_files(table: DataFrame, run: LandingRun, area: LandingArea, file_layout: FileLayout) -> DataFrame:
+    """The table's files, the run's new ones as it staged them, and the other data files that it found."""
+    others = run.found_files.where(has_extension(file_layout.extensions)).join(table, "path", "left_anti")
+    files = spread_documents(table.select("path", "content").union(run.new_files))
+    return files if run.found_files.isEmpty() else files.union(area.read_files(others))
 
 
 @contextmanager

@@ -65,7 +65,6 @@ class OutputFolders(NamedTuple):
     landing: str
     reports: str
     warehouse: str
-    tables: str
     exports: str
     streams: str
 

@@ -93,8 +93,11 @@ class StarLayout:
     """A warehouse of one entity table, keyed by id, and one measurement table, by date and id.
 
     Columns map to SQL types. A ``float`` column counts as changed when it moves by more than
-    ``tolerance``; other types compare exactly. Measurements are stored by ``"year"`` or by
-    ``"month"``, and a load rewrites only the periods it has rows for.
+    ``tolerance``; other types compare exactly.
+
+    A load rewrites only the parts that it has rows for. Entities are stored in hash buckets of
+    their id, and measurements by ``"month"`` or ``"year"`` and within it in buckets too. Choose
+    the numbers of buckets so that a part stays under a few hundred megabytes.
     """
 
     id_column: str = "item_id"
@@ -104,7 +107,9 @@ class StarLayout:
     entity_table: str = "items"
     measurement_table: str = "indices"
     tolerance: float = DEFAULT_TOLERANCE
-    stored_by: str = "year"
+    stored_by: str = "month"
+    entity_buckets: int = 8
+    measurement_buckets: int = 1
 
     def __post_init__(self) -> None:
         # Databases know VARCHAR without a length; Spark does not.
@@ -119,11 +124,14 @@ class StreamSettings:
     """How a stream is paced.
 
     A batch takes about ``batch_bytes`` of input. With an ``interval``, such as "5 minutes", the
-    stream keeps watching until it is stopped; without one it ends when it has caught up.
+    stream keeps watching until it is stopped; without one it ends when it has caught up. A folder
+    that the running stream wrote is removed once it has been out of use for ``keep_versions``
+    batches, which is the time that readers have to finish with it.
     """
 
     batch_bytes: int = 1 << 40
     interval: str | None = None
+    keep_versions: int = 100
 
 
 CATCH_UP = StreamSettings()

@@ -7,53 +7,62 @@ import posixpath
 import uuid
 
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location, task_storage
 from indexmill.functions.arrow import map_values
-from indexmill.runtime import consume, write_and_count
+from indexmill.runtime import write_and_count
 
 log = logging.getLogger(__name__)
 
 _MAX_NAME_BYTES = 255
+# Names that lead elsewhere or that no file can have, and those that look like a stand-in for one.
+_UNFIT_NAME = r"^(?:\.{0,2}|%[0-9a-f]{64})\z|\x00"
 
 
-def write_files(files: DataFrame, folder: str) -> dict[str, int]:
-    """Have the executors write each file to ``<folder>/<path>``, never over an existing one.
+def stored_path(path: Column | str) -> Column:
+    """Where a file of this path is kept, relative to the folder that it is written to.
+
+    Most names stand for themselves. One that is empty, ``.``, ``..``, too long or has a null
+    character gives way to ``%`` and its SHA-256. So every path stays inside the folder, and
+    different paths stay different.
+    """
+
+    def stored_name(name: Column) -> Column:
+        is_unfit = name.rlike(_UNFIT_NAME) | (F.octet_length(name) > _MAX_NAME_BYTES)
+        return F.when(is_unfit, F.concat(F.lit("%"), F.sha2(name, 256))).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), stored_name), "/")
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame | None:
+    """Have the executors write each file to its ``stored_path`` in ``folder``, never over an existing one.
 
     A file appears whole or not at all, so a retried task or a restarted job simply carries on.
-    Returns how many files were 'written', were already 'present', or were 'refused' because
-    their path would leave the folder or can't name a file.
+    Returns the ``path`` and ``error`` of the files that could not be stored; None if all are there.
     """
     storage, root = task_storage(Location(files.sparkSession, folder).uri)
     drafts = f"{root}/.drafts"
     storage.create_dir(drafts)
 
     def write(file: dict) -> str:
-        if not _is_safe(file["path"]):
-            return "refused"
-        target = posixpath.normpath(f"{root}/{file['path']}")
-        if storage.get_file_info(target).type != FileType.NotFound:
-            return "present"
-        draft = f"{drafts}/{uuid.uuid4().hex}"
-        with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(file["content"])
-        storage.create_dir(posixpath.dirname(target))
-        storage.move(draft, target)
+        target, draft = f"{root}/{file['path']}", f"{drafts}/{uuid.uuid4().hex}"
+        try:
+            found = storage.get_file_info(target).type
+            if found != FileType.NotFound:
+                return "present" if found == FileType.File else "A folder has its name"
+            storage.create_dir(posixpath.dirname(target))
+            with storage.open_output_stream(draft, compression=None) as stream:
+                stream.write(file["content"])
+            storage.move(draft, target)
+        except OSError as error:
+            return f"{type(error).__name__}: {error}"
         return "written"
 
-    results = files.select(map_values(F.struct("path", "content"), write, "string").alias("result"))
-    outcomes = {name: f"result = '{name}'" for name in ("written", "present", "refused")}
-    _, counts = write_and_count(results, outcomes, consume)
-    log.info("Wrote %d files to %s; %d were there already", counts["written"], folder, counts["present"])
-    if counts["refused"]:
-        log.warning("Refused %d files whose paths are unsafe or too long", counts["refused"])
-    return counts
-
-
-def _is_safe(path: str) -> bool:
-    names = path.split("/")
-    if ".." in names or names[-1] in ("", ".") or "\0" in path:
-        return False
-    return all(len(name.encode()) <= _MAX_NAME_BYTES for name in names)
+    result = map_values(F.struct(stored_path("path").alias("path"), "content"), write, "string")
+    failed = "result NOT IN ('written', 'present')"
+    outcomes = {"written": "result = 'written'", "present": "result = 'present'", "failed": failed}
+    results, counts = write_and_count(files.select("path", result.alias("result")), outcomes)
+    log.info("In %s, %d files were written, %d were there already and %d could not be stored", folder, *counts.values())
+    return results.where(failed).withColumnRenamed("result", "error") if counts["failed"] else None

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexmill.runtime import run_stamp, small_frame
-from indexmill.sinks.files import write_files
+from indexmill.filesystem import Location
+from indexmill.operators.groups import first_rows, look_up
+from indexmill.runtime import run_stamp, small_frame, stage
+from indexmill.sinks.files import stored_path, write_files
 from indexmill.sinks.store import Table, TableStore
+from indexmill.sources.folders import list_folder, read_listed
 
-LANDED_NAMES = Table("landed_names", {"feed_id": "bigint", "file_name": "string"})
-COVERED_LINKS = Table("covered_links", {"feed_id": "bigint", "url": "string"})
-
-_LINES_PER_FILE = 100_000
+# What runs have stored. ``kind`` is 'download', 'member', 'extracted' (a member that no link asked
+# for) or 'archive' (an unpacked one, which has no path).
+LANDED = Table("landed", {"feed_id": "bigint", "file_name": "string", "kind": "string", "path": "string"})
+# Links that were covered, and, with their ``member_periods``, links to yearly archives that were unpacked.
+SETTLED_LINKS = Table("settled_links", {"feed_id": "bigint", "url": "string", "member_periods": "array<string>"})
+# The files of a run that has begun to write and has not ended.
+UNFINISHED = Table("unfinished", {"path": "string"})
 
 
 class LandingArea:
@@ -20,8 +26,8 @@ class LandingArea:
 
     ``data`` holds the feeds' folders, and ``reports`` each run's summary and failed links.
     ``ledger/<run time>`` holds each feed's sorted archive names as ``<feed_id>_<part>.txt``, one
-    per line. ``memory`` is the ``store`` of the names that runs have landed and the links that
-    they found covered; it also says which ledger is the current one.
+    per line. ``memory`` is the ``store`` of what the data folders can't tell: the true paths of
+    files that are kept under stand-in names, what archives held, and which ledger is current.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,31 +36,62 @@ class LandingArea:
         self._ledger_dir = f"{folder}/ledger"
         self.store = TableStore(spark, f"{folder}/memory")
         with self.store.transaction():
-            self.store.create(LANDED_NAMES)
-            self.store.create(COVERED_LINKS)
+            for table in (LANDED, SETTLED_LINKS, UNFINISHED):
+                self.store.create(table)
+
+    def list_files(self, feeds: DataFrame) -> DataFrame:
+        """The ``path`` of each file that ``data`` really holds, whoever put it there, and where it is ``stored``.
+
+        The files of an unfinished run are left out, so that the next run makes the same plan.
+        """
+        spark = self.store.spark
+        if not Location(spark, self.data_dir).exists():
+            return small_frame(spark, [], "path string, stored string")
+        found = list_folder(spark, self.data_dir).selectExpr("path AS stored")
+        unfinished = self.store.read(UNFINISHED).select(stored_path("path").alias("stored"))
+        found = stage(found.join(unfinished, "stored", "left_anti"))
+        plain, renamed = (found.where(f"contains(stored, '%') = {has_stand_in}") for has_stand_in in (False, True))
+        plain = plain.selectExpr("stored AS path", "stored")
+        return plain if renamed.isEmpty() else plain.union(stage(self._true_paths(renamed, feeds)))
 
-    def add_covered_links(self, links: DataFrame) -> None:
-        covered = self.store.read(COVERED_LINKS).union(links.select(*COVERED_LINKS.columns))
-        self.store.replace(COVERED_LINKS, covered.distinct())
+    def read_files(self, listing: DataFrame) -> DataFrame:
+        """``path`` and ``content`` for rows of ``list_files``."""
+        files = read_listed(listing.selectExpr("stored AS path", "path AS true_path"), self.data_dir)
+        return files.selectExpr("true_path AS path", "content")
+
+    def known_names(self) -> DataFrame:
+        """The names of the archives that runs have unpacked and of the members that they have landed."""
+        return self.store.read(LANDED).where("kind IN ('archive', 'member')").select("feed_id", "file_name")
+
+    def has_ledger(self) -> bool:
+        return "ledger" in self.store.notes
 
     def ledger(self) -> DataFrame:
         """``feed_id`` and ``file_name`` of the current ledger's lines."""
-        spark, run = self.store.spark, self.store.notes.get("ledger")
-        if run is None:
-            return small_frame(spark, [], LANDED_NAMES.schema)
-        return spark.read.text(f"{self._ledger_dir}/{run}", lineSep="\n").selectExpr(
+        return self.store.spark.read.text(f"{self._ledger_dir}/{self.store.notes['ledger']}", lineSep="\n").selectExpr(
             "CAST(split_part(_metadata.file_name, '_', 1) AS BIGINT) AS feed_id", "value AS file_name"
         )
 
-    def write_ledger(self, ledger: DataFrame) -> None:
-        """Write ``ledger(feed_id, file_name, line_no)``; a long one is split into numbered parts."""
-        part = F.expr(f"(line_no - 1) DIV {_LINES_PER_FILE} AS part")
-        parts = ledger.groupBy("feed_id", part).agg(F.expr("sort_array(collect_list(file_name)) AS lines"))
+    def write_ledger(self, names: DataFrame) -> None:
+        """Write ``names(feed_id, file_name)``. Each task takes one range, so a long ledger has several parts."""
+        ranges = names.repartitionByRange("feed_id", "file_name").withColumn("part", F.spark_partition_id())
+        parts = ranges.groupBy("feed_id", "part").agg(F.expr("sort_array(collect_list(file_name)) AS lines"))
         files = parts.selectExpr(
-            "format_string('%d_%05d.txt', feed_id, part) AS path",
+            "format_string('%d_%06d.txt', feed_id, part) AS path",
             r"CAST(array_join(lines, '\n') || '\n' AS BINARY) AS content",
         )
         run = run_stamp()
-        write_files(files, f"{self._ledger_dir}/{run}")
+        if (failures := write_files(files, f"{self._ledger_dir}/{run}")) is not None:
+            raise OSError(f"The ledger could not be written: {failures.first().error}")
         with self.store.transaction():
             self.store.notes["ledger"] = run
+
+    def _true_paths(self, found: DataFrame, feeds: DataFrame) -> DataFrame:
+        """Translate the longest start of each stored path that is a landed file or a feed's folder."""
+        known = self.store.read(LANDED).select("path").union(feeds.select("data_dir")).distinct()
+        known = known.select(stored_path("path").alias("start"), F.col("path").alias("true_start"))
+        starts = found.selectExpr("stored", "explode(sequence(1, size(split(stored, '/')))) AS depth")
+        starts = starts.selectExpr("*", "substring_index(stored, '/', depth) AS start")
+        matched = look_up(starts, known.where("start != true_start"), ["start"], spread_by="stored")
+        longest = first_rows(matched, ["stored"], [F.isnull("true_start"), -F.col("depth")])
+        return longest.selectExpr("coalesce(true_start || substr(stored, length(start) + 1), stored) AS path", "stored")

@@ -32,7 +32,9 @@ def save_file_errors(files: DataFrame, report_dir: str, identity: Sequence[str]
     save_report(files.where("error IS NOT NULL").select(*identity, "error"), report_dir, "file_errors")
 
 
-def log_preview(title: str, rows: DataFrame, limit: int, level: int = logging.INFO) -> None:
-    """Show up to ``limit`` rows in the log."""
+def log_preview(title: str, rows: DataFrame, limit: int, level: int = logging.INFO) -> int:
+    """Show up to ``limit`` rows in the log, if there are any, and return their number."""
     sample = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
-    log.log(level, "%s:\n%s", title, sample.to_string(index=False, max_colwidth=120))
+    if len(sample):
+        log.log(level, "%s:\n%s", title, sample.to_string(index=False, max_colwidth=120))
+    return len(sample)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence, Set
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -17,21 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location
-from indexmill.runtime import small_frame
+from indexmill.operators.groups import MAX_BROADCAST_KEYS, may_match
+from indexmill.runtime import small_frame, write_and_count
 
 _UNSPLIT = "all"
-# Keys are broadcast as 8-byte digests, so this many take 16 MB.
-_MAX_BROADCAST_KEYS = 2_000_000
+# So many appended folders of one generation are merged into one of the next.
+_FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: column types, unique key, and the SQL for the period it is split by."""
+    """A stored table: column types, unique key, and how it is split into parts that are rewritten alone.
+
+    A part holds one ``period``, given as SQL, and one of ``buckets`` hash buckets of the first key column.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     period: str | None = None
+    buckets: int = 1
 
     @property
     def schema(self) -> str:
@@ -42,18 +47,39 @@ class Table:
         """SQL that selects the table's columns under their stored types."""
         return [f"CAST(`{name}` AS {sql_type})" for name, sql_type in self.columns.items()]
 
+    @property
+    def part(self) -> str | None:
+        """SQL for the name of a row's part; None if the table is not split."""
+        pieces = [self.period] if self.period else []
+        if self.buckets > 1:
+            pieces.append(f"pmod(xxhash64(`{self.key[0]}`), {self.buckets:d})")
+        return f"concat_ws('-', {', '.join(f'string({piece})' for piece in pieces)})" if pieces else None
+
 
 class TableStore:
     """The tables under ``location``, as last published. One job may write there at a time.
 
-    ``notes`` is a small dictionary that is published along with the tables.
+    ``notes`` is a small dictionary that is published along with the tables. With
+    ``keep_versions``, a folder that this very object wrote is removed again once it has been out
+    of use for so many versions. Nothing else is ever removed.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, keep_versions: int | None = None):
         self.spark = spark
         self.location = location
+        self.keep_versions = keep_versions
+        self.on_publish: Callable[[], None] | None = None
         self._in_transaction = False
-        self._read_latest_version()
+        self._last_used: dict[str, int] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published."""
+        names = [name for name in self._children("_versions") if name.endswith(".json")]
+        self._version = int(max(names, default="0").removesuffix(".json"))
+        state = json.loads(self._version_file(self._version).read_text()) if names else {}
+        self._tables = state.get("tables", {})
+        self.notes = state.get("notes", {})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -61,7 +87,7 @@ class TableStore:
         if self._in_transaction:
             yield
             return
-        before = self._describe()
+        before, version_before = self._describe(), self._version
         self._in_transaction = True
         try:
             yield
@@ -69,16 +95,20 @@ class TableStore:
                 self._version_file(self._version + 1).create_text(self._describe())
                 self._version += 1
         except BaseException:
-            self._read_latest_version()
+            self.refresh()
             raise
         finally:
             self._in_transaction = False
+        if self._version > version_before:
+            self._retire_own_folders()
+            if self.on_publish:
+                self.on_publish()
 
     def create(self, table: Table, initial_path: str | None = None) -> bool:
         """Create ``table`` if it is absent, and tell whether it was.
 
         The Parquet data at ``initial_path`` becomes its first content without being copied or
-        ever changed.
+        ever changed. The first update splits it into parts.
         """
         if self.exists(table):
             self._require_layout(table)
@@ -93,9 +123,16 @@ class TableStore:
         with self.transaction():
             self._tables.pop(table.name, None)
 
+    def clear(self, table: Table) -> None:
+        """Leave ``table`` without rows."""
+        self._set_parts(table, {})
+
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def has_data(self, table: Table) -> bool:
+        return bool(self._parts(table))
+
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
@@ -103,55 +140,62 @@ class TableStore:
         """The definition that a table was created with."""
         return Table(**self._entry(name)["definition"])
 
-    def read(self, table: Table, periods: Set[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only those of the given periods."""
-        parts = [path for period, path in self._parts(table).items() if periods is None or period in periods]
-        if not parts:
-            return small_frame(self.spark, [], table.schema)
-        paths = [path if ":" in path else f"{self.location}/{path}" for path in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def read(self, table: Table, parts: Set[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or only those of the given parts."""
+        return self._scan(table, [path for part, path in self._parts(table).items() if parts is None or part in parts])
 
     def prepare_update(
         self, table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, Set[str] | None]:
-        """The rows and periods to pass to ``replace`` for bringing ``incoming`` into ``table``.
+        """The rows and parts to pass to ``replace`` for bringing ``incoming`` into ``table``.
 
-        ``combine`` takes stored rows and returns them together with the incoming ones. Periods
+        ``combine`` takes stored rows and returns them together with the incoming ones. Parts
         without incoming rows are left alone. If few rows come in, it is given only the stored
-        rows that may share a key with them, and the rest are copied without a shuffle.
+        rows that may share a key with them, and the rest are just copied.
         """
         parts = self._parts(table)
-        if table.period is None or not parts or _UNSPLIT in parts:
+        if table.part is None or not parts or _UNSPLIT in parts:
             return combine(self.read(table)), None
-        # One row per period comes back, so the calendar bounds it.
-        sizes = dict(incoming.groupBy(F.expr(f"CAST({table.period} AS STRING)")).count().collect())
+        # One row per part comes back, so the calendar and the number of buckets bound it.
+        sizes = dict(incoming.groupBy(F.expr(table.part)).count().collect())
         stored = self.read(table, sizes.keys())
-        if sum(sizes.values()) > _MAX_BROADCAST_KEYS:
+        if sum(sizes.values()) > MAX_BROADCAST_KEYS:
             return combine(stored), sizes.keys()
-        digests = F.broadcast(incoming.select(F.xxhash64(*table.key).alias("_digest")))
-        same_digest = F.xxhash64(*table.key) == F.col("_digest")
-        combined = combine(stored.join(digests, same_digest, "left_semi"))
-        copied = stored.join(digests, same_digest, "left_anti")
+        keys = incoming.select(*table.key)
+        combined, copied = combine(may_match(stored, keys)), may_match(stored, keys, "left_anti")
         return copied.unionByName(combined, allowMissingColumns=True), sizes.keys()
 
-    def replace(self, table: Table, rows: DataFrame, periods: Set[str] | None = None) -> None:
-        """Make ``rows`` the content of ``table``, or only of the given periods."""
-        parts = {} if periods is None else self._parts(table)
-        untouched = {period: path for period, path in parts.items() if period not in periods}
-        self._set_parts(table, untouched | self._write(table, rows))
+    def replace(
+        self, table: Table, rows: DataFrame, parts: Set[str] | None = None, counted: Mapping | None = None
+    ) -> dict:
+        """Make ``rows`` the content of ``table``, or only of the given parts.
+
+        Returns how many of the rows meet each of the conditions in ``counted``.
+        """
+        before = {} if parts is None else self._parts(table)
+        written, counts = self._write(table, rows, counted or {})
+        self._set_parts(table, {part: path for part, path in before.items() if part not in parts} | written)
+        return counts
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that is not split by period."""
-        (folder,) = self._write(table, rows).values()
-        self._set_parts(table, {**self._parts(table), folder: folder})
+        """Add ``rows`` to a table that is not split. Folders are merged, so that their number stays logarithmic."""
+        folders, generation = dict(self._parts(table)), 0
+        while written := self._write(table, rows, {})[0]:
+            folders[f"{generation}:{written[_UNSPLIT]}"] = written[_UNSPLIT]
+            peers = [name for name in folders if name.startswith(f"{generation}:")]
+            if len(peers) < _FOLDERS_PER_MERGE:
+                break
+            rows, generation = self._scan(table, map(folders.pop, peers)), generation + 1
+        self._set_parts(table, folders)
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that only older versions or stopped jobs used. Removing them is up to the owner."""
-        used = {folder for table in self._tables.values() for folder in table["parts"].values()}
+        used = self._used_folders()
+        around_used = {folder.rpartition("/")[0] for folder in used}
         unused, pending = [], [f"{table}/{name}" for table in self._tables for name in self._children(table)]
         while pending:
             folder = pending.pop()
-            if any(other.startswith(f"{folder}/") for other in used):
+            if folder in around_used:
                 pending += [f"{folder}/{name}" for name in self._children(folder) if name[0] not in "_."]
             elif folder not in used:
                 unused.append(f"{self.location}/{folder}")
@@ -168,22 +212,52 @@ class TableStore:
 
     def _require_layout(self, table: Table) -> None:
         stored = self.table(table.name)
-        if (stored.schema, stored.period) != (table.schema, table.period):
+        if (stored.schema, stored.part) != (table.schema, table.part):
             raise ValueError(f"Table {table.name} exists with another layout: {stored}")
 
     def _set_parts(self, table: Table, parts: dict[str, str]) -> None:
         with self.transaction():
-            self._tables[table.name]["parts"] = parts
+            self._entry(table.name)["parts"] = parts
+
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        paths = [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
+        if not paths:
+            return small_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, counted: Mapping) -> tuple[dict[str, str], dict]:
+        """The new folder of each part that has rows, and the counts."""
         folder = f"{table.name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.selectExpr(*table.casts)
-        if table.period is None:
-            rows.write.parquet(f"{self.location}/{folder}")
-            return {_UNSPLIT: folder}
-        rows = rows.withColumn("stored_period", F.expr(table.period))
-        rows.write.partitionBy("stored_period").parquet(f"{self.location}/{folder}")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._children(folder) if "=" in name}
+        path, split_by = f"{self.location}/{folder}", ["stored_part"] if table.part else []
+        if table.part:
+            # One file per part, unless a part is too large for one task.
+            rows = rows.withColumn("stored_part", F.expr(table.part)).hint("rebalance", "stored_part")
+
+        def write(observed: DataFrame) -> None:
+            observed.selectExpr(*table.casts, *split_by).write.parquet(path, partitionBy=split_by or None)
+
+        _, counts = write_and_count(rows, {None: "true", **counted}, write)
+        if not counts.pop(None):
+            Location(self.spark, path).remove()
+            return {}, counts
+        parts = {name.partition("=")[2]: f"{folder}/{name}" for name in self._children(folder) if "=" in name}
+        parts = parts or {_UNSPLIT: folder}
+        self._last_used.update(dict.fromkeys(parts.values(), self._version + 1))
+        return parts, counts
+
+    def _retire_own_folders(self) -> None:
+        used = self._used_folders()
+        for folder, version in list(self._last_used.items()):
+            if folder in used:
+                self._last_used[folder] = self._version
+            elif self.keep_versions is None:
+                del self._last_used[folder]
+            elif self._version - version > self.keep_versions:
+                Location(self.spark, f"{self.location}/{folder}").remove()
+                del self._last_used[folder]
+
+    def _used_folders(self) -> set[str]:
+        return {folder for table in self._tables.values() for folder in table["parts"].values()}
 
     def _children(self, folder: str) -> list[str]:
         return Location(self.spark, f"{self.location}/{folder}").children()
@@ -191,12 +265,5 @@ class TableStore:
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/_versions/{version:010d}.json")
 
-    def _read_latest_version(self) -> None:
-        names = [name for name in self._children("_versions") if name.endswith(".json")]
-        self._version = int(max(names, default="0").removesuffix(".json"))
-        state = json.loads(self._version_file(self._version).read_text()) if names else {}
-        self._tables = state.get("tables", {})
-        self.notes = state.get("notes", {})
-
     def _describe(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)

@@ -1,9 +1,9 @@
-"""The two-table warehouse: entities, and their measurements by date."""
+"""The two-table warehouse: entities, and their measurements by date. Batch loads and streams share it."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.values import any_of
 from indexmill.operators.merge import entity_rows, measurement_rows, merge, require_columns
-from indexmill.runtime import in_parallel, write_and_count
+from indexmill.runtime import in_parallel
 from indexmill.settings import INDEX_STAR, StarLayout
 from indexmill.sinks.reports import log_preview
 from indexmill.sinks.store import Table, TableStore
@@ -21,6 +21,15 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 # The ledger of incremental loads: the files whose rows are in the warehouse.
 LOADED_FILES = Table("loaded_files", {"path": "string"})
+# The same for a watched folder, in which a file that changes is loaded again.
+WATCHED_FILES = Table("watched_files", {"path": "string", "landed_at": "timestamp_ntz"})
+# The key of the store's notes under which streams keep their progress.
+STREAM_NOTES = "streams"
+
+# Both tables say which delivery a streamed row came from, so that a straggler can't undo a
+# correction. The column is null for all other rows, and readers do not see it.
+ORIGIN = "_origin"
+ORIGIN_TYPE = "struct<date: date, delivered_at: timestamp_ntz, source_file: string, row_no: bigint>"
 
 _PERIODS = {"year": "year(`{0}`)", "month": "year(`{0}`) * 100 + month(`{0}`)"}
 
@@ -48,19 +57,20 @@ class Warehouse:
         self.store = TableStore(spark, location)
         self.entity_table, self.measurement_table = star_tables(layout)
 
-    def create_tables(self, *, recreate: bool = False, initial: Mapping[str, str] | None = None) -> list[str]:
+    def create_tables(self, *, recreate: bool = False) -> list[str]:
         """Create the tables that are absent and return their names.
 
-        ``recreate`` first drops existing tables, and with them the ledger of loaded files.
-        ``initial`` maps table names to Parquet data that a new table starts with.
+        ``recreate`` first drops existing tables, and with them all memory of what was loaded or
+        streamed.
         """
         tables = (self.entity_table, self.measurement_table)
         with self.store.transaction():
             if recreate:
                 log.warning("Recreating the tables in %s: their data will be lost", self.store.location)
-                for table in (*tables, LOADED_FILES):
+                for table in (*tables, LOADED_FILES, WATCHED_FILES):
                     self.store.drop(table)
-            created = [t.name for t in tables if self.store.create(t, (initial or {}).get(t.name))]
+                self.store.notes.pop(STREAM_NOTES, None)
+            created = [table.name for table in tables if self.store.create(table)]
         log.info("Tables created in %s: %s", self.store.location, ", ".join(created) or "none")
         return created
 
@@ -84,8 +94,8 @@ class Warehouse:
         with self.store.transaction():
             entity_counts, measurement_counts, orphans = in_parallel(
                 self.store.spark,
-                lambda: self._merge_into(self.entity_table, entities),
-                lambda: self._merge_into(self.measurement_table, measurements),
+                lambda: self.merge_into(self.entity_table, entities),
+                lambda: self.merge_into(self.measurement_table, measurements),
                 lambda: measurements.select(identity).distinct().join(known, identity, "left_anti").take(1),
             )
             if orphans:
@@ -94,11 +104,33 @@ class Warehouse:
         log.info("Loaded %d new and %d updated entities, %d new and %d updated measurements", *counts)
         return counts
 
+    def merge_into(self, table: Table, incoming: DataFrame) -> tuple[int, int]:
+        """Upsert one table alone, checking its keys on the way, and count the new and the updated rows."""
+        values = [F.any_value(name).alias(name) for name in table.columns if name not in (*table.key, ORIGIN)]
+        # The join needs this shuffle anyway, and a much repeated key reaches it as a few rows.
+        counted = incoming.groupBy(*table.key).agg(F.expr("count(*) AS _copies"), *values)
+        counted = counted.withColumn(ORIGIN, F.expr(f"CAST(NULL AS {ORIGIN_TYPE})"))
+        merged, parts = self.store.prepare_update(
+            table, incoming, lambda stored: merge(stored, counted, table.key, self.layout.tolerance)
+        )
+        changes = {action: f"action = '{action}'" for action in ("inserted", "updated")}
+        faults = {"repeated": "_copies > 1", "null": any_of(map(F.isnull, table.key))}
+        with self.store.transaction():
+            counts = self.store.replace(table, merged, parts, changes | faults)
+            for fault in faults:
+                if counts[fault]:
+                    raise IntegrityError(f"The load has {counts[fault]} {fault} keys for table {table.name}")
+        return counts["inserted"], counts["updated"]
+
     def entities(self) -> DataFrame:
-        return self.store.read(self.entity_table)
+        return self.store.read(self.entity_table).drop(ORIGIN)
 
     def measurements(self) -> DataFrame:
-        return self.store.read(self.measurement_table)
+        return self.store.read(self.measurement_table).drop(ORIGIN)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Both tables by their configured names."""
+        return {self.layout.entity_table: self.entities(), self.layout.measurement_table: self.measurements()}
 
     def described_measurements(self) -> DataFrame:
         """Every measurement with the columns of its entity."""
@@ -106,6 +138,16 @@ class Warehouse:
         joined = self.measurements().join(self.entities(), layout.id_column, "left")
         return joined.select(layout.date_column, layout.id_column, *layout.entity_columns, *layout.measurement_columns)
 
+    def register_views(self) -> None:
+        """Let the session's SQL use both tables by name. The names follow every change made through this object."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(f"`{name}`")
+        self.store.on_publish = self.register_views
+
+    def preview(self, limit: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
+        """Up to ``limit`` rows of each table, by its name."""
+        return {name: rows.limit(limit) for name, rows in self.tables().items()}
+
     def report(self) -> Row:
         """Log a few rows of each table and the tables' statistics, and return the statistics."""
         entities, measurements = self.entities(), self.measurements()
@@ -117,32 +159,22 @@ class Warehouse:
         log.info("The warehouse holds %d entities and %d measurements, from %s to %s", *stats)
         return stats
 
-    def _merge_into(self, table: Table, incoming: DataFrame) -> tuple[int, int]:
-        """Write the merged table, counting its changes and checking its keys on the way."""
-        values = [F.any_value(name).alias(name) for name in table.columns if name not in table.key]
-        # The join needs this shuffle anyway, and a much repeated key reaches it as a few rows.
-        counted = incoming.groupBy(*table.key).agg(F.expr("count(*) AS _copies"), *values)
-        merged, periods = self.store.prepare_update(
-            table, incoming, lambda stored: merge(stored, counted, table.key, self.layout.tolerance)
-        )
-        changes = {action: f"action = '{action}'" for action in ("inserted", "updated")}
-        faults = {"repeated": "_copies > 1", "null": any_of(map(F.isnull, table.key))}
-        _, counts = write_and_count(merged, changes | faults, lambda rows: self.store.replace(table, rows, periods))
-        for fault in faults:
-            if counts[fault]:
-                raise IntegrityError(f"The load has {counts[fault]} {fault} keys for table {table.name}")
-        return counts["inserted"], counts["updated"]
-
 
 def star_tables(layout: StarLayout) -> tuple[Table, Table]:
     """The entity table and the measurement table of a layout."""
     identity, date = layout.id_column, layout.date_column
-    entities = Table(layout.entity_table, {identity: "string", **layout.entity_columns}, key=(identity,))
+    entities = Table(
+        layout.entity_table,
+        {identity: "string", **layout.entity_columns, ORIGIN: ORIGIN_TYPE},
+        key=(identity,),
+        buckets=layout.entity_buckets,
+    )
     measurements = Table(
         layout.measurement_table,
-        {date: "date", identity: "string", **layout.measurement_columns},
+        {date: "date", identity: "string", **layout.measurement_columns, ORIGIN: ORIGIN_TYPE},
         key=(identity, date),
         period=_PERIODS[layout.stored_by].format(date),
+        buckets=layout.measurement_buckets,
     )
     return entities, measurements
 
@@ -158,9 +190,7 @@ def table_stats(entities: DataFrame, measurements: DataFrame, layout: StarLayout
     )
 
 
-def preview_tables(
-    entities: DataFrame, measurements: DataFrame, layout: StarLayout, limit: int = PREVIEW_ROWS
-) -> None:
+def preview_tables(entities: DataFrame, measurements: DataFrame, layout: StarLayout, limit: int = PREVIEW_ROWS) -> None:
     """Show up to ``limit`` rows of each table in the log."""
     log_preview(f"Table {layout.entity_table}", entities, limit)
     log_preview(f"Table {layout.measurement_table}", measurements, limit)

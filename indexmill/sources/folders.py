@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexmill.filesystem import Location, task_storage
 from indexmill.functions.arrow import expand_values
-from indexmill.sources.tables import file_stream
 from indexmill.sources.tabular import has_extension
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY = "struct<path: string, landed_at: timestamp_ntz>"
 _DEALT_LEVELS = 2
 
@@ -71,14 +69,3 @@ def read_listed(listing: DataFrame, folder: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
     """``path``, ``landed_at`` and ``content`` of the files with these extensions, at any depth."""
     return read_listed(list_folder(spark, folder).where(has_extension(extensions)), folder)
-
-
-def stream_folder(spark: SparkSession, folder: str, extensions: Sequence[str], batch_bytes: int) -> DataFrame:
-    """``read_folder`` as a stream, with absolute paths.
-
-    This does use Spark's source, so a file can be uploaded under a name that starts with ``_``
-    or ``.`` and is read once it has been renamed.
-    """
-    files = file_stream(spark, _BINARY_FILE, batch_bytes).load(folder, "binaryFile", recursiveFileLookup=True)
-    files = files.where(has_extension(extensions))
-    return files.selectExpr("path", "convert_timezone('UTC', modificationTime) AS landed_at", "content")

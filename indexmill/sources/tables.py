@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from indexmill.settings import INDEX_STAR
@@ -25,6 +24,8 @@ SCHEMAS = {
         "row_id bigint, batch_no int, item_id string, date string, name string, "
         "category string, price double, quantity bigint"
     ),
+    "restored_items": "row_id bigint, item_id string, item_desc string",
+    "restored_indices": "row_id bigint, date date, item_id string, item_index float",
 }
 _WAREHOUSE_TABLES = {"stored_items": INDEX_STAR.entity_table, "stored_indices": INDEX_STAR.measurement_table}
 
@@ -65,12 +66,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: i
     """An input table as a stream of its Parquet files, about ``batch_bytes`` at a time."""
     # As a pattern, the path may match a single file as well as a folder.
     pattern = table_path(tables_dir, "{" + name + "}")
-    return _standard_names(file_stream(spark, SCHEMAS[name], batch_bytes).parquet(pattern))
-
-
-def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
-    """A reader for files of any age; by default Spark passes over those a week older than the newest."""
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+    # By default Spark passes over files that are a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+    return _standard_names(reader.parquet(pattern))
 
 
 def _standard_names(table: DataFrame) -> DataFrame:

@@ -2,54 +2,98 @@
 
 from __future__ import annotations
 
+import json
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indexmill.filesystem import Location
+from indexmill.functions.dates import latest_first
 from indexmill.operators.groups import first_rows
 from indexmill.operators.merge import merge
-from indexmill.runtime import consume
+from indexmill.runtime import consume, in_parallel
 from indexmill.settings import StreamSettings
 from indexmill.sinks.store import Table, TableStore
+from indexmill.sinks.warehouse import ORIGIN, ORIGIN_TYPE, STREAM_NOTES, Warehouse
 
 _SETTINGS_LOCK = threading.Lock()
 
 
+class LostProgressError(RuntimeError):
+    """A stream's progress folder is not the one that its tables were written with."""
+
+
 def apply_batches(
+    name: str,
     stream: DataFrame,
     store: TableStore,
     apply: Callable[[DataFrame], None],
     streaming: StreamSettings,
     state_partitions: int | None = None,
 ) -> None:
-    """Have ``apply`` change the store once for each batch of new or updated rows.
+    """Have ``apply`` change the store once for each batch of new or updated rows of the stream ``name``.
 
-    The batch's number is published together with its changes, so a batch that Spark repeats
-    after a stop is recognised and changes nothing. An aggregating stream splits its state into
-    ``state_partitions``; Spark keeps that number for as long as the stream's progress exists.
+    The batch's number and its query's id are published together with its changes. So a batch that
+    Spark repeats after a stop changes nothing, and progress that was lost or is out of step with
+    the tables raises ``LostProgressError`` instead of passing over rows. An aggregating stream
+    splits its state into ``state_partitions``, for as long as its progress exists.
     """
+    with store.transaction():
+        fresh = {"progress": f"_progress/{name}-{uuid.uuid4().hex[:8]}", "query_id": None, "last_batch": -1}
+        noted = store.notes.setdefault(STREAM_NOTES, {}).setdefault(name, fresh)
+    progress = f"{store.location}/{noted['progress']}"
+    lost = LostProgressError(f"{progress} does not match the tables; restore it, or stream into recreated tables")
+    if noted["query_id"] not in (None, _query_id(store.spark, progress)):
+        raise lost
+    store.keep_versions = streaming.keep_versions
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= store.notes.get("last_batch", -1):
+        # A batch job may have loaded the tables since the last batch.
+        store.refresh()
+        last = store.notes.get(STREAM_NOTES, {}).get(name)
+        if not last or last["progress"] != noted["progress"] or batch_no - last["last_batch"] not in (0, 1):
+            raise lost
+        if batch_no == last["last_batch"]:
             # An aggregating stream updates its state only when the batch is read.
             consume(batch)
             return
         with store.transaction():
             apply(batch)
-            store.notes["last_batch"] = batch_no
+            last.update(query_id=_query_id(store.spark, progress), last_batch=batch_no)
 
     trigger = {"processingTime": streaming.interval} if streaming.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _shuffle_partitions(store.spark, state_partitions) if state_partitions else nullcontext():
-        query = writer.option("checkpointLocation", f"{store.location}/_progress").start()
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def keep_latest_deliveries(warehouse: Warehouse, measurements: DataFrame, origin: Sequence[str]) -> None:
+    """Bring streamed ``measurements`` into those of the warehouse's two tables that exist.
+
+    ``origin`` is the SQL for a row's time of delivery, its file and its number. The latest
+    delivery wins, then the first file and row, and any streamed row wins over one that was not
+    streamed. An item takes its description from the winner of its latest date.
+    """
+    store = warehouse.store
+    rows = measurements.withColumn(ORIGIN, F.expr(f"CAST(struct(date, {', '.join(origin)}) AS {ORIGIN_TYPE})"))
+    source = F.col(ORIGIN)
+    by_delivery = [latest_first(source.delivered_at), source.source_file, source.row_no]
+    updates = [partial(keep_first, store, warehouse.measurement_table, rows, by_delivery)]
+    if store.exists(warehouse.entity_table):
+        by_date = [latest_first(source.date), *by_delivery]
+        updates.append(partial(keep_first, store, warehouse.entity_table, rows, by_date))
+    in_parallel(store.spark, *updates)
+
+
 def keep_first(
     store: TableStore, table: Table, incoming: DataFrame, order: Sequence[Column | str], **totals: str
 ) -> None:
@@ -58,15 +102,25 @@ def keep_first(
     The table stores the columns of ``order``, so a row that arrives late still meets its rival.
     """
     incoming = incoming.select(*table.columns)
-    rows, periods = store.prepare_update(
+    rows, parts = store.prepare_update(
         table, incoming, lambda stored: first_rows(stored.union(incoming), table.key, order, **totals)
     )
-    store.replace(table, rows, periods)
+    store.replace(table, rows, parts)
+
+
+def replace_by_key(store: TableStore, table: Table, changed: DataFrame) -> None:
+    """Insert or replace the ``changed`` rows of an aggregating stream, which are computed only once."""
+    changed = changed.persist()
+    try:
+        rows, parts = store.prepare_update(table, changed, lambda stored: merge(stored, changed, table.key, 0))
+        store.replace(table, rows, parts)
+    finally:
+        changed.unpersist()
 
 
-def replace_by_key(store: TableStore, table: Table, incoming: DataFrame) -> None:
-    """Insert or replace ``incoming``, which has one row per key and is read only once."""
-    store.replace(table, merge(store.read(table), incoming, table.key, tolerance=0))
+def _query_id(spark: SparkSession, progress: str) -> str | None:
+    metadata = Location(spark, f"{progress}/metadata")
+    return json.loads(metadata.read_text())["id"] if metadata.exists() else None
 
 
 @contextmanager

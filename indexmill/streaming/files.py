@@ -1,32 +1,35 @@
-"""The stream over landed files."""
+"""The streams over landed files. They write the warehouse that batch loads use."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexmill.functions.dates import latest_first
-from indexmill.operators.validation import MEASUREMENT_KEY, first_reason, valid_measurements
+from indexmill.operators.validation import first_reason, valid_measurements
+from indexmill.plans.loading import open_warehouse
 from indexmill.runtime import OutputFolders, in_parallel
-from indexmill.settings import CATCH_UP, INDEX_FILES, STANDARD_RULES, FileLayout, Rule, StreamSettings
-from indexmill.sinks.store import Table, TableStore
-from indexmill.sources.folders import stream_folder
-from indexmill.sources.tables import spread_documents, stream_table, table_path
+from indexmill.settings import (
+    CATCH_UP,
+    INDEX_FILES,
+    INDEX_STAR,
+    STANDARD_RULES,
+    FileLayout,
+    Rule,
+    StarLayout,
+    StreamSettings,
+)
+from indexmill.sinks.store import Table
+from indexmill.sinks.warehouse import WATCHED_FILES, Warehouse
+from indexmill.sources.folders import list_folder, read_listed
+from indexmill.sources.tables import spread_documents, stream_table
 from indexmill.sources.tabular import READING_ORDER, data_rows, has_extension, is_large, parse_files
-from indexmill.streaming.batches import apply_batches, keep_first
-
-# Both tables remember where each row came from; rows stored before the stream have nulls there.
-_ORIGIN = {"landed_at": "timestamp_ntz", "source_file": "string", "row_no": "bigint"}
+from indexmill.streaming.batches import apply_batches, keep_latest_deliveries
 
-ITEMS = Table("items", {"item_id": "string", "item_desc": "string", "date": "date", **_ORIGIN}, key=("item_id",))
-INDICES = Table(
-    "indices",
-    {"date": "date", "item_id": "string", "item_index": "float", **_ORIGIN},
-    key=MEASUREMENT_KEY,
-    period="year(date)",
-)
 FILE_ERRORS = Table("file_errors", {"path": "string", "landed_at": "timestamp_ntz", "error": "string"})
+# The files that the latest look at a watched folder found.
+_ARRIVED_FILES = Table("arrived_files", WATCHED_FILES.columns)
 
 
 def stream_file_load(
@@ -36,17 +39,19 @@ def stream_file_load(
     file_layout: FileLayout = INDEX_FILES,
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
     """Keep both tables current as files land, letting corrections overrule what came before.
 
     Of the valid rows for a month and item, that of the file that landed last wins. Failed files and
     invalid rows go to tables of their own. Returns the index table with descriptions.
     """
-    store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/file_load")
-    store.create(ITEMS, table_path(tables_dir, "stored_items"))
-    store.create(INDICES, table_path(tables_dir, "stored_indices"))
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout)
     files = stream_table(spark, tables_dir, "landed_files", streaming.batch_bytes)
-    return _load_arriving_files(files, store, file_layout, rules, streaming)
+    load = partial(_load_files, warehouse, file_layout, rules)
+    data_files = files.where(has_extension(file_layout.extensions))
+    apply_batches("file_load", data_files, warehouse.store, lambda batch: load(spread_documents(batch)), streaming)
+    return warehouse.described_measurements()
 
 
 def watch_folder(
@@ -56,48 +61,54 @@ def watch_folder(
     file_layout: FileLayout = INDEX_FILES,
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
-    """Clean and upsert the real files that appear under ``data_dir``, as a stream.
+    """Clean and upsert the real files that appear or change under ``data_dir``, as a stream.
 
-    The tables start empty, and of two files the one modified later wins. Returns the index table
-    with descriptions.
+    Of two files the one modified later wins. Returns the index table with descriptions. Spark's
+    file source would pass over names that start with ``_`` or ``.``, so at each tick the
+    executors list the folder, and all that a ledger lacks is one batch.
     """
-    store = TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/folder_load")
-    files = stream_folder(spark, data_dir, file_layout.extensions, streaming.batch_bytes)
-    return _load_arriving_files(files, store, file_layout, rules, streaming)
+    warehouse = Warehouse(spark, OutputFolders.under(spark, output_dir).warehouse, star_layout)
+    store = warehouse.store
+    with store.transaction():
+        warehouse.create_tables()
+        store.create(WATCHED_FILES)
+        store.create(_ARRIVED_FILES)
 
+    def look(tick: DataFrame) -> None:
+        listing = list_folder(spark, data_dir).where(has_extension(file_layout.extensions))
+        store.replace(_ARRIVED_FILES, listing.join(store.read(WATCHED_FILES), listing.columns, "left_anti"))
+        if store.has_data(_ARRIVED_FILES):
+            _load_files(warehouse, file_layout, rules, read_listed(store.read(_ARRIVED_FILES), data_dir))
+            store.append(WATCHED_FILES, store.read(_ARRIVED_FILES))
 
-def _load_arriving_files(
-    files: DataFrame, store: TableStore, file_layout: FileLayout, rules: Sequence[Rule], streaming: StreamSettings
-) -> DataFrame:
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    apply_batches("folder_load", ticks, store, look, streaming)
+    return warehouse.described_measurements()
+
+
+def _load_files(warehouse: Warehouse, file_layout: FileLayout, rules: Sequence[Rule], files: DataFrame) -> None:
+    store = warehouse.store
+    origin = {"landed_at": "timestamp_ntz", "source_file": "string", "row_no": "bigint"}
     cells = {field.name: field.type for field in file_layout.fields}
-    rejected_rows = Table("rejected_rows", {**_ORIGIN, **cells, "reason": "string"})
-    with store.transaction():
-        for table in (ITEMS, INDICES, FILE_ERRORS, rejected_rows):
-            store.create(table)
-    latest_file = [latest_first("landed_at"), *READING_ORDER]
-
-    def load(batch: DataFrame) -> None:
-        batch = batch.where(has_extension(file_layout.extensions))
-        in_pieces = not batch.where(is_large()).isEmpty()
-        # A cache, unlike a staged table, leaves nothing behind in a stream that runs for months.
-        records = parse_files(spread_documents(batch), file_layout, in_pieces=in_pieces).persist()
-        valid = valid_measurements(data_rows(records), rules)
-        rejected = data_rows(records).withColumn("reason", first_reason(rules)).where("reason IS NOT NULL")
-        try:
-            store.append(FILE_ERRORS, records.where("error IS NOT NULL"))
-            in_parallel(
-                store.spark,
-                lambda: keep_first(store, INDICES, valid, latest_file),
-                lambda: keep_first(store, ITEMS, valid, [latest_first("date"), *latest_file]),
-                lambda: store.append(rejected_rows, rejected),
-            )
-        finally:
-            records.unpersist()
-
-    apply_batches(files, store, load, streaming)
-    described = store.read(INDICES).join(store.read(ITEMS).select("item_id", "item_desc"), "item_id", "left")
-    return described.select("date", "item_id", "item_desc", "item_index")
+    rejected_rows = Table("rejected_file_rows", {**origin, **cells, "reason": "string"})
+    store.create(FILE_ERRORS)
+    store.create(rejected_rows)
+
+    # A cache, unlike a staged table, leaves nothing behind in a stream that runs for months.
+    records = parse_files(files, file_layout, in_pieces=not files.where(is_large()).isEmpty()).persist()
+    valid = valid_measurements(data_rows(records), rules)
+    rejected = data_rows(records).withColumn("reason", first_reason(rules)).where("reason IS NOT NULL")
+    try:
+        store.append(FILE_ERRORS, records.where("error IS NOT NULL"))
+        in_parallel(
+            store.spark,
+            lambda: keep_latest_deliveries(warehouse, valid, ["landed_at", *READING_ORDER]),
+            lambda: store.append(rejected_rows, rejected),
+        )
+    finally:
+        records.unpersist()
 
 
 JOBS = (stream_file_load, watch_folder)

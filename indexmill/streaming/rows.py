@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexmill.functions.dates import is_one_of_dates, latest_first, month_start, month_text
+from indexmill.functions.dates import is_one_of_dates, month_start, month_text
 from indexmill.functions.values import beyond_tolerance
 from indexmill.operators.groups import first_rows, look_up
 from indexmill.operators.validation import MEASUREMENT_KEY, first_reason, valid_measurements, valid_rows
+from indexmill.plans.cleaning import clean_rows
+from indexmill.plans.loading import open_warehouse
 from indexmill.runtime import OutputFolders, in_parallel
-from indexmill.settings import CATCH_UP, DEFAULT_TOLERANCE, STANDARD_RULES, Rule, StreamSettings
+from indexmill.settings import (
+    CATCH_UP,
+    DEFAULT_TOLERANCE,
+    INDEX_STAR,
+    STANDARD_RULES,
+    CleanSettings,
+    Rule,
+    StarLayout,
+    StreamSettings,
+)
 from indexmill.sinks.store import Table, TableStore
-from indexmill.sources.tables import read_table, stream_table, table_path
-from indexmill.streaming.batches import apply_batches, keep_first, replace_by_key
+from indexmill.sinks.warehouse import ORIGIN, STREAM_NOTES, Warehouse
+from indexmill.sources.tables import read_table, stream_table
+from indexmill.streaming.batches import apply_batches, keep_first, keep_latest_deliveries, replace_by_key
 
-CURRENT_INDICES = Table(
-    "indices",
-    {"date": "date", "item_id": "string", "item_index": "float", "received_at": "timestamp_ntz", "row_id": "bigint"},
-    key=MEASUREMENT_KEY,
-    period="year(date)",
-)
 REJECTED_ROWS = Table(
     "rejected_rows",
     {
@@ -49,7 +56,7 @@ FIRST_RELEASES = Table(
         "repeats": "bigint",
     },
     key=MEASUREMENT_KEY,
-    period="left(date, 4)",
+    period="left(date, 7)",
 )
 DAILY_COUNTS = Table("daily_counts", {"day": "date", "outcome": "string", "n": "bigint"}, key=("day", "outcome"))
 ALERTS = Table(
@@ -83,28 +90,49 @@ def stream_index_upsert(
     output_dir: str | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
+    star_layout: StarLayout = INDEX_STAR,
 ) -> DataFrame:
-    """Keep the index table current as rows arrive, without letting a straggler undo a correction.
+    """Keep the warehouse's index table current as rows arrive, without letting a straggler undo a correction.
 
     Of the valid rows for a month and item, the one received last wins. Invalid rows go to a table
-    of their own. Returns the index table; ``received_at`` is null for rows stored before.
+    of their own. If the warehouse has an item table, that is kept current too. Returns the index
+    table; ``received_at`` is null for rows that were not streamed.
     """
-    store = _open_store(spark, output_dir, "index_upsert")
-    store.create(CURRENT_INDICES, table_path(tables_dir, "stored_indices"))
-    store.create(REJECTED_ROWS)
+    warehouse = open_warehouse(spark, tables_dir, output_dir, star_layout, only="stored_indices")
     rows = stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes)
-    rows = rows.withColumns({"reason": first_reason(rules), "date": month_start("index_date")})
-    latest_delivery = [latest_first("received_at"), "row_id"]
+    _upsert_arriving_rows("index_upsert", rows, warehouse, rules, streaming)
+    indices = warehouse.store.read(warehouse.measurement_table)
+    return indices.withColumn("received_at", F.col(ORIGIN).delivered_at).drop(ORIGIN)
 
-    def upsert(batch: DataFrame) -> None:
-        in_parallel(
-            spark,
-            lambda: keep_first(store, CURRENT_INDICES, batch.where("reason IS NULL"), latest_delivery),
-            lambda: store.append(REJECTED_ROWS, batch.where("reason IS NOT NULL")),
-        )
 
-    apply_batches(rows, store, upsert, streaming)
-    return store.read(CURRENT_INDICES).drop("row_id")
+def backfill_then_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    hand_over: str = "2021-01-01",
+    rules: Sequence[Rule] = STANDARD_RULES,
+    streaming: StreamSettings = CATCH_UP,
+    star_layout: StarLayout = INDEX_STAR,
+) -> DataFrame:
+    """Load the rows received before ``hand_over`` in one batch, and stream the others into the same tables.
+
+    A streamed row replaces any stored or backfilled value. The backfill is published together with
+    a note that it is done, so a restart goes straight to the stream. Its rejected rows are saved
+    as a report, and those of the stream in a table. Returns the index table with descriptions.
+    """
+    folders = OutputFolders.under(spark, output_dir)
+    warehouse = open_warehouse(spark, tables_dir, folders.root, star_layout)
+    is_history = F.col("received_at") < F.lit(hand_over).cast("timestamp_ntz")
+    with warehouse.store.transaction():
+        notes = warehouse.store.notes.setdefault(STREAM_NOTES, {})
+        if "backfilled_until" not in notes:
+            history = read_table(spark, tables_dir, "index_rows").where(is_history)
+            warehouse.load(clean_rows(history, ["row_id"], folders.reports, CleanSettings(rules)).kept())
+        if notes.setdefault("backfilled_until", str(hand_over)) != str(hand_over):
+            raise ValueError(f"This warehouse was handed over at {notes['backfilled_until']}")
+    rows = stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes).where(~is_history)
+    _upsert_arriving_rows("after_backfill", rows, warehouse, rules, streaming)
+    return warehouse.described_measurements()
 
 
 def stream_deduplicate(
@@ -113,22 +141,24 @@ def stream_deduplicate(
     output_dir: str | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
+    buckets: int = INDEX_STAR.measurement_buckets,
 ) -> DataFrame:
     """Keep each measurement as first released, however often and however late it is sent again.
 
     One row per month and item, with its number of ``repeats``. No key may ever be forgotten, so the
     table itself is the memory of seen keys; Spark's state store would hold a second copy of it.
+    It is stored by month and ``buckets`` of items.
     """
-    store = _open_store(spark, output_dir, "deduplicate")
-    store.create(FIRST_RELEASES)
+    store, table = _open_store(spark, output_dir, "deduplicate"), replace(FIRST_RELEASES, buckets=buckets)
+    store.create(table)
     rows = valid_rows(stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes), rules)
-    rows = rows.withColumns({"date": month_text("index_date"), "repeats": F.lit(0)}).select(*FIRST_RELEASES.columns)
+    rows = rows.withColumns({"date": month_text("index_date"), "repeats": F.lit(0)}).select(*table.columns)
 
     def deduplicate(batch: DataFrame) -> None:
-        keep_first(store, FIRST_RELEASES, batch, ["received_at", "row_id"], repeats="sum(repeats + 1) - 1")
+        keep_first(store, table, batch, ["received_at", "row_id"], repeats="sum(repeats + 1) - 1")
 
-    apply_batches(rows, store, deduplicate, streaming)
-    return store.read(FIRST_RELEASES)
+    apply_batches("deduplicate", rows, store, deduplicate, streaming)
+    return store.read(table)
 
 
 def stream_problem_counts(
@@ -149,7 +179,7 @@ def stream_problem_counts(
     rows = stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes)
     counts = rows.groupBy(F.expr("date(received_at) AS day"), outcome.alias("outcome")).agg(F.expr("count(*) AS n"))
     # The state is a few rows per day, however many rows arrive.
-    apply_batches(counts, store, partial(replace_by_key, store, DAILY_COUNTS), streaming, state_partitions=4)
+    apply_batches("counts", counts, store, partial(replace_by_key, store, DAILY_COUNTS), streaming, state_partitions=4)
     return store.read(DAILY_COUNTS)
 
 
@@ -177,7 +207,7 @@ def stream_revision_alerts(
         pairs = look_up(batch, stored.where(is_one_of_dates("date", months)), MEASUREMENT_KEY, spread_by="row_id")
         store.append(ALERTS, pairs.where(beyond_tolerance("stored_index", "new_index", tolerance)))
 
-    apply_batches(rows, store, alert, streaming)
+    apply_batches("revision_alerts", rows, store, alert, streaming)
     return store.read(ALERTS)
 
 
@@ -188,15 +218,16 @@ def stream_new_items(
     rules: Sequence[Rule] = STANDARD_RULES,
     streaming: StreamSettings = CATCH_UP,
     state_partitions: int = 0,
+    buckets: int = INDEX_STAR.entity_buckets,
 ) -> DataFrame:
     """Tell the keepers of the item table about unknown ids as soon as they turn up.
 
     One row per such id, with its first delivery and its number of valid rows. Rows are first
     reduced to one state per item, so a catch-all id reaches the join as one row. The state is split
-    into ``state_partitions``, by default one per core.
+    into ``state_partitions``, by default one per core, and the table into ``buckets``.
     """
-    store = _open_store(spark, output_dir, "new_items")
-    store.create(NEW_ITEMS)
+    store, table = _open_store(spark, output_dir, "new_items"), replace(NEW_ITEMS, buckets=buckets)
+    store.create(table)
     known = read_table(spark, tables_dir, "stored_items")
     rows = valid_rows(stream_table(spark, tables_dir, "index_rows", streaming.batch_bytes), rules)
     items = first_rows(
@@ -208,14 +239,39 @@ def stream_new_items(
     )
 
     def record(changed: DataFrame) -> None:
-        replace_by_key(store, NEW_ITEMS, changed.join(known, "item_id", "left_anti"))
+        replace_by_key(store, table, changed.join(known, "item_id", "left_anti"))
 
-    apply_batches(items, store, record, streaming, state_partitions or spark.sparkContext.defaultParallelism)
-    return store.read(NEW_ITEMS)
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    apply_batches("new_items", items, store, record, streaming, state_partitions)
+    return store.read(table)
+
+
+def _upsert_arriving_rows(
+    name: str, rows: DataFrame, warehouse: Warehouse, rules: Sequence[Rule], streaming: StreamSettings
+) -> None:
+    store = warehouse.store
+    store.create(REJECTED_ROWS)
+
+    def upsert(batch: DataFrame) -> None:
+        in_parallel(
+            store.spark,
+            lambda: keep_latest_deliveries(warehouse, batch.where("reason IS NULL"), ["received_at", "NULL", "row_id"]),
+            lambda: store.append(REJECTED_ROWS, batch.where("reason IS NOT NULL")),
+        )
+
+    checked = rows.withColumns({"reason": first_reason(rules), "date": month_start("index_date")})
+    apply_batches(name, checked, store, upsert, streaming)
 
 
 def _open_store(spark: SparkSession, output_dir: str | None, stream_name: str) -> TableStore:
     return TableStore(spark, f"{OutputFolders.under(spark, output_dir).streams}/{stream_name}")
 
 
-JOBS = (stream_index_upsert, stream_deduplicate, stream_problem_counts, stream_revision_alerts, stream_new_items)
+JOBS = (
+    stream_index_upsert,
+    backfill_then_stream,
+    stream_deduplicate,
+    stream_problem_counts,
+    stream_revision_alerts,
+    stream_new_items,
+)

@@ -9,6 +9,20 @@ STREAM_INDEX_UPSERT = f"""{WITH_BATCH}, winners AS (
 SELECT * FROM winners UNION ALL SELECT *, NULL FROM stored_indices ANTI JOIN winners USING (date, item_id)
 """
 
+BACKFILL_THEN_STREAM = f"""{WITH_BATCH}, loaded AS (
+    SELECT date, item_id, item_desc, item_index::FLOAT AS item_index, 1 + (received_at >= '2021-01-01')::INT AS step
+    FROM valid
+    QUALIFY rank() OVER (PARTITION BY date, item_id, step ORDER BY if(step = 2, received_at, NULL) DESC, row_id) = 1
+), items AS (
+    SELECT item_id, first(item_desc ORDER BY step DESC, date DESC) AS item_desc
+    FROM (SELECT * FROM loaded UNION ALL BY NAME SELECT *, 0 AS step FROM stored_items) GROUP BY item_id
+), indices AS (
+    SELECT date, item_id, first(item_index ORDER BY step DESC) AS item_index
+    FROM (SELECT * FROM loaded UNION ALL BY NAME SELECT *, 0 AS step FROM stored_indices) GROUP BY date, item_id
+)
+SELECT date, item_id, item_desc, item_index FROM indices LEFT JOIN items USING (item_id)
+"""
+
 STREAM_DEDUPLICATE = f"""{WITH_BATCH}
 SELECT strftime(date, '%Y-%m-%d') AS date, item_id, item_desc, item_index, row_id, received_at,
        count(*) OVER (PARTITION BY index_date, item_id) - 1 AS repeats

@@ -33,9 +33,15 @@ def awkward_tables(seed: int, feed_count: int = 8) -> dict[str, list[tuple]]:
         "stored_items": [(item, random.choice(_DESCRIPTIONS)) for item in ("1", "", "2", "3", "999999", "7", "8")],
         "stored_indices": _stored_indices(random),
         "shop_prices": _shop_prices(random),
+        "restored_items": _numbered(random, 30, _IDS[2:], _DESCRIPTIONS),
+        "restored_indices": _numbered(random, 300, [date(2022, 1, 1), date(2022, 1, 15), None], _IDS, _VALUES),
     }
 
 
+def _numbered(random: Random, count: int, *choices: list) -> list[tuple]:
+    return [(row_id, *map(random.choice, choices)) for row_id in random.sample(range(-50, 5000), count)]
+
+
 def data_file(random: Random, name: str) -> bytes:
     """A CSV file or workbook, according to its name, with a shuffled header and dirty cells."""
     cells = {

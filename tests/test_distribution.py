@@ -10,13 +10,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from indexmill.operators.descriptions import predict_categories
 from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import hot_keys, look_up, number_rows, top_rows
+from indexmill.operators.landing import held_names
 from indexmill.operators.validation import check_rows
-from indexmill.plans import archives, files, history, history_sql, links, quality, quality_sql, series
-from indexmill.runtime import shared_dir, write_and_count
-from indexmill.settings import CleanSettings
+from indexmill.plans import archives, files, history, history_sql, landing, links, loading, quality, quality_sql, series
+from indexmill.runtime import shared_dir, stage, write_and_count
+from indexmill.settings import CleanSettings, Rule
 from indexmill.sinks.files import write_files
+from indexmill.sinks.landing_area import LandingArea
 from indexmill.streaming import rows as row_streams
 from indexmill.streaming import rows_sql
 from indexmill.streaming.files import stream_file_load
@@ -69,6 +72,43 @@ def test_the_duplicate_check_spreads_the_hot_key(lopsided):
     assert largest_task_share(checked.where("reason IS NOT NULL")) < 0.15
 
 
+def test_the_duplicate_check_shuffles_once_and_only_valid_rows(spark):
+    rows = spark.range(900).selectExpr("id", "id % 100 AS key")
+    checked = check_rows(stage(rows), CleanSettings([Rule("Too low", "key >= 10")], duplicate_key=["key"]), ["id"])
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    below_the_shuffle = plan.partition("Exchange")[2].splitlines()[1]
+    assert "Filter" in below_the_shuffle and ">= 10" in below_the_shuffle
+    assert_rows(checked.groupBy("reason").count(), [(None, 90), ("Too low", 90), ("Duplicate entries", 720)])
+
+
+def test_a_word_that_every_name_has_is_spread(spark, capsys):
+    examples = [("fresh tea", "Drinks"), ("fresh jam", "Food"), ("pie", "Food")]
+    names = spark.range(20_000).selectExpr("id AS item_id", "IF(id % 4 = 0, 'Fresh tea', 'Fresh thing') AS name")
+    predicted = predict_categories(spark.createDataFrame(examples, "name string, category string"), names)
+    assert "_salt" in physical_plan(predicted, capsys)
+    assert_rows(predicted.groupBy("predicted_category").count(), [("Drinks", 5000), ("Food", 15_000)])
+
+
+def test_the_names_and_the_ledger_of_a_dominant_feed_are_spread(spark, tmp_path, capsys):
+    feeds = spark.range(3).selectExpr("id AS feed_id", "'feed' || id AS data_dir")
+    names = spark.range(24_000).selectExpr("IF(id % 2 = 0, 0, id % 4) AS feed_id", "id || '.zip' AS file_name")
+    held = held_names(feeds, names, names.selectExpr("'feed' || feed_id || '/' || file_name AS path"))
+    assert "_salt" in physical_plan(held, capsys)
+    area = LandingArea(spark, str(tmp_path))
+    area.write_ledger(held.where("known AND in_ledger"))
+    assert_rows(area.ledger().groupBy("feed_id").count(), [(0, 12_000), (1, 6000)])
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("ledger/*/0_*.txt"))]
+    assert len(parts) > 1 and sum(parts, []) == sorted(f"{n}.zip" for n in range(0, 24_000, 2))
+
+
+@pytest.mark.parametrize("job", [landing.land_published_files, loading.load_new_files])
+def test_runs_with_too_many_new_files_to_broadcast(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("indexmill.operators.landing.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("indexmill.plans.loading.MAX_BROADCAST_KEYS", 0)
+    assert_rows(job(spark, awkward_dir), getattr(Expected(awkward_dir), job.__name__)())
+
+
 def test_a_large_group_is_numbered_across_tasks(lopsided):
     numbered = number_rows(lopsided, ["key"], ["id"], "place").select("id", "place")
     assert_rows(numbered, [(n, n % 3 or n // 3 + 1) for n in range(ROWS)])
@@ -129,6 +169,13 @@ def test_lineages_that_span_tasks(spark, awkward_dir):
     assert_rows(history.item_lineage(spark, awkward_dir), rows_of(run_sql(history_sql.ITEM_LINEAGE, awkward_dir)))
 
 
+def test_a_page_that_every_feed_starts_on_is_crawled(spark, tmp_path):
+    pages = [(f"site/itemindices/{n}", f"<a href=/itemindices/{n + 1}>Previous versions</a>") for n in range(2)]
+    feeds = [(n, "site", "site/itemindices/0", str(n)) for n in range(12_000)]
+    found = links.crawl_version_history(spark, write_tables(tmp_path, feeds=feeds, site_pages=pages))
+    assert_rows(found.groupBy("hops", "found").count(), [(0, True, 12_000), (1, True, 12_000), (2, False, 12_000)])
+
+
 def test_a_deep_history_with_a_short_cut_and_a_cycle_is_crawled(spark, tmp_path):
     def address(n):
         return f"/itemindices/{n:03d}"
@@ -153,7 +200,7 @@ def test_retried_tasks_count_and_write_everything_once(spark, tmp_path):
     rows = rows.mapInArrow(lost_on_first_attempt, rows.schema)
     staged, counts = write_and_count(rows, {"all": "true"})
     assert counts["all"] == staged.count() == 40
-    assert sum(write_files(rows, str(tmp_path)).values()) == 40
+    assert write_files(rows, str(tmp_path)) is None
     assert files_under(tmp_path) == {str(n): str(n).encode() for n in range(40)}
 
 

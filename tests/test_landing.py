@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from datetime import datetime
 
 import pytest
 
@@ -30,13 +31,13 @@ from tests.support import (
 SITE = "https://site.example"
 
 
-def publish(folder, files):
+def publish(folder, files, data_dir="feed", **tables):
     """Tables for one feed that links to ``files(name, content)`` in order, each from a page of its own."""
     start = "".join(f'<a href="/itemindices/{n}">Previous versions</a>' for n in range(len(files)))
     pages = [(f"{SITE}/itemindices/{n}", f'<a href="/itemindices/{n}/{name}">') for n, (name, _) in enumerate(files)]
     responses = [(f"{SITE}/itemindices/{n}/{name}", 1, 200, data) for n, (name, data) in enumerate(files) if data]
     return write_tables(
-        folder, feeds=[(1, SITE, SITE, "feed")], site_pages=[(SITE, start), *pages], site_files=responses
+        folder, feeds=[(1, SITE, SITE, data_dir)], site_pages=[(SITE, start), *pages], site_files=responses, **tables
     )
 
 
@@ -64,11 +65,64 @@ def test_files_ledger_and_reports_are_written_and_a_rerun_lands_nothing(spark, a
     assert files_under(tmp_path / "landing" / "data") == expected.landing.files
 
 
-def test_a_run_that_stopped_half_way_is_completed(spark, awkward_dir, tmp_path):
-    data_dir, expected = tmp_path / "landing" / "data", Expected(awkward_dir).landing.files
-    put_files(data_dir, {path: content for path, content in expected.items() if path.endswith((".zip", "2.csv"))})
-    landing.land_published_files(spark, awkward_dir, str(tmp_path))
-    assert files_under(data_dir) == expected
+def test_a_run_that_stopped_half_way_is_completed(spark, awkward_dir, tmp_path, stop_at):
+    data_dir, expected = tmp_path / "landing" / "data", Expected(awkward_dir)
+    with stop_at(landing, "write_files"):
+        landing.land_published_files(spark, awkward_dir, str(tmp_path))
+    written = [path for path in expected.landing.files if path.endswith((".zip", "2.csv"))]
+    put_files(data_dir, {path: expected.landing.files[path] for path in written})
+    assert_rows(landing.land_published_files(spark, awkward_dir, str(tmp_path)), expected.land_published_files())
+    assert files_under(data_dir) == expected.landing.files
+
+
+def test_runs_go_by_what_the_folder_really_holds(spark, tmp_path):
+    files = [
+        ("early202201.csv", b"early"),
+        ("by_hand.csv", b"published"),
+        ("itemindices2022.zip", archive("m202201.csv", "m202202.csv", "notes.csv")),
+        ("late202201.csv", b"late"),
+    ]
+    folder = tmp_path / "landing" / "data" / "feed"
+    put_files(folder, {"by_hand.csv": b"mine"})
+    first = landing.sync_data_folders(spark, publish(tmp_path / "in", files), str(tmp_path))
+    assert outcomes(first) == [("downloaded", 1), ("known", 0), ("unpacked", 3), ("covered", 0)]
+
+    (folder / "early202201.csv").unlink()
+    more = publish(tmp_path / "more", [*files, ("new202202.csv", b"new"), ("notes.csv", b"other")])
+    second = outcomes(landing.sync_data_folders(spark, more, str(tmp_path)))
+    assert [outcome for outcome, _ in second] == ["downloaded", "known", "known", "covered", "covered", "known"]
+    downloads = {path.name: path.read_bytes() for path in folder.glob("*.csv")}
+    assert downloads == {"by_hand.csv": b"mine", "early202201.csv": b"early"}
+
+
+@pytest.mark.parametrize("data_dir", ["/feeds/a", "../data/a"])
+def test_any_path_lands_inside_the_folder_and_is_cleaned_under_its_own_name(spark, tmp_path, data_dir):
+    single, member = csv_bytes("202401,1,Tea,101"), csv_bytes("202402,1,Tea,102")
+    files = [("upload202401.csv", single), ("other.zip", zip_bytes([("é" * 130 + ".csv", member)]))]
+    later_by_path = [(f"{data_dir}/z.csv", datetime(2024, 1, 1), csv_bytes("202401,1,Tea,99", "202402,1,Tea,99"))]
+    tables_dir, output_dir = publish(tmp_path / "in", files, data_dir, landed_files=later_by_path), tmp_path / "a" / "b"
+    for _ in ("with the new files", "with the stored files"):
+        table = refresh.refresh_warehouse(spark, tables_dir, str(output_dir))
+        assert_rows(table.select("item_index"), [(101.0,), (102.0,)])
+    assert [row["skipped_files"] for row in read_reports(output_dir, "landing_summary")] == [0, 2]
+    assert sum(content in (single, member) for content in files_under(tmp_path).values()) == 2
+    assert sorted(files_under(output_dir / "landing" / "data").values()) == [single, member]
+
+    extracted = landing.extract_archive_members(spark, tables_dir, str(tmp_path / "c"))
+    assert_rows(extracted.select("path"), [(f"{data_dir}/extracted_files/{'é' * 130}.csv",)])
+    assert list(files_under(tmp_path / "c" / "landing" / "data").values()) == [member]
+
+
+def test_what_cannot_be_stored_is_reported_and_tried_again(spark, tmp_path):
+    tables_dir = publish(tmp_path / "in", [("a.zip", archive("m.csv")), ("a.zip", archive("m.csv")), ("b.csv", b"b")])
+    obstacle = tmp_path / "landing" / "data" / "feed" / "extracted_files"
+    put_files(obstacle.parent, {obstacle.name: b"A file where the member folder belongs"})
+    assert_rows(landing.update_zip_ledger(spark, tables_dir, str(tmp_path)), [])
+    errors = [record["error"] for record in read_reports(tmp_path, "failed_links")]
+    assert len(errors) == 2 and all("feed/extracted_files/m.csv" in error for error in errors)
+    obstacle.unlink()
+    second = landing.land_published_files(spark, tables_dir, str(tmp_path))
+    assert outcomes(second) == [("unpacked", 1), ("known", 0), ("known", 0)]
 
 
 def test_a_failed_download_is_tried_again(spark, tmp_path):
@@ -97,7 +151,6 @@ def test_only_the_last_unpacked_archive_of_a_year_covers(spark, tmp_path):
 
 def test_many_random_feeds_whose_links_span_many_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("indexmill.operators.coverage._BLOCK", 3)
-    monkeypatch.setattr("indexmill.sinks.landing_area._LINES_PER_FILE", 4)
     tables_dir = write_tables(tmp_path / "in", **awkward_tables(seed=2, feed_count=80))
     expected = Expected(tables_dir)
     assert_rows(landing.land_published_files(spark, tables_dir, str(tmp_path)), expected.land_published_files())
@@ -126,10 +179,13 @@ def test_files_cannot_replace_others_or_leave_their_folder(spark, tmp_path):
     def write(*files):
         return write_files(spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "data"))
 
-    assert write(("a/50% é:1.csv.gz", b"old")) == {"written": 1, "present": 0, "refused": 0}
-    counts = write(("a/50% é:1.csv.gz", b"new"), ("../escape.csv", b""), ("a/" + "x" * 300, b""))
-    assert counts == {"written": 0, "present": 1, "refused": 2}
-    assert files_under(tmp_path) == {"data/a/50% é:1.csv.gz": b"old"}
+    assert write(("a/50% é:1.csv.gz", b"old")) is None
+    odd_paths = ["../escape.csv", "a/" + "x" * 300, "/a/b", "a//b", "a/./b", "a/b", "c/", "\0"]
+    odd_paths.append(f"%{hashlib.sha256(b'..').hexdigest()}/escape.csv")
+    failures = write(("a/50% é:1.csv.gz", b"new"), ("a", b"a folder's name"), *[(p, p.encode()) for p in odd_paths])
+    assert_rows(failures.select("path"), [("a",)])
+    assert sorted(files_under(tmp_path / "data").values()) == sorted([b"old", *map(str.encode, odd_paths)])
+    assert [path.name for path in tmp_path.iterdir()] == ["data"]
 
 
 def test_link_terms_are_settings_and_counts_are_logged(spark, tmp_path, caplog):

@@ -16,6 +16,8 @@ from indexmill.plans import (
     history_sql,
     loading_sql,
     quality_sql,
+    querying_sql,
+    repair_sql,
     series_sql,
     shop_sql,
 )
@@ -32,6 +34,8 @@ SQL_MODULES = (
     history_sql,
     loading_sql,
     quality_sql,
+    querying_sql,
+    repair_sql,
     rows_sql,
     series_sql,
     shop_sql,

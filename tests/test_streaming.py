@@ -9,11 +9,24 @@ from datetime import date, datetime
 
 import pytest
 
+from indexmill.plans import loading
 from indexmill.settings import StreamSettings
+from indexmill.sinks.warehouse import Warehouse
 from indexmill.streaming import files, rows, rows_sql
+from indexmill.streaming.batches import LostProgressError
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import Expected, fault
-from tests.support import add_rows, assert_rows, csv_bytes, put_files, rows_of, run_sql, stored_rows, write_tables
+from tests.support import (
+    add_rows,
+    assert_rows,
+    csv_bytes,
+    put_files,
+    read_reports,
+    rows_of,
+    run_sql,
+    stored_rows,
+    write_tables,
+)
 
 ONE_FILE_PER_BATCH = StreamSettings(batch_bytes=1)
 
@@ -24,8 +37,9 @@ def run_in_pieces(spark, job, streamed, folder):
     arriving = tables.pop(streamed)
     tables_dir = write_tables(folder / "in", **tables, **{streamed: arriving[::3]})
     job(spark, tables_dir, str(folder / "out"), streaming=ONE_FILE_PER_BATCH)
-    for note in folder.glob("out/streams/*/_progress/commits/*"):
-        note.unlink()
+    last_note = max(folder.glob("out/**/_progress/*/commits/[0-9]*"))
+    for note in (last_note, last_note.with_name(f".{last_note.name}.crc")):
+        note.unlink(missing_ok=True)
     add_rows(folder / "in", streamed, arriving[1::3])
     add_rows(folder / "in", streamed, arriving[2::3])
     return job(spark, tables_dir, str(folder / "out"), streaming=ONE_FILE_PER_BATCH), arriving
@@ -36,19 +50,19 @@ def test_row_streams_survive_late_rows_and_a_repeated_batch(spark, tmp_path, job
     result, delivered = run_in_pieces(spark, job, "index_rows", tmp_path)
     assert_rows(result, rows_of(run_sql(getattr(rows_sql, job.__name__.upper()), tmp_path / "in")))
     if job is rows.stream_index_upsert:
-        saved = stored_rows(spark, tmp_path / "out/streams/index_upsert", "rejected_rows").select("row_id", "reason")
+        saved = stored_rows(spark, tmp_path / "out/warehouse", "rejected_rows").select("row_id", "reason")
         assert_rows(saved, [(row[0], fault(*row[4:])) for row in delivered if fault(*row[4:])])
 
 
 def test_the_file_stream_survives_late_files_and_a_repeated_batch(spark, tmp_path):
     result, _ = run_in_pieces(spark, files.stream_file_load, "landed_files", tmp_path)
-    expected, location = Expected(str(tmp_path / "in")), tmp_path / "out/streams/file_load"
+    expected, location = Expected(str(tmp_path / "in")), tmp_path / "out/warehouse"
     assert_rows(result, expected.stream_file_load())
     failed = [row[:1] for row in expected.report_file_errors()]
     assert_rows(stored_rows(spark, location, "file_errors").select("path"), failed)
     counts = dict(expected.processing_summary())
     invalid = counts["total_rows"] - counts["rows_retained"] - counts["Duplicate entries"]
-    assert stored_rows(spark, location, "rejected_rows").count() == invalid
+    assert stored_rows(spark, location, "rejected_file_rows").count() == invalid
 
 
 def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
@@ -79,5 +93,40 @@ def test_a_watched_folder_keeps_the_file_that_landed_last(spark, tmp_path):
         return files.watch_folder(spark, data_dir, str(tmp_path / "out"))
 
     land("feed/correction.csv", 1_700_000_000, "202301,1,Tea,105")
+    put_files(tmp_path / "data", {"_x.csv": csv_bytes("202301,2,Jam,1"), "_old/.x.csv": csv_bytes("202301,3,Oil,2")})
     result = land("feed/by hand/original.CSV", 1_600_000_000, "202301,1,TEA,100", "202212,1,TEA,99")
-    assert_rows(result, [(date(2023, 1, 1), "1", "Tea", 105.0), (date(2022, 12, 1), "1", "Tea", 99.0)])
+    hidden = [(date(2023, 1, 1), "2", "Jam", 1.0), (date(2023, 1, 1), "3", "Oil", 2.0)]
+    assert_rows(result, [(date(2023, 1, 1), "1", "Tea", 105.0), (date(2022, 12, 1), "1", "Tea", 99.0), *hidden])
+
+
+def delivery(row_id, year, item, description, value):
+    return row_id, 1, "a.csv", datetime(year, 1, 1), 202001, item, description, value
+
+
+def test_batch_loads_and_a_stream_take_turns_on_one_warehouse(spark, tmp_path):
+    def run():
+        result = rows.backfill_then_stream(spark, tables_dir, str(tmp_path), hand_over="2022-01-01")
+        return result.drop("date")
+
+    history = [delivery(1, 2021, "1", "Tea", 100.0), delivery(2, 2021, "2", "Jam", 50.0), delivery(3, 2021, "3", "", 1)]
+    later = [delivery(4, 2024, "1", "Green tea", 104.0), delivery(5, 2022, None, "Oil", 1.0)]
+    tables_dir = write_tables(tmp_path / "in", index_rows=history + later)
+    assert_rows(run(), [("1", "Green tea", 104.0), ("2", "Jam", 50.0)])
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.load(warehouse.described_measurements().where("item_id = '2'").replace(50.0, 51.0))
+    add_rows(tmp_path / "in", "index_rows", [delivery(6, 2023, "1", "Late", 103.0), delivery(7, 2022, "4", "Oil", 7.0)])
+    assert_rows(run(), [("1", "Green tea", 104.0), ("2", "Jam", 51.0), ("4", "Oil", 7.0)])
+    assert [record["row"]["row_id"] for record in read_reports(tmp_path, "rejected_rows")] == [3]
+    assert_rows(stored_rows(spark, tmp_path / "warehouse", "rejected_rows").select("row_id"), [(5,)])
+
+
+def test_lost_progress_is_an_error_until_the_tables_are_recreated(spark, tmp_path):
+    tables_dir = write_tables(tmp_path / "in", index_rows=[delivery(1, 2021, "1", "Tea", 100.0)])
+    rows.stream_index_upsert(spark, tables_dir, str(tmp_path))
+    (tmp_path / "warehouse" / "_progress").rename(tmp_path / "mislaid")
+    add_rows(tmp_path / "in", "index_rows", [delivery(2, 2022, "1", "Tea", 101.0)])
+    with pytest.raises(LostProgressError):
+        rows.stream_index_upsert(spark, tables_dir, str(tmp_path))
+    loading.open_warehouse(spark, tables_dir, str(tmp_path)).create_tables(recreate=True)
+    assert_rows(rows.stream_index_upsert(spark, tables_dir, str(tmp_path)).select("item_index"), [(101.0,)])
