@@ -62,7 +62,8 @@ def test_links_and_components_are_those_of_all_pairs(spark, without_broadcasts):
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_count(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
-    lonely = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2)]
+    lonely = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
+    lonely += [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2)]
     rows = [(10 + n, *row) for n, row in enumerate(lonely)] + [(None, [1.0, 2.0], 1)]
     group = [(3, [1e300, 2e300], 1), (2, [1e-300, 2e-300], 1), (4, [1.0, 2.0], 1), (4, [1.0, 2.0], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 2, row[0] == 2) for row in group]

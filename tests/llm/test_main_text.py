@@ -22,7 +22,8 @@ MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All of the latest news</a></
 BODY = f"<p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>The Gazette</h1></header><nav>{MENU}</nav><main><article><header><h1>Ferry</h1></header>
-        {BODY}<footer>Filed under boats.</footer></article><aside><p>{CHATTER}</aside></main><footer>{CHATTER}</footer>""",
+        {BODY}<footer>Filed under boats.</footer></article><aside><p>{CHATTER}</aside></main>
+        <footer>{CHATTER}</footer>""",
     "comments inside": f"""<article><h1>Ferry</h1>{BODY}<section id=comments><h2>Replies</h2>
         <article><p>{CHATTER}</p></article><form><label>Your name</label><button>Send</button></form></section>""",
     "adverts inside": f"""<article><h1>Ferry</h1><p>{FIRST}<div class="adSlot">{CHATTER}</div><p>Yes

@@ -30,7 +30,7 @@ def test_losing_a_shard_moves_few_slots_of_the_others():
     assert len(moved) < 0.01 * 65_537
 
 
-@pytest.mark.parametrize(("shards", "n_slots"), [(NAMES, 2001), (NAMES, 19), ([], 7), ({"a": 0}, 7), (NAMES, 2**31 - 1)])
+@pytest.mark.parametrize(("shards", "n_slots"), [(NAMES, 2001), (NAMES, 19), ([], 7), ({"a": 0}, 7), ("a", 2**31 - 1)])
 def test_impossible_tables_are_refused(shards, n_slots):
     with pytest.raises(ValueError):
         fill_table(shards, n_slots)
