@@ -31,6 +31,8 @@ def build_session(name: str = "indexmill", config: Mapping[str, str] | None = No
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The tables compress well, so even a small Parquet split is worth a task of its own.
         "spark.sql.files.openCostInBytes": "512k",
+        # Twenty years of monthly parts are listed sooner by the planner itself than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         # One refresh generates more classes than the default cache of 100 keeps for the next.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,

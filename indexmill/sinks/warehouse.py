@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -83,7 +83,8 @@ class Warehouse:
         """
         require_columns(batch, self.layout)
         batch = _with_key_types(batch, self.measurement_table)
-        return self.upsert(entity_rows(batch, self.layout, order), measurement_rows(batch, self.layout, order))
+        # Both come from the same rows, so no measurement can lack its entity.
+        return self._merge_both(entity_rows(batch, self.layout, order), measurement_rows(batch, self.layout, order))
 
     def upsert(self, entities: DataFrame, measurements: DataFrame) -> LoadCounts:
         """Insert or replace rows by key. Raises ``IntegrityError``, changing nothing, on bad keys."""
@@ -91,18 +92,12 @@ class Warehouse:
         measurements = _with_key_types(measurements, self.measurement_table)
         identity = self.layout.id_column
         known = self.entities().select(identity).union(entities.select(identity))
-        with self.store.transaction():
-            entity_counts, measurement_counts, orphans = in_parallel(
-                self.store.spark,
-                lambda: self.merge_into(self.entity_table, entities),
-                lambda: self.merge_into(self.measurement_table, measurements),
-                lambda: measurements.select(identity).distinct().join(known, identity, "left_anti").take(1),
-            )
-            if orphans:
+
+        def refuse_orphans() -> None:
+            if orphans := measurements.select(identity).distinct().join(known, identity, "left_anti").take(1):
                 raise IntegrityError(f"Some measurements have no entity, such as those of {orphans[0]}")
-        counts = LoadCounts(*entity_counts, *measurement_counts)
-        log.info("Loaded %d new and %d updated entities, %d new and %d updated measurements", *counts)
-        return counts
+
+        return self._merge_both(entities, measurements, refuse_orphans)
 
     def merge_into(self, table: Table, incoming: DataFrame) -> tuple[int, int]:
         """Upsert one table alone, checking its keys on the way, and count the new and the updated rows."""
@@ -159,6 +154,18 @@ class Warehouse:
         log.info("The warehouse holds %d entities and %d measurements, from %s to %s", *stats)
         return stats
 
+    def _merge_both(self, entities: DataFrame, measurements: DataFrame, *checks: Callable[[], None]) -> LoadCounts:
+        with self.store.transaction():
+            entity_counts, measurement_counts, *_ = in_parallel(
+                self.store.spark,
+                lambda: self.merge_into(self.entity_table, entities),
+                lambda: self.merge_into(self.measurement_table, measurements),
+                *checks,
+            )
+        counts = LoadCounts(*entity_counts, *measurement_counts)
+        log.info("Loaded %d new and %d updated entities, %d new and %d updated measurements", *counts)
+        return counts
+
 
 def star_tables(layout: StarLayout) -> tuple[Table, Table]:
     """The entity table and the measurement table of a layout."""
