@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from indexmill.jobs import JOBS
@@ -19,11 +19,11 @@ from indexmill.settings_file import SECTIONS, read_settings
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, show or save its result, and return the exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of ``jobs``, show or save its result, and return the exit status."""
+    options = _parser(jobs).parse_args(arguments)
     _start_logging(options.log_file)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         config = dict(setting.split("=", 1) for setting in options.conf)
         result = job(build_session(f"indexmill {options.job}", config), **_job_arguments(job, options))
@@ -45,7 +45,7 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
     return {name: value for name, value in (vars(options) | settings).items() if name in parameters}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of rules, layouts and link terms")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -53,9 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     common.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     common.add_argument("--save-format", choices=("parquet", "json", "csv"), default="parquet")
-    parser = argparse.ArgumentParser("indexmill", description="Land, clean, load and analyse price-index files.")
+    parser = argparse.ArgumentParser("indexmill", description="Run a job on Spark, and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose)
         _add_parameters(command, job)
