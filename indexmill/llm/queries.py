@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.llm.embedding_duplicates import embedding_components
+from indexmill.llm.fingerprints import Fingerprinter
 from indexmill.llm.main_text import main_text
 from indexmill.llm.mixing import SourceMix, cycled_weights
 from indexmill.llm.near_duplicates import duplicate_classes
@@ -32,7 +33,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = read_corpus(spark, tables_dir, "documents")
     model = fit_quality_model(documents, read_corpus(spark, tables_dir, "labels").where(~is_held_out()))
-    scores = spread_documents(documents).select(
+    scores = _read_texts(spark, tables_dir).select(
         "doc_id", is_held_out().alias("held_out"), quality_score("text", model).alias("score")
     )
     return scores.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
@@ -45,9 +46,8 @@ def count_tokens(
 
     Per document: doc_id, n_bytes, n_tokens and over_limit.
     """
-    documents = spread_documents(read_corpus(spark, tables_dir, "documents"))
     n_tokens = token_count("text", tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    counts = documents.select("doc_id", F.expr(_N_BYTES), n_tokens.alias("n_tokens"))
+    counts = _read_texts(spark, tables_dir).select("doc_id", F.expr(_N_BYTES), n_tokens.alias("n_tokens"))
     return counts.withColumn("over_limit", F.col("n_tokens") > context_tokens)
 
 
@@ -59,6 +59,16 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_classes(read_corpus(spark, tables_dir, "documents"))
 
 
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every document 64 bytes by which a later crawl can tell how much it has changed.
+
+    Per document: doc_id and fingerprint, for ``Fingerprinter.likeness``.
+    """
+    return read_corpus(spark, tables_dir, "documents").select(
+        "doc_id", Fingerprinter().fingerprint("text").alias("fingerprint")
+    )
+
+
 def shard_documents(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, n_shards: int = 128
 ) -> DataFrame:
@@ -77,7 +87,7 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Per page: page_id, url, text (empty if there is no article) and n_chars.
     """
-    pages = spread_documents(read_corpus(spark, tables_dir, "pages"))
+    pages = spread_documents(read_corpus(spark, tables_dir, "pages").select("page_id", "url", "html"))
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -87,8 +97,7 @@ def encode_sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir:
 
     Per document: doc_id, token_ids, n_tokens and round_trips.
     """
-    documents = spread_documents(read_corpus(spark, tables_dir, "documents"))
-    return encode_documents(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_documents(_read_texts(spark, tables_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +132,21 @@ def find_embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
     Per vector: vec_id, n_links, component_id (the group's smallest vec_id) and kept.
     """
     return embedding_components(read_corpus(spark, tables_dir, "embeddings"))
+
+
+def _read_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_documents(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = (
+    extract_main_text,
+    score_quality,
+    find_near_duplicates,
+    find_embedding_duplicates,
+    fingerprint_documents,
+    mix_sources,
+    count_tokens,
+    encode_sentence_pieces,
+    shard_documents,
+    export_token_files,
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import runpy
 import struct
 from random import Random
 
@@ -59,3 +60,13 @@ def test_odd_texts_have_fingerprints_and_no_python_is_involved(spark, capsys):
     result.explain()
     assert "Python" not in capsys.readouterr().out
     assert documents(spark, []).select(prints.fingerprint("text")).isEmpty()
+
+
+def test_the_command_line_saves_a_fingerprint_per_document(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a b"), (2, "A  b"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("sys.argv", ["", "fingerprint_documents", str(tmp_path), "--save", f"{tmp_path}/prints"])
+    monkeypatch.setattr("indexmill.cli._start_logging", lambda log_file: None)
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("indexmill.llm")
+    prints = dict(rows_of(spark.read.parquet(f"{tmp_path}/prints")))
+    assert prints[1] == prints[2] != prints[3] and len(prints[3]) == 8

@@ -7,11 +7,13 @@ from random import Random
 
 import pytest
 
+from indexmill.llm import queries
 from indexmill.llm.mixing import MixSettings, SourceMix, cycled_weights
 from indexmill.runtime import small_frame
 from tests.brute_force import grouped
+from tests.llm.brute_force import words_of
 from tests.llm.corpus import CLASHING, documents
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, read_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -58,3 +60,15 @@ def test_the_sample_has_a_fixed_size_and_unequal_chances_and_reruns_agree(spark)
     # The most important third is at the limit of 3, and the others share 1.5 copies as 0.3 and 1.2.
     shares = {kind: count / 3000 for kind, count in Counter((n % 3, times) for n, times in copies.items()).items()}
     assert shares == pytest.approx({(0, 0): 0.7, (0, 1): 0.3, (1, 1): 0.8, (1, 2): 0.2, (2, 3): 1}, abs=0.02)
+
+
+def test_the_sources_of_the_sample_documents_come_near_their_targets(spark, sample_dir):
+    sizes = {doc_id: len(words_of(text)) for doc_id, text, *_ in read_rows(sample_dir, "documents")}
+    allocation = rows_of(queries.mix_sources(spark, sample_dir))
+    assert dict(row[:2] for row in allocation) == sizes
+    sources = sorted(grouped(allocation, lambda row: row[5]).items())
+    weights = [number % 3 + 1 for number in range(len(sources))]
+    for weight, (_, rows) in zip(weights, sources):
+        _, size, _, target, taken, *_ = zip(*rows)
+        assert target[0] == pytest.approx(sum(sizes.values()) * weight / sum(weights))
+        assert abs(sum(taken) - target[0]) <= max(size) / 2
