@@ -6,8 +6,11 @@ but the last return rows of ``docs`` with their columns unchanged. An empty tabl
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from indexmill.cli import main
 from indexmill.llm.mixing import SourceMix, cycled_weights
 from indexmill.llm.near_duplicates import drop_near_duplicates
 from indexmill.llm.quality import fit_quality_model, is_held_out, keep_good_documents
@@ -15,6 +18,7 @@ from indexmill.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from indexmill.llm.sentence_pieces import encode_documents
 from indexmill.llm.tables import read_corpus, tokenizer_file
 from indexmill.runtime import stage
+from indexmill.sources.tables import spread_documents
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +52,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read again by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = spread_documents(read_corpus(spark, sf_dir, "documents"))
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
