@@ -7,7 +7,7 @@ may be missing or stray, and a tag or comment may be cut off by the end of the p
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+# The end of an inline element that was opened outside one of these is ignored inside it.
+_SCOPE_TAGS = frozenset("article body div html main section td".split())
 # The open elements that a start tag ends. Any block ends an open paragraph as well.
 _ENDS = {
     "li": ("li",),
@@ -71,6 +73,7 @@ class Element:
         self.names_story = not _STORY_WORDS.isdisjoint(words)
         self.is_block = tag in _BLOCK_TAGS or self.is_furniture
         self.container = parent and parent.block
+        self.scope = (parent.scope if parent else 0) + (tag in _SCOPE_TAGS)
         self.depth = self.container.depth + 1 if self.container else 0
 
     @property
@@ -92,7 +95,8 @@ class Page:
     def __init__(self, html: str):
         self.elements = [Element("html")]
         self.blocks: list[Block] = []
-        self._open, self._open_tags = self.elements[:], Counter()
+        self._open = self.elements[:]
+        self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
         done = 0
@@ -127,7 +131,7 @@ class Page:
             self._finish_block()
             self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(element)
 
     def _end(self, tag: str) -> None:
         if tag == "br":
@@ -135,11 +139,14 @@ class Page:
             self._open[-1].block.has_line_breaks = True
         elif tag in _BLOCK_TAGS:
             self._finish_block()
-        still_open = self._open_tags[tag]
-        while still_open and self._open_tags[tag] == still_open:
-            if self._open[-1].is_block:
-                self._finish_block()
-            self._open_tags[self._open.pop().tag] -= 1
+        if not self._open_by_tag[tag]:
+            return
+        ended, closed = self._open_by_tag[tag][-1], None
+        if tag in _BLOCK_TAGS or ended.is_hidden or ended.scope == self._open[-1].scope:
+            while closed is not ended:
+                if self._open[-1].is_block:
+                    self._finish_block()
+                closed = self._open_by_tag[self._open.pop().tag].pop()
 
     def _finish_block(self) -> None:
         if self._parts:

@@ -54,7 +54,7 @@ class Evidence(NamedTuple):
     in_furniture: float
     in_story: float
     beside_story: float
-    is_story_title: float
+    is_title: float
     in_core: float
     beside_core: float
 
@@ -71,7 +71,7 @@ WEIGHTS = Evidence(
     in_furniture=-14.0,
     in_story=6.0,
     beside_story=-6.0,
-    is_story_title=12.0,
+    is_title=12.0,
     in_core=2.0,
     beside_core=-3.0,
 )
@@ -105,10 +105,10 @@ def block_evidence(page: Page) -> Iterator[Evidence]:
     readable = [block for block in page.blocks if block.element not in furniture]
     prose, titles = _prose(page, readable), _totals(page, Counter(_titles(readable)))
     story = _declared_story(page, furniture, prose, titles)
-    inside = _with_descendants(page, {story} if story else _core(page, readable, prose))
-    # An article's title often stands just before the element that holds its body.
-    title = next((element for element in _titles(page.blocks) if element in inside and story), None)
-    title = title or next(_titles(readable), None)
+    inside = _with_descendants(page, {story} if story else _core(page, readable, prose, titles))
+    # The title may stand in the article's own header, or just before the element that holds its body.
+    near = inside | {element for element in page.elements if story and element.container is story.container}
+    title = next((element for element in _titles(page.blocks if story else readable) if element in near), None)
     for text, link_share, element in page.blocks:
         is_inside = element in inside
         yield Evidence(
@@ -123,7 +123,7 @@ def block_evidence(page: Page) -> Iterator[Evidence]:
             in_furniture=element in furniture,
             in_story=bool(story) and is_inside,
             beside_story=bool(story) and not is_inside,
-            is_story_title=element is title and (is_inside or element.container is (story and story.container)),
+            is_title=element is title,
             in_core=not story and is_inside,
             beside_core=not story and not is_inside,
         )
@@ -174,7 +174,7 @@ def _declared_story(page: Page, furniture: set[Element], prose: Counter, titles:
     return max(equals, key=lambda element: (prose[element] >= enough, element.depth))
 
 
-def _core(page: Page, readable: list[Block], prose: Counter) -> set[Element]:
+def _core(page: Page, readable: list[Block], prose: Counter, titles: Counter) -> set[Element]:
     """The container in which the prose gathers, and its siblings if it is one of several like sections.
 
     An article's paragraphs lie side by side, whereas each comment or teaser is wrapped on its own.
@@ -185,7 +185,6 @@ def _core(page: Page, readable: list[Block], prose: Counter) -> set[Element]:
     for block in readable:
         runs[_holder(block.element)] += _prose_chars(block)
     longest = max(runs.values(), default=0)
-    titles = _totals(page, Counter(_titles(readable)))
     titled = [element for element in page.elements if titles[element] and 3 * prose[element] >= longest]
     core = max(titled, key=lambda element: element.depth, default=page.elements[0])
     if longest and core.tag in ("html", "body") and 2 * runs[core] < longest:

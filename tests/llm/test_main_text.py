@@ -40,6 +40,7 @@ LAYOUTS = {
     "like sections": f"""{MENU}<div class=k1><h2>Ferry</h2><p>{FIRST}<p>Yes</div><div class=k2>Boats for sale.</div>
         <div class=k1><p>{SECOND}</div>""",
     "line breaks": f"<div>The Gazette</div><div>Ferry<br>{FIRST}<br>Yes<br>{SECOND}</div><div>Printed in 1999.</div>",
+    "unclosed anchor": f"<a name=top><article><h1><a href=/ferry>Ferry</a></h1>{BODY}</article><p>Printed in 1999.",
     "bare": f"{MENU}<h1>Ferry</h1>{BODY}",
     "table": f"<table><tr><td>{MENU}<td><b>Ferry</b><br>{FIRST}<br>Yes<br>{SECOND}<tr><td>Printed in 1999</table>",
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div><h1>Ferry</h1>{BODY}</div></form>",
