@@ -51,7 +51,7 @@ class Location:
             raise FileExistsError(self.uri)
 
     def remove(self) -> None:
-        """Remove this folder. Only for one that the caller has made itself."""
+        """Remove this file or folder. Only for one that the caller has made itself."""
         self._storage.delete(self._path, True)
 
     def make_scratch_folder(self) -> str:

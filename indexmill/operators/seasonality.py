@@ -15,7 +15,7 @@ HORIZON = 12
 
 # A price that more than doubles or halves between two quotes is taken for a recording error.
 _PLAUSIBLE_FACTOR = 2
-# Every round of k-means lowers its cost, so it ends by itself: when centres move by rounding alone.
+# Every step of k-means lowers its cost, so it ends by itself: when centres move by rounding alone.
 _UNTIL_SETTLED = 2**31 - 1
 _SETTLED_SHIFT = 1e-9
 _KMEANS_SEEDS = (1, 2, 3)

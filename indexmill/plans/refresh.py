@@ -62,7 +62,7 @@ def refresh_warehouse(
 def _all_landed_files(table: DataFrame, run: LandingRun, area: LandingArea, file_layout: FileLayout) -> DataFrame:
     """The table's files, the run's new ones as it staged them, and the other data files that it found."""
     others = run.found_files.where(has_extension(file_layout.extensions)).join(table, "path", "left_anti")
-    files = spread_documents(table.select("path", "content").union(run.new_files))
+    files = spread_documents(table.select("path", "content")).union(spread_documents(run.new_files))
     return files if run.found_files.isEmpty() else files.union(area.read_files(others))
 
 

@@ -21,6 +21,7 @@ from indexmill.operators.groups import MAX_BROADCAST_KEYS, may_match
 from indexmill.runtime import small_frame, write_and_count
 
 _UNSPLIT = "all"
+_VERSION_FILE = "_versions/{:010d}.json"
 # So many appended folders of one generation are merged into one of the next.
 _FOLDERS_PER_MERGE = 16
 
@@ -60,8 +61,8 @@ class TableStore:
     """The tables under ``location``, as last published. One job may write there at a time.
 
     ``notes`` is a small dictionary that is published along with the tables. With
-    ``keep_versions``, a folder that this very object wrote is removed again once it has been out
-    of use for so many versions. Nothing else is ever removed.
+    ``keep_versions``, what this very object wrote is removed again once it has been out of use
+    for so many versions. Nothing else is ever removed.
     """
 
     def __init__(self, spark: SparkSession, location: str, keep_versions: int | None = None):
@@ -92,8 +93,7 @@ class TableStore:
         try:
             yield
             if self._describe() != before:
-                self._version_file(self._version + 1).create_text(self._describe())
-                self._version += 1
+                self._publish()
         except BaseException:
             self.refresh()
             raise
@@ -245,6 +245,13 @@ class TableStore:
         self._last_used.update(dict.fromkeys(parts.values(), self._version + 1))
         return parts, counts
 
+    def _publish(self) -> None:
+        if self._version and not self._version_file(self._version).exists():
+            raise FileExistsError(f"Another job has written to {self.location} since this one read it")
+        self._version_file(self._version + 1).create_text(self._describe())
+        self._version += 1
+        self._last_used[_VERSION_FILE.format(self._version)] = self._version
+
     def _retire_own_folders(self) -> None:
         used = self._used_folders()
         for folder, version in list(self._last_used.items()):
@@ -263,7 +270,7 @@ class TableStore:
         return Location(self.spark, f"{self.location}/{folder}").children()
 
     def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.location}/_versions/{version:010d}.json")
+        return Location(self.spark, f"{self.location}/{_VERSION_FILE.format(version)}")
 
     def _describe(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)

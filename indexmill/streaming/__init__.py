@@ -2,6 +2,9 @@
 
 Each job reads an input table as a stream of its Parquet files, works off what is there and
 returns the resulting table. Run it again with the same ``output_dir`` and it reads only the
-files added since. Deliveries can be years late, so no job sets a watermark or drops a late row,
-and no result depends on the order of arrival or on how rows fall into batches.
+files added since. Those that keep items and indices current write the warehouse of the batch
+loads, so the two can take turns.
+
+Deliveries can be years late, so no job sets a watermark or drops a late row, and no result
+depends on the order of arrival or on how rows fall into batches.
 """
