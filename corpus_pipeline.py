@@ -22,9 +22,9 @@ from indexmill.sources.tables import spread_documents
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the labels of ``docs``, rejects. Without labels all rows stay."""
+    """Drop what a classifier, learned from the folder's labelled documents, rejects. Without labels all stay."""
     labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
-    return keep_good_documents(docs, fit_quality_model(docs, labels))
+    return keep_good_documents(docs, fit_quality_model(read_corpus(spark, sf_dir, "documents"), labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
