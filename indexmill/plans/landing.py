@@ -102,7 +102,8 @@ def extract_archive_members(spark: SparkSession, tables_dir: str, output_dir: st
     be stored is reported instead, and tried again next time.
     """
     area = LandingArea(spark, OutputFolders.under(spark, output_dir).landing)
-    feeds, held = read_table(spark, tables_dir, "feeds"), _held_names(spark, tables_dir, area)
+    feeds, ledger = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "processed_zips")
+    held = _held_in(area, feeds, ledger, read_table(spark, tables_dir, "landed_files"))
     archives = catalogue.published_archives(read_documents(spark, tables_dir, "site_files"))
     members = catalogue.members_to_extract(feeds, archives, held)
     failures = write_files(extract_members(archives, members), area.data_dir)
@@ -128,12 +129,16 @@ def land_feeds(
     stop, the next run makes the same plan and writes just the files that are missing. A link that
     fails, or whose file can't be stored, is reported by name and tried again.
     """
-    found = area.list_files(read_table(spark, tables_dir, "feeds"))
+    feeds, ledger = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "processed_zips")
+    found = area.list_files(feeds)
     paths = found.select("path")
     if not folders_only:
         paths = paths.union(read_table(spark, tables_dir, "landed_files").select("path"))
+    elif area.has_ledger():
+        # The rewritten ledger has taken over, and it has only the lines that name archives.
+        ledger = ledger.where(is_zip("file_name"))
     settled = area.store.read(SETTLED_LINKS) if area.store.has_data(SETTLED_LINKS) else None
-    plan = _plan(spark, tables_dir, link_settings, _held_names(spark, tables_dir, area, paths), settled)
+    plan = _plan(spark, tables_dir, link_settings, _held_in(area, feeds, ledger, paths), settled)
 
     new_files, _ = in_parallel(
         spark,
@@ -174,18 +179,14 @@ def _plan(
     return plan_landing(feeds, links, site_files, staged, settled)
 
 
-def _held_names(
-    spark: SparkSession, tables_dir: str, area: LandingArea | None = None, paths: DataFrame | None = None
-) -> DataFrame:
-    """What the feeds hold: the files at ``paths``, by default the landed ones, and what ``area`` remembers."""
-    feeds, ledger = read_table(spark, tables_dir, "feeds"), read_table(spark, tables_dir, "processed_zips")
-    paths = read_table(spark, tables_dir, "landed_files") if paths is None else paths
-    if area is None:
-        return held_names(feeds, ledger, paths)
-    if area.has_ledger():
-        # Rewriting a ledger drops the lines that name no archive.
-        ledger = ledger.where(is_zip("file_name")).union(area.ledger())
-    return held_names(feeds, ledger, paths, area.known_names())
+def _held_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feeds hold according to the input tables."""
+    return held_names(*[read_table(spark, tables_dir, name) for name in ("feeds", "processed_zips", "landed_files")])
+
+
+def _held_in(area: LandingArea, feeds: DataFrame, ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """What the feeds hold according to a ledger and the paths of ``files``, and to earlier runs in ``area``."""
+    return held_names(feeds, ledger.union(area.ledger()) if area.has_ledger() else ledger, files, area.known_names())
 
 
 def _report_failures(failures: DataFrame, report_dir: str, name: str) -> None:

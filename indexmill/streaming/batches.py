@@ -48,7 +48,8 @@ def apply_batches(
         noted = store.notes.setdefault(STREAM_NOTES, {}).setdefault(name, fresh)
     progress = f"{store.location}/{noted['progress']}"
     lost = LostProgressError(f"{progress} does not match the tables; restore it, or stream into recreated tables")
-    if noted["query_id"] not in (None, _query_id(store.spark, progress)):
+    last_offsets = Location(store.spark, f"{progress}/offsets/{noted['last_batch']}")
+    if noted["query_id"] and not (noted["query_id"] == _query_id(store.spark, progress) and last_offsets.exists()):
         raise lost
     store.keep_versions = streaming.keep_versions
 
