@@ -54,7 +54,7 @@ class Table:
         pieces = [self.period] if self.period else []
         if self.buckets > 1:
             pieces.append(f"pmod(xxhash64(`{self.key[0]}`), {self.buckets:d})")
-        return f"concat_ws('-', {', '.join(f'string({piece})' for piece in pieces)})" if pieces else None
+        return " || '-' || ".join(f"coalesce(string({piece}), 'null')" for piece in pieces) or None
 
 
 class TableStore:
