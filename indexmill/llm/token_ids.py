@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import os
 import string
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from indexmill.llm.token_counts import load_json_tokenizer
 from indexmill.llm.unit_cache import UnitCache, pairs_within
@@ -21,21 +21,26 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_UNITS_PER_CALL = 1024
+# Below this code point lie the Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_END_OF_PLAIN_LETTERS = 0x530
+_CACHED_UNITS = 1_000_000
 
 
 def cached_tokenizer(model: bytes) -> UnitCache:
     """An encoder that gives the library's ids, without added special tokens, for a ``.json`` file's bytes."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = load_json_tokenizer(model)
+    config, tokenizer = json.loads(model), load_json_tokenizer(model)
+    can_cut = safe_cuts(config)
+    spellings = _letter_spellings(tokenizer) if can_cut.any() and _spells_letter_by_letter(config) else {}
+    letters, table, tokenize = frozenset(spellings), str.maketrans(spellings), tokenizer.model.tokenize
 
-    def encode_units(units: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(units), _UNITS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(units[start : start + _UNITS_PER_CALL], add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
+    def encode(unit: str) -> list[int]:
+        word = unit.lstrip(string.whitespace)
+        if word and letters.issuperset(word):
+            # A run of letters is one word. Finding that out again would cost several times more than its merges.
+            return [token.id for token in tokenize(word.translate(table))]
+        return tokenizer.encode(unit, add_special_tokens=False).ids
 
-    return UnitCache(safe_cuts(json.loads(model)), encode_units)
+    return UnitCache(can_cut, partial(map, encode), _CACHED_UNITS)
 
 
 def safe_cuts(config: dict) -> np.ndarray:
@@ -65,5 +70,24 @@ def safe_cuts(config: dict) -> np.ndarray:
     return can_cut & ~pairs_within(token["content"] for token in added)
 
 
+def _spells_letter_by_letter(config: dict) -> bool:
+    """Whether all that happens to a run of letters is that each is normalised and written as its bytes."""
+    first, *others = _steps(config["pre_tokenizer"], "pretokenizers")
+    added = [token["content"].strip() for token in config["added_tokens"]]
+    return (
+        first == _WORD_SPLIT
+        and all(step["type"] == "ByteLevel" and not (step["add_prefix_space"] or step["use_regex"]) for step in others)
+        and all(text and not text.isalpha() for text in added)
+    )
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's own steps make of each plain letter before the model sees it."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    letters = {letter: normalize(letter) for letter in map(chr, range(_END_OF_PLAIN_LETTERS)) if letter.isalpha()}
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {letter: split(normal)[0][0] for letter, normal in letters.items() if normal.isalpha()}
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])

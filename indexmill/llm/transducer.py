@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable
+from functools import partial
 from itertools import pairwise
 from math import inf
 
@@ -34,6 +35,7 @@ from indexmill.llm.unit_cache import UnitCache, pairs_within
 # In a unigram model, a fallback arc weighs so much more than the heaviest piece.
 _FALLBACK_PENALTY = 10.0
 _MAX_FILTER_ARCS = 500_000
+_CACHED_UNITS = 500_000
 
 
 class Normalizer:
@@ -87,7 +89,7 @@ class PieceTransducer:
             raise ValueError("Every character of a BPE piece must be a piece itself")
 
         # All paths meet where no arc passes over, so the stretches in between are solved alone.
-        self._cache = UnitCache(~pairs_within(self._scores), lambda units: map(self.shortest_path, units))
+        self._cache = UnitCache(~pairs_within(self._scores), partial(map, self.shortest_path), _CACHED_UNITS)
         self._spellings = pa.array([_spelling(piece, model) for piece in model.pieces], pa.large_binary())
         self._drops_prefix = model.adds_prefix or model.squeezes_spaces
 

@@ -11,8 +11,7 @@ import pyarrow as pa
 
 from indexmill.llm.texts import text_bytes
 
-# Together these keep a worker's cache under about 100 MB.
-_MAX_UNITS = 500_000
+# Longer units seldom come again. So a remembered unit takes about 150 bytes.
 _MAX_UNIT_CHARS = 32
 
 
@@ -20,13 +19,13 @@ class UnitCache:
     """Cuts texts into units that a tokenizer encodes independently, and remembers their ids.
 
     ``can_cut[a, b]`` says that cutting between the bytes ``a`` and ``b`` never changes a token.
-    ``encode_units`` gives the ids of each of a list of units.
+    ``encode_units`` gives the ids of each of a list of units. About ``capacity`` units are remembered.
     """
 
-    def __init__(self, can_cut: np.ndarray, encode_units: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, can_cut: np.ndarray, encode_units: Callable[[list[str]], Iterable[list[int]]], capacity: int):
         starts_character = np.arange(256) >> 6 != 0b10
         self._can_cut = (can_cut & starts_character).ravel()
-        self._encode_units = encode_units
+        self._encode_units, self._capacity = encode_units, capacity
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +42,9 @@ class UnitCache:
         return ids.view(np.int32), unit_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _look_up(self, units: list[str]) -> list[bytes]:
-        if len(self._known) > _MAX_UNITS:
+        if len(self._known) > self._capacity:
             # The units that were met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), _MAX_UNITS * 3 // 4))
+            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
         packed = list(map(self._known.get, units))
         missing = [n for n, ids in enumerate(packed) if ids is None]
         for n, ids in zip(missing, self._encode_units([units[n] for n in missing])):

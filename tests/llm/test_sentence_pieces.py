@@ -23,13 +23,15 @@ def as_field(number, message):
     return bytes([number << 3 | 2, *length, len(message) >> 21]) + message
 
 
+def compatibility_rules():
+    return sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+
+
 VARIANTS = {
     "as published": lambda: b"",
     "read as unigram": lambda: as_field(2, b"\x18\x01"),
     "without prefix": lambda: as_field(3, b"\x18\x00"),
-    "with rewrites and squeezed spaces": lambda: as_field(
-        3, sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + b"\x18\x01 \x01(\x01"
-    ),
+    "with rewrites and squeezed spaces": lambda: as_field(3, compatibility_rules() + b"\x18\x01\x20\x01\x28\x01"),
 }
 
 
@@ -40,7 +42,7 @@ def model_path():
 
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_the_shortest_path_is_the_library_s_encoding(model_path, variant, monkeypatch):
-    monkeypatch.setattr("indexmill.llm.unit_cache._MAX_UNITS", 50)
+    monkeypatch.setattr("indexmill.llm.transducer._CACHED_UNITS", 50)
     content, random = Path(model_path).read_bytes() + VARIANTS[variant](), Random(1)
     library, transducer = sentencepiece.SentencePieceProcessor(model_proto=content), PieceTransducer(content)
     if variant == "read as unigram":

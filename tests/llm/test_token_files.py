@@ -65,6 +65,7 @@ def test_encoding_word_by_word_gives_the_library_s_ids(name):
     random = Random(1)
     pieces = [*"aslvet  '\n\t.1É́  <|", "<|endoftext|>"]
     texts = ODD_TEXTS[1:] + ["".join(random.choices(pieces, k=40)) for _ in range(500)]
+    texts += [f"a{chr(code)}{chr(code)} {chr(code)}Σ" for code in range(0x600)]
     ids, bounds = cached_tokenizer(library.to_str().encode()).encode(pa.array(texts))
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
