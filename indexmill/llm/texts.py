@@ -15,6 +15,7 @@ from indexmill.llm.arrays import GOLDEN, bounds_of, portions, scramble, unroll
 
 Built = TypeVar("Built")
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 # Each text counts as so many bytes more, which bounds the rows of a portion of short texts too.
 _ROW_BYTES = 1024
 # In a bag, a value keeps so many bits of its hash; the other bits of a sort key number its text.
@@ -34,10 +35,20 @@ def map_texts(
             for portion in portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, portion_bytes):
                 yield function(texts[portion])
 
+    limit_arrow_batches(SparkSession.active())
     # Unmarked, the call would be copied into each filter on its result and run again there.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand Python a few megabytes at a time.
+
+    By default a batch of texts takes up to 64 MB, several times over and outside the Java heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def per_worker(build: Callable[..., Built], *arguments: Any) -> Callable[[], Built]:
     """A function for tasks that returns ``build(*arguments)``, built once in each Python worker.
 

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from indexmill.llm.arrays import bounds_of, portions
 from indexmill.llm.rans import RansCoder
-from indexmill.llm.texts import per_worker
+from indexmill.llm.texts import limit_arrow_batches, per_worker
 from indexmill.llm.token_ids import cached_tokenizer
 from indexmill.llm.unit_cache import UnitCache
 
@@ -65,6 +65,7 @@ def write_token_files(
     """
     if end_id < 0:
         raise ValueError("end_id must not be negative")
+    limit_arrow_batches(documents.sparkSession)
     tokenizer = per_worker(cached_tokenizer, Path(tokenizer_path).read_bytes())
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     order = "doc_id", F.xxhash64("text")
