@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import cycle, islice
-from math import ceil, isqrt
+from math import isqrt
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -54,14 +54,12 @@ def assign_shards(rows: DataFrame, table: Sequence[str], key: Sequence[str] = ("
 def write_shards(rows: DataFrame, path: str, table: Sequence[str], key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Write a Parquet folder per shard under the new folder ``path``, and return the rows as written.
 
-    With fewer shards than shuffle partitions, several tasks share each shard's slots. A shard
-    without rows gets no folder.
+    Spark splits a shard that is too large for one task, also if one key made it so, among several
+    files. A shard without rows gets no folder.
     """
-    spark = rows.sparkSession
-    writers = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / len(set(table)))
     placed = assign_shards(rows, table, key)
-    placed.repartition("shard", F.col("slot") % writers).write.partitionBy("shard").parquet(path)
-    return spark.read.schema(placed.schema).parquet(path)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _preferred_slots(name: str, n_slots: int) -> Iterator[int]:
