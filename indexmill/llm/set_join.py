@@ -68,7 +68,8 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """The tokens on which a set may first meet another component, with the ``rest`` that it has from there on."""
-    held = sets.select("doc_id", "component", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    sized = sets.withColumn("size", F.size("tokens"))
+    held = sized.select("doc_id", "component", "size", F.explode("tokens").alias("token"))
     tokens = held.groupBy("token").agg(F.expr("count(*) holders"), F.expr("min(component) < max(component) crosses"))
     held = attach(held, tokens.where("crosses").drop("crosses"), "token", "doc_id").where("holders IS NOT NULL")
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token"))
