@@ -87,12 +87,13 @@ class LandingPlan:
     def settled_links(self) -> DataFrame:
         """What later runs must know of this one's links: see ``plan_landing``."""
         is_yearly = (F.col("outcome") == "unpacked") & (file_category("normalized_name") == "yearly")
-        links = self.outcomes.where(is_yearly | F.expr("outcome IN ('covered', 'failed') AND was_covered IS NOT TRUE"))
-        addresses = links.groupBy("feed_id", "url").agg(
-            F.expr("max(IF(outcome = 'unpacked', member_periods, NULL)) AS member_periods"),
-            F.expr("bool_or(outcome = 'failed') AS is_retried"),
+        unsettled = self.outcomes.where("was_covered IS NOT TRUE")
+        addresses = unsettled.groupBy("feed_id", "url").agg(
+            F.max(F.when(is_yearly, F.col("member_periods"))).alias("member_periods"),
+            # An address that is also linked where nothing covers it must stay open there.
+            F.expr("bool_and(outcome = 'covered') AS always_covered"),
         )
-        return addresses.where("NOT is_retried").drop("is_retried")
+        return addresses.where("always_covered OR member_periods IS NOT NULL").drop("always_covered")
 
     def known_names(self) -> DataFrame:
         """The names each feed has after the run; ``is_new`` if its ledger lacked them."""
