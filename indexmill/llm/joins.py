@@ -9,8 +9,8 @@ from indexmill.operators.graph import connected_components
 from indexmill.operators.groups import look_up
 from indexmill.runtime import write_and_count
 
-# With rows of a few numbers, a broadcast stays under about 50 MB.
-MAX_BROADCAST_ROWS = 500_000
+# With rows of a few numbers, a broadcast stays under about 20 MB.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

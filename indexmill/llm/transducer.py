@@ -34,8 +34,8 @@ from indexmill.llm.unit_cache import UnitCache, pairs_within
 
 # In a unigram model, a fallback arc weighs so much more than the heaviest piece.
 _FALLBACK_PENALTY = 10.0
-_MAX_FILTER_ARCS = 500_000
-_CACHED_UNITS = 500_000
+_MAX_FILTER_ARCS = 300_000
+_CACHED_UNITS = 300_000
 
 
 class Normalizer:
