@@ -6,7 +6,9 @@ crowded cell is cut into slices, and each two slices are compared by one matrix
 of their own. A pair counts in the first cell in which it meets, so tasks report just a count and
 a spanning link per vector, and pairs never become rows.
 
-Exact link counts take work that grows with the square of a group of different, mutually close vectors.
+A crowd of near copies is not compared pair by pair. Vectors within half the linking angle of a
+crowded cell's centre form a ball, in which the triangle inequality proves every link. So a ball
+costs one cosine per member, and its members are compared only with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,12 @@ from indexmill.llm.joins import attach, smallest_reachable
 from indexmill.llm.lattice import LatticeHash, first_meeting
 from indexmill.llm.texts import as_lists
 from indexmill.operators.graph import smallest_connected
+from indexmill.operators.groups import look_up
 from indexmill.runtime import stage
 
 _VECTORS_PER_STEP = 256
+# A ball is drawn so much tighter, in cosine, that rounding never lets in a pair below the threshold.
+_BALL_MARGIN = 1e-9
 
 
 def embedding_components(
@@ -53,8 +59,11 @@ def embedding_components(
     cells = _cells(lattice, min_cosine, F.col("embedding"), F.xxhash64("label"))
     nodes = stage(nodes.withColumns({"cells": cells, "node": F.monotonically_increasing_id()}))
 
+    visits = _visits(nodes, lattice)
+    balls = _balls(nodes, visits.where(F.col("size") > slice_rows), min_cosine)
     compare = partial(_compare_tiles, lattice, min_cosine)
-    found = stage(_tiles(nodes, lattice, slice_rows).mapInArrow(compare, "node bigint, root bigint, links bigint"))
+    compared = _tiles(nodes, visits, balls, slice_rows).mapInArrow(compare, "node bigint, root bigint, links bigint")
+    found = stage(compared).unionByName(balls)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable(found.select("node", "root").distinct())
     linked = nodes.join(counts.join(components, "node"), "node", "left").where("links > 0 OR copies > 1")
@@ -84,21 +93,70 @@ def _cells(lattice: LatticeHash, min_cosine: float, embedding: Column, group: Co
     return F.arrow_udf(hash_batch, "array<bigint>")(embedding, group)
 
 
-def _tiles(nodes: DataFrame, lattice: LatticeHash, slice_rows: int) -> DataFrame:
-    """A row for each two slices of each cell in which vectors meet, with the ``members`` of both."""
+def _visits(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
+    """node, cell and the cell's ``size``, for the cells in which vectors meet."""
     visits = nodes.select("node", F.posexplode("cells").alias("probe", "cell"))
     is_home = F.col("probe") % (lattice.probes + 1) == 0
     sizes = visits.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or(is_home).alias("is_home"))
-    meetings = sizes.where("size > 1 AND is_home").select("cell", F.ceil(F.col("size") / slice_rows).alias("slices"))
-    visits = attach(visits, meetings, "cell", "node").where("slices IS NOT NULL")
-    visits = visits.join(nodes.select("node", "copies", "embedding", "cells"), "node").selectExpr(
-        "*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
+    meetings = sizes.where("size > 1 AND is_home").drop("is_home")
+    return attach(visits.drop("probe"), meetings, "cell", "node").where("size IS NOT NULL")
+
+
+def _balls(nodes: DataFrame, crowded_visits: DataFrame, min_cosine: float) -> DataFrame:
+    """Per member of a ball: its node, the ball's smallest node as ``root``, and its links within, copies counted.
+
+    A vector tries only the most crowded of its cells, so it is in at most one ball.
+    """
+    chosen = crowded_visits.groupBy("node").agg(F.max_by("cell", F.struct("size", "cell")).alias("cell"))
+    crowds = nodes.join(chosen, "node").select("node", "copies", "cell", _direction("embedding").alias("unit"))
+    crowds = stage(crowds)
+    means = crowds.select("cell", F.posexplode("unit")).groupBy("cell", "pos").agg(F.avg("col").alias("mean"))
+    centres = means.groupBy("cell").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
+
+    half_angle_cosine = sqrt((1 + min_cosine) / 2) + _BALL_MARGIN
+    is_inside = _dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("unit", "unit") * _dot("centre", "centre"))
+    inside = stage(look_up(crowds, stage(centres), ["cell"], "node").where(is_inside).drop("unit", "centre"))
+    totals = inside.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return attach(inside, totals, "cell", "node").selectExpr("node", "root", "total - copies AS links")
+
+
+def _direction(embedding: str) -> Column:
+    """A usable vector scaled to norm 1, by ``hypot`` so that no square overflows or vanishes."""
+    norm = F.aggregate(embedding, F.lit(0.0), lambda total, part: F.hypot(total, part))
+    return F.zip_with(embedding, F.array_repeat(norm, F.size(embedding)), lambda part, length: part / length)
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0d, (total, term) -> total + term)")
+
+
+def _tiles(nodes: DataFrame, visits: DataFrame, balls: DataFrame, slice_rows: int) -> DataFrame:
+    """A row for each two slices of a cell that have to be compared, with the ``members`` of both.
+
+    The largest ball in a cell fills its last slices, which meet only the ``outer`` slices before them.
+    """
+    visits = visits.join(balls.selectExpr("node", "root AS ball"), "node", "left")
+    shares = visits.where("ball IS NOT NULL").groupBy("cell", "ball").count()
+    largest = shares.groupBy("cell").agg(F.expr("max(struct(count AS inner_size, ball AS inner_ball)) AS largest"))
+    visits = attach(visits, largest.select("cell", "largest.*"), "cell", "node").selectExpr(
+        "node",
+        "cell",
+        "coalesce(ball, node) AS ball",
+        "coalesce(ball = inner_ball, false) AS is_inner",
+        f"ceil(zeroifnull(inner_size) / {slice_rows:d}) AS inner_slices",
+        f"ceil((size - zeroifnull(inner_size)) / {slice_rows:d}) AS outer_slices",
+    )
+    visits = visits.where("outer_slices > 0").join(nodes.select("node", "copies", "embedding", "cells"), "node")
+    visits = visits.selectExpr(
+        "*",
+        "if(is_inner, outer_slices, 0) + pmod(xxhash64(node), if(is_inner, inner_slices, outer_slices)) AS own",
+        "explode(sequence(0, outer_slices + if(is_inner, 0, inner_slices) - 1)) AS other",
     )
     placed = visits.selectExpr(
         "cell",
         "least(own, other) AS low",
         "greatest(own, other) AS high",
-        "struct(node, own <= other AS is_low, own >= other AS is_high, copies, embedding, cells) AS member",
+        "struct(node, own <= other AS is_low, own >= other AS is_high, copies, ball, embedding, cells) AS member",
     )
     tile = "cell", "low", "high"
     return placed.repartition(*tile).groupBy(*tile).agg(F.collect_list("member").alias("members")).drop("low", "high")
@@ -107,10 +165,10 @@ def _tiles(nodes: DataFrame, lattice: LatticeHash, slice_rows: int) -> DataFrame
 def _compare_tiles(
     lattice: LatticeHash, min_cosine: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked vector: its node, the root of its group in the tile, and its links, copies counted."""
+    """Per tile and linked vector: its node, its group's root there, and its links outside its ball, copies counted."""
     for batch in batches:
         members = batch["members"].flatten()
-        node, is_low, is_high, copies = (members.field(n).to_numpy(zero_copy_only=False) for n in range(4))
+        node, is_low, is_high, copies, ball = (members.field(n).to_numpy(zero_copy_only=False) for n in range(5))
         vectors = members.field("embedding")
         cells = members.field("cells").flatten().to_numpy().reshape(len(node), lattice.tables, lattice.probes + 1)
         links, root = np.zeros(len(node), np.int64), node.copy()
@@ -118,7 +176,7 @@ def _compare_tiles(
         for cell, (start, end) in zip(batch["cell"].to_numpy(), pairwise(bounds.tolist())):
             tile = slice(start, end)
             one, other = _close_pairs(_unit_rows(vectors[tile]), node[tile], is_low[tile], is_high[tile], min_cosine)
-            counts_here = first_meeting(cells[tile], one, other) == cell
+            counts_here = (ball[tile][one] != ball[tile][other]) & (first_meeting(cells[tile], one, other) == cell)
             if counts_here.any():
                 one, other = one[counts_here], other[counts_here]
                 np.add.at(links[tile], one, copies[tile][other])

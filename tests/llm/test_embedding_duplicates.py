@@ -6,6 +6,7 @@ from math import inf, nan
 
 import numpy as np
 
+from indexmill.llm import embedding_duplicates
 from indexmill.llm.embedding_duplicates import embedding_components
 from indexmill.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, first_meeting, nearest_point
 from tests.llm.brute_force import smallest_reachable
@@ -25,6 +26,14 @@ def turned(random, units, cosine):
     return cosine * units + np.sqrt(1 - cosine**2) * unit(noise - units * (noise * units).sum(axis=-1, keepdims=True))
 
 
+def assert_as_all_pairs(spark, ids, units, labels):
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    first = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    expected = [(n, links - 1, first[n], first[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+    table = documents(spark, zip(ids.tolist(), units.tolist(), labels.tolist()), EMBEDDINGS)
+    assert_rows(embedding_components(table, slice_rows=40), expected)
+
+
 def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
     points = np.random.default_rng(1).normal(0, 3, (2000, 8))
     found = nearest_point(points)
@@ -53,11 +62,32 @@ def test_links_and_components_are_those_of_all_pairs(spark, without_broadcasts):
     arc = [np.cos(angle) * np.eye(32)[0] + np.sin(angle) * np.eye(32)[1] for angle in np.arange(0, 3, 0.13)]
     vectors = np.vstack([centres, turned(random, centres, 0.979), crowd, crowd[:5], crowd[:2], arc])
     labels, ids = (np.arange(len(vectors)) % 17 == 0).astype(int), random.permutation(len(vectors)) - 50
-    linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
-    first = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = [(n, links - 1, first[n], first[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
-    table = documents(spark, zip(ids.tolist(), vectors.tolist(), labels.tolist()), EMBEDDINGS)
-    assert_rows(embedding_components(table, slice_rows=40), expected)
+    assert_as_all_pairs(spark, ids, vectors, labels)
+
+
+def test_links_are_counted_once_inside_across_and_around_balls(spark):
+    random = np.random.default_rng(4)
+    centre = unit(random.normal(size=(1, 32)))
+    # Two overlapping crowds, a rim on both sides of half the linking angle, and a fringe that links with some.
+    shells = [(centre, 120, 0.9995), (turned(random, centre, 0.99), 90, 0.9995), (centre, 30, 0.995), (centre, 9, 0.98)]
+    vectors = np.vstack([turned(random, np.repeat(middle, size, axis=0), cosine) for middle, size, cosine in shells])
+    vectors = np.vstack([vectors, vectors[::20]])
+    assert_as_all_pairs(spark, random.permutation(len(vectors)), vectors, np.zeros(len(vectors), int))
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    random, size, tiles = np.random.default_rng(5), 3000, []
+    make_tiles = embedding_duplicates._tiles
+
+    def recorded(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", recorded)
+    crowd = turned(random, np.tile(np.eye(32)[0], (size, 1)), 0.9999) * 10.0 ** random.integers(-300, 300, (size, 1))
+    table = documents(spark, [(n, vector, 1) for n, vector in enumerate(crowd.tolist())], EMBEDDINGS)
+    assert_rows(embedding_components(table), [(n, size - 1, 0, n == 0) for n in range(size)])
+    assert tiles[0].isEmpty()
 
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_count(spark):
