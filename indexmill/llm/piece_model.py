@@ -44,8 +44,8 @@ def parse_model(content: bytes) -> PieceModel:
     has_denormalizer = bool(_last_values(b"".join(model[5])).get(2))
     if kind not in (UNIGRAM, BPE) or spaces_end_words or not marks_spaces or has_denormalizer:
         raise ValueError("The model must be unigram or BPE, mark the spaces before words, and have no denormaliser")
-    if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-        raise ValueError("Models with user-defined or unused pieces are not supported")
+    if any(piece.kind == UNUSED for piece in pieces):
+        raise ValueError("Models with unused pieces are not supported")
     has_rewrites = bool(normalizer.get(2))
     return PieceModel(
         kind=kind,

@@ -13,6 +13,9 @@ the filter lets everything pass. In a BPE model scores are merge ranks, which do
 There the filter gives infinite weight to neighbours that merging would not leave side by side,
 which leaves exactly one finite path: the BPE encoding (Berglund, Martens and van der Merwe,
 "Constructing a BPE Tokenization DFA", 2024). The filter's arcs are made when first needed.
+
+User-defined pieces, such as the markers of a chat format, pass the normaliser unchanged. In a
+unigram model their arcs weigh less than any other. In a BPE model every path must take them.
 """
 
 from __future__ import annotations
@@ -21,19 +24,31 @@ import heapq
 import re
 from collections.abc import Iterable
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import inf
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from indexmill.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel, parse_model
+from indexmill.llm.piece_model import (
+    BPE,
+    BYTE,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    Piece,
+    PieceModel,
+    parse_model,
+)
 from indexmill.llm.texts import text_bytes
 from indexmill.llm.unit_cache import UnitCache, pairs_within
 
 # In a unigram model, a fallback arc weighs so much more than the heaviest piece.
 _FALLBACK_PENALTY = 10.0
+# There a user-defined piece earns so much for each of its bytes after the first.
+_USER_BONUS = 0.1
 _MAX_FILTER_ARCS = 300_000
 _CACHED_UNITS = 300_000
 
@@ -44,6 +59,8 @@ class Normalizer:
     def __init__(self, model: PieceModel):
         self._prefix, self._squeezes_spaces = " " if model.adds_prefix else "", model.squeezes_spaces
         self._rules = _automaton({source: (len(source), target) for source, target in model.rewrites.items()})
+        kept = [piece.text.replace(" ", SPACE_MARK) for piece in model.pieces if piece.kind == USER_DEFINED]
+        self._exceptions = _automaton({text: (len(text), text) for text in kept})
 
     def __call__(self, text: str) -> str:
         if not text:
@@ -56,7 +73,8 @@ class Normalizer:
 
     def _rewritten(self, text: str) -> str:
         # Matches come in the order of their ends, so the longest from each start is entered last.
-        longest = {last + 1 - length: (last + 1, target) for last, (length, target) in self._rules.iter(text)}
+        matches = chain.from_iterable(rules.iter(text) for rules in (self._rules, self._exceptions) if len(rules))
+        longest = {last + 1 - length: (last + 1, target) for last, (length, target) in matches}
         parts, done = [], 0
         for start, (end, target) in sorted(longest.items()):
             if start >= done:
@@ -74,24 +92,33 @@ class PieceTransducer:
         self._normalizer = Normalizer(model)
         self._is_bpe = model.kind == BPE
         weights = {n: 0.0 if self._is_bpe else -piece.score for n, piece in normal.items()}
-        self._lexicon = _automaton({piece.text: (n, len(piece.text), weights[n]) for n, piece in normal.items()})
-        self._alphabet = frozenset(piece.text for piece in normal.values() if len(piece.text) == 1)
+        arcs = {piece.text: (n, len(piece.text), weights[n]) for n, piece in normal.items()}
+        user_ids = {piece.text: n for n, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
+        arcs |= {text: (n, len(text), _USER_BONUS * (1 - len(text.encode()))) for text, n in user_ids.items()}
+        self._lexicon = _automaton(arcs)
+        self._alphabet = frozenset(text for text in arcs if len(text) == 1)
 
         # The unknown piece labels the fallback arcs, and is also the filter's start state.
         self._unknown = next(n for n, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
         self._fallback_arc = self._unknown, 1, max(weights.values()) + _FALLBACK_PENALTY
         self._byte_ids = {int(piece.text[1:-1], 16): n for n, piece in enumerate(model.pieces) if piece.kind == BYTE}
 
-        self._texts = [piece.text if piece.kind == NORMAL else "" for piece in model.pieces]
+        self._texts = [piece.text if piece.kind in (NORMAL, USER_DEFINED) else "" for piece in model.pieces]
         self._scores = {piece.text: piece.score for piece in normal.values()}
         self._filter_arcs: dict[int, float] = {}
         if self._is_bpe and not self._alphabet.issuperset("".join(self._scores)):
             raise ValueError("Every character of a BPE piece must be a piece itself")
 
+        solve = self.shortest_path
+        if self._is_bpe and user_ids:
+            longest_first = "|".join(map(re.escape, sorted(user_ids, key=len, reverse=True)))
+            solve = partial(self._path_through, re.compile(f"({longest_first})"), user_ids)
         # All paths meet where no arc passes over, so the stretches in between are solved alone.
-        self._cache = UnitCache(~pairs_within(self._scores), partial(map, self.shortest_path), _CACHED_UNITS)
+        self._cache = UnitCache(~pairs_within(arcs), partial(map, solve), _CACHED_UNITS)
         self._spellings = pa.array([_spelling(piece, model) for piece in model.pieces], pa.large_binary())
         self._drops_prefix = model.adds_prefix or model.squeezes_spaces
+        silent = (b"", b" ") if model.squeezes_spaces else ()
+        self._can_open_text = np.array([spelling not in silent for spelling in self._spellings.to_pylist()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -106,7 +133,9 @@ class PieceTransducer:
         """Run the transducer backwards. An id outside the vocabulary reads as the unknown piece."""
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown)
         data, places = text_bytes(self._spellings.take(ids))
-        texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(places[bounds])]
+        openers = np.flatnonzero(np.append(self._can_open_text[ids], True))
+        starts = places[openers[np.searchsorted(openers, bounds[:-1])]]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, places[bounds[1:]])]
         return [text.removeprefix(" ") for text in texts] if self._drops_prefix else texts
 
     def shortest_path(self, text: str) -> list[int]:
@@ -134,6 +163,11 @@ class PieceTransducer:
             end -= len(self._texts[label[end]]) or 1
         return ids[::-1]
 
+    def _path_through(self, forced: re.Pattern, forced_ids: dict[str, int], text: str) -> list[int]:
+        """The lightest path that takes the arc of each match of ``forced``. The filter starts afresh after one."""
+        paths = ([forced_ids[part]] if part in forced_ids else self.shortest_path(part) for part in forced.split(text))
+        return list(chain.from_iterable(paths))
+
     def _arcs(self, text: str) -> Iterable[tuple[int, tuple[int, int, float]]]:
         """The text composed with the lexicon: each arc's last character, with its piece, length and weight."""
         if self._alphabet.issuperset(text):
@@ -174,4 +208,4 @@ def _automaton(entries: dict[str, tuple]) -> ahocorasick.Automaton:
 def _spelling(piece: Piece, model: PieceModel) -> bytes:
     if piece.kind == BYTE:
         return bytes([int(piece.text[1:-1], 16)])
-    return {NORMAL: piece.text, UNKNOWN: model.unknown_text}.get(piece.kind, "").encode()
+    return {NORMAL: piece.text, USER_DEFINED: piece.text, UNKNOWN: model.unknown_text}.get(piece.kind, "").encode()

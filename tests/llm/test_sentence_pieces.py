@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import struct
+from itertools import pairwise, product
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -27,6 +29,11 @@ def compatibility_rules():
     return sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
 
 
+def with_modest_scores(model_path):
+    """The model without the score -1e9 of its runs of spaces, which would swamp the library's 32-bit sums."""
+    return Path(model_path).read_bytes().replace(struct.pack("<Bf", 0x15, -1e9), struct.pack("<Bf", 0x15, -40_000))
+
+
 VARIANTS = {
     "as published": lambda: b"",
     "read as unigram": lambda: as_field(2, b"\x18\x01"),
@@ -58,6 +65,31 @@ def test_the_shortest_path_is_the_library_s_encoding(model_path, variant, monkey
         assert transducer.decode(ids, bounds) == [library.decode(one) for one in expected]
 
 
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_user_defined_pieces_are_encoded_as_by_the_library(model_path, variant):
+    # Made up for the test: markers that overlap, start with one another, hold spaces, or that a rule would rewrite.
+    markers = ["<turn>", "<turn>!", "rn>the", "▁<b>▁", "ﬁn", "①", "qqq"]
+    added = b"".join(as_field(1, as_field(1, marker.encode()) + b"\x18\x04") for marker in markers)
+    content, random = with_modest_scores(model_path) + added + VARIANTS[variant](), Random(3)
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=content), PieceTransducer(content)
+    words = [*markers, " <b> ", " ", "the", " house", "<", "!", "ﬁ"]
+    texts = ["".join(random.sample(words, 5)) for _ in range(400)]
+    ids, bounds = transducer.encode(pa.array(texts))
+    expected = library.encode(texts)
+    assert set(ids.tolist()) >= set(library.piece_to_id(markers))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+    assert transducer.decode(ids, bounds) == [library.decode(one) for one in expected]
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_leading_spaces_are_decoded_as_by_the_library(model_path, variant):
+    content = Path(model_path).read_bytes() + VARIANTS[variant]()
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    runs = np.array(list(product(library.piece_to_id(["<s>", "▁", "▁▁", "▁a", "b"]), repeat=3)))
+    decoded = PieceTransducer(content).decode(runs.ravel(), 3 * np.arange(len(runs) + 1))
+    assert decoded == library.decode(runs.tolist())
+
+
 def test_unsupported_models_are_refused(model_path):
     with pytest.raises(ValueError, match="unigram or BPE"):
         PieceTransducer(Path(model_path).read_bytes() + as_field(2, b"\x18\x04"))
