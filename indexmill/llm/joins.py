@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from indexmill.runtime import write_and_count
 
 # With rows of a few numbers, a broadcast stays under about 20 MB.
 MAX_BROADCAST_ROWS = 200_000
+# A tile of a join has about so many rows of each side.
+SLICE_ROWS = 4096
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -19,8 +23,7 @@ def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     A table of few rows is broadcast, so that ``rows`` stay where they are. Otherwise the hot
     keys of ``rows`` are salted by their column ``spread_by``.
     """
-    table, is_small = _counted(table)
-    return rows.join(F.broadcast(table), key, "left") if is_small else look_up(rows, table, [key], spread_by)
+    return _attached(rows, *_counted(table), key, spread_by)
 
 
 def join_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -29,6 +32,28 @@ def join_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(F.broadcast(table) if is_small else table, key, how)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a ``key`` may have very many rows on either side, or on both.
+
+    Each side's rows of a crowded key are cut into slices by its column in ``spread_by``, and each
+    two slices meet under a key of their own. Both sides are read more than once.
+    """
+    sides = [side.withColumn("_key", F.xxhash64(*key)) for side in (left, right)]
+    keys = sides[0].selectExpr("_key", "0 AS side").union(sides[1].selectExpr("_key", "1 AS side"))
+    slices = F.array([F.ceil(F.count_if(F.col("side") == side) / SLICE_ROWS) for side in (0, 1)])
+    crowded = _counted(keys.groupBy("_key").agg(slices.alias("_slices")).where("array_max(_slices) > 1"))
+
+    def tiled(own: int, other: int) -> DataFrame:
+        rows = _attached(sides[own], *crowded, "_key", spread_by[own]).where(f"nvl(_slices[{other}], 1) > 0")
+        return rows.selectExpr(
+            "* EXCEPT (_key, _slices)",
+            f"pmod(xxhash64(`{spread_by[own]}`), nvl(_slices[{own}], 1)) AS _slice_{own}",
+            f"explode(sequence(0, nvl(_slices[{other}], 1) - 1)) AS _slice_{other}",
+        )
+
+    return tiled(0, 1).join(tiled(1, 0), [*key, "_slice_0", "_slice_1"]).drop("_slice_0", "_slice_1")
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest id reachable from it, for both integer columns of ``links``."""
     named = connected_components(links.select([F.col(end).cast("string") for end in links.columns]))
@@ -37,6 +62,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return attach(named, smallest, "name", "node").select("node", "component")
 
 
+def _attached(rows: DataFrame, table: DataFrame, is_small: bool, key: str, spread_by: str) -> DataFrame:
+    return rows.join(F.broadcast(table), key, "left") if is_small else look_up(rows, table, [key], spread_by)
+
+
 def _counted(table: DataFrame) -> tuple[DataFrame, bool]:
     table, counts = write_and_count(table, {"rows": "true"})
     return table, counts["rows"] <= MAX_BROADCAST_ROWS

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexmill.llm.joins import attach
+from indexmill.llm.joins import attach, join_in_tiles
 from indexmill.operators.groups import look_up
 from indexmill.runtime import stage
 
@@ -35,7 +35,7 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     So sets that have just a common passage never meet. Neither do the members of one component:
     a set first meets a summary of each other component, and then only members that may fit.
     Variants of one text share even their rare tokens; bitmaps rule most of them out inside the
-    join (Sandes et al., "Bitmap Filter", 2020).
+    join (Sandes et al., "Bitmap Filter", 2020). A token that very many sets hold is joined in tiles.
     """
     share = threshold / (1 + threshold) * _SLACK
     prefixes = stage(_prefixes(sets, threshold).join(_bitmaps(sets), "doc_id"))
@@ -61,8 +61,9 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
         _per_long("bit_and(other_bits[{n}])").alias("in_all"),
         _per_long("bit_or(other_bits[{n}])").alias("in_any"),
     )
-    visits = prefixes.join(summaries, "token").where(may_fit("in_all", "in_any"))
-    pairs = visits.select(*prefixes.columns, "other_component").join(smaller, ["token", "other_component"])
+    visits = join_in_tiles(prefixes, summaries, ["token"], ("doc_id", "other_component"))
+    visits = stage(visits.where(may_fit("in_all", "in_any")).select(*prefixes.columns, "other_component"))
+    pairs = join_in_tiles(visits, smaller, ["token", "other_component"], ("doc_id", "other_id"))
     return pairs.where(may_fit("other_bits", "other_bits")).select("doc_id", "other_id").distinct()
 
 

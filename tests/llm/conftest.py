@@ -7,6 +7,7 @@ import pytest
 def without_broadcasts(spark, monkeypatch):
     """Make every join take the way that it takes on a large corpus."""
     monkeypatch.setattr("indexmill.llm.joins.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("indexmill.llm.joins.SLICE_ROWS", 8)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
