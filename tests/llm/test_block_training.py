@@ -29,7 +29,8 @@ def recipe_page(random):
 def test_fitted_weights_get_pages_right_that_the_default_ones_do_not(spark):
     random = Random(1)
     training, held_out = ([recipe_page(random) for _ in range(60)] for _ in range(2))
-    weights = fit_block_weights(documents(spark, [*training, training[0], (None, "x"), ("<p>x", None), ("", "")], PAGES))
+    odd = [training[0], (None, "x"), ("<p>x", None), ("", "")]
+    weights = fit_block_weights(documents(spark, training + odd, PAGES))
     assert sum(page_text(html) == text for html, text in held_out) < 30
     assert [page_text(html, weights) for html, _ in held_out] == [text for _, text in held_out]
     assert weights.in_furniture == pytest.approx(WEIGHTS.in_furniture)
