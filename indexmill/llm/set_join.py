@@ -40,13 +40,17 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     share = threshold / (1 + threshold) * _SLACK
     prefixes = stage(_prefixes(sets, threshold).join(_bitmaps(sets), "doc_id"))
 
-    def may_fit(in_all: str, in_any: str) -> Column:
-        """Whether a set can be near one of some others, given the bits that all and that any of them have."""
+    def may_fit(in_all: str, in_any: str, max_size: str) -> Column:
+        """Whether a set can be near one of some others, given the bits that all and that any of them have.
+
+        Their sizes run from other_size to ``max_size``. The smallest needs the fewest shared
+        tokens, but the largest may differ in the most.
+        """
         longs = range(_BITMAP_LONGS)
         unlike = (f"bit_count((bits[{n}] & ~{in_any}[{n}]) | (~bits[{n}] & {in_all}[{n}]))" for n in longs)
-        most_shared = F.expr(f"least(rest, (size + other_size - ({' + '.join(unlike)})) / 2)")
+        is_alike = F.expr(" + ".join(unlike)) <= (1 - 2 * share) * F.expr(f"size + least(size, {max_size})")
         is_partner = F.expr("component != other_component AND size BETWEEN other_size AND largest_partner")
-        return is_partner & (most_shared >= share * F.expr("size + other_size"))
+        return is_partner & (F.col("rest") >= share * F.expr("size + other_size")) & is_alike
 
     # As the smaller of a pair, a set needs a larger share of its own tokens, and so a shorter prefix.
     smaller = prefixes.where(F.col("rest") >= 2 * share * F.col("size")).select(
@@ -57,14 +61,16 @@ def crossing_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     )
     summaries = smaller.groupBy("token", "other_component").agg(
         F.min("other_size").alias("other_size"),
+        F.max("other_size").alias("max_other_size"),
         F.max("largest_partner").alias("largest_partner"),
         _per_long("bit_and(other_bits[{n}])").alias("in_all"),
         _per_long("bit_or(other_bits[{n}])").alias("in_any"),
     )
     visits = join_in_tiles(prefixes, summaries, ["token"], ("doc_id", "other_component"))
-    visits = stage(visits.where(may_fit("in_all", "in_any")).select(*prefixes.columns, "other_component"))
+    visits = visits.where(may_fit("in_all", "in_any", "max_other_size"))
+    visits = stage(visits.select(*prefixes.columns, "other_component"))
     pairs = join_in_tiles(visits, smaller, ["token", "other_component"], ("doc_id", "other_id"))
-    return pairs.where(may_fit("other_bits", "other_bits")).select("doc_id", "other_id").distinct()
+    return pairs.where(may_fit("other_bits", "other_bits", "other_size")).select("doc_id", "other_id").distinct()
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:

@@ -90,6 +90,18 @@ def test_the_exact_join_finds_all_links_between_components(spark):
     assert {tuple(sorted(pair)) for pair in found} == expected != set()
 
 
+def test_a_small_member_does_not_hide_a_larger_one_of_its_component(spark):
+    sets, expected = [], []
+    for n in range(0, 10_000, 1000):
+        core, passage, added = range(n, n + 80), range(n + 80, n + 100), range(n + 100, n + 124)
+        sets += [(n, n, [*core, *passage, *added]), (n + 1, n + 1, [*core, *passage]), (n + 2, n + 1, [*core])]
+        # Strangers make the passage common, so the sets of 124, 100 and 80 tokens meet on a token of the core.
+        sets += [(n + k, n + k, [*passage, *range(n + 100 * k, n + 100 * k + 50)]) for k in (3, 4, 5)]
+        expected.append((n, n + 1))
+    table = small_frame(spark, sets, SETS)
+    assert_rows(verified(crossing_candidates(table, 0.8), table, 0.8), expected)
+
+
 def test_a_common_passage_and_a_large_component_make_no_candidates(spark):
     strangers = [(n, n, [*range(85), *range(1000 * n, 1000 * n + 15)]) for n in range(1, 200)]
     family = [(-n, 0, [*range(-99, 0), -1000 * n]) for n in range(1, 200)]
