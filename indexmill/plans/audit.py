@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexmill.operators import audit
 from indexmill.operators.validation import clean_batch
-from indexmill.runtime import small_frame
 from indexmill.settings import DEFAULT_TOLERANCE, INDEX_STAR
 from indexmill.sinks.store import TableStore
 from indexmill.sinks.warehouse import preview_tables, table_stats
@@ -71,7 +70,7 @@ def list_unused_folders(spark: SparkSession, location: str) -> DataFrame:
     One row per folder that only older versions or stopped jobs used. Run it while no job writes
     there: a write that is under way is not published yet, and would be listed too.
     """
-    return small_frame(spark, [(folder,) for folder in TableStore(spark, location).unused_folders()], "folder string")
+    return TableStore(spark, location).unused_folders()
 
 
 JOBS = (

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location
 from indexmill.operators.groups import MAX_BROADCAST_KEYS, may_match
-from indexmill.runtime import small_frame, write_and_count
+from indexmill.runtime import small_frame, stage, write_and_count
+from indexmill.sources.folders import list_children
 
 _UNSPLIT = "all"
 _VERSION_FILE = "_versions/{:010d}.json"
@@ -188,18 +189,17 @@ class TableStore:
             rows, generation = self._scan(table, map(folders.pop, peers)), generation + 1
         self._set_parts(table, folders)
 
-    def unused_folders(self) -> list[str]:
-        """The tables' folders that only older versions or stopped jobs used. Removing them is up to the owner."""
-        used = self._used_folders()
-        around_used = {folder.rpartition("/")[0] for folder in used}
-        unused, pending = [], [f"{table}/{name}" for table in self._tables for name in self._children(table)]
-        while pending:
-            folder = pending.pop()
-            if folder in around_used:
-                pending += [f"{folder}/{name}" for name in self._children(folder) if name[0] not in "_."]
-            elif folder not in used:
-                unused.append(f"{self.location}/{folder}")
-        return sorted(unused)
+    def unused_folders(self) -> DataFrame:
+        """Each ``folder`` of a table that only older versions or stopped jobs used. Removing it is up to the owner."""
+        tables = small_frame(self.spark, [(name,) for name in self._tables], "path string")
+        used = small_frame(self.spark, [(folder,) for folder in self._used_folders()], "path string")
+        around_used = used.select(F.regexp_replace("path", "/[^/]*$", "").alias("path"))
+        writes = list_children(tables, self.location)
+        parts = list_children(writes.join(around_used, "path", "left_semi"), self.location)
+        folders = writes.join(around_used, "path", "left_anti").union(parts.where("path NOT RLIKE '/[_.][^/]*$'"))
+        unused = folders.join(used, "path", "left_anti").select(F.concat(F.lit(f"{self.location}/"), "path"))
+        # Listed now: a later listing would take what has been published since for unused.
+        return stage(unused.toDF("folder")).orderBy("folder")
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:

@@ -50,6 +50,22 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select("entry.*").where("landed_at IS NOT NULL")
 
 
+def list_children(parents: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` of all that lies directly in each ``path`` of ``parents``, both relative to ``folder``.
+
+    Unlike ``list_folder``, this names folders too, even those that hold no file.
+    """
+    spark = parents.sparkSession
+    storage, root = task_storage(Location(spark, folder).uri)
+
+    def children(path: str) -> list[tuple]:
+        inside = FileSelector(f"{root.rstrip('/')}/{path}", allow_not_found=True)
+        return [(f"{path}/{found.base_name}",) for found in storage.get_file_info(inside)]
+
+    spread = parents.repartition(spark.sparkContext.defaultParallelism, "path")
+    return expand_values(spread, "path", children, "path string")
+
+
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     """Add ``content`` to rows of ``list_folder``; it is null if a file can't be opened."""
     spark = listing.sparkSession
