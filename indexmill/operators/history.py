@@ -27,7 +27,7 @@ def versions(measurements: DataFrame, tolerance: float) -> DataFrame:
     found = by_key_size(
         measurements,
         MEASUREMENT_KEY,
-        ordinary=lambda rows: _changes(_deliveries(rows), "item_id, date", tolerance),
+        ordinary=lambda rows: _changes(_sorted_deliveries(rows), "item_id, date", tolerance),
         hot=lambda rows: _changes_by_hour(_deliveries(rows), tolerance),
     )
     return found.selectExpr(
@@ -39,6 +39,17 @@ def _deliveries(measurements: DataFrame) -> DataFrame:
     return measurements.groupBy(*MEASUREMENT_KEY, "received_at").agg(F.expr("min_by(item_index, row_id) AS item_index"))
 
 
+def _sorted_deliveries(measurements: DataFrame) -> DataFrame:
+    """``_deliveries`` of rows that are partitioned by key, read off the sort that ``_changes`` needs anyway.
+
+    Most deliveries are a single row, so an aggregate would hold nearly all of a task's rows in hash tables as well.
+    """
+    in_order = "OVER (PARTITION BY item_id, date ORDER BY received_at, row_id NULLS LAST)"
+    opens_delivery = f"row_number() {in_order} = 1 OR NOT received_at <=> lag(received_at) {in_order}"
+    firsts = measurements.withColumn("opens_delivery", F.expr(opens_delivery)).where("opens_delivery")
+    return firsts.selectExpr(*MEASUREMENT_KEY, "received_at", "IF(row_id IS NULL, NULL, item_index) AS item_index")
+
+
 def _changes(deliveries: DataFrame, within: str, tolerance: float) -> DataFrame:
     """The first delivery of each group and those that change its value, numbered and with ``valid_to``."""
     by_time = f"OVER (PARTITION BY {within} ORDER BY received_at)"

@@ -141,6 +141,35 @@ def test_a_key_that_is_delivered_all_the_time(spark, tmp_path, job, sql):
     assert_rows(job(spark, tables_dir), rows_of(run_sql(sql, tables_dir)))
 
 
+def test_the_history_of_ordinary_keys_holds_its_rows_in_one_sort_only(spark, tmp_path):
+    days = [datetime(2024, 2, day) for day in range(1, 5)]
+    delivered = [
+        (9, "tea", days[0], 90.0),
+        (8, "tea", days[0], 100.0),
+        (6, "tea", days[1], 100.0008),
+        (7, "tea", days[1], 120.0),
+        (5, "tea", days[2], 100.0016),
+        (4, "tea", days[3], 100.0016),
+        (3, "tea", days[3], 101.0),
+        (3, "tea", days[3], 101.0),
+        (2, "jam", None, 60.0),
+        (1, "jam", None, 50.0),
+        (0, "jam", days[0], 60.0),
+    ]
+    rows = [(row_id, 1, "a.csv", moment, 202401, item, "Food", value) for row_id, item, moment, value in delivered]
+    found = history.revision_history(spark, write_tables(tmp_path, index_rows=rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    versions = [
+        ("tea", 1, 100.0, days[0], days[3]),
+        ("tea", 2, 101.0, days[3], None),
+        ("jam", 1, 50.0, None, days[0]),
+        ("jam", 2, 60.0, days[0], None),
+    ]
+    assert_rows(found, [(date(2024, 1, 1), *version) for version in versions])
+    assert "Aggregate" not in plan
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_long_chains_and_hubs_form_components(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(1000)]
     star = [("s", f"s{n}") for n in range(1000)]
