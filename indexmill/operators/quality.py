duplicate_key_conflicts: read ordinary keys off one sort

Symptom: Tasks hold several times their input in hash tables, so they spill as the table grows.
Evidence: Two distinct counts make Spark triple every row. With few rows per key little is combined: 3.86 M input rows became 9.31 M and then 7.71 M shuffled rows.
Fix: Ordinary keys are shuffled once and counted along one sort. Hot keys keep the aggregate, so they still spread over many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 719 -> 352 s, shuffle 4.83 -> 1.93 GB, spill 2.28 -> 0.00 GB, read 0.54 -> 1.52 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 940 -> 201 MB; at 6 GB of input CPU 3000 -> 1059 s, shuffle 29.39 -> 11.48 GB, spill 13.29 -> 0.00 GB, read 3.19 -> 9.03 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 1544 -> 201 MB; with hot keys, at 1 GB of input CPU 580 -> 386 s, shuffle 4.30 -> 1.83 GB, spill 2.11 -> 0.00 GB, read 0.53 -> 1.50 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexmill.functions.values import beyond_tolerance, strip_white_space
-from indexmill.operators.groups import look_up, top_rows
+from indexmill.operators.groups import by_key_size, look_up, top_rows
 from indexmill.operators.validation import (
     MEASUREMENT_KEY,
     first_reason,
@@ -39,6 +39,12 @@ QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
+_COMPARED_VALUES = {
+    "kept_index": "min_by(item_index, row_id)",
+    "min_index": "min(item_index)",
+    "max_index": "max(item_index)",
+}
+
 
 def reason_counts(rows: DataFrame, settings: CleanSettings) -> DataFrame:
     """Per reason for rejection, its number of rows ``n`` and their ``share`` of all rows."""
@@ -135,20 +141,44 @@ def file_scores(rows: DataFrame, settings: CleanSettings) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, tolerance: float) -> DataFrame:
     """The measurements delivered more than once, and how far their deliveries disagree."""
-    per_key = (
-        valid_measurements(rows)
-        .groupBy("date", "item_id")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT source_file) AS n_files"),
-            F.expr("count(DISTINCT item_desc) AS n_descriptions"),
-            F.expr("min_by(item_index, row_id) AS kept_index"),
-            F.expr("min(item_index) AS min_index"),
-            F.expr("max(item_index) AS max_index"),
-        )
+    repeated = by_key_size(valid_measurements(rows), MEASUREMENT_KEY, ordinary=_sorted_repeats, hot=_repeats)
+    return repeated.withColumn("conflicting", beyond_tolerance("min_index", "max_index", tolerance))
+
+
+def _repeats(measurements: DataFrame) -> DataFrame:
+    """The counts and values of each key with several rows. A key's files and descriptions are counted by many tasks."""
+    per_key = measurements.groupBy("date", "item_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT source_file) AS n_files"),
+        F.expr("count(DISTINCT item_desc) AS n_descriptions"),
+        *[F.expr(value).alias(name) for name, value in _COMPARED_VALUES.items()],
+    )
+    return per_key.where("n_rows > 1")
+
+
+def _sorted_repeats(measurements: DataFrame) -> DataFrame:
+    """``_repeats`` of rows that are partitioned by key, read off one sort.
+
+    For two distinct counts Spark triples the rows, and with a few rows per key its hash tables hold nearly all of them.
+    """
+    by_file = "PARTITION BY item_id, date ORDER BY source_file"
+    whole_key = f"OVER ({by_file} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    repeated = measurements.selectExpr(
+        "*",
+        f"count(*) {whole_key} AS n_rows",
+        f"row_number() OVER ({by_file}) AS place",
+        f"lag(source_file) OVER ({by_file}) AS previous_file",
+    ).where("n_rows > 1")
+    described = repeated.selectExpr(
+        "date",
+        "item_id",
+        "n_rows",
+        f"count(nullif(source_file, previous_file)) {whole_key} AS n_files",
+        f"bigint(size(collect_set(item_desc) {whole_key})) AS n_descriptions",
+        *[f"{value} {whole_key} AS {name}" for name, value in _COMPARED_VALUES.items()],
+        "place",
     )
-    conflicting = beyond_tolerance("min_index", "max_index", tolerance)
-    return per_key.where("n_rows > 1").withColumn("conflicting", conflicting)
+    return described.where("place = 1").drop("place")
 
 
 def repaired_descriptions(rows: DataFrame, items: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from math import nan
 from random import Random
 from unittest import mock
 
@@ -170,6 +171,38 @@ def test_the_history_of_ordinary_keys_holds_its_rows_in_one_sort_only(spark, tmp
     assert plan.count("Exchange") == plan.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("hot_rows", [0, 12_000])
+def test_conflicts_of_ordinary_keys_are_read_off_one_sort(spark, tmp_path, hot_rows):
+    delivered = [
+        (3, "a.csv", "tea", "Tea", 100.0),
+        (3, "a.csv", "tea", "Tea", 100.0),
+        (2, "b.csv", "tea", "TEA", 100.0005),
+        (None, None, "tea", "Tea", 100.0),
+        (4, None, "jam", "Jam", nan),
+        (5, None, "jam", "Jam", 50.0),
+        (None, "a.csv", "pie", "Pie", 1.0),
+        (None, "", "pie", "Pie", 2.0),
+        (6, "a.csv", "oil", "Oil", 7.0),
+        (7, "a.csv", "oil", None, 8.0),
+        (8, "a.csv", None, "Salt", 9.0),
+        (9, "a.csv", None, "Salt", 9.0),
+        *[(10 + n, f"{n % 70}.csv", "hot", f"Other {n % 3}", 1.0 + n % 2) for n in range(hot_rows)],
+    ]
+    rows = [(row_id, 1, file, datetime(2024, 2, 1), 202401, *cells) for row_id, file, *cells in delivered]
+    found = quality.duplicate_key_conflicts(spark, write_tables(tmp_path, index_rows=rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    conflicts = [
+        ("tea", 4, 2, 2, 100.0005, 100.0, 100.0005, False),
+        ("jam", 2, 0, 1, nan, 50.0, nan, True),
+        ("pie", 2, 2, 1, None, 1.0, 2.0, True),
+    ]
+    if hot_rows:
+        conflicts.append(("hot", hot_rows, 70, 3, 1.0, 1.0, 2.0, True))
+    assert_rows(found, [(date(2024, 1, 1), *conflict) for conflict in conflicts])
+    assert plan.count("Sort [") == 1
+    assert ("Expand" in plan) == ("Aggregate" in plan) == bool(hot_rows)
+
+
 def test_long_chains_and_hubs_form_components(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(1000)]
     star = [("s", f"s{n}") for n in range(1000)]
