@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from indexmill.functions.dates import month_start, month_text
 from indexmill.functions.values import all_of, first_label
-from indexmill.operators.groups import first_rows, hot_keys
+from indexmill.operators.groups import first_rows, hot_keys, is_probed
+from indexmill.runtime import stage
 from indexmill.settings import DUPLICATE_REASON, STANDARD_RULES, CleanSettings, Rule
 
 MEASUREMENT_KEY = ("item_id", "date")
@@ -49,9 +50,11 @@ def check_rows(rows: DataFrame, settings: CleanSettings, order: Sequence[str]) -
     def judged(valid: DataFrame, is_repeat: Column) -> DataFrame:
         return valid.select(*rows.columns, F.when(is_repeat, DUPLICATE_REASON).alias("reason"))
 
-    invalid, valid = checked.where("reason IS NOT NULL"), valid_rows(rows, settings.rules)
+    # One pass sets aside both the rows that break a rule and those that hot keys are guessed from.
+    aside = stage(checked.withColumn("_probed", is_probed()).where("reason IS NOT NULL OR _probed"))
+    invalid, valid = aside.where("reason IS NOT NULL").drop("_probed"), valid_rows(rows, settings.rules)
     comes_later = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) > 1
-    is_hot = hot_keys(rows, key)
+    is_hot = hot_keys(aside.where("_probed"), key, drawn=True)
     if is_hot is None:
         return judged(valid, comes_later).union(invalid)
     hot = valid.where(is_hot)

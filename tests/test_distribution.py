@@ -83,6 +83,26 @@ def test_the_duplicate_check_shuffles_once_and_only_valid_rows(spark):
     assert_rows(checked.groupBy("reason").count(), [(None, 90), ("Too low", 90), ("Duplicate entries", 720)])
 
 
+def test_the_duplicate_check_reads_its_rows_twice_and_keeps_the_odd_ones(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "id DIV 2 AS row_id", "nullif(row_id % 100, 0) AS key", "IF(row_id < 1000, NULL, 'Tea') AS text"
+    )
+    settings = CleanSettings([Rule("No text", "text != ''")], duplicate_key=["key"])
+    checked = check_rows(rows.mapInArrow(count_pass, rows.schema), settings, ["row_id"])
+    invalid = [(n, n % 100 or None, None, "No text") for n in range(1000)] * 2
+    kept = [(n, n % 100 or None, "Tea", None) for n in range(1000, 1100)]
+    repeats = [(n, n % 100 or None, "Tea", "Duplicate entries") for n in [*range(1000, 1500), *range(1100, 1500)]]
+    assert_rows(checked, invalid + kept + repeats)
+    assert passes.value == 2
+    assert_rows(check_rows(rows.where("false"), settings, ["row_id"]), [])
+
+
 def test_a_word_that_every_name_has_is_spread(spark, capsys):
     examples = [("fresh tea", "Drinks"), ("fresh jam", "Food"), ("pie", "Food")]
     names = spark.range(20_000).selectExpr("id AS item_id", "IF(id % 4 = 0, 'Fresh tea', 'Fresh thing') AS name")
