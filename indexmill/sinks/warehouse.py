@@ -120,8 +120,9 @@ class Warehouse:
     def entities(self) -> DataFrame:
         return self.store.read(self.entity_table).drop(ORIGIN)
 
-    def measurements(self) -> DataFrame:
-        return self.store.read(self.measurement_table).drop(ORIGIN)
+    def measurements(self, *, for_totals: bool = False) -> DataFrame:
+        read = self.store.read_for_totals if for_totals else self.store.read
+        return read(self.measurement_table).drop(ORIGIN)
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by their configured names."""
@@ -145,7 +146,7 @@ class Warehouse:
 
     def report(self) -> Row:
         """Log a few rows of each table and the tables' statistics, and return the statistics."""
-        entities, measurements = self.entities(), self.measurements()
+        entities, measurements = self.entities(), self.measurements(for_totals=True)
         stats, _ = in_parallel(
             self.store.spark,
             table_stats(entities, measurements, self.layout).first,
@@ -188,12 +189,14 @@ def star_tables(layout: StarLayout) -> tuple[Table, Table]:
 
 def table_stats(entities: DataFrame, measurements: DataFrame, layout: StarLayout) -> DataFrame:
     """One row with the size of both tables and the range of dates, even if they are empty."""
-    rows = measurements.selectExpr("false AS is_entity", f"`{layout.date_column}` AS date")
-    return rows.union(entities.selectExpr("true", "NULL")).selectExpr(
+    date = f"`{layout.date_column}`"
+    # Only an aggregate that stands directly on its table can be answered from the files' footers.
+    totals = measurements.selectExpr("count(*) AS n", f"min({date}) AS min_date", f"max({date}) AS max_date")
+    return totals.unionByName(entities.selectExpr("true AS is_entity"), allowMissingColumns=True).selectExpr(
         "count_if(is_entity) AS entity_count",
-        "count_if(NOT is_entity) AS measurement_count",
-        "min(date) AS min_date",
-        "max(date) AS max_date",
+        "coalesce(sum(n), 0) AS measurement_count",
+        "min(min_date) AS min_date",
+        "max(max_date) AS max_date",
     )
 
 
