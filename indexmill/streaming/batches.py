@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from indexmill.filesystem import Location
@@ -18,7 +18,7 @@ from indexmill.operators.groups import first_rows
 from indexmill.operators.merge import merge
 from indexmill.runtime import consume, in_parallel
 from indexmill.settings import StreamSettings
-from indexmill.sinks.store import Table, TableStore
+from indexmill.sinks.store import Extent, Table, TableStore
 from indexmill.sinks.warehouse import ORIGIN, ORIGIN_TYPE, STREAM_NOTES, Warehouse
 
 _SETTINGS_LOCK = threading.Lock()
@@ -77,26 +77,46 @@ def apply_batches(
         query.stop()
 
 
-def keep_latest_deliveries(warehouse: Warehouse, measurements: DataFrame, origin: Sequence[str]) -> None:
+def write_and_measure(
+    rows: DataFrame, is_incoming: Column, tables: Sequence[Table], write: Callable[[DataFrame], None]
+) -> dict[str, Extent]:
+    """Call ``write(rows)``, and find in the same pass the extent of the incoming rows in each table that is split."""
+    observation, split = Observation(), [table for table in tables if table.part]
+    # The calendar and the number of buckets bound these sets, however large the batch is.
+    parts = [F.collect_set(F.when(is_incoming, F.expr(table.part))).alias(table.name) for table in split]
+    write(rows.observe(observation, F.count_if(is_incoming).alias("_rows"), *parts))
+    seen = observation.get
+    return {table.name: Extent(seen["_rows"], set(seen[table.name])) for table in split}
+
+
+def keep_latest_deliveries(
+    warehouse: Warehouse, measurements: DataFrame, origin: Sequence[str], extents: Mapping[str, Extent] | None = None
+) -> None:
     """Bring streamed ``measurements`` into those of the warehouse's two tables that exist.
 
     ``origin`` is the SQL for a row's time of delivery, its file and its number. The latest
     delivery wins, then the first file and row, and any streamed row wins over one that was not
-    streamed. An item takes its description from the winner of its latest date.
+    streamed. An item takes its description from the winner of its latest date. ``extents`` are
+    those of the measurements by table name, as far as they are known.
     """
-    store = warehouse.store
+    store, extents = warehouse.store, extents or {}
     rows = measurements.withColumn(ORIGIN, F.expr(f"CAST(struct(date, {', '.join(origin)}) AS {ORIGIN_TYPE})"))
     source = F.col(ORIGIN)
     by_delivery = [latest_first(source.delivered_at), source.source_file, source.row_no]
-    updates = [partial(keep_first, store, warehouse.measurement_table, rows, by_delivery)]
+    orders = [(warehouse.measurement_table, by_delivery)]
     if store.exists(warehouse.entity_table):
-        by_date = [latest_first(source.date), *by_delivery]
-        updates.append(partial(keep_first, store, warehouse.entity_table, rows, by_date))
+        orders.append((warehouse.entity_table, [latest_first(source.date), *by_delivery]))
+    updates = [partial(keep_first, store, table, rows, order, extents.get(table.name)) for table, order in orders]
     in_parallel(store.spark, *updates)
 
 
 def keep_first(
-    store: TableStore, table: Table, incoming: DataFrame, order: Sequence[Column | str], **totals: str
+    store: TableStore,
+    table: Table,
+    incoming: DataFrame,
+    order: Sequence[Column | str],
+    extent: Extent | None = None,
+    **totals: str,
 ) -> None:
     """Keep, per key, whichever stored or incoming row sorts first, with ``totals`` over them all.
 
@@ -104,7 +124,7 @@ def keep_first(
     """
     incoming = incoming.select(*table.columns)
     rows, parts = store.prepare_update(
-        table, incoming, lambda stored: first_rows(stored.union(incoming), table.key, order, **totals)
+        table, incoming, lambda stored: first_rows(stored.union(incoming), table.key, order, **totals), extent
     )
     store.replace(table, rows, parts)
 

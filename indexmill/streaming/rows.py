@@ -15,7 +15,7 @@ from indexmill.operators.groups import first_rows, look_up
 from indexmill.operators.validation import MEASUREMENT_KEY, first_reason, valid_measurements, valid_rows
 from indexmill.plans.cleaning import clean_rows
 from indexmill.plans.loading import open_warehouse
-from indexmill.runtime import OutputFolders, in_parallel
+from indexmill.runtime import OutputFolders
 from indexmill.settings import (
     CATCH_UP,
     DEFAULT_TOLERANCE,
@@ -29,7 +29,13 @@ from indexmill.settings import (
 from indexmill.sinks.store import Table, TableStore
 from indexmill.sinks.warehouse import ORIGIN, STREAM_NOTES, Warehouse
 from indexmill.sources.tables import read_table, stream_table
-from indexmill.streaming.batches import apply_batches, keep_first, keep_latest_deliveries, replace_by_key
+from indexmill.streaming.batches import (
+    apply_batches,
+    keep_first,
+    keep_latest_deliveries,
+    replace_by_key,
+    write_and_measure,
+)
 
 REJECTED_ROWS = Table(
     "rejected_rows",
@@ -251,13 +257,15 @@ def _upsert_arriving_rows(
 ) -> None:
     store = warehouse.store
     store.create(REJECTED_ROWS)
+    tables, is_valid = (warehouse.entity_table, warehouse.measurement_table), F.isnull("reason")
+
+    def save_rejected(batch: DataFrame) -> None:
+        store.append(REJECTED_ROWS, batch.where(~is_valid))
 
     def upsert(batch: DataFrame) -> None:
-        in_parallel(
-            store.spark,
-            lambda: keep_latest_deliveries(warehouse, batch.where("reason IS NULL"), ["received_at", "NULL", "row_id"]),
-            lambda: store.append(REJECTED_ROWS, batch.where("reason IS NOT NULL")),
-        )
+        # Each use of a batch reads its files anew, with all their columns.
+        extents = write_and_measure(batch, is_valid, tables, save_rejected)
+        keep_latest_deliveries(warehouse, batch.where(is_valid), ["received_at", "NULL", "row_id"], extents)
 
     checked = rows.withColumns({"reason": first_reason(rules), "date": month_start("index_date")})
     apply_batches(name, checked, store, upsert, streaming)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from indexmill.plans import loading
 from indexmill.settings import StreamSettings
@@ -121,6 +122,36 @@ def test_batch_loads_and_a_stream_take_turns_on_one_warehouse(spark, tmp_path):
     assert_rows(stored_rows(spark, tmp_path / "warehouse", "rejected_rows").select("row_id"), [(5,)])
 
 
+@pytest.mark.parametrize(("max_broadcast_keys", "passes"), [(0, 3), (100, 5)])
+def test_a_stream_takes_no_pass_just_to_find_its_parts(spark, tmp_path, monkeypatch, max_broadcast_keys, passes):
+    stop, rows_read = StreamingQuery.stop, []
+
+    def note_and_stop(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    monkeypatch.setattr("indexmill.sinks.store.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    history = [delivery(1, 2020, "1", "Tea", 100.0), delivery(2, 2020, "2", "Jam", 50.0)]
+    twice = [delivery(3, 2024, "1", "Green tea", 104.0), delivery(4, 2022, None, "Oil", 1.0)] * 2
+    delivered = [*history, *twice, delivery(5, 2023, "2", None, 51.0), delivery(6, 2023, "", "No id", 7.0)]
+    tables_dir = write_tables(tmp_path / "in", index_rows=delivered, stored_indices=[(date(2020, 1, 1), "9", None)])
+
+    result = rows.backfill_then_stream(spark, tables_dir, str(tmp_path)).drop("date")
+    assert_rows(result, [("1", "Green tea", 104.0), ("2", "Jam", 50.0), ("", "No id", 7.0), ("9", None, None)])
+    assert_rows(stored_rows(spark, tmp_path / "warehouse", "rejected_rows").select("row_id"), [(4,), (4,), (5,)])
+    assert sum(rows_read) == passes * len(delivered)
+
+
+def test_batches_without_a_valid_row_rewrite_nothing(spark, tmp_path):
+    tables_dir = write_tables(tmp_path / "in", index_rows=[delivery(1, 2020, "1", "Tea", 100.0)])
+    add_rows(tmp_path / "in", "index_rows", [delivery(2, 2023, "1", None, 101.0)])
+    add_rows(tmp_path / "in", "index_rows", [])
+    result = rows.backfill_then_stream(spark, tables_dir, str(tmp_path), streaming=ONE_FILE_PER_BATCH)
+    assert_rows(result.drop("date"), [("1", "Tea", 100.0)])
+    assert len(list(tmp_path.glob("warehouse/*/*/stored_part=*"))) == 2
+
+
 def test_lost_progress_is_an_error_until_the_tables_are_recreated(spark, tmp_path):
     tables_dir = write_tables(tmp_path / "in", index_rows=[delivery(1, 2021, "1", "Tea", 100.0)])
     rows.stream_index_upsert(spark, tables_dir, str(tmp_path))
